@@ -1,0 +1,37 @@
+"""Rows that a stream must be able to look up again by time, for as long as stragglers may come."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tapeline.functions.times import micros
+from tapeline.storage.tables import Table
+
+# The first and the last instant of some rows, in epoch microseconds.
+TimeRange = tuple[int, int]
+
+
+def time_range(rows: DataFrame, time: str) -> TimeRange | None:
+    first, last = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
+    return None if first is None else (first, last)
+
+
+class DayLog:
+    """An append-only table laid out by day. Unlike streaming state it needs no expiry: old days are simply not read."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
+        self.time = time
+        self._table = Table(spark, path, f"{schema}, day date", partition_by=["day"])
+
+    def append(self, rows: DataFrame, token: str) -> None:
+        self._table.append(rows.withColumn("day", F.to_date(self.time)), token)
+
+    def within(self, times: TimeRange, before: timedelta = timedelta(0), after: timedelta = timedelta(0)) -> DataFrame:
+        """The rows in a range, widened on either side."""
+        first = F.timestamp_micros(F.lit(times[0] - micros(before)))
+        last = F.timestamp_micros(F.lit(times[1] + micros(after)))
+        in_range = F.col("day").between(F.to_date(first), F.to_date(last)) & F.col(self.time).between(first, last)
+        return self._table.read().where(in_range).drop("day")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapeline.functions.values import as_column, finite
+from tapeline.functions.values import as_column
 
 # The feed's grammar. Spark's own casts are laxer: they would take "1.5d" for a price.
 PRICE_PATTERN = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
@@ -17,7 +17,7 @@ def parse_price(text: Column | str) -> Column:
     """A finite decimal number with optional sign, exponent and surrounding white space."""
     text = as_column(text)
     price = text.try_cast("double")
-    return F.when(text.rlike(PRICE_PATTERN) & finite(price), price)
+    return F.when(text.rlike(PRICE_PATTERN) & (F.abs(price) < float("inf")), price)
 
 
 def parse_date_and_time(date: Column | str, time: Column | str) -> Column:

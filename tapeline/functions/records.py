@@ -1,6 +1,8 @@
 """Decoding and encoding one record held in a text column: a JSON object or a CSV line."""
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.values import as_column
@@ -21,15 +23,19 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def json_object(text: Column | str, data_type: str) -> Column:
-    """The text as a ``struct<...>`` or ``map<...>`` if it is exactly one well-formed JSON object, else null.
+def with_json_object(rows: DataFrame, name: str, data_type: str, text: str = "payload") -> DataFrame:
+    """Add ``name``: the text as a ``struct<...>`` or ``map<...>`` if it is exactly one JSON object, else null.
 
     ``from_json`` ignores whatever follows the first value, and gives the same struct for ``{}`` as for garbage. So the
     text is parsed as the first of two array elements, which only a single whole object survives.
     """
-    elements = F.from_json(F.concat(F.lit("["), as_column(text), F.lit(",null]")), f"array<{data_type}>", STRICT_JSON)
-    checked = F.transform(F.array(elements), lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0)))
-    return F.get(checked, 0)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", STRICT_JSON)
+    return rows.withColumn(name, once(elements)).withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+
+
+def struct_of(names: Iterable[str], data_type: str) -> str:
+    """The type of a struct with these fields, all of one type."""
+    return "struct<" + ", ".join(f"`{name}`: {data_type}" for name in names) + ">"
 
 
 def json_text(*fields: Column | str) -> Column:

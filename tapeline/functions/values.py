@@ -30,6 +30,11 @@ def unsigned_zero(number: Column | str) -> Column:
     return as_column(number) + 0.0
 
 
+def clip(number: Column | str, limit: float) -> Column:
+    """The number, cut to lie between ``-limit`` and ``limit``. It must not be null."""
+    return F.greatest(F.least(as_column(number), F.lit(limit)), F.lit(-limit))
+
+
 def strip(text: Column | str) -> Column:
     """The text without surrounding white space. Spark's ``trim`` would leave tabs."""
     return F.btrim(text, F.lit(WHITE_SPACE))

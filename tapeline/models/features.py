@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions.values import clip
 from tapeline.operators.ema import smoothing
 from tapeline.operators.trend import Spans, symbol_series
 
@@ -18,8 +19,9 @@ VOLATILITY_BARS = 48
 MAX_MOVE = 0.02
 MIN_VOLATILITY = 1e-6
 
-# Features are measured in typical moves. Beyond this many, only their order of magnitude still matters.
+# Distances are measured in typical moves. Beyond NEAR only their order of magnitude matters, and beyond FAR not even that.
 NEAR = 4.0
+FAR = 1000.0
 
 
 def first_test_date(rows: DataFrame, time: str, test_days: int) -> date:
@@ -60,7 +62,7 @@ def with_features(trend: DataFrame, spans: Spans, horizon: int) -> DataFrame:
         spans.stance() * change / F.col("volatility"),
     ]
     inputs = [
-        *(F.asinh(distance) for distance in distances),
+        *(F.asinh(clip(distance, FAR)) for distance in distances),
         *(F.tanh(distance / NEAR) for distance in distances),
         F.log1p("calm_bars"),
         1 / F.col("bar_no"),

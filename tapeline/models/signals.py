@@ -12,12 +12,14 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions.values import clip
 from tapeline.models.features import FEATURE_COUNT, as_vectors, first_test_date, with_features
 from tapeline.operators.trend import BUY, DEFAULT_SPANS, Spans, signals, symbol_series
 from tapeline.storage.scratch import materialize
 
 WARNING_BARS = 6
 WHIPSAW_BARS = 24
+HOLDING_BARS = 48
 TEST_DAYS = 3
 
 # A misprint can cause a signal at any time, so no outcome is ever taken as surer than this.
@@ -31,7 +33,7 @@ def warn_of_crossovers(
     trend: DataFrame, model_path: str, horizon: int = WARNING_BARS, test_days: int = TEST_DAYS, spans: Spans = DEFAULT_SPANS
 ) -> DataFrame:
     """For each test bar, the ``probability`` that one of its next ``horizon`` bars signals, and the ``label``."""
-    bars = _labelled_bars(trend, spans, horizon)
+    bars = _examples(trend, spans, horizon, _signals_soon(horizon))
     return _fit_classifier(bars, _test_period(bars, test_days), model_path)
 
 
@@ -39,7 +41,7 @@ def flag_whipsaws(
     trend: DataFrame, model_path: str, horizon: int = WHIPSAW_BARS, test_days: int = TEST_DAYS, spans: Spans = DEFAULT_SPANS
 ) -> DataFrame:
     """For each test signal, the ``probability`` that another follows within ``horizon`` bars, and the ``label``."""
-    bars = _labelled_bars(trend, spans, horizon, only=F.col("advice").isNotNull())
+    bars = _examples(trend, spans, horizon, _signals_soon(horizon), only=F.col("advice").isNotNull())
     return _fit_classifier(signals(bars), _test_period(bars, test_days), model_path)
 
 
@@ -49,51 +51,58 @@ def score_bars(trend: DataFrame, model_path: str, horizon: int, spans: Spans = D
     return _with_probability(with_features(trend, spans, horizon), model).select(*trend.columns, "probability")
 
 
-def predict_profits(trend: DataFrame, model_path: str, test_days: int = TEST_DAYS, spans: Spans = DEFAULT_SPANS) -> DataFrame:
-    """For each test signal, the ``expected_return`` of following it, and the ``realized_return`` if that is settled.
+def predict_profits(
+    trend: DataFrame, model_path: str, horizon: int = HOLDING_BARS, test_days: int = TEST_DAYS, spans: Spans = DEFAULT_SPANS
+) -> DataFrame:
+    """For each test signal, the ``expected_return`` of following it, and the ``realized_return`` if that is known.
 
-    Following means going long on a Buy or short on a Sell, from the signal's close to that of the symbol's next
-    signal. Returns are logarithmic. They are mostly noise, so the regression is shrunk hard towards their mean.
+    Following means going long on a Buy or short on a Sell, from the signal's close until the symbol's next signal or
+    for ``horizon`` bars, whichever comes first. Only signals with that many bars before the test period are learnt
+    from: taking all finished trades would favour the short ones, which are the losers. Returns are logarithmic.
+    They are mostly noise, so the regression is shrunk hard towards their mean.
     """
-    featured = with_features(trend, spans, WHIPSAW_BARS)
-    inputs = F.when(F.col("advice").isNotNull(), F.col("inputs")).alias("inputs")
-    bars = materialize(featured.select("symbol", "window_start", "advice", "close_price", inputs))
-    test_start = _test_period(bars, test_days)
+    series = symbol_series()
+    is_signal = F.col("advice").isNotNull()
+    at_next_signal = F.first(F.when(is_signal, F.col("close_price")), ignorenulls=True).over(series.rowsBetween(1, horizon))
+    exit_price = F.coalesce(at_next_signal, F.lead("close_price", horizon).over(series))
     direction = F.when(F.col("advice") == BUY, 1).otherwise(-1)
-    followed = signals(bars).withColumns(
-        {
-            "realized_return": direction * F.log(F.lead("close_price").over(symbol_series()) / F.col("close_price")),
-            "settled_at": F.lead("window_start").over(symbol_series()),
-        }
-    )
-    label = F.greatest(F.least("realized_return", F.lit(MAX_FITTED_RETURN)), F.lit(-MAX_FITTED_RETURN))
-    training = _with_prior(followed.where(F.col("settled_at") < test_start).withColumn("label", label), [0.0])
-    model = LinearRegression(regParam=0.01, solver="normal").fit(as_vectors(materialize(training)))
+    bars = _examples(trend, spans, horizon, direction * F.log(exit_price / F.col("close_price")), only=is_signal)
+    test_start = _test_period(bars, test_days)
+
+    settled = signals(bars).where(F.col("settled_at") < test_start)
+    training = _with_prior(settled.withColumn("label", clip("label", MAX_FITTED_RETURN)), [0.0])
+    model = LinearRegression(regParam=0.01, solver="normal").fit(as_vectors(training))
     model.save(model_path)
-    scored = model.transform(as_vectors(followed.where(F.col("window_start") >= test_start)))
+    scored = model.transform(as_vectors(signals(bars).where(F.col("window_start") >= test_start)))
     return scored.select(
-        "symbol", "window_start", "advice", F.col("prediction").alias("expected_return"), "realized_return"
+        "symbol", "window_start", "advice", F.col("prediction").alias("expected_return"), F.col("label").alias("realized_return")
     )
 
 
-def score_profits(trend: DataFrame, model_path: str, spans: Spans = DEFAULT_SPANS) -> DataFrame:
+def score_profits(trend: DataFrame, model_path: str, horizon: int = HOLDING_BARS, spans: Spans = DEFAULT_SPANS) -> DataFrame:
     """The signals of a trend, each with the ``expected_return`` of a saved profit model."""
-    examples = as_vectors(signals(with_features(trend, spans, WHIPSAW_BARS)))
+    examples = as_vectors(signals(with_features(trend, spans, horizon)))
     scored = LinearRegressionModel.load(model_path).transform(examples)
     return scored.select(*trend.columns, F.col("prediction").alias("expected_return"))
 
 
-def _labelled_bars(trend: DataFrame, spans: Spans, horizon: int, only: Column | None = None) -> DataFrame:
-    """Every bar's ``label``, and ``settled_at``: the last bar that the label rests on, null if there are too few."""
-    series = symbol_series()
+def _signals_soon(horizon: int) -> Column:
+    return F.count("advice").over(symbol_series().rowsBetween(1, horizon)) > 0
+
+
+def _examples(trend: DataFrame, spans: Spans, horizon: int, label: Column, only: Column | None = None) -> DataFrame:
+    """Every bar's ``label``, and ``settled_at``: the last bar that the label may rest on, null if there are too few.
+
+    With ``only``, features are worked out just for the bars that meet it.
+    """
     return materialize(
         with_features(trend, spans, horizon).select(
             "symbol",
             "window_start",
             "advice",
             F.col("inputs") if only is None else F.when(only, F.col("inputs")).alias("inputs"),
-            (F.count("advice").over(series.rowsBetween(1, horizon)) > 0).alias("label"),
-            F.lead("window_start", horizon).over(series).alias("settled_at"),
+            label.alias("label"),
+            F.lead("window_start", horizon).over(symbol_series()).alias("settled_at"),
         )
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.records import json_kind, json_object, once
+from tapeline.functions.records import json_kind, struct_of, with_json_object
 from tapeline.functions.times import MINUTE, add_time
 from tapeline.functions.values import non_empty
 from tapeline.operators.bars import trade_order
@@ -21,8 +21,8 @@ def check_advisories(messages: DataFrame, spans: Spans = DEFAULT_SPANS) -> DataF
 
     A text field takes any value, as its JSON text if need be. A numeric field takes only a JSON number.
     """
-    numbers = _fields([*spans.columns, "advice_timestamp"], "variant")
-    decoded = messages.withColumn("texts", once(_fields(TEXT_FIELDS, "string"))).withColumn("values", numbers)
+    decoded = with_json_object(messages, "texts", struct_of(TEXT_FIELDS, "string"))
+    decoded = with_json_object(decoded, "values", struct_of([*spans.columns, "advice_timestamp"], "variant"))
     return decoded.select(
         "msg_offset",
         "received_at",
@@ -41,7 +41,7 @@ def actionable_advisories(messages: DataFrame) -> DataFrame:
     """The advisories that name a symbol and say Buy or Sell, in batch or in a stream."""
     names = ["symbol", "window_start", "advice"]
     return (
-        messages.withColumn("values", once(_fields(names, "variant")))
+        with_json_object(messages, "values", struct_of(names, "variant"))
         .select("msg_offset", "received_at", *(_typed(name, "string", "string") for name in names))
         .where(non_empty("symbol") & F.col("advice").isin(BUY, SELL))
     )
@@ -93,11 +93,6 @@ def forward_prices(advisories: DataFrame, ticks: DataFrame, horizons: Sequence[i
     )
 
 
-def _fields(names: Sequence[str], data_type: str) -> Column:
-    fields = ", ".join(f"{name}: {data_type}" for name in names)
-    return json_object("payload", f"struct<{fields}>")
-
-
 def _typed(name: str, data_type: str, *kinds: str) -> Column:
     value = F.col("values")[name]
     return F.when(json_kind(value).isin(*kinds), value.try_cast(data_type)).alias(name)

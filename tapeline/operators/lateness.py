@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import DAY, SECOND, add_time, floor_time, micros
+from tapeline.functions.times import SECOND, add_time, floor_time
 from tapeline.operators.bars import FIVE_MINUTES, Windows
-from tapeline.operators.running import GREATEST, ID_BLOCKS, LEAST, with_running
+from tapeline.operators.running import GREATEST, ID_BLOCKS, with_running
 from tapeline.operators.trend import DEFAULT_SPANS, Spans, signals, with_trend
 from tapeline.storage.scratch import materialize
 
@@ -54,11 +54,11 @@ def window_closings(ticks: DataFrame, windows: Windows, delays: dict[str, timede
     moments = cells.select("seq", "event_time", windows.start("event_time").alias("window_start")).select(
         "window_start", F.inline(F.array(moment(F.col("event_time"), F.col("seq"), None), *deadlines))
     )
-    # Walking back from the future, the least seq met so far is the first arrival at or past each deadline.
-    backwards = -F.unix_micros("time")
-    met = with_running(moments, "closing_seq", LEAST, F.col("seq"), position=backwards, blocks=[micros(DAY)])
+    # Walking back from the future, the least seq met so far is the first arrival at or past each deadline. Like one
+    # symbol's bars, these few rows per window are bounded by the calendar and can be ordered in one task.
+    first_arrival = F.min("seq").over(Window.orderBy(F.desc("time")))
     return materialize(
-        met.where(F.col("deadline").isNotNull())
+        moments.withColumn("closing_seq", first_arrival)
         .groupBy("window_start")
         .agg(*(F.min(F.when(F.col("deadline") == name, F.col("closing_seq"))).alias(name) for name in delays))
     )

@@ -93,21 +93,25 @@ def _search(queries: DataFrame, members: DataFrame, *, axis: np.ndarray, peers:
     def every_part(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    def in_tiles(rows: DataFrame, row: Column, column: Column):
-        tiled = rows.join(tiling, "cell").select("symbol", "hours", "weights", "cell", row.alias("row"), column.alias("column"))
-        return tiled.groupBy("cell", "row", "column")
+    def in_tiles(rows: DataFrame, row: Column, column: Column, is_query: bool) -> DataFrame:
+        tile = ["cell", row.alias("row"), column.alias("column")]
+        return rows.join(tiling, "cell").select("symbol", "hours", "weights", F.lit(is_query).alias("is_query"), *tile)
+
+    def search_tile(tile: pa.Table) -> pa.Table:
+        return _best_members(tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])), axis, peers)
 
     tiling = materialize(parts(queries, "rows").join(parts(members, "columns"), "cell"))
     best_in_tiles = (
-        in_tiles(queries, part_of("rows"), every_part("columns"))
-        .cogroup(in_tiles(members, every_part("rows"), part_of("columns")))
-        .applyInArrow(lambda left, right: _search_tile(left, right, axis, peers), PEER_SCHEMA)
+        in_tiles(queries, part_of("rows"), every_part("columns"), is_query=True)
+        .union(in_tiles(members, every_part("rows"), part_of("columns"), is_query=False))
+        .groupBy("cell", "row", "column")
+        .applyInArrow(search_tile, PEER_SCHEMA)
     )
     place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity"), "peer"))
     return best_in_tiles.select("symbol", place.alias("place"), "peer", "similarity").where(F.col("place") <= peers)
 
 
-def _search_tile(queries: pa.Table, members: pa.Table, axis: np.ndarray, peers: int) -> pa.Table:
+def _best_members(queries: pa.Table, members: pa.Table, axis: np.ndarray, peers: int) -> pa.Table:
     members = members.sort_by("symbol")
     cosines = dense(queries, axis) @ dense(members, axis).T
     # One more than needed, since a symbol may meet itself.

@@ -8,6 +8,7 @@ from tapeline.operators.charts import candles, fill_quiet_windows, thin_points
 from tapeline.operators.ticks import usable_ticks
 from tapeline.plans import sql_parts as sql
 from tapeline.sinks.chart_store import ChartStore
+from tapeline.sinks.search_client import SearchClient
 from tapeline.sinks.search_store import SearchStore
 from tapeline.sinks.transports import SpoolTransport
 from tapeline.sources.tables import read_table
@@ -133,7 +134,8 @@ def search_store_delivery(spark: SparkSession, data_dir: str, work_dir: str | No
     This is the dry run: a spool folder takes the requests. The ``deliver-charts`` command sends them to a real store.
     """
     spool = Folder(spark, work_dir or new_work_dir(spark, "delivery")) / "spool"
-    return deliver_chart_documents(read_table(spark, data_dir, "ticker_docs"), SearchStore(SpoolTransport(spool.uri())))
+    store = SearchStore(SearchClient(SpoolTransport(spool.uri())))
+    return deliver_chart_documents(read_table(spark, data_dir, "ticker_docs"), store)
 
 
 DELIVERED_COUNTS_SQL = "SELECT index_name, count(*) AS doc_count FROM ticker_docs GROUP BY index_name"

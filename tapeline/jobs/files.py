@@ -5,6 +5,8 @@ Each takes the files as ``source``: the path of a folder, or their lines as ``so
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,12 @@ from tapeline.storage.scratch import materialize, scratch_scope
 from tapeline.storage.tables import Table
 
 
+class AdviceOutputs(NamedTuple):
+    advice: Table
+    ticker_points: Table
+    quarantine: Table
+
+
 def breakout_schema(spans: Spans = DEFAULT_SPANS) -> str:
     return (
         f"symbol string, window_start bigint, window_end bigint, {spans.schema}, breakout_type string, "
@@ -37,21 +45,23 @@ def loaded_tick_table(spark: SparkSession, path: str) -> Table:
 
 
 @scratch_scope()
-def publish_csv_files(spark: SparkSession, source: str | DataFrame, topic: Topic, report_dir: str) -> None:
-    """Fill a topic with every CSV record as a JSON message, and list the CSV files that have no header.
+def publish_csv_files(spark: SparkSession, source: str | DataFrame, topic: Topic, report_dir: str) -> DataFrame:
+    """Fill a topic with every CSV record as a JSON message; report and return the CSV files that have no header.
 
     A message's key is its symbol, its headers say from which file and line it came, and offsets follow that order.
     """
     lines = _lines(spark, source)
     headers = materialize(file_headers(lines))
     headerless = lines.where(is_csv()).select("file_name").distinct().join(headers, "file_name", "left_anti")
-    Table(spark, f"{report_dir}/files_without_header", "file_name string").replace(headerless)
+    report = Table(spark, f"{report_dir}/files_without_header", "file_name string")
+    report.replace(headerless)
 
     origin = F.create_map(F.lit("file_name"), "file_name", F.lit("line_no"), F.col("line_no").cast("string"))
     messages = csv_records(lines, headers).select(
         "file_name", "line_no", F.col("id").alias("key"), origin.alias("headers"), "payload"
     )
     topic.replace(messages, ["file_name", "line_no"])
+    return report.read()
 
 
 @scratch_scope()
@@ -76,22 +86,21 @@ def load_csv_ticks(spark: SparkSession, source: str | DataFrame, output_dir: str
 @scratch_scope()
 def advise_from_csv_files(
     spark: SparkSession, source: str | DataFrame, output_dir: str, charted_symbol: str, spans: Spans = DEFAULT_SPANS
-) -> Table:
-    """Run the whole system over historic files, in which no tick is late, and return the advice table.
-
-    The tables ``advice``, ``ticker_points`` and ``quarantine`` under ``output_dir`` are replaced.
-    """
-    charted_text = F.when(F.col("symbol") == charted_symbol, F.col("timestamp_str"))
-    checked = materialize(check_csv_lines(_lines(spark, source)).withColumn("timestamp_str", charted_text))
-    line_quarantine(spark, f"{output_dir}/quarantine").replace(refused(checked))
-
+) -> AdviceOutputs:
+    """Run the whole system over historic files, in which no tick is late, replacing the tables under ``output_dir``."""
+    outputs = AdviceOutputs(
+        Table(spark, f"{output_dir}/advice", advice_schema(spans)),
+        Table(spark, f"{output_dir}/ticker_points", "symbol string, timestamp_str string, last_price double"),
+        line_quarantine(spark, f"{output_dir}/quarantine"),
+    )
+    is_charted = F.col("symbol") == charted_symbol
+    records = check_csv_lines(_lines(spark, source))
+    checked = materialize(records.withColumn("timestamp_str", F.when(is_charted, F.col("timestamp_str"))))
     ticks = accepted(checked)
-    points = ticks.where(F.col("symbol") == charted_symbol).select("symbol", "timestamp_str", "last_price").distinct()
-    Table(spark, f"{output_dir}/ticker_points", "symbol string, timestamp_str string, last_price double").replace(points)
-
-    advice = Table(spark, f"{output_dir}/advice", advice_schema(spans))
-    advice.replace(advice_records(signals(with_trend(closes(ticks, order=file_order()), spans)), spans))
-    return advice
+    outputs.quarantine.replace(refused(checked))
+    outputs.ticker_points.replace(ticks.where(is_charted).select("symbol", "timestamp_str", "last_price").distinct())
+    outputs.advice.replace(advice_records(signals(with_trend(closes(ticks, order=file_order()), spans)), spans))
+    return outputs
 
 
 @scratch_scope()

@@ -1,13 +1,13 @@
 """Clusters of symbols that trade at the same times of day."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.session import together
 from tapeline.storage.scratch import materialize
 
 HOURS = range(24)
@@ -27,24 +27,29 @@ def activity_profiles(ticks: DataFrame, min_ticks: int = 50) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 8) -> DataFrame:
-    """Each symbol's ``cluster`` and its ``distance`` from the cluster's mean profile.
+    """Each symbol's ``cluster`` and its ``distance`` from the cluster's mean profile."""
+    assigned = _assign_clusters(materialize(profiles), clusters, restarts)
+    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS))
+    one_row_per_cluster = F.broadcast(assigned.groupBy("cluster").agg(mean.alias("mean")))
+    squares = F.zip_with("profile", "mean", lambda share, usual: (share - usual) * (share - usual))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return assigned.join(one_row_per_cluster, "cluster").select(
+        "symbol", "tick_count", "cluster", distance.alias("distance")
+    )
 
-    A few odd symbols easily trap k-means in a poor split, so it is fitted from several seeds and the best fit is kept.
-    """
-    points = materialize(profiles).withColumn("features", array_to_vector("profile"))
 
-    @inheritable_thread_target(profiles.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(points)
+def _assign_clusters(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:
+    """A few odd symbols easily trap k-means in a poor split, so the best fit from several seeds is kept."""
+    distinct = profiles.select("profile").distinct().limit(clusters + 1)
+    if distinct.count() <= clusters:
+        own_clusters = distinct.agg(F.collect_list("profile").alias("profiles"))
+        return profiles.join(own_clusters.select(F.posexplode("profiles").alias("cluster", "profile")), "profile")
 
-    if points.isEmpty():
-        assigned = points.withColumn("cluster", F.lit(0))
-    else:
-        with ThreadPoolExecutor(restarts) as pool:
-            assigned = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost).transform(points)
+    points = profiles.withColumn("features", array_to_vector("profile"))
 
-    means = assigned.groupBy("cluster").agg(F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS)).alias("mean"))
-    squares = F.zip_with("profile", "mean", lambda share, mean: (share - mean) * (share - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # One row per cluster.
-    return assigned.join(F.broadcast(means), "cluster").select("symbol", "tick_count", "cluster", distance.alias("distance"))
+    def fit(seed: int) -> KMeansModel:
+        # With fewer seeding steps than clusters, outliers can leave it short of centres.
+        return KMeans(k=clusters, initSteps=clusters, seed=seed, predictionCol="cluster").fit(points)
+
+    fits = together(profiles.sparkSession, *(partial(fit, seed) for seed in range(restarts)))
+    return min(fits, key=lambda model: model.summary.trainingCost).transform(points)

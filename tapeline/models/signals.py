@@ -28,6 +28,9 @@ MIN_PROBABILITY = 1e-4
 # Returns are cut to this size for fitting, so that a few trades at misprinted prices do not decide the model.
 MAX_FITTED_RETURN = 0.1
 
+# The profit model starts out as sure that features tell nothing as if it had seen so in this many trades.
+PRIOR_TRADES = 500
+
 
 def warn_of_crossovers(
     trend: DataFrame, model_path: str, horizon: int = WARNING_BARS, test_days: int = TEST_DAYS, spans: Spans = DEFAULT_SPANS
@@ -71,7 +74,9 @@ def predict_profits(
 
     settled = signals(bars).where(F.col("settled_at") < test_start)
     training = _with_prior(settled.withColumn("label", clip("label", MAX_FITTED_RETURN)), [0.0])
-    model = LinearRegression(regParam=0.01, solver="normal").fit(as_vectors(training))
+    # Spark divides the penalty by the label's spread, so that is multiplied back in.
+    penalty = training.agg(PRIOR_TRADES * F.stddev_pop("label") / F.count("*")).first()[0]
+    model = LinearRegression(regParam=penalty, solver="normal").fit(as_vectors(training))
     model.save(model_path)
     scored = model.transform(as_vectors(signals(bars).where(F.col("window_start") >= test_start)))
     return scored.select(

@@ -14,6 +14,14 @@ from tapeline.functions.times import HOUR, MINUTE, floor_time, micros
 from tapeline.functions.values import finite, non_empty, unsigned_zero
 from tapeline.operators.bars import FIVE_MINUTES, Windows, build_bars, trade_order
 from tapeline.operators.running import asof_join, with_coarse_time
+from tapeline.operators.ticks import check_messages, message_ticks
+
+
+def price_series(messages: DataFrame, symbol: str) -> DataFrame:
+    """One symbol's ticks from the topic, however late."""
+    # Only a message that spells the symbol out, or hides it behind an escape, is worth decoding.
+    may_match = F.col("payload").contains(symbol) | F.col("payload").contains("\\")
+    return message_ticks(check_messages(messages.where(may_match))).where(F.col("symbol") == symbol)
 
 
 def chart_documents(ticks: DataFrame) -> DataFrame:

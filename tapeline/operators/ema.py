@@ -32,43 +32,50 @@ def previous_name(span: int) -> str:
     return f"previous_ema_{span}"
 
 
-def in_series_order(bars: DataFrame) -> DataFrame:
-    """Each symbol's bars in one partition, adjacent and in time order."""
-    return bars.repartition("symbol").sortWithinPartitions("symbol", "window_start")
+def in_series_order(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Each series' bars in one partition, adjacent and in time order."""
+    return bars.repartition(*keys).sortWithinPartitions(*keys, "window_start")
 
 
-def series_starts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Each batch of bars in series order, with a flag per row: is this the first bar of its symbol?"""
-    last_symbol = None
+def series_starts(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str] = ("symbol",)
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each batch of bars in series order, with a flag per row: is this the first bar of its series?"""
+    last_key = None
     for batch in batches:
         if batch.num_rows:
-            symbols = batch["symbol"]
-            changes = pc.not_equal(symbols[1:], symbols[:-1]).to_numpy(zero_copy_only=False)
-            yield batch, np.concatenate([[symbols[0].as_py() != last_symbol], changes])
-            last_symbol = symbols[-1].as_py()
+            columns = [batch[key] for key in keys]
+            changes = np.any([pc.not_equal(c[1:], c[:-1]).to_numpy(zero_copy_only=False) for c in columns], axis=0)
+            yield batch, np.concatenate([[[column[0].as_py() for column in columns] != last_key], changes])
+            last_key = [column[-1].as_py() for column in columns]
 
 
-def with_averages(bars: DataFrame, spans: Sequence[int], seeds: Sequence[str] | None = None) -> DataFrame:
+def with_averages(
+    bars: DataFrame, spans: Sequence[int], seeds: Sequence[str] | None = None, keys: Sequence[str] = ("symbol",)
+) -> DataFrame:
     """Add ``ema_<span>`` for each span, ``bar_no`` (from 1), ``previous_close`` and ``previous_ema_<span>``.
 
-    ``bars`` needs ``symbol``, ``window_start`` and ``close_price``. Its other columns pass through Python, so select
-    first. ``seeds`` names, for each span, the column whose value on a symbol's first bar starts the average; the
-    default is the close. The previous values are null on a first bar, and spare later steps a window and its shuffle.
+    ``bars`` needs ``window_start``, ``close_price`` and the non-null ``keys`` that tell its series apart. Its other
+    columns pass through Python, so select first. ``seeds`` names, for each span, the column whose value on a series'
+    first bar starts the average; the default is the close. The previous values are null on a first bar, and spare
+    later steps a window and its shuffle.
     """
     if any(span < 1 for span in spans):
         raise ValueError("a span must be at least 1")
     doubles = ["previous_close", *(name(span) for span in spans for name in (ema_name, previous_name))]
     added = [StructField("bar_no", LongType()), *(StructField(name, DoubleType()) for name in doubles)]
     seed_by_span = dict(zip(spans, seeds or ["close_price"] * len(spans), strict=True))
-    return in_series_order(bars).mapInArrow(
-        partial(scan_averages, seeds=seed_by_span), StructType([*bars.schema.fields, *added])
+    return in_series_order(bars, keys).mapInArrow(
+        partial(scan_averages, seeds=seed_by_span, keys=keys), StructType([*bars.schema.fields, *added])
     )
 
 
-def scan_averages(batches: Iterable[pa.RecordBatch], seeds: dict[int, str]) -> Iterator[pa.RecordBatch]:
+def scan_averages(
+    batches: Iterable[pa.RecordBatch], seeds: dict[int, str], keys: Sequence[str] = ("symbol",)
+) -> Iterator[pa.RecordBatch]:
     """The part of :func:`with_averages` that runs on each sorted partition."""
     last_bar_no, last_close, last_average = 0, np.nan, dict.fromkeys(seeds, np.nan)
-    for batch, starts in series_starts(batches):
+    for batch, starts in series_starts(batches, keys):
         close = batch["close_price"].to_numpy(zero_copy_only=False)
         row = np.arange(batch.num_rows)
         bar_no = row - np.maximum.accumulate(np.where(starts, row, -last_bar_no)) + 1

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import SECOND, add_time, floor_time
 from tapeline.operators.bars import FIVE_MINUTES, Windows
 from tapeline.operators.running import GREATEST, ID_BLOCKS, with_running
-from tapeline.operators.trend import DEFAULT_SPANS, Spans, signals, with_trend
+from tapeline.operators.signal_reports import changed_advice
+from tapeline.operators.trend import DEFAULT_SPANS, Spans
 from tapeline.storage.scratch import materialize
 
 DEFAULT_DELAY = 10 * SECOND
@@ -96,22 +97,8 @@ def restated_signals(
     ticks: DataFrame, windows: Windows = FIVE_MINUTES, delay: timedelta = DEFAULT_DELAY, spans: Spans = DEFAULT_SPANS
 ) -> DataFrame:
     """The windows whose advice differs between a live run, which drops late ticks, and a run over all ticks."""
-    bars = materialize(
-        _bars_by_delay(ticks, windows, {"live": delay}).select("symbol", "window_start", "close_price", "live_price")
-    )
-
-    def advice_from(price: str, name: str) -> DataFrame:
-        series = bars.select("symbol", "window_start", F.col(price).alias("close_price")).dropna(subset="close_price")
-        return signals(with_trend(series, spans)).select("symbol", "window_start", F.col("advice").alias(name))
-
-    live, final = F.col("live_advice"), F.col("final_advice")
-    correction = F.when(final.isNull(), "withdrawn").when(live.isNull(), "added").otherwise("reversed")
-    return (
-        advice_from("live_price", "live_advice")
-        .join(advice_from("close_price", "final_advice"), ["symbol", "window_start"], "full")
-        .where(~live.eqNullSafe(final))
-        .withColumn("correction", correction)
-    )
+    bars = _bars_by_delay(ticks, windows, {"live": delay}).withColumnRenamed("close_price", "final_price")
+    return changed_advice(bars, "live", "final", spans)
 
 
 def _bars_by_delay(ticks: DataFrame, windows: Windows, delays: dict[str, timedelta]) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.operators.backtest import with_position
@@ -103,7 +103,7 @@ def _daily_account(bars: DataFrame, funded: DataFrame, rules: PortfolioRules) ->
     buys = owned & ~F.col("held") & (F.col("advice") == BUY)
     sells = owned & F.col("held") & (F.col("advice") == SELL)
 
-    def total(condition, per_share):
+    def total(condition: Column, per_share: Column) -> Column:
         return F.sum(F.when(condition, F.col("shares") * per_share).otherwise(0.0))
 
     days = (
@@ -119,11 +119,16 @@ def _daily_account(bars: DataFrame, funded: DataFrame, rules: PortfolioRules) ->
         .withColumn("costs", (F.col("bought") + F.col("sold")) * rules.cost_rate)
     )
     so_far = Window.orderBy("trade_date")
+
+    def balance(opening: float, change: Column) -> Column:
+        """An emptied balance may sum to a hair below zero."""
+        return F.greatest(opening + F.sum(change).over(so_far), F.lit(0.0))
+
     account = days.withColumns(
         {
             "open_positions": F.sum(F.col("buy_count") - F.col("sell_count")).over(so_far),
-            "cash": rules.cash + F.sum(F.col("sold") - F.col("bought") - F.col("costs")).over(so_far),
-            "holdings": F.sum(F.col("bought") + F.col("gained") - F.col("sold")).over(so_far),
+            "cash": balance(rules.cash, F.col("sold") - F.col("bought") - F.col("costs")),
+            "holdings": balance(0.0, F.col("bought") + F.col("gained") - F.col("sold")),
         }
     ).withColumn("equity", F.col("cash") + F.col("holdings"))
     drawdown = 1 - F.col("equity") / F.greatest(F.lit(rules.cash), F.max("equity").over(so_far))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.symbols import exchange_of
 from tapeline.functions.values import non_empty
 from tapeline.operators.bars import ONE_HOUR, Windows
+from tapeline.operators.ema import with_averages
 from tapeline.operators.trend import BUY, DEFAULT_SPANS, SELL, Spans, signals, with_trend
 
 
@@ -47,6 +48,24 @@ def confirm_hourly(bars: DataFrame, spans: Spans = DEFAULT_SPANS, hours: Windows
     )
 
 
+def changed_advice(bars: DataFrame, old: str, new: str, spans: Spans = DEFAULT_SPANS) -> DataFrame:
+    """The windows whose advice differs between two versions of the closes, and the ``correction`` that each needs.
+
+    ``bars`` has ``<old>_price`` and ``<new>_price``, null where a version lacks the bar. The result has
+    ``<old>_advice`` and ``<new>_advice``.
+    """
+    versions = [F.struct(F.lit(name).alias("version"), F.col(f"{name}_price").alias("close_price")) for name in (old, new)]
+    series = bars.select("symbol", "window_start", F.inline(F.array(*versions))).where(F.col("close_price").isNotNull())
+    before, after = F.col(f"{old}_advice"), F.col(f"{new}_advice")
+    return (
+        signals(with_averages(series, spans, keys=["symbol", "version"]).withColumn("advice", spans.advice()))
+        .groupBy("symbol", "window_start")
+        .agg(*(F.max(F.when(F.col("version") == name, F.col("advice"))).alias(f"{name}_advice") for name in (old, new)))
+        .where(~before.eqNullSafe(after))
+        .withColumn("correction", F.when(after.isNull(), "withdrawn").when(before.isNull(), "added").otherwise("reversed"))
+    )
+
+
 def breadth(trend: DataFrame, spans: Spans = DEFAULT_SPANS) -> DataFrame:
     """For each exchange and window: how many symbols traded, and how many stand rising, falling or level.
 

@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeline.operators.bars import FIVE_MINUTES, Windows
+from tapeline.operators.signal_reports import changed_advice
 from tapeline.storage.scratch import materialize
 
 TICK_COLUMNS = ["seq", "symbol", "event_time", "last_price"]
@@ -42,6 +44,21 @@ def find_spikes(ticks: DataFrame, lookback: int = 9, tolerance: float = 0.2, sli
     return scanned.where(F.col("role") == "spike").unionByName(at_edges).drop("role")
 
 
+def advice_without_spikes(ticks: DataFrame, windows: Windows = FIVE_MINUTES) -> DataFrame:
+    """The windows whose advice changes once spikes are taken out: ``raw_advice``, ``clean_advice`` and ``correction``."""
+    spikes = find_spikes(ticks).select("seq", F.lit(True).alias("is_spike"))
+    bars = (
+        ticks.join(materialize(spikes), "seq", "left")
+        .withColumn("window_start", windows.start("event_time"))
+        .groupBy("symbol", "window_start")
+        .agg(
+            F.max_by("last_price", "seq").alias("raw_price"),
+            F.max_by("last_price", F.when(F.col("is_spike").isNull(), F.col("seq"))).alias("clean_price"),
+        )
+    )
+    return changed_advice(bars, "raw", "clean")
+
+
 def scan_slice(batches: Iterable[pa.RecordBatch], lookback: int, tolerance: float) -> Iterator[pa.RecordBatch]:
     """A sorted slice's spikes, its first ``lookback`` ticks (role ``head``) and its last ones (role ``tail``)."""
     recent, seen = None, 0

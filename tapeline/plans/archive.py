@@ -7,7 +7,7 @@ from tapeline.functions.times import SECOND
 from tapeline.jobs.archive import BarTable, arrival_day_ranges, compact_ticks
 from tapeline.operators import lateness
 from tapeline.operators.bars import FIVE_MINUTES, trade_order
-from tapeline.operators.spikes import find_spikes
+from tapeline.operators.spikes import advice_without_spikes, find_spikes
 from tapeline.operators.ticks import usable_ticks
 from tapeline.plans import sql_parts as sql
 from tapeline.sources.tables import read_table
@@ -68,6 +68,25 @@ SPIKES_SQL = sql.select(
 )
 
 
+def spike_signal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The advice that misprints cause or hide: what would be withdrawn, added or reversed without the spikes."""
+    return advice_without_spikes(_ticks(spark, data_dir))
+
+
+SPIKE_IMPACT_SQL = sql.select(
+    sql.USED,
+    f"sound AS (SELECT * FROM used ANTI JOIN ({SPIKES_SQL}) USING (seq))",
+    sql.bars("sound", name="clean_bars"),
+    sql.trend("clean_bars", "clean"),
+    sql.bars(),
+    sql.trend(),
+    """SELECT symbol, window_start, trend.advice AS raw_advice, clean.advice AS clean_advice,
+              CASE WHEN clean.advice IS NULL THEN 'withdrawn' WHEN trend.advice IS NULL THEN 'added'
+                   ELSE 'reversed' END AS correction
+       FROM trend LEFT JOIN clean USING (symbol, window_start) WHERE clean.advice IS DISTINCT FROM trend.advice""",
+)
+
+
 def close_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars in which the last price to arrive is not the price of the last trade."""
     last_trade = F.max_by(F.struct("last_price", "seq"), trade_order())

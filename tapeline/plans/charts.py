@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.jobs.charts import deliver_chart_documents, expire_points, export_chart_requests, upsert_watched
 from tapeline.operators.bars import closes
-from tapeline.operators.charts import candles, fill_quiet_windows, thin_points
+from tapeline.operators.charts import candles, fill_quiet_windows, price_series, thin_points
 from tapeline.operators.ticks import usable_ticks
 from tapeline.plans import sql_parts as sql
+from tapeline.plans.market_names import CHARTED_SYMBOL
 from tapeline.sinks.chart_store import ChartStore
 from tapeline.sinks.search_client import SearchClient
 from tapeline.sinks.search_store import SearchStore
@@ -18,6 +19,17 @@ from tapeline.storage.scratch import new_work_dir
 ZOOM_LEVEL_MINUTES = [5, 60, 1440]
 
 
+def ticker_series(spark: SparkSession, data_dir: str, symbol: str = CHARTED_SYMBOL) -> DataFrame:
+    """One symbol's price series straight from the tick topic, with each time as the feed wrote it."""
+    ticks = price_series(read_table(spark, data_dir, "tick_messages"), symbol)
+    return ticks.withColumnRenamed("seq", "msg_offset").select("msg_offset", "timestamp_str", "last_price")
+
+
+PRICE_SERIES_SQL = sql.select(
+    sql.DECODED, f"SELECT msg_offset, timestamp_str, last_price FROM decoded WHERE symbol = '{CHARTED_SYMBOL}'"
+)
+
+
 def chart_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open, high, low and close candles of five minutes, an hour and a day."""
     return candles(usable_ticks(read_table(spark, data_dir, "ticks")), ZOOM_LEVEL_MINUTES)

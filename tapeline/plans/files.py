@@ -78,7 +78,8 @@ CSV_TICKS_SQL = sql.select(
 def csv_to_advice_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Go from CSV files to Buy and Sell advice in one run, and return the advice table."""
     lines = read_table(spark, data_dir, "tick_file_lines")
-    return advise_from_csv_files(spark, lines, work_dir or new_work_dir(spark, "csv-to-advice"), CHARTED_SYMBOL).read()
+    outputs = advise_from_csv_files(spark, lines, work_dir or new_work_dir(spark, "csv-to-advice"), CHARTED_SYMBOL)
+    return outputs.advice.read()
 
 
 CSV_ADVICE_SQL = sql.select(

@@ -7,6 +7,7 @@ result, read from the job's own output table, is the same for any number of part
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.operators.bars import FIVE_MINUTES_SLIDING
+from tapeline.operators.ticks import check_messages, message_ticks
 from tapeline.operators.trend import advice_schema, trend_schema
 from tapeline.plans import sql_parts as sql
 from tapeline.plans.market_names import CHARTED_SYMBOL
@@ -18,6 +19,7 @@ from tapeline.storage.scratch import new_work_dir
 from tapeline.storage.tables import Table
 from tapeline.streaming import advice as jobs
 from tapeline.streaming.closing import TrendRule
+from tapeline.streaming.watermarked import start_watermarked_trend
 
 
 def live_advice_job(spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = SEGMENTS) -> DataFrame:
@@ -165,3 +167,14 @@ SLIDING_ADVICE_SQL = sql.select(
     sql.trend(),
     "SELECT symbol, window_start, window_end, ema_38, ema_100, advice FROM trend WHERE advice IS NOT NULL",
 )
+
+
+def stream_watermarked_trend(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = SEGMENTS
+) -> DataFrame:
+    """The tick topic's trend on Spark's own watermark and state store. Here the cuts do decide which ticks are late."""
+    work_dir = work_dir or new_work_dir(spark, "watermarked-trend")
+    for messages in replay_table(spark, data_dir, "tick_messages", work_dir, segments):
+        ticks = message_ticks(check_messages(messages))
+        start_watermarked_trend(ticks, output_dir=f"{work_dir}/trend", state_dir=f"{work_dir}/state").awaitTermination()
+    return spark.read.schema(trend_schema()).parquet(f"{work_dir}/trend")

@@ -1,5 +1,10 @@
 """Spark sessions set up for this library."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -12,3 +17,13 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def get_session(app_name: str = "tapeline", settings: dict[str, str] | None = None) -> SparkSession:
     """A UTC session. The master and the cluster's sizing are left to ``spark-submit`` or to ``settings``."""
     return use_utc(SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate())
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Submit independent Spark actions side by side, and return their results once all have ended.
+
+    They keep the caller's job group, so cancelling that cancels them too. If any failed, the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

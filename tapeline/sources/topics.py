@@ -58,7 +58,7 @@ class FolderTopic:
 
     def restore(self, archived: DataFrame) -> None:
         """Start the topic afresh with archived messages, which keep their offsets and times."""
-        self.table.replace(archived)
+        self.table.replace(archived.to(self.table.schema))
 
 
 @dataclass(frozen=True)

@@ -97,8 +97,8 @@ class Table:
             raise ValueError(f"a token may hold only letters, digits, dots and dashes: {token!r}")
 
         staged = OwnFolder(self.folder / "_staging", "write")
-        writer = self._lay_out(rows.to(self.schema)).write.format(self.file_format).options(**self.options)
-        writer.partitionBy(*self.partition_by).save(staged.path)
+        laid_out = self._lay_out(rows.selectExpr(*self.schema.names).to(self.schema))
+        laid_out.write.save(staged.path, self.file_format, partitionBy=self.partition_by, **self.options)
         if check:
             check(self._reader(self.schema).load(staged.path))
         staged.move_to(self.folder / commit.name)

@@ -1,7 +1,7 @@
 """The live trend jobs: from a stream of ticks or tick messages to bars, averages, advice and chart points.
 
 Each micro-batch must hold later ``seq`` or ``msg_offset`` values than the one before. Every job can be stopped and
-started again without losing or repeating a row. ``state_dir`` and ``every`` are as in ``runner.start_job``.
+started again without losing or repeating a row. ``state_dir`` and ``every`` are as in ``runner.start_query``.
 """
 
 from __future__ import annotations

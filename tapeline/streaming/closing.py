@@ -83,7 +83,7 @@ class TrendTracker:
         Call this with the same state at every start; the averages are taken over only the first time.
         """
         if not self._trend.exists():
-            self._trend.save(state, "start")
+            self._trend.save(state.to(self._trend.schema), "start")
         closed_through = state.agg(F.max(F.unix_micros("window_end"))).first()[0]
         if closed_through is not None:
             self._is_live = F.unix_micros("window_end") > closed_through

@@ -6,27 +6,34 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapeline.storage.scratch import scratch_scope
 
 BatchHandler = Callable[[DataFrame, str], None]
 
 
+def start_query(writer: DataStreamWriter, name: str, state_dir: str, every: timedelta | None) -> StreamingQuery:
+    """With ``every`` the query keeps running at that pace; without, it takes in what there is and stops.
+
+    Either way, a query started again with the same ``state_dir`` carries on where it left off.
+    """
+    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
+    named = writer.queryName(f"{name} at {state_dir}")
+    return named.option("checkpointLocation", f"{state_dir}/checkpoint").trigger(**trigger).start()
+
+
 def start_job(
     stream: DataFrame, handle: BatchHandler, name: str, state_dir: str, every: timedelta | None, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and a token that names it, and is the same when the batch is retried.
 
-    With ``every`` the job keeps running at that pace; without, it takes in what there is and stops. Either way a job
-    started again with the same ``state_dir`` carries on where it left off. As with Spark's file sink, the tables that
-    a job appends to belong to its ``state_dir``: a job with new state needs new tables.
+    As with Spark's file sink, the tables that a job appends to belong to its ``state_dir``: a job that starts with
+    new state needs new tables.
     """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             handle(batch, f"batch-{batch_id}")
 
-    writer = stream.writeStream.queryName(name).outputMode(mode).foreachBatch(handle_batch)
-    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
-    return writer.option("checkpointLocation", f"{state_dir}/checkpoint").trigger(**trigger).start()
+    return start_query(stream.writeStream.outputMode(mode).foreachBatch(handle_batch), name, state_dir, every)

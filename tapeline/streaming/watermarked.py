@@ -8,16 +8,19 @@ depending on where they are cut. Without such ticks the rows equal those of ``st
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tapeline.operators.ema import continue_average, ema_name, previous_name
+from tapeline.operators.ticks import usable_ticks
 from tapeline.operators.trend import Spans
 from tapeline.streaming.closing import DEFAULT_RULE, TrendRule
+from tapeline.streaming.runner import start_query
 
 # The setting that a session needs when it starts a query over ``watermarked_trend``.
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -50,6 +53,20 @@ def watermarked_trend(ticks: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataF
     )
 
 
+def start_watermarked_trend(
+    ticks: DataFrame, *, output_dir: str, state_dir: str, rule: TrendRule = DEFAULT_RULE, every: timedelta | None = None
+) -> StreamingQuery:
+    """Append the trend of every closed window to a plain Parquet folder, exactly once."""
+    writer = watermarked_trend(usable_ticks(ticks), rule).writeStream.format("parquet").option("path", output_dir)
+    settings = ticks.sparkSession.conf
+    usual_store = settings.get(STATE_STORE_SETTING)
+    settings.set(STATE_STORE_SETTING, STATE_STORE)
+    try:
+        return start_query(writer, "watermarked_trend", state_dir, every)
+    finally:
+        settings.set(STATE_STORE_SETTING, usual_store)
+
+
 class AverageStepper(StatefulProcessor):
     """Steps a symbol's saved averages through the bars that one micro-batch closes. The state never expires."""
 

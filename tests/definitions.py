@@ -49,10 +49,12 @@ DEFINITIONS = {
     archive.tick_archive_compaction: archive.COMPACTED_TICKS_SQL,
     archive.bars_incremental_merge: archive.MERGED_BARS_SQL,
     archive.price_spikes: archive.SPIKES_SQL,
+    archive.spike_signal_impact: archive.SPIKE_IMPACT_SQL,
     archive.close_order_conflicts: archive.CLOSE_CONFLICTS_SQL,
     archive.late_ticks: archive.LATE_TICKS_SQL,
     archive.watermark_delay_sweep: archive.DELAY_LOSSES_SQL,
     archive.late_signal_restatement: archive.RESTATED_SIGNALS_SQL,
+    charts.ticker_series: charts.PRICE_SERIES_SQL,
     charts.chart_candles: charts.CANDLES_SQL,
     charts.filled_price_grid: charts.PRICE_GRID_SQL,
     charts.ticker_chart_points: charts.CHART_POINTS_SQL,

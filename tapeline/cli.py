@@ -43,7 +43,9 @@ ARGUMENTS = {
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
     parts = urlsplit(address)
-    return KafkaTopic(spark, parts.netloc, parts.path.strip("/")) if parts.scheme == "kafka" else FolderTopic(spark, address)
+    return KafkaTopic(
+        spark, parts.netloc, parts.path.strip("/")
+    ) if parts.scheme == "kafka" else FolderTopic(spark, address)
 
 
 def open_store(spark: SparkSession, address: str) -> SearchStore:
@@ -73,10 +75,14 @@ def live_advice(args: argparse.Namespace) -> None:
     """Turn the tick topic into Buy and Sell advice, and chart one symbol on the side."""
     spark = get_session()
     rule = TrendRule(Windows(args.window, args.slide), args.delay, Spans(*args.spans))
-    stored_charts = RemoteCharts(open_store(spark, args.store)) if args.store else ChartStore(spark, f"{args.output}/chart_store")
+    stored_charts = RemoteCharts(open_store(spark, args.store)) if args.store else ChartStore(
+        spark, f"{args.output}/chart_store"
+    )
     start_live_advice(
         open_topic(spark, args.topic).read_stream(),
-        advice=ConsoleSink("advice") if args.console else Table(spark, f"{args.output}/advice", advice_schema(rule.spans)),
+        advice=ConsoleSink("advice") if args.console else Table(
+            spark, f"{args.output}/advice", advice_schema(rule.spans)
+        ),
         charts=ConsoleSink("ticker") if args.console else stored_charts,
         charted_symbol=args.symbol,
         quarantine=message_quarantine(spark, f"{args.output}/quarantine"),
@@ -128,7 +134,9 @@ def publish_advisories(args: argparse.Namespace) -> None:
 def deliver_charts(args: argparse.Namespace) -> None:
     """Send the chart documents to a search store."""
     spark = get_session()
-    charts.deliver_chart_documents(read_table(spark, args.data_dir, "ticker_docs"), open_store(spark, args.store)).show()
+    charts.deliver_chart_documents(
+        read_table(spark, args.data_dir, "ticker_docs"), open_store(spark, args.store)
+    ).show()
 
 
 def deliver_signals(args: argparse.Namespace) -> None:

@@ -23,7 +23,7 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def with_json_object(rows: DataFrame, name: str, data_type: str, text: str = "payload") -> DataFrame:
+def with_json_object(rows: DataFrame, name: str, data_type: str, text: Column | str = "payload") -> DataFrame:
     """Add ``name``: the text as a ``struct<...>`` or ``map<...>`` if it is exactly one JSON object, else null.
 
     ``from_json`` ignores whatever follows the first value, and gives the same struct for ``{}`` as for garbage. So the
@@ -43,16 +43,9 @@ def json_text(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def json_kind(value: Column) -> Column:
-    """What a variant holds: ``string``, ``integer``, ``number``, ``null`` or ``other``."""
-    type_name = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return (
-        F.when(type_name == "STRING", "string")
-        .when(type_name == "BIGINT", "integer")
-        .when(type_name.isin("DECIMAL", "DOUBLE"), "number")
-        .when(value.isNull() | (type_name == "VOID"), "null")
-        .otherwise("other")
-    )
+def holds(value: Column, *type_names: str) -> Column:
+    """Whether a variant is of one of these types. JSON numbers are ``BIGINT``, ``DECIMAL`` or ``DOUBLE``."""
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin(*type_names)
 
 
 def csv_fields(line: Column | str) -> Column:

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from tapeline.functions.records import json_text
 from tapeline.operators.advisories import actionable_advisories, check_advisories
 from tapeline.operators.ticks import accepted, refused, usable_ticks
-from tapeline.operators.trend import DEFAULT_SPANS, Spans, advice_records, advice_schema, signals, symbol_series, tick_trend
+from tapeline.operators.trend import (
+    DEFAULT_SPANS,
+    Spans,
+    advice_records,
+    advice_schema,
+    signals,
+    symbol_series,
+    tick_trend,
+)
 from tapeline.sinks.rows import message_quarantine
 from tapeline.sources.topics import Topic
 from tapeline.storage.scratch import cached, materialize, scratch_scope

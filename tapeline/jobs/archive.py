@@ -17,7 +17,7 @@ from tapeline.storage.tables import KeyedTable, Table
 
 
 def compact_ticks(ticks: DataFrame, path: str) -> Table:
-    """Replace the table at ``path`` with the distinct ticks, by trading day. It stays as it was if rows went missing."""
+    """Replace the table at ``path`` with the distinct ticks, by trading day, unless rows went missing."""
     schema = f"{schemas.TICKS}, trade_date date, copies bigint"
     table = Table(ticks.sparkSession, path, schema, partition_by=["trade_date"], sort_by=["seq"])
 

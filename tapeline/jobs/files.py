@@ -1,6 +1,6 @@
 """Jobs over a delivery of tick files.
 
-Each takes the files as ``source``: the path of a folder, or their lines as ``sources.text_files.read_lines`` gives them.
+Each takes the files as ``source``: the path of a folder, or their lines as ``read_lines`` gives them.
 """
 
 from __future__ import annotations
@@ -15,7 +15,15 @@ from tapeline.operators.bars import closes
 from tapeline.operators.csv_files import check_csv_lines, csv_records, file_headers, file_order, is_csv
 from tapeline.operators.positional import DEFAULT_POSITIONS, Positions, check_positional_lines
 from tapeline.operators.ticks import accepted, refused
-from tapeline.operators.trend import DEFAULT_SPANS, Spans, advice_records, advice_schema, breakout_trend, signals, with_trend
+from tapeline.operators.trend import (
+    DEFAULT_SPANS,
+    Spans,
+    advice_records,
+    advice_schema,
+    breakout_trend,
+    signals,
+    with_trend,
+)
 from tapeline.sinks.rows import RowSink, line_quarantine
 from tapeline.sources.text_files import read_lines
 from tapeline.sources.topics import Topic

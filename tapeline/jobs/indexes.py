@@ -18,7 +18,13 @@ INSTRUMENT_INDEX = "stock_data"
 INSTRUMENT_FIELDS = {"timestamp": "text", "symbol": "keyword", "type": "keyword"}
 INSTRUMENT_SCHEMA = "timestamp string, symbol string, type string"
 SIGNAL_INDEX = "ema_data"
-SIGNAL_FIELDS = {**INSTRUMENT_FIELDS, "ema_38": "float", "ema_100": "float", "advice": "keyword", "advice_timestamp": "long"}
+SIGNAL_FIELDS = {
+    **INSTRUMENT_FIELDS,
+    "ema_38": "float",
+    "ema_100": "float",
+    "advice": "keyword",
+    "advice_timestamp": "long",
+}
 SIGNAL_SCHEMA = f"{INSTRUMENT_SCHEMA}, {DEFAULT_SPANS.schema}, advice string, advice_timestamp bigint"
 
 

@@ -22,7 +22,9 @@ def activity_profiles(ticks: DataFrame, min_ticks: int = 50) -> DataFrame:
         .groupBy("symbol")
         .agg(F.sum("count").alias("tick_count"), counts.alias("counts"))
         .where(F.col("tick_count") >= min_ticks)
-        .select("symbol", "tick_count", F.transform("counts", lambda count: count / F.col("tick_count")).alias("profile"))
+        .select(
+            "symbol", "tick_count", F.transform("counts", lambda count: count / F.col("tick_count")).alias("profile")
+        )
     )
 
 

@@ -61,7 +61,9 @@ def measure_ticks(ticks: DataFrame, windows: Windows = FIVE_MINUTES) -> DataFram
 
 def learn_norms(measured: DataFrame, min_ticks: int = 200) -> DataFrame:
     """Each measure's ``usual`` and ``rare`` value for the symbols with enough ticks, and, with no symbol, for all."""
-    levels = [column for m in MIN_SPREAD for column in quantiles(F.col(m), {f"{m}_usual": 0.5, f"{m}_rare": 0.99}, 0.002)]
+    levels = [
+        column for m in MIN_SPREAD for column in quantiles(F.col(m), {f"{m}_usual": 0.5, f"{m}_rare": 0.99}, 0.002)
+    ]
     norms = measured.rollup("symbol").agg(F.count("*").alias("tick_count"), *levels)
     return norms.where(F.col("symbol").isNull() | (F.col("tick_count") >= min_ticks))
 

@@ -19,7 +19,7 @@ VOLATILITY_BARS = 48
 MAX_MOVE = 0.02
 MIN_VOLATILITY = 1e-6
 
-# Distances are measured in typical moves. Beyond NEAR only their order of magnitude matters, and beyond FAR not even that.
+# Distances are measured in typical moves. Past NEAR only their magnitude matters, and past FAR not even that.
 NEAR = 4.0
 FAR = 1000.0
 
@@ -40,7 +40,10 @@ def with_features(trend: DataFrame, spans: Spans, horizon: int) -> DataFrame:
     series = symbol_series()
     change = F.zeroifnull(F.log(F.col("close_price") / F.col("previous_close")))
     signal_no = F.when(F.col("advice").isNotNull(), F.col("bar_no"))
-    recent = [F.col("close_price"), *(F.coalesce(F.lag("close_price", back).over(series), "close_price") for back in (1, 2))]
+    recent = [
+        F.col("close_price"),
+        *(F.coalesce(F.lag("close_price", back).over(series), "close_price") for back in (1, 2)),
+    ]
     bars = trend.withColumns(
         {
             "travelled": F.sum(F.least(F.abs(change), F.lit(MAX_MOVE))).over(series),

@@ -13,7 +13,9 @@ from tapeline.operators.return_vectors import ReturnVectors, dense_chunks
 from tapeline.storage.scratch import materialize
 
 
-def fit_market_factor(vectors: ReturnVectors, width: int = 256, tolerance: float = 1e-12, max_passes: int = 200) -> np.ndarray:
+def fit_market_factor(
+    vectors: ReturnVectors, width: int = 256, tolerance: float = 1e-12, max_passes: int = 200
+) -> np.ndarray:
     """The unit vector over ``vectors.axis`` with the greatest sum of squared cosines, by subspace iteration.
 
     Each pass over the symbols multiplies ``width`` trial vectors by their Gram matrix, which is never formed. With no
@@ -45,7 +47,9 @@ def factor_loadings(vectors: ReturnVectors, factor: np.ndarray) -> DataFrame:
     cosines = materialize(vectors.rows.mapInArrow(project, "symbol string, return_count bigint, cosine double"))
     sign = cosines.select(F.when(F.sum("cosine") < 0, -1.0).otherwise(1.0)).scalar()
     share = cosines.select(F.avg(F.col("cosine") * F.col("cosine"))).scalar()
-    return cosines.select("symbol", "return_count", (F.col("cosine") * sign).alias("loading"), share.alias("explained_share"))
+    return cosines.select(
+        "symbol", "return_count", (F.col("cosine") * sign).alias("loading"), share.alias("explained_share")
+    )
 
 
 def _gram_times(vectors: ReturnVectors, basis: np.ndarray) -> np.ndarray:

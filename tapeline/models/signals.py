@@ -33,7 +33,11 @@ PRIOR_TRADES = 500
 
 
 def warn_of_crossovers(
-    trend: DataFrame, model_path: str, horizon: int = WARNING_BARS, test_days: int = TEST_DAYS, spans: Spans = DEFAULT_SPANS
+    trend: DataFrame,
+    model_path: str,
+    horizon: int = WARNING_BARS,
+    test_days: int = TEST_DAYS,
+    spans: Spans = DEFAULT_SPANS,
 ) -> DataFrame:
     """For each test bar, the ``probability`` that one of its next ``horizon`` bars signals, and the ``label``."""
     bars = _examples(trend, spans, horizon, _signals_soon(horizon))
@@ -41,7 +45,11 @@ def warn_of_crossovers(
 
 
 def flag_whipsaws(
-    trend: DataFrame, model_path: str, horizon: int = WHIPSAW_BARS, test_days: int = TEST_DAYS, spans: Spans = DEFAULT_SPANS
+    trend: DataFrame,
+    model_path: str,
+    horizon: int = WHIPSAW_BARS,
+    test_days: int = TEST_DAYS,
+    spans: Spans = DEFAULT_SPANS,
 ) -> DataFrame:
     """For each test signal, the ``probability`` that another follows within ``horizon`` bars, and the ``label``."""
     bars = _examples(trend, spans, horizon, _signals_soon(horizon), only=F.col("advice").isNotNull())
@@ -55,7 +63,11 @@ def score_bars(trend: DataFrame, model_path: str, horizon: int, spans: Spans = D
 
 
 def predict_profits(
-    trend: DataFrame, model_path: str, horizon: int = HOLDING_BARS, test_days: int = TEST_DAYS, spans: Spans = DEFAULT_SPANS
+    trend: DataFrame,
+    model_path: str,
+    horizon: int = HOLDING_BARS,
+    test_days: int = TEST_DAYS,
+    spans: Spans = DEFAULT_SPANS,
 ) -> DataFrame:
     """For each test signal, the ``expected_return`` of following it, and the ``realized_return`` if that is known.
 
@@ -66,7 +78,9 @@ def predict_profits(
     """
     series = symbol_series()
     is_signal = F.col("advice").isNotNull()
-    at_next_signal = F.first(F.when(is_signal, F.col("close_price")), ignorenulls=True).over(series.rowsBetween(1, horizon))
+    at_next_signal = F.first(F.when(is_signal, F.col("close_price")), ignorenulls=True).over(
+        series.rowsBetween(1, horizon)
+    )
     exit_price = F.coalesce(at_next_signal, F.lead("close_price", horizon).over(series))
     direction = F.when(F.col("advice") == BUY, 1).otherwise(-1)
     bars = _examples(trend, spans, horizon, direction * F.log(exit_price / F.col("close_price")), only=is_signal)
@@ -80,11 +94,15 @@ def predict_profits(
     model.save(model_path)
     scored = model.transform(as_vectors(signals(bars).where(F.col("window_start") >= test_start)))
     return scored.select(
-        "symbol", "window_start", "advice", F.col("prediction").alias("expected_return"), F.col("label").alias("realized_return")
+        "symbol", "window_start", "advice", F.col("prediction").alias(
+            "expected_return"
+        ), F.col("label").alias("realized_return")
     )
 
 
-def score_profits(trend: DataFrame, model_path: str, horizon: int = HOLDING_BARS, spans: Spans = DEFAULT_SPANS) -> DataFrame:
+def score_profits(
+    trend: DataFrame, model_path: str, horizon: int = HOLDING_BARS, spans: Spans = DEFAULT_SPANS
+) -> DataFrame:
     """The signals of a trend, each with the ``expected_return`` of a saved profit model."""
     examples = as_vectors(signals(with_features(trend, spans, horizon)))
     scored = LinearRegressionModel.load(model_path).transform(examples)
@@ -119,7 +137,7 @@ def _test_period(bars: DataFrame, test_days: int) -> Column:
 def _fit_classifier(examples: DataFrame, test_start: Column, model_path: str) -> DataFrame:
     training = _with_prior(examples.where(F.col("settled_at") < test_start), [0.0, 1.0])
     # A fixed Gaussian prior on the weights: its pull fades as examples accumulate.
-    model = LogisticRegression(regParam=4 / training.count(), maxIter=40, tol=1e-4).fit(as_vectors(training))
+    model = LogisticRegression(regParam=4 / training.count(), maxIter=20, tol=1e-4).fit(as_vectors(training))
     model.save(model_path)
     tested = examples.where((F.col("window_start") >= test_start) & F.col("settled_at").isNotNull())
     return _with_probability(tested, model).select("symbol", "window_start", "advice", "label", "probability")

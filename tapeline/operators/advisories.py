@@ -1,16 +1,18 @@
 """Advisories: pieces of advice published as JSON messages, by this library or by anyone else."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.records import json_kind, struct_of, with_json_object
-from tapeline.functions.times import MINUTE, add_time
+from tapeline.functions.records import holds, struct_of, with_json_object
+from tapeline.functions.times import MICROSECOND, MINUTE, add_time, floor_time, micros
 from tapeline.functions.values import non_empty
 from tapeline.operators.bars import trade_order
-from tapeline.operators.running import asof_join, with_coarse_time
+from tapeline.operators.running import LEAST, asof_join, with_coarse_time, with_running
 from tapeline.operators.trend import BUY, DEFAULT_SPANS, SELL, Spans
+from tapeline.session import spread
 from tapeline.storage.scratch import materialize
 
 TEXT_FIELDS = ["symbol", "window_start", "window_end", "advice"]
@@ -21,7 +23,7 @@ def check_advisories(messages: DataFrame, spans: Spans = DEFAULT_SPANS) -> DataF
 
     A text field takes any value, as its JSON text if need be. A numeric field takes only a JSON number.
     """
-    decoded = with_json_object(messages, "texts", struct_of(TEXT_FIELDS, "string"))
+    decoded = with_json_object(spread(messages), "texts", struct_of(TEXT_FIELDS, "string"))
     decoded = with_json_object(decoded, "values", struct_of([*spans.columns, "advice_timestamp"], "variant"))
     return decoded.select(
         "msg_offset",
@@ -29,9 +31,9 @@ def check_advisories(messages: DataFrame, spans: Spans = DEFAULT_SPANS) -> DataF
         "texts.symbol",
         "texts.window_start",
         "texts.window_end",
-        *(_typed(name, "double", "integer", "number") for name in spans.columns),
+        *(_typed(name, "double", "BIGINT", "DECIMAL", "DOUBLE") for name in spans.columns),
         "texts.advice",
-        _typed("advice_timestamp", "bigint", "integer"),
+        _typed("advice_timestamp", "bigint", "BIGINT"),
         "payload",
         F.when(F.col("texts").isNull(), "bad_json").alias("reason"),
     )
@@ -41,8 +43,8 @@ def actionable_advisories(messages: DataFrame) -> DataFrame:
     """The advisories that name a symbol and say Buy or Sell, in batch or in a stream."""
     names = ["symbol", "window_start", "advice"]
     return (
-        with_json_object(messages, "values", struct_of(names, "variant"))
-        .select("msg_offset", "received_at", *(_typed(name, "string", "string") for name in names))
+        with_json_object(spread(messages), "values", struct_of(names, "variant"))
+        .select("msg_offset", "received_at", *(_typed(name, "string", "STRING") for name in names))
         .where(non_empty("symbol") & F.col("advice").isin(BUY, SELL))
     )
 
@@ -73,7 +75,9 @@ def forward_prices(advisories: DataFrame, ticks: DataFrame, horizons: Sequence[i
     ]
     probes = materialize(advisories.select("msg_offset", "symbol", "advice", F.inline(F.array(*moments))))
     prices = (
-        with_coarse_time(ticks, "event_time", "since", events=probes, event_time="moment", keys=["symbol"], block=MINUTE)
+        with_coarse_time(
+            ticks, "event_time", "since", events=probes, event_time="moment", keys=["symbol"], block=5 * MINUTE
+        )
         .groupBy("symbol", "since")
         .agg(F.max_by("last_price", trade_order()).alias("price"))
     )
@@ -93,6 +97,45 @@ def forward_prices(advisories: DataFrame, ticks: DataFrame, horizons: Sequence[i
     )
 
 
-def _typed(name: str, data_type: str, *kinds: str) -> Column:
+def first_fills(advisories: DataFrame, ticks: DataFrame, wait: timedelta) -> DataFrame:
+    """For each advisory, the tick with the least ``seq`` among its symbol's that came up to ``wait`` after it.
+
+    Both sides have ``symbol`` and ``time``. A range join would pair each advisory with every tick in its wait. But
+    with time cut into periods as long as the wait, every wait is the tail of one period and the head of the next, and
+    the least ``seq`` of a head or a tail is a running minimum: forwards for heads, backwards for tails.
+    """
+    keys = ["symbol", "period", "direction"]
+
+    def from_both_ends(tail_start: Column, head_end: Column) -> Column:
+        ends = [(tail_start, -1), (head_end, 1)]
+        return F.inline(F.array(*(F.struct(at.alias("at"), F.lit(way).alias("direction")) for at, way in ends)))
+
+    period = floor_time("at", wait)
+    asks = advisories.select("*", from_both_ends(add_time("time", MICROSECOND), add_time("time", wait)))
+    asks = asks.withColumn("period", period).drop("time")
+    fill = F.struct(
+        F.min("seq").alias("fill_seq"),
+        F.min_by("time", "seq").alias("fill_time"),
+        F.min_by("last_price", "seq").alias("fill_price"),
+    )
+    offers = (
+        with_coarse_time(ticks, "time", "since", events=asks, event_time="at", keys=["symbol"], block=wait)
+        .groupBy("symbol", "since")
+        .agg(fill.alias("fill"))
+        .select("symbol", "fill", from_both_ends(F.col("since"), F.col("since")))
+        .withColumn("period", period)
+    )
+    timeline = materialize(asks.unionByName(offers.join(asks, keys, "left_semi"), allowMissingColumns=True))
+    position = F.unix_micros("at") * F.col("direction")
+    return (
+        with_running(timeline, "best", LEAST, F.col("fill"), keys=keys, position=position, blocks=[micros(MINUTE)])
+        .where(F.col("msg_offset").isNotNull() & F.col("best").isNotNull())
+        .groupBy("msg_offset", "symbol", "advice")
+        .agg(F.min("best").alias("best"))
+        .select("msg_offset", "symbol", "advice", "best.*")
+    )
+
+
+def _typed(name: str, data_type: str, *accepted_types: str) -> Column:
     value = F.col("values")[name]
-    return F.when(json_kind(value).isin(*kinds), value.try_cast(data_type)).alias(name)
+    return F.when(holds(value, *accepted_types), value.try_cast(data_type)).alias(name)

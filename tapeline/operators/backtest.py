@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.operators.ema import with_averages
-from tapeline.operators.trend import BUY, SELL, Spans, symbol_series
+from tapeline.operators.ema import ema_name, previous_name, with_averages
+from tapeline.operators.trend import BUY, SELL, Spans, crossing, symbol_series
 
 
 def with_position(trend: DataFrame) -> DataFrame:
@@ -56,24 +56,23 @@ def equity_curve(trend: DataFrame) -> DataFrame:
         F.max_by("hold_growth", "bar_no").alias("hold_growth"),
         F.min("peak_ratio").alias("worst_peak_ratio"),
     )
-    return days.withColumn("worst_peak_ratio", F.min("worst_peak_ratio").over(_symbol_days()))
+    days_so_far = Window.partitionBy("symbol").orderBy("trade_date")
+    return days.withColumn("worst_peak_ratio", F.min("worst_peak_ratio").over(days_so_far))
 
 
 def sweep_spans(bars: DataFrame, candidates: Sequence[Spans]) -> DataFrame:
-    """Score each pair of spans on each symbol. One scan and one aggregation of the bars serve all pairs."""
-
-    def score(spans: Spans) -> Column:
-        held = spans.previous_stance() > 0
-        return F.struct(
-            *_labels(spans),
-            F.count_if(spans.advice() == BUY).alias("buy_count"),
-            F.count_if(spans.advice() == SELL).alias("sell_count"),
-            F.count_if(held).alias("bars_held"),
-            F.product(_growth_while(held)).alias("growth"),
+    """Score each pair of spans on each symbol. One scan serves all pairs, and they are summed up before any shuffle."""
+    now, before = F.col("stance"), F.col("previous_stance")
+    return (
+        _candidate_bars(bars, candidates)
+        .groupBy("symbol", "fast_span", "slow_span")
+        .agg(
+            F.count_if(crossing(now, before) == BUY).alias("buy_count"),
+            F.count_if(crossing(now, before) == SELL).alias("sell_count"),
+            F.count_if(before > 0).alias("bars_held"),
+            F.product("growth").alias("growth"),
         )
-
-    scores = F.array(*(score(spans) for spans in candidates)).alias("scores")
-    return _with_all_averages(bars, candidates).groupBy("symbol").agg(scores).select("symbol", F.inline("scores"))
+    )
 
 
 def walk_forward(bars: DataFrame, candidates: Sequence[Spans], tolerance: float = 1e-9) -> DataFrame:
@@ -81,34 +80,39 @@ def walk_forward(bars: DataFrame, candidates: Sequence[Spans], tolerance: float
 
     Of candidates within a relative ``tolerance`` of the best, the first is chosen.
     """
-    growths = [f"growth_{place}" for place in range(len(candidates))]
-    days = (
-        _with_all_averages(bars, candidates)
-        .groupBy("symbol", F.to_date("window_start").alias("trade_date"))
-        .agg(*(F.product(_growth_while(s.previous_stance() > 0)).alias(name) for s, name in zip(candidates, growths)))
+    earlier = Window.partitionBy("symbol", "place").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    rivals = Window.partitionBy("symbol", "trade_date")
+    good_enough = F.col("train_growth") >= F.col("best") * (1 - tolerance)
+    return (
+        _candidate_bars(bars, candidates)
+        .groupBy("symbol", F.to_date("window_start").alias("trade_date"), "place", "fast_span", "slow_span")
+        .agg(F.product("growth").alias("test_growth"))
+        .repartition("symbol")
+        .withColumn("train_growth", F.product("test_growth").over(earlier))
+        .withColumn("best", F.max("train_growth").over(rivals))
+        .withColumn("chosen", F.min(F.when(good_enough, F.col("place"))).over(rivals))
+        .where(F.col("place") == F.col("chosen"))
+        .select("symbol", "trade_date", "fast_span", "slow_span", "train_growth", "test_growth")
     )
-    earlier = _symbol_days().rowsBetween(Window.unboundedPreceding, -1)
-    options = [
-        F.struct(*_labels(spans), F.product(name).over(earlier).alias("train_growth"), F.col(name).alias("test_growth"))
-        for spans, name in zip(candidates, growths)
-    ]
-    good_enough = F.array_max("options.train_growth") * (1 - tolerance)
-    chosen = F.slice(F.filter("options", lambda option: option["train_growth"] >= good_enough), 1, 1)
-    return days.withColumn("options", F.array(*options)).select("symbol", "trade_date", F.inline(chosen))
-
 
-def _growth_while(held: Column) -> Column:
-    return F.when(held, F.col("close_price") / F.col("previous_close")).otherwise(1.0)
 
+def _candidate_bars(bars: DataFrame, candidates: Sequence[Spans]) -> DataFrame:
+    """Each bar once per candidate, with its stances and what holding while the fast average led has earned on it."""
+    spans = sorted({span for pair in candidates for span in pair})
+    fast, slow = (F.lit([spans.index(span) for span in side])[F.col("place")] for side in zip(*candidates))
 
-def _labels(spans: Spans) -> list[Column]:
-    return [F.lit(spans.fast).alias("fast_span"), F.lit(spans.slow).alias("slow_span")]
-
+    def stance(averages: str) -> Column:
+        return F.signum(F.col(averages)[fast] - F.col(averages)[slow])
 
-def _symbol_days():
-    return Window.partitionBy("symbol").orderBy("trade_date")
+    return (
+        with_averages(bars.select("symbol", "window_start", "close_price"), spans)
+        .withColumns({"now": F.array(*map(ema_name, spans)), "before": F.array(*map(previous_name, spans))})
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(len(candidates) - 1))))
+        .withColumns({"stance": stance("now"), "previous_stance": stance("before")})
+        .withColumns({"fast_span": F.lit(spans)[fast], "slow_span": F.lit(spans)[slow]})
+        .withColumn("growth", _growth_while(F.col("previous_stance") > 0))
+    )
 
 
-def _with_all_averages(bars: DataFrame, candidates: Sequence[Spans]) -> DataFrame:
-    spans = sorted({span for pair in candidates for span in pair})
-    return with_averages(bars.select("symbol", "window_start", "close_price"), spans)
+def _growth_while(held: Column) -> Column:
+    return F.when(held, F.col("close_price") / F.col("previous_close")).otherwise(1.0)

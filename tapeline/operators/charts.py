@@ -46,7 +46,7 @@ def watched_points(ticks: DataFrame, changes: DataFrame) -> DataFrame:
     """The distinct points of the ticks that arrived while watched, with the first such tick's ``seq`` and change."""
     changes = changes.where(non_empty("symbol") & F.col("watched").isNotNull())
     probes = with_coarse_time(
-        ticks, "arrival_time", "at", events=changes, event_time="changed_at", keys=["symbol"], block=10 * MINUTE
+        ticks, "arrival_time", "at", events=changes, event_time="changed_at", keys=["symbol"], block=HOUR
     )
     return (
         asof_join(probes, changes, keys=["symbol"], at="at", since="changed_at", values=["change_id", "watched"])
@@ -94,7 +94,9 @@ def fill_quiet_windows(bars: DataFrame, windows: Windows = FIVE_MINUTES) -> Data
 def thin_points(documents: DataFrame, period: timedelta = HOUR) -> DataFrame:
     """The first, last, lowest and highest point of each index in each period: enough to draw the same line."""
     points = documents.where(finite("last_price")).select(
-        "index_name", unsigned_zero("last_price").alias("last_price"), once(parse_timestamp("timestamp_str")).alias("point_time")
+        "index_name", unsigned_zero("last_price").alias("last_price"), once(
+            parse_timestamp("timestamp_str")
+        ).alias("point_time")
     )
     point = F.struct("point_time", "last_price")
     picks = {

@@ -44,7 +44,10 @@ def comoving_groups(vectors: ReturnVectors, min_cosine: float = 0.5, block_size:
         .unionByName(links.drop("root"), allowMissingColumns=True)
         .unionByName(roots, allowMissingColumns=True)
         .groupBy("symbol")
-        .agg(F.coalesce(F.min("root"), F.col("symbol")).alias("group_symbol"), F.zeroifnull(F.sum("links")).alias("link_count"))
+        .agg(
+            F.coalesce(F.min("root"), F.col("symbol")).alias("group_symbol"),
+            F.zeroifnull(F.sum("links")).alias("link_count"),
+        )
     )
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
     return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size", "link_count")

@@ -12,6 +12,7 @@ from tapeline.functions.records import csv_fields, once
 from tapeline.functions.values import non_empty, strip
 from tapeline.operators.running import ID_BLOCKS, TOTAL, with_running
 from tapeline.operators.ticks import FEED_FIELDS, check_records
+from tapeline.session import spread
 from tapeline.storage.scratch import materialize
 
 ID_FIELD = FEED_FIELDS["id"]
@@ -60,7 +61,8 @@ def csv_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
     )
     values = F.transform("positions", lambda position: F.get("fields", position))
     return (
-        lines.where(is_csv())
+        spread(lines)
+        .where(is_csv())
         .join(materialize(layouts), "file_name")
         .where(F.col("line_no") > F.col("header_line_no"))
         .withColumn("fields", once(csv_fields("line_text")))

@@ -2,7 +2,7 @@
 
 An average starts at a symbol's first price and then becomes ``a * close + (1 - a) * previous``, with
 ``a = 2 / (span + 1)``. Signals hang on the last bit of that formula (a flat price can cross), so it is worked out
-step by step exactly as written. No window frame can state such a recurrence, and closed forms differ in their last bits.
+step by step exactly as written. No window frame can state a recurrence, and closed forms differ in those last bits.
 
 Spark shuffles and sorts the bars; Python then sees them one Arrow batch at a time and carries a single row from
 batch to batch, so memory does not depend on the length of a symbol's history.

@@ -39,7 +39,9 @@ def check_tick_types(ticks: DataFrame, entries: DataFrame) -> DataFrame:
     periods = materialize(type_periods(entries).select("symbol", "valid_from", F.col("sec_type").alias("listed_type")))
     timed = ticks.where(non_empty("symbol") & F.col("event_time").isNotNull())
     counts = (
-        with_coarse_time(timed, "event_time", "at", events=periods, event_time="valid_from", keys=["symbol"], block=HOUR)
+        with_coarse_time(
+            timed, "event_time", "at", events=periods, event_time="valid_from", keys=["symbol"], block=HOUR
+        )
         .groupBy("symbol", "at", "sec_type")
         .agg(F.count("*").alias("ticks"), F.min("event_time").alias("first"), F.max("event_time").alias("last"))
     )

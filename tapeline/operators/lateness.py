@@ -106,7 +106,10 @@ def _bars_by_delay(ticks: DataFrame, windows: Windows, delays: dict[str, timedel
     measures = [F.count("*").alias("tick_count"), F.max_by("last_price", "seq").alias("close_price")]
     for name in delays:
         seq_on_time = F.when(arrived_before(name), F.col("seq"))
-        measures += [F.count(seq_on_time).alias(f"{name}_count"), F.max_by("last_price", seq_on_time).alias(f"{name}_price")]
+        measures += [
+            F.count(seq_on_time).alias(f"{name}_count"),
+            F.max_by("last_price", seq_on_time).alias(f"{name}_price"),
+        ]
     return (
         ticks.withColumn("window_start", windows.start("event_time"))
         .join(window_closings(ticks, windows, delays), "window_start", "left")

@@ -59,10 +59,14 @@ def _cluster(vectors: ReturnVectors, cells: int) -> np.ndarray:
     """Unit-length cell centres: a few passes of spherical k-means from sampled vectors."""
     centres = dense(_sample(vectors.rows, cells, "centres").toArrow(), vectors.axis)
     for _ in range(CLUSTERING_PASSES):
-        entries = _to_cells(vectors.rows, vectors.axis, centres, 1).select("cell", F.inline(F.arrays_zip("hours", "weights")))
+        entries = _to_cells(vectors.rows, vectors.axis, centres, 1).select(
+            "cell", F.inline(F.arrays_zip("hours", "weights"))
+        )
         sums = entries.groupBy("cell", "hours").agg(F.sum("weights").alias("sum")).toArrow()
         centres = np.zeros_like(centres)
-        centres[sums["cell"].to_numpy(), np.searchsorted(vectors.axis, sums["hours"].to_numpy())] = sums["sum"].to_numpy()
+        centres[
+            sums["cell"].to_numpy(), np.searchsorted(vectors.axis, sums["hours"].to_numpy())
+        ] = sums["sum"].to_numpy()
         lengths = np.linalg.norm(centres, axis=1)
         centres = centres[lengths > 0] / lengths[lengths > 0, None]
     return centres
@@ -119,6 +123,10 @@ def _best_members(queries: pa.Table, members: pa.Table, axis: np.ndarray, peers:
     query = np.repeat(np.arange(queries.num_rows), kept)
     member = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept].ravel()
     found = pa.table(
-        {"symbol": queries["symbol"].take(query), "peer": members["symbol"].take(member), "similarity": cosines[query, member]}
+        {
+            "symbol": queries["symbol"].take(query),
+            "peer": members["symbol"].take(member),
+            "similarity": cosines[query, member],
+        }
     )
     return found.filter(pc.not_equal(found["symbol"], found["peer"]))

@@ -32,7 +32,9 @@ class PortfolioRules:
 DEFAULT_RULES = PortfolioRules()
 
 
-def backtest_portfolio(trend: DataFrame, rules: PortfolioRules = DEFAULT_RULES, spans: Spans = DEFAULT_SPANS) -> DataFrame:
+def backtest_portfolio(
+    trend: DataFrame, rules: PortfolioRules = DEFAULT_RULES, spans: Spans = DEFAULT_SPANS
+) -> DataFrame:
     """The account at the end of each trading day, had it bought on every Buy that it could afford and sold on the Sell.
 
     A signal is known only when its bar has closed, so orders are filled at the close of the symbol's next bar. Where
@@ -57,7 +59,9 @@ def fund_orders(orders: DataFrame, rules: PortfolioRules) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("entry_at").orderBy(F.desc("strength"), "symbol"))
     contenders = orders.withColumn("rank", rank).where(F.col("rank") <= rules.max_positions)
     in_turn = contenders.repartition(1).sortWithinPartitions("entry_at", "rank")
-    return materialize(in_turn.mapInArrow(partial(_keep_ledger, rules=rules), "symbol string, trade_no bigint, shares double"))
+    return materialize(
+        in_turn.mapInArrow(partial(_keep_ledger, rules=rules), "symbol string, trade_no bigint, shares double")
+    )
 
 
 def _orders(bars: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ MAX_MATRIX_SIZE = 2**23
 
 
 class ReturnVectors(NamedTuple):
-    """``rows`` has ``symbol`` and the vector's non-zero entries, ``hours`` and ``weights``. ``axis`` lists all hours."""
+    """``rows`` has ``symbol`` and its non-zero entries, ``hours`` and ``weights``. ``axis`` lists all hours."""
 
     rows: DataFrame
     axis: np.ndarray

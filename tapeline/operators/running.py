@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import HOUR, floor_time, floor_to, micros
+from tapeline.functions.times import HOUR, MICROSECOND, add_time, floor_time, floor_to, micros
 from tapeline.storage.scratch import materialize
 
 # Block widths for unique 64-bit ids. However the ids are spread, no window at any level sees over 2**22 rows.
@@ -82,9 +82,10 @@ def asof_join(
     order given. Both sides first shrink to one row per key and instant, so neither repeats nor hot keys pile up in a
     task, and no probe is ever paired with more than one row.
     """
-    entries = series.select(*keys, F.col(since).alias(at), F.struct(F.col(since).alias("_since"), *values).alias("_entry"))
-    instants = (
-        entries.unionByName(probes.select(*keys, at), allowMissingColumns=True)
+    entry = F.struct(F.col(since).alias("_since"), *values)
+    instants = materialize(
+        series.select(*keys, F.col(since).alias(at), entry.alias("_entry"))
+        .unionByName(probes.select(*keys, at).distinct(), allowMissingColumns=True)
         .groupBy(*keys, at)
         .agg(F.max("_entry").alias("_entry"), F.bool_or(F.col("_entry").isNull()).alias("_probed"))
     )
@@ -92,24 +93,28 @@ def asof_join(
         instants, "_found", GREATEST, F.col("_entry"), keys=keys, position=F.unix_micros(at), blocks=[micros(block)]
     )
     found = timeline.where("_probed").select(*keys, at, *(F.col("_found")[name].alias(name) for name in values))
-    return probes.join(found, [*keys, at], "left")
+    return probes.join(materialize(found), [*keys, at], "left")
 
 
 def with_coarse_time(
     rows: DataFrame, time: str, name: str, *, events: DataFrame, event_time: str, keys: Sequence[str], block: timedelta
 ) -> DataFrame:
-    """Add ``name``: the row's ``time``, or just the start of its block if no event of its key falls in that block.
+    """Add ``name``: a stand-in for the row's ``time`` that lies on the same side of every event of its key.
 
-    Either way it lies on the same side of every event as the exact time. Grouping by it shrinks a dense series to
-    about one row per block before an as-of join with sparse events.
+    Time is cut into blocks. Rows before a block's first event share one stand-in and rows after its last another;
+    only those in between keep their own time. Grouping by it shrinks a dense series to a row or two per block before
+    it is ordered against sparse events.
     """
-    busy = events.select(*keys, floor_time(event_time, block).alias(name), F.lit(True).alias("_busy")).distinct()
-    return (
-        rows.withColumn(name, floor_time(time, block))
-        .join(materialize(busy), [*keys, name], "left")
-        .withColumn(name, F.when(F.col("_busy"), F.col(time)).otherwise(F.col(name)))
-        .drop("_busy")
+    busy = events.groupBy(*keys, floor_time(event_time, block).alias(name)).agg(
+        F.min(event_time).alias("_first"), F.max(event_time).alias("_last")
+    )
+    stand_in = (
+        F.when(F.col(time) > F.col("_last"), add_time("_last", MICROSECOND))
+        .when(F.col(time) >= F.col("_first"), F.col(time))
+        .otherwise(F.col(name))
     )
+    in_blocks = rows.withColumn(name, floor_time(time, block))
+    return in_blocks.join(materialize(busy), [*keys, name], "left").select(*rows.columns, stand_in.alias(name))
 
 
 def with_row_number(rows: DataFrame, name: str, *, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -37,7 +37,9 @@ def confirm_hourly(bars: DataFrame, spans: Spans = DEFAULT_SPANS, hours: Windows
     quick = signals(with_trend(bars.select("symbol", "window_start", "window_end", "close_price", "last_seq"), spans))
     ended = Window.partitionBy("symbol").orderBy("window_end")
     agrees = F.col("hour.stance") == F.when(F.col("advice") == BUY, 1).otherwise(-1)
-    timeline = quick.select("symbol", "window_start", "window_end", "advice").unionByName(hourly, allowMissingColumns=True)
+    timeline = quick.select("symbol", "window_start", "window_end", "advice").unionByName(
+        hourly, allowMissingColumns=True
+    )
     return signals(timeline.withColumn("hour", F.last("hour", ignorenulls=True).over(ended))).select(
         "symbol",
         "window_start",
@@ -54,7 +56,9 @@ def changed_advice(bars: DataFrame, old: str, new: str, spans: Spans = DEFAULT_S
     ``bars`` has ``<old>_price`` and ``<new>_price``, null where a version lacks the bar. The result has
     ``<old>_advice`` and ``<new>_advice``.
     """
-    versions = [F.struct(F.lit(name).alias("version"), F.col(f"{name}_price").alias("close_price")) for name in (old, new)]
+    versions = [
+        F.struct(F.lit(name).alias("version"), F.col(f"{name}_price").alias("close_price")) for name in (old, new)
+    ]
     series = bars.select("symbol", "window_start", F.inline(F.array(*versions))).where(F.col("close_price").isNotNull())
     before, after = F.col(f"{old}_advice"), F.col(f"{new}_advice")
     return (
@@ -62,7 +66,9 @@ def changed_advice(bars: DataFrame, old: str, new: str, spans: Spans = DEFAULT_S
         .groupBy("symbol", "window_start")
         .agg(*(F.max(F.when(F.col("version") == name, F.col("advice"))).alias(f"{name}_advice") for name in (old, new)))
         .where(~before.eqNullSafe(after))
-        .withColumn("correction", F.when(after.isNull(), "withdrawn").when(before.isNull(), "added").otherwise("reversed"))
+        .withColumn(
+            "correction", F.when(after.isNull(), "withdrawn").when(before.isNull(), "added").otherwise("reversed")
+        )
     )
 
 

@@ -45,7 +45,7 @@ def find_spikes(ticks: DataFrame, lookback: int = 9, tolerance: float = 0.2, sli
 
 
 def advice_without_spikes(ticks: DataFrame, windows: Windows = FIVE_MINUTES) -> DataFrame:
-    """The windows whose advice changes once spikes are taken out: ``raw_advice``, ``clean_advice`` and ``correction``."""
+    """The windows whose advice changes without the spikes: ``raw_advice``, ``clean_advice`` and ``correction``."""
     spikes = find_spikes(ticks).select("seq", F.lit(True).alias("is_spike"))
     bars = (
         ticks.join(materialize(spikes), "seq", "left")

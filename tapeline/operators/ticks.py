@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.feed_text import parse_date_and_time, parse_price
 from tapeline.functions.records import once, struct_of, with_json_object
 from tapeline.functions.values import finite, non_empty
+from tapeline.session import spread
 
 # The feed's field names, in messages and in file headers, by the column that holds each one's text.
 FEED_FIELDS = {
@@ -62,7 +63,7 @@ def check_records(records: DataFrame, earlier_reason: Column | None = None) -> D
 
 def check_messages(messages: DataFrame) -> DataFrame:
     """Decode JSON tick messages, in batch or in a stream. Every message gives one row, as in :func:`check_records`."""
-    parsed = with_json_object(messages, "message", struct_of(FEED_FIELDS.values(), "string"))
+    parsed = with_json_object(spread(messages), "message", struct_of(FEED_FIELDS.values(), "string"))
     fields = [F.col(f"message.`{name}`").alias(column) for column, name in FEED_FIELDS.items()]
     records = parsed.select("msg_offset", "received_at", "payload", "message", *fields)
     return check_records(records, F.when(F.col("message").isNull(), "bad_json")).drop("message")

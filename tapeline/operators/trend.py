@@ -16,6 +16,11 @@ BUY, SELL = "Buy", "Sell"
 BULLISH, BEARISH = "Bullish Breakout", "Bearish Breakout"
 
 
+def crossing(stance: Column, previous_stance: Column) -> Column:
+    """Buy where the fast average has just risen above the slow one, Sell where it has just fallen below."""
+    return F.when((stance > 0) & (previous_stance <= 0), BUY).when((stance < 0) & (previous_stance >= 0), SELL)
+
+
 class Spans(NamedTuple):
     """The spans, in bars, of the fast and the slow average."""
 
@@ -39,9 +44,7 @@ class Spans(NamedTuple):
         return F.signum(F.col(previous_name(self.fast)) - F.col(previous_name(self.slow)))
 
     def advice(self) -> Column:
-        """Buy where the fast average has just risen above the slow one, Sell where it has just fallen below."""
-        now, before = self.stance(), self.previous_stance()
-        return F.when((now > 0) & (before <= 0), BUY).when((now < 0) & (before >= 0), SELL)
+        return crossing(self.stance(), self.previous_stance())
 
 
 DEFAULT_SPANS = Spans()
@@ -56,7 +59,8 @@ def trend_schema(spans: Spans = DEFAULT_SPANS) -> str:
 
 
 def advice_schema(spans: Spans = DEFAULT_SPANS) -> str:
-    return f"symbol string, window_start string, window_end string, {spans.schema}, advice string, advice_timestamp bigint"
+    bounds = "window_start string, window_end string"
+    return f"symbol string, {bounds}, {spans.schema}, advice string, advice_timestamp bigint"
 
 
 def symbol_series() -> WindowSpec:

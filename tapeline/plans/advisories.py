@@ -48,7 +48,9 @@ def publish_advisories(spark: SparkSession, data_dir: str, work_dir: str | None
     first_new = topic.next_offset()
     publish_new_signals(read_table(spark, data_dir, "ticks"), topic)
     published = topic.read().where(F.col("msg_offset") >= first_new)
-    return published.select(F.from_json("payload", f"{advice_schema()}, publish_no bigint").alias("sent")).select("sent.*")
+    return published.select(
+        F.from_json("payload", f"{advice_schema()}, publish_no bigint").alias("sent")
+    ).select("sent.*")
 
 
 UNPUBLISHED_SIGNALS_SQL = sql.select(

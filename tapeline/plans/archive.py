@@ -132,12 +132,14 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 DELAY_LOSSES_SQL = sql.select(
     *_SEEN,
     f"""delays AS (SELECT unnest({CANDIDATE_DELAY_SECONDS}) AS delay_seconds),
-    judged AS (SELECT *, coalesce(closes <= latest_seen - to_seconds(delay_seconds), false) AS late FROM placed, delays),
+    judged AS (
+        SELECT *, coalesce(closes <= latest_seen - to_seconds(delay_seconds), false) AS late FROM placed, delays),
     bars AS (
         SELECT delay_seconds, count(*) AS total, count(*) FILTER (late) AS dropped,
                arg_max(last_price, seq) <> arg_max(last_price, seq) FILTER (NOT late) AS changed
         FROM judged GROUP BY delay_seconds, symbol, closes)""",
-    """SELECT delay_seconds, coalesce(sum(total), 0)::BIGINT AS tick_count, coalesce(sum(dropped), 0)::BIGINT AS late_count,
+    """SELECT delay_seconds, coalesce(sum(total), 0)::BIGINT AS tick_count,
+              coalesce(sum(dropped), 0)::BIGINT AS late_count,
               count(*) FILTER (dropped > 0) AS bars_touched, count(*) FILTER (dropped = total) AS bars_lost,
               count(*) FILTER (changed) AS closes_changed
        FROM delays LEFT JOIN bars USING (delay_seconds) GROUP BY delay_seconds""",

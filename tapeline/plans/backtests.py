@@ -24,11 +24,12 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _candidate_bars_sql(candidates: list[Spans]) -> str:
     branches = " UNION ALL ".join(
-        f"""SELECT symbol, bar_no, window_start, close_price, {place} AS place, {fast} AS fast_span, {slow} AS slow_span,
-                   ema_{fast} AS fast, ema_{slow} AS slow FROM averages"""
+        f"""SELECT symbol, bar_no, window_start, close_price, {place} AS place,
+                   {fast} AS fast_span, {slow} AS slow_span, ema_{fast} AS fast, ema_{slow} AS slow FROM averages"""
         for place, (fast, slow) in enumerate(candidates)
     )
-    return f"""{sql.POSITIVE}, {sql.bars()}, {sql.averages(spans=sorted({span for pair in candidates for span in pair}))},
+    spans = sorted({span for pair in candidates for span in pair})
+    return f"""{sql.POSITIVE}, {sql.bars()}, {sql.averages(spans=spans)},
     judged AS (
         SELECT *, lag(fast > slow) OVER series AS held, lag(fast < slow) OVER series AS was_below,
                if(lag(fast > slow) OVER series, close_price / lag(close_price) OVER series, 1) AS factor
@@ -48,7 +49,8 @@ TRADES_SQL = sql.select(
     paired AS (
         SELECT e.symbol, e.window_end AS entry_time, e.close_price AS entry_price, x.window_end AS exit_time,
                x.close_price AS exit_price, e.bar_no AS entry_no, coalesce(x.bar_no, 9223372036854775807) AS exit_no
-        FROM entries e ASOF LEFT JOIN (FROM trend WHERE advice = 'Sell') x ON e.symbol = x.symbol AND e.bar_no < x.bar_no)""",
+        FROM entries e
+        ASOF LEFT JOIN (FROM trend WHERE advice = 'Sell') x ON e.symbol = x.symbol AND e.bar_no < x.bar_no)""",
     """SELECT p.symbol, entry_time, entry_price, exit_time, exit_price, exit_price / entry_price AS growth,
               count(*) - 1 AS bars_held, min(close_price) AS lowest_close
        FROM paired p JOIN trend t ON t.symbol = p.symbol AND bar_no BETWEEN entry_no AND exit_no GROUP BY ALL""",
@@ -102,9 +104,11 @@ WALK_FORWARD_SQL = sql.select(
         FROM judged GROUP BY ALL),
     options AS (
         SELECT d.*, product(e.test_growth) AS train_growth
-        FROM days d JOIN days e ON e.symbol = d.symbol AND e.place = d.place AND e.trade_date < d.trade_date GROUP BY ALL),
+        FROM days d JOIN days e ON e.symbol = d.symbol AND e.place = d.place AND e.trade_date < d.trade_date
+        GROUP BY ALL),
     best AS (
-        SELECT * FROM options QUALIFY train_growth >= (1 - 1e-9) * max(train_growth) OVER (PARTITION BY symbol, trade_date))""",
+        SELECT * FROM options
+        QUALIFY train_growth >= (1 - 1e-9) * max(train_growth) OVER (PARTITION BY symbol, trade_date))""",
     """SELECT symbol, trade_date, fast_span, slow_span, train_growth, test_growth FROM best
        QUALIFY place = min(place) OVER (PARTITION BY symbol, trade_date)""",
 )

@@ -18,11 +18,12 @@ from tapeline.plans import (
     trend,
 )
 
-_MODULES = trend, live, feed, files, archive, charts, advisories, instruments, backtests, market, monitors, estimates, models
+_BATCH = trend, feed, files, archive, charts, advisories, instruments, backtests, market, estimates, models
+_STREAMING = live, monitors
 
 QUERIES = {
     name: function
-    for module in _MODULES
+    for module in _BATCH + _STREAMING
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

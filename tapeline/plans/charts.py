@@ -114,7 +114,8 @@ def ticker_bulk_export(spark: SparkSession, data_dir: str, work_dir: str | None
 BULK_REQUESTS_SQL = sql.select(
     sql.USED,
     """documents AS (
-        SELECT DISTINCT lower(symbol) AS index_name, date_trunc('millisecond', event_time) AS moment, last_price FROM used),
+        SELECT DISTINCT lower(symbol) AS index_name, date_trunc('millisecond', event_time) AS moment, last_price
+        FROM used),
     numbered AS (
         SELECT *, row_number() OVER (PARTITION BY index_name ORDER BY moment, last_price) AS doc_no FROM documents)""",
     """SELECT index_name, (doc_no - 1) // 1000 + 1 AS request_no, count(*) AS doc_count,

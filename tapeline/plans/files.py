@@ -110,7 +110,8 @@ FILE_AUDIT_SQL = sql.select(
                line_count, (SELECT count(*) FROM records WHERE records.file_name = files.file_name) AS record_count,
                header_line_no,
                CASE WHEN names IS NOT NULL THEN coalesce(array_to_string(
-                   [field FOR field IN {TICK_FIELDS} IF NOT list_contains(names, field)], ','), '') END AS missing_columns,
+                   [field FOR field IN {TICK_FIELDS} IF NOT list_contains(names, field)], ','), '')
+               END AS missing_columns,
                nullif(min(file_name) OVER (PARTITION BY content), file_name) AS copy_of
         FROM files LEFT JOIN headers USING (file_name)""",
 )

@@ -35,7 +35,8 @@ TYPE_HISTORY_SQL = sql.select(
         SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY since)
                   - row_number() OVER (PARTITION BY symbol, sec_type ORDER BY since) AS run
         FROM entries)""",
-    """SELECT symbol, min(since) AS valid_from, lead(min(since)) OVER (PARTITION BY symbol ORDER BY min(since)) AS valid_to,
+    """SELECT symbol, min(since) AS valid_from,
+              lead(min(since)) OVER (PARTITION BY symbol ORDER BY min(since)) AS valid_to,
               sec_type, max(since) AS last_confirmed
        FROM runs GROUP BY symbol, sec_type, run""",
 )

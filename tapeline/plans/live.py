@@ -22,7 +22,9 @@ from tapeline.streaming.closing import TrendRule
 from tapeline.streaming.watermarked import start_watermarked_trend
 
 
-def live_advice_job(spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = SEGMENTS) -> DataFrame:
+def live_advice_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = SEGMENTS
+) -> DataFrame:
     """Run the main job over the tick topic, charting one symbol on the side, and return the advice that it gave."""
     work_dir = work_dir or new_work_dir(spark, "live-advice")
     advice = Table(spark, f"{work_dir}/advice", advice_schema())
@@ -46,7 +48,9 @@ def live_trend_restart(
     trend = Table(spark, f"{work_dir}/trend", advice_schema())
     quarantine = message_quarantine(spark, f"{work_dir}/quarantine")
     for messages in replay_table(spark, data_dir, "tick_messages", work_dir, segments):
-        jobs.start_live_trend(messages, trend=trend, quarantine=quarantine, state_dir=f"{work_dir}/state").awaitTermination()
+        jobs.start_live_trend(
+            messages, trend=trend, quarantine=quarantine, state_dir=f"{work_dir}/state"
+        ).awaitTermination()
     return trend.read()
 
 
@@ -61,7 +65,9 @@ LIVE_TREND_SQL = sql.select(
 LIVE_ADVICE_SQL = f"SELECT * FROM ({LIVE_TREND_SQL}) WHERE advice <> ''"
 
 
-def live_ticker_job(spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = SEGMENTS) -> DataFrame:
+def live_ticker_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = SEGMENTS
+) -> DataFrame:
     """Upsert one symbol's points from the tick topic into the existing chart store, and return that symbol's index."""
     work_dir = work_dir or new_work_dir(spark, "live-ticker")
     charts = ChartStore(spark, f"{work_dir}/chart_store")
@@ -111,13 +117,16 @@ WARMED_UP_ADVICE_SQL = sql.select(
     sql.closed_bars("decoded", name="live"),
     """bars AS (
         SELECT *, false AS is_live FROM history
-        UNION ALL SELECT *, true FROM live WHERE coalesce(window_start > (SELECT max(window_start) FROM history), true))""",
+        UNION ALL
+        SELECT *, true FROM live WHERE coalesce(window_start > (SELECT max(window_start) FROM history), true))""",
     sql.trend(),
     "SELECT symbol, window_start, ema_38, ema_100, advice FROM trend WHERE is_live AND advice IS NOT NULL",
 )
 
 
-def stream_bars_5m(spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = SEGMENTS) -> DataFrame:
+def stream_bars_5m(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = SEGMENTS
+) -> DataFrame:
     """Five-minute bars, each emitted once its window has been over for ten seconds."""
     work_dir = work_dir or new_work_dir(spark, "live-bars")
     bars = Table(spark, f"{work_dir}/bars", jobs.BAR_SCHEMA)

@@ -27,7 +27,8 @@ TOP_MOVERS_SQL = sql.select(
         SELECT symbol, event_time::DATE AS trade_date, last(last_price ORDER BY event_time, seq) AS close_price
         FROM used WHERE {sql.ONE_DOT} GROUP BY ALL),
     moves AS (
-        SELECT *, {sql.EXCHANGE} AS exchange, lag(close_price) OVER (PARTITION BY symbol ORDER BY trade_date) AS previous_close,
+        SELECT *, {sql.EXCHANGE} AS exchange,
+               lag(close_price) OVER (PARTITION BY symbol ORDER BY trade_date) AS previous_close,
                close_price / previous_close AS growth, if(growth > 1, 'gainer', 'loser') AS side
         FROM days)""",
     """SELECT trade_date, exchange, side,
@@ -46,7 +47,8 @@ def cross_listing_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 LISTING_SPREADS_SQL = sql.select(
     sql.POSITIVE,
     sql.bars(),
-    f"listings AS (SELECT *, split_part(symbol, '.', 1) AS root, {sql.EXCHANGE} AS exchange FROM bars WHERE {sql.ONE_DOT})",
+    f"""listings AS (
+        SELECT *, split_part(symbol, '.', 1) AS root, {sql.EXCHANGE} AS exchange FROM bars WHERE {sql.ONE_DOT})""",
     """SELECT root, window_start, count(*) AS exchange_count,
               first(exchange ORDER BY close_price, exchange) AS low_exchange, min(close_price) AS low_close,
               first(exchange ORDER BY close_price DESC, exchange) AS high_exchange, max(close_price) AS high_close,
@@ -84,7 +86,8 @@ RETURN_VECTORS_SQL = sql.select(
     sql.POSITIVE,
     sql.bars(minutes=60),
     """changes AS (
-        SELECT *, ln(close_price / lag(close_price) OVER (PARTITION BY symbol ORDER BY window_start)) AS change FROM bars)""",
+        SELECT *, ln(close_price / lag(close_price) OVER (PARTITION BY symbol ORDER BY window_start)) AS change
+        FROM bars)""",
     """SELECT symbol, window_start, change / sqrt(sum(change * change) OVER (PARTITION BY symbol)) AS weight
        FROM changes WHERE change <> 0 QUALIFY count(*) OVER (PARTITION BY symbol) >= 20""",
 )

@@ -29,7 +29,8 @@ def stream_tick_archive(
 
 LIVE_ARCHIVE_SQL = sql.select(
     sql.DECODED,
-    """SELECT msg_offset, received_at, symbol, sec_type, event_time, event_time::DATE AS trade_date, last_price FROM decoded
+    """SELECT msg_offset, received_at, symbol, sec_type, event_time, event_time::DATE AS trade_date, last_price
+       FROM decoded
        QUALIFY msg_offset = min(msg_offset) OVER (PARTITION BY symbol, sec_type, event_time, last_price + 0)""",
 )
 
@@ -42,7 +43,9 @@ def stream_watchlist_ticker(
     points = archive.watched_points_table(spark, f"{work_dir}/points")
     read_changes = partial(read_table, spark, data_dir, "watchlist_changes")
     for ticks in replay_table(spark, data_dir, "ticks", work_dir, segments):
-        archive.start_watchlist_ticker(ticks, read_changes, points=points, state_dir=f"{work_dir}/state").awaitTermination()
+        archive.start_watchlist_ticker(
+            ticks, read_changes, points=points, state_dir=f"{work_dir}/state"
+        ).awaitTermination()
     return points.read().drop("bucket")
 
 
@@ -161,7 +164,9 @@ def stream_feed_health(
 
 FEED_HEALTH_SQL = sql.select(
     sql.DECODED,
-    "lags AS (SELECT *, if(reason IS NULL, epoch_us(received_at) // 1000 - epoch_ms(event_time), NULL) AS lag FROM checked)",
+    """lags AS (
+        SELECT *, if(reason IS NULL, epoch_us(received_at) // 1000 - epoch_ms(event_time), NULL) AS lag
+        FROM checked)""",
     """SELECT date_trunc('minute', received_at) AS minute_start, count(*) AS message_count, count(lag) AS valid_count,
               count(DISTINCT symbol) FILTER (reason IS NULL) AS symbol_count,
               count(*) FILTER (lag > 10000) AS delayed_count, max(lag) AS max_lag_ms

@@ -28,7 +28,9 @@ def bars(source: str = "used", minutes: int = 5, name: str = "bars", start: str
         FROM {source} GROUP BY 1, 2)"""
 
 
-def averages(source: str = "bars", name: str = "averages", spans: Sequence[int] = (38, 100), seed: str = "close_price") -> str:
+def averages(
+    source: str = "bars", name: str = "averages", spans: Sequence[int] = (38, 100), seed: str = "close_price"
+) -> str:
     """``seed`` is the expression for a first bar's average; ``{n}`` in it stands for the span."""
     firsts = ", ".join(f"{seed.format(n=n)} AS ema_{n}" for n in spans)
     steps = ", ".join(f"(2::DOUBLE / {n + 1}) * b.close_price + (1 - 2::DOUBLE / {n + 1}) * s.ema_{n}" for n in spans)
@@ -74,7 +76,8 @@ def price(text: str) -> str:
 
 
 def instant(text: str) -> str:
-    return rf"""CASE WHEN regexp_full_match({text}, ' *\d\d?-\d\d?-\d{{4}} +([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\.\d{{1,6}} *')
+    pattern = r" *\d\d?-\d\d?-\d{4} +([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\.\d{1,6} *"
+    return f"""CASE WHEN regexp_full_match({text}, '{pattern}')
         THEN try_strptime(regexp_replace(trim(split_part({text}, '.', 1)), ' +', ' '), '%d-%m-%Y %H:%M:%S')
              + to_milliseconds(rpad(trim(split_part({text}, '.', 2)), 3, '0')::INT) END"""
 
@@ -105,7 +108,8 @@ def checked(source: str, bad_json: str = "false") -> str:
 DECODED = f"""{json_objects("tick_messages")},
     fields AS (
         SELECT *, doc ->> 'ID' AS id, doc ->> 'SecType' AS sec_type, doc ->> 'Date' AS date_text,
-               doc ->> 'Last' AS last_text, doc ->> 'Trading time' AS trading_time, doc ->> 'Trading date' AS trading_date
+               doc ->> 'Last' AS last_text, doc ->> 'Trading time' AS trading_time,
+               doc ->> 'Trading date' AS trading_date
         FROM tick_messages_json),
     {checked("fields", "doc IS NULL")},
     decoded AS (SELECT *, msg_offset AS seq FROM checked WHERE reason IS NULL)"""

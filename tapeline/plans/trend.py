@@ -90,8 +90,8 @@ ROOT_BREAKOUTS_SQL = sql.select(
         FROM used WHERE {sql.ONE_DOT})""",
     sql.bars("roots", minutes=1),
     sql.trend(seed="first_price"),
-    """SELECT trend.symbol AS root, epoch_ms(window_start) AS window_start, epoch_ms(window_end) AS window_end, exchange,
-              ema_38, ema_100, if(advice = 'Buy', 'Bullish Breakout', 'Bearish Breakout') AS breakout_type
+    """SELECT trend.symbol AS root, epoch_ms(window_start) AS window_start, epoch_ms(window_end) AS window_end,
+              exchange, ema_38, ema_100, if(advice = 'Buy', 'Bullish Breakout', 'Bearish Breakout') AS breakout_type
        FROM trend JOIN roots ON seq = close_seq WHERE advice IS NOT NULL""",
 )
 

@@ -1,11 +1,11 @@
-"""Spark sessions set up for this library."""
+"""Spark sessions set up for this library, and two ways to keep their cores busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -19,6 +19,15 @@ def get_session(app_name: str = "tapeline", settings: dict[str, str] | None = No
     return use_utc(SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate())
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share rows out over all cores if they come in far fewer partitions, as those of a one-partition topic do.
+
+    Meant for just before costly work on each row. Large inputs have partitions enough and are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side, and return their results once all have ended.
 

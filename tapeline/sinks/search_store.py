@@ -77,7 +77,9 @@ def _create_indexes(
         yield batch
 
 
-def _send_items(batches: Iterable[pa.RecordBatch], client: SearchClient, limits: RequestLimits) -> Iterator[pa.RecordBatch]:
+def _send_items(
+    batches: Iterable[pa.RecordBatch], client: SearchClient, limits: RequestLimits
+) -> Iterator[pa.RecordBatch]:
     for_items, for_names = tee(batches)
     items = (item for batch in for_items for item in batch["item"].to_pylist())
     all_names = (name for batch in for_names for name in batch["index_name"].to_pylist())

@@ -69,6 +69,10 @@ class Table:
         """The current rows. A table that was never written is empty."""
         return self._load(_current(self.commits())).drop("commit")
 
+    def read_some(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows of the current commits whose token is wanted. The others are not even listed."""
+        return self._load([commit for commit in _current(self.commits()) if wanted(commit.token)]).drop("commit")
+
     def read_stream(self) -> DataFrame:
         """The current rows and all that are appended later, as a stream."""
         generation = max((commit.generation for commit in self.commits()), default=0)
@@ -116,10 +120,9 @@ class Table:
     def _load(self, commits: list[Commit]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField("commit", StringType())])
         if not commits:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.range(0).limit(0).to(schema)
         paths = [f"{self.folder.path}/{commit.name}" for commit in commits]
-        return self._reader(schema).option("basePath", self.folder.path).load(paths).select(*schema.names)
+        return self._reader(schema).option("basePath", self.folder.path).load(paths).selectExpr(*schema.names)
 
 
 class KeyedTable(Table):

@@ -7,6 +7,7 @@ started again without losing or repeating a row. ``state_dir`` and ``every`` are
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tapeline.operators.charts import chart_documents
 from tapeline.operators.lateness import DEFAULT_DELAY
 from tapeline.operators.ticks import check_messages, message_ticks, refused, usable_ticks
 from tapeline.operators.trend import advice_records, final_state, signals, state_schema, tick_trend
+from tapeline.session import together
 from tapeline.sinks.chart_store import ChartSink
 from tapeline.sinks.rows import RowSink
 from tapeline.storage.scratch import cached
@@ -32,14 +34,17 @@ BAR_SCHEMA = (
 )
 
 
-def decoding(handle_ticks: BatchHandler, quarantine: RowSink) -> BatchHandler:
-    """Adapt a handler of ticks to messages: decode each once, and quarantine the invalid ones with their reason."""
+def decoding(quarantine: RowSink, *branches: BatchHandler) -> BatchHandler:
+    """A handler that decodes messages once, quarantines the invalid ones and gives every branch the ticks."""
 
     def handle(messages: DataFrame, token: str) -> None:
         refused_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
         with cached(check_messages(messages).withColumn("payload", refused_payload)) as checked:
-            quarantine.append(refused(checked).select("msg_offset", "reason", "payload"), token)
-            handle_ticks(message_ticks(checked), token)
+            together(
+                messages.sparkSession,
+                lambda: quarantine.append(refused(checked).select("msg_offset", "reason", "payload"), token),
+                *(partial(branch, message_ticks(checked), token) for branch in branches),
+            )
 
     return handle
 
@@ -60,10 +65,9 @@ def start_live_advice(
     chart = _charting(charts, charted_symbol)
 
     def handle(ticks: DataFrame, token: str) -> None:
-        chart(ticks, token)
         advice.append(advice_records(signals(tracker.advance(ticks, token)), rule.spans), token)
 
-    return start_job(messages, decoding(handle, quarantine), "live_advice", state_dir, every)
+    return start_job(messages, decoding(quarantine, handle, chart), "live_advice", state_dir, every)
 
 
 def start_live_ticker(
@@ -76,7 +80,7 @@ def start_live_ticker(
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Only the chart branch: upsert one symbol's points, however late, into the index named after it."""
-    handle = decoding(_charting(charts, charted_symbol), quarantine)
+    handle = decoding(quarantine, _charting(charts, charted_symbol))
     return start_job(messages, handle, "live_ticker", state_dir, every)
 
 
@@ -95,7 +99,7 @@ def start_live_trend(
     def handle(ticks: DataFrame, token: str) -> None:
         trend.append(advice_records(tracker.advance(ticks, token), rule.spans), token)
 
-    return start_job(messages, decoding(handle, quarantine), "live_trend", state_dir, every)
+    return start_job(messages, decoding(quarantine, handle), "live_trend", state_dir, every)
 
 
 def start_after_backfill(
@@ -122,7 +126,7 @@ def start_after_backfill(
     def handle(ticks: DataFrame, token: str) -> None:
         advice.append(signals(tracker.advance(ticks, token)), token)
 
-    return start_job(messages, decoding(handle, quarantine), "advice_after_backfill", state_dir, every)
+    return start_job(messages, decoding(quarantine, handle), "advice_after_backfill", state_dir, every)
 
 
 def start_tick_advice(

@@ -47,7 +47,7 @@ def start_tick_archive(
         )
         archive.append(firsts.join(known, TICK_IDENTITY, "left_anti"), token)
 
-    return start_job(messages, decoding(handle, quarantine), "tick_archive", state_dir, every)
+    return start_job(messages, decoding(quarantine, handle), "tick_archive", state_dir, every)
 
 
 def watched_points_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -67,7 +67,9 @@ def start_current_advisories(
         .withColumn("window_start", parse_bound("window_start"))
         .where(F.col("window_start").isNotNull())
         .groupBy("symbol")
-        .agg(F.max(F.struct("window_start", "msg_offset", "advice")).alias("latest"), F.count("*").alias("message_count"))
+        .agg(
+            F.max(F.struct("window_start", "msg_offset", "advice")).alias("latest"), F.count("*").alias("message_count")
+        )
         .select("symbol", "latest.*", "message_count")
     )
 

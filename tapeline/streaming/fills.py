@@ -4,59 +4,29 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeline.functions.times import MINUTE, SECOND, floor_to, micros
+from tapeline.functions.times import MINUTE
 from tapeline.functions.values import finite, non_empty
-from tapeline.operators.advisories import actionable_advisories
-from tapeline.operators.running import LEAST, with_running
+from tapeline.operators.advisories import actionable_advisories, first_fills
+from tapeline.session import together
 from tapeline.storage.tables import KeyedTable
-from tapeline.streaming.day_log import DayLog, time_range
 from tapeline.streaming.runner import start_job
+from tapeline.streaming.time_log import TimeLog, time_range
 
 DEFAULT_WAIT = 5 * MINUTE
 
+ADVISORY_LOG_SCHEMA = "msg_offset bigint, symbol string, advice string, time timestamp"
+TICK_LOG_SCHEMA = "seq bigint, symbol string, last_price double, time timestamp"
+
 
 def fill_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = "msg_offset bigint, symbol string, advice string, fill_seq bigint, fill_time timestamp, fill_price double"
     return KeyedTable(spark, path, schema, ["msg_offset"])
 
 
-def first_fills(advisories: DataFrame, ticks: DataFrame, wait: timedelta = DEFAULT_WAIT) -> DataFrame:
-    """For each advisory, the tick with the least ``seq`` among its symbol's that came up to ``wait`` after it.
-
-    Both sides have ``symbol`` and ``time``. A range join would pair each advisory with every tick in its wait. But
-    with time cut into periods as long as the wait, every wait is the tail of one period and the head of the next, and
-    the least ``seq`` of a head or a tail is a running minimum.
-    """
-    length = micros(wait)
-
-    def side(time: Column, direction: int) -> Column:
-        return F.struct(
-            floor_to(time, length).alias("period"), F.lit(direction).alias("side"), (time * direction).alias("place")
-        )
-
-    now, keys = F.unix_micros("time"), ["symbol", "period", "side"]
-    asks = advisories.select("symbol", "msg_offset", "advice", F.inline(F.array(side(now + 1, -1), side(now + length, 1))))
-    fill = F.struct(F.col("seq").alias("fill_seq"), F.col("time").alias("fill_time"), F.col("last_price").alias("fill_price"))
-    offers = (
-        ticks.select("symbol", fill.alias("fill"), F.inline(F.array(side(now, -1), side(now, 1))))
-        .join(asks, keys, "left_semi")
-        .groupBy(*keys, "place")
-        .agg(F.min("fill").alias("fill"))
-    )
-    timeline = asks.unionByName(offers, allowMissingColumns=True)
-    return (
-        with_running(timeline, "best", LEAST, F.col("fill"), keys=keys, position=F.col("place"), blocks=[micros(30 * SECOND)])
-        .where(F.col("msg_offset").isNotNull() & F.col("best").isNotNull())
-        .groupBy("msg_offset", "symbol", "advice")
-        .agg(F.min("best").alias("best"))
-        .select("msg_offset", "symbol", "advice", "best.*")
-    )
-
-
 def start_advisory_fills(
     messages: DataFrame,
     ticks: DataFrame,
@@ -72,18 +42,22 @@ def start_advisory_fills(
     and each micro-batch settles again just the advisories whose wait overlaps the time that it covers.
     """
     spark = ticks.sparkSession
-    advisory_log = DayLog(
-        spark, f"{state_dir}/advisories", "msg_offset bigint, symbol string, advice string, time timestamp", "time"
-    )
-    tick_log = DayLog(spark, f"{state_dir}/ticks", "seq bigint, symbol string, last_price double, time timestamp", "time")
+    advisory_log = TimeLog(spark, f"{state_dir}/advisories", ADVISORY_LOG_SCHEMA, "time")
+    tick_log = TimeLog(spark, f"{state_dir}/ticks", TICK_LOG_SCHEMA, "time")
 
     def handle(batch: DataFrame, token: str) -> None:
-        if times := time_range(batch, "time"):
-            advisory_log.append(batch.where(F.col("msg_offset").isNotNull()), token)
-            tick_log.append(batch.where(F.col("seq").isNotNull()), token)
-            fills.upsert(first_fills(advisory_log.within(times, wait), tick_log.within(times, wait, wait), wait), token)
+        if not (times := time_range(batch, "time")):
+            return
+        advisories = actionable_advisories(batch.where(F.col("msg_offset").isNotNull()))
+        together(
+            spark,
+            lambda: advisory_log.append(advisories.withColumnRenamed("received_at", "time"), times, token),
+            lambda: tick_log.append(batch.where(F.col("seq").isNotNull()), times, token),
+        )
+        waiting, candidates = advisory_log.within(times.widened(wait)), tick_log.within(times.widened(wait, wait))
+        fills.upsert(first_fills(waiting, candidates, wait), token)
 
-    asked = actionable_advisories(messages).select("msg_offset", "symbol", "advice", F.col("received_at").alias("time"))
+    asked = messages.select("msg_offset", "received_at", "payload", F.col("received_at").alias("time"))
     priced = ticks.where(non_empty("symbol") & finite("last_price") & (F.col("last_price") > 0))
     offered = priced.select("seq", "symbol", "last_price", F.col("arrival_time").alias("time"))
     return start_job(asked.unionByName(offered, allowMissingColumns=True), handle, "advisory_fills", state_dir, every)

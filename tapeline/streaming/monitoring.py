@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapeline.functions.times import MINUTE, floor_time
 from tapeline.functions.values import non_empty
+from tapeline.operators.feed_quality import TALLY_SCHEMA, minute_health, minute_tallies
 from tapeline.operators.lateness import DEFAULT_DELAY
 from tapeline.operators.ticks import check_messages
 from tapeline.storage.tables import KeyedTable
-from tapeline.streaming.day_log import DayLog, time_range
 from tapeline.streaming.runner import start_job
+from tapeline.streaming.time_log import TimeLog, time_range
 
 
 def feed_health_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -38,40 +39,12 @@ def start_feed_health(
     No message is too late for its minute. Counts per minute and symbol are logged, which keeps the number of symbols
     exact, and each micro-batch sums up again just the minutes that it covers.
     """
-    tallies = DayLog(
-        messages.sparkSession,
-        f"{state_dir}/tallies",
-        "minute_start timestamp, symbol string, messages bigint, delayed bigint, max_lag_ms bigint",
-        "minute_start",
-    )
-    minute = floor_time("received_at", MINUTE).alias("minute_start")
-    is_valid = F.col("reason").isNull()
-    lag = F.when(is_valid, F.unix_millis("received_at") - F.unix_millis("event_time"))
+    tallies = TimeLog(messages.sparkSession, f"{state_dir}/tallies", TALLY_SCHEMA, "minute_start")
 
     def handle(batch: DataFrame, token: str) -> None:
-        if not (minutes := time_range(batch.select(minute), "minute_start")):
-            return
-        tally = check_messages(batch).groupBy(minute, F.when(is_valid, F.col("symbol")).alias("symbol"))
-        tallies.append(
-            tally.agg(
-                F.count("*").alias("messages"),
-                F.count_if(lag > tolerated_lag / timedelta(milliseconds=1)).alias("delayed"),
-                F.max(lag).alias("max_lag_ms"),
-            ),
-            token,
-        )
-        totals = (
-            tallies.within(minutes)
-            .groupBy("minute_start")
-            .agg(
-                F.sum("messages").alias("message_count"),
-                F.sum(F.when(F.col("symbol").isNotNull(), F.col("messages")).otherwise(0)).alias("valid_count"),
-                F.count_distinct("symbol").alias("symbol_count"),
-                F.sum("delayed").alias("delayed_count"),
-                F.max("max_lag_ms").alias("max_lag_ms"),
-            )
-        )
-        health.upsert(totals, token)
+        if minutes := time_range(batch, floor_time("received_at", MINUTE)):
+            tallies.append(minute_tallies(check_messages(batch), tolerated_lag), minutes, token)
+            health.upsert(minute_health(tallies.within(minutes)), token)
 
     return start_job(messages, handle, "feed_health", state_dir, every)
 
@@ -86,7 +59,8 @@ class HotSymbols:
 
     def __init__(self, spark: SparkSession, state_dir: str, counters: int = 1000):
         self.state_dir, self.counters = state_dir, counters
-        schema = "arrival_date date, day_total bigint, counters array<struct<place: int, symbol: string, ticks: bigint>>"
+        counter = "struct<place: int, symbol: string, ticks: bigint>"
+        schema = f"arrival_date date, day_total bigint, counters array<{counter}>"
         self._days = KeyedTable(spark, f"{state_dir}/counters", schema, ["arrival_date"])
 
     def start(self, ticks: DataFrame, *, every: timedelta | None = None) -> StreamingQuery:

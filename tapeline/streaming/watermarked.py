@@ -29,7 +29,9 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 
 def watermarked_bars(ticks: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
     """The closes of a stream of usable ticks; in append mode each comes once the watermark has passed its window."""
-    delay, size, step = (f"{span.total_seconds()} seconds" for span in (rule.delay, rule.windows.size, rule.windows.step))
+    delay, size, step = (
+        f"{span.total_seconds()} seconds" for span in (rule.delay, rule.windows.size, rule.windows.step)
+    )
     return (
         ticks.withWatermark("event_time", delay)
         .groupBy("symbol", F.window("event_time", size, step))
@@ -49,7 +51,9 @@ def watermarked_trend(ticks: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataF
         )
     )
     return stepped.select(
-        "symbol", "window_start", rule.windows.end().alias("window_end"), *rule.spans.columns, rule.spans.advice().alias("advice")
+        "symbol", "window_start", rule.windows.end().alias(
+            "window_end"
+        ), *rule.spans.columns, rule.spans.advice().alias("advice")
     )
 
 

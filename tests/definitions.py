@@ -89,7 +89,15 @@ DEFINITIONS = {
 }
 
 # Columns that the SQL leaves out: wall-clock times, free renderings and estimates. Other tests cover them.
-UNDEFINED_COLUMNS = {"advice_timestamp", "breakout_timestamp", "doc_id", "payload", "probability", "request_count", "retry_count"}
+UNDEFINED_COLUMNS = {
+    "advice_timestamp",
+    "breakout_timestamp",
+    "doc_id",
+    "payload",
+    "probability",
+    "request_count",
+    "retry_count",
+}
 
 # Long sums and products depend on the order of their terms. Everything else must agree to the last bit.
 ORDER_SENSITIVE = {
@@ -100,9 +108,8 @@ ORDER_SENSITIVE = {
 }
 
 
-def assert_matches_definition(query, spark, data_dir, **options):
-    """Compare a query with its SQL, and return the number of rows."""
-    result = query(spark, data_dir, **options)
+def assert_result_matches(query, result, data_dir):
+    """Compare a query's result with its SQL, and return the number of rows."""
     with connect(data_dir) as database:
         expected = database.sql(DEFINITIONS[query])
         assert [name for name in result.columns if name in expected.columns] == expected.columns

@@ -16,10 +16,48 @@ from tapeline.plans.market_names import CHARTED_SYMBOL, MAIN_INDEX
 from tests.support import arrow_table, payload
 
 NAN, INF = float("nan"), float("inf")
-SYMBOLS = [CHARTED_SYMBOL] * 6 + [MAIN_INDEX] * 2 + ["ZQVRA.NL", "AAA.FR", "AAA.ETR", "FLAT.NL", "ÖÉΣ.NL", "\U0001d400.NL"]
-ODD_SYMBOLS = [None, "", " ", "zqvra.fr", "AAA.FR ", "AAA", "AAA.", ".FR", "A.B.FR", "X.all", 'Q"\\.FR', "L" * 300 + ".FR"]
+SYMBOLS = [CHARTED_SYMBOL] * 6 + [MAIN_INDEX] * 2 + [
+    "ZQVRA.NL",
+    "AAA.FR",
+    "AAA.ETR",
+    "FLAT.NL",
+    "ÖÉΣ.NL",
+    "\U0001d400.NL",
+]
+ODD_SYMBOLS = [
+    None,
+    "",
+    " ",
+    "zqvra.fr",
+    "AAA.FR ",
+    "AAA",
+    "AAA.",
+    ".FR",
+    "A.B.FR",
+    "X.all",
+    'Q"\\.FR',
+    "L" * 300 + ".FR",
+]
 ODD_PRICES = [None, NAN, INF, -INF, 0.0, -0.0, -1.5, 1e39, 1000.0]
-PRICE_TEXTS = ["", " ", "0", "-0", "-1.5", ".5", "5.", " 1.5 ", "\t2", "1e2", "+10.50", "1,5", "1.5d", "1_0", "nan", "1e999", "٣"]
+PRICE_TEXTS = [
+    "",
+    " ",
+    "0",
+    "-0",
+    "-1.5",
+    ".5",
+    "5.",
+    " 1.5 ",
+    "\t2",
+    "1e2",
+    "+10.50",
+    "1,5",
+    "1.5d",
+    "1_0",
+    "nan",
+    "1e999",
+    "٣",
+]
 TIME_TEXTS = ["", " ", "9:0:1.5", " 09:00:01.123456 ", "09:00:01", "09:00:01.1234567", "24:00:00.000", "09:00:60.000"]
 DATE_TEXTS = ["", " ", "31-02-2024", "1-2-2024", "26-02-24", "2024-02-26", "31-12-1969"]
 BROKEN_PAYLOADS = [None, "", "null", "[1]", "7", '"text"', "{}", "{'ID': 'AAA.FR'}", '{"ID": "AAA.FR", "La']
@@ -47,7 +85,10 @@ def write_tables(folder, **rows_by_table):
     """Write every input table, with zone-less timestamps. Those not given are empty."""
     for name, schema in schemas.BY_TABLE.items():
         table = arrow_table(rows_by_table.get(name, []), schema)
-        naive = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+        naive = [
+            field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
+            for field in table.schema
+        ]
         pq.write_table(table.cast(pa.schema(naive)), f"{folder}/{name}.parquet")
 
 
@@ -62,7 +103,9 @@ def _symbol(rng):
 def _times(rng, days, count):
     """Sorted instants in a few bursts a day, one of them across midnight."""
     bursts = [timedelta(hours=hours) for hours in (9, 9.75, 11, 14, 23.9)]
-    return sorted(rng.choice(days) + rng.choice(bursts) + timedelta(seconds=10 * rng.randrange(91)) for _ in range(count))
+    return sorted(
+        rng.choice(days) + rng.choice(bursts) + timedelta(seconds=10 * rng.randrange(91)) for _ in range(count)
+    )
 
 
 def _lagged(rng, time, chance):
@@ -82,7 +125,9 @@ def _price(rng, symbol):
 
 
 def _feed_text(rng, time):
-    return _sometimes(rng, 0.1, ["", "soon", "12-2-2024  9:0:0.0 ", "12-02-2024 09:00:00"], f"{time:%d-%m-%Y %H:%M:%S}.000")
+    return _sometimes(
+        rng, 0.1, ["", "soon", "12-2-2024  9:0:0.0 ", "12-02-2024 09:00:00"], f"{time:%d-%m-%Y %H:%M:%S}.000"
+    )
 
 
 def _ticks(rng):
@@ -114,9 +159,15 @@ def _spoil(rng, message):
     """The message as JSON, sometimes with a key missing, recased or of another type, or not as one object at all."""
     key = rng.choice(list(message))
     rest = {name: value for name, value in message.items() if name != key}
-    variants = [rest, {**rest, key.upper(): message[key]}, *({**rest, key: value} for value in (None, 7, 1.5, True, [1]))]
+    variants = [
+        rest,
+        {**rest, key.upper(): message[key]},
+        *({**rest, key: value} for value in (None, 7, 1.5, True, [1])),
+    ]
     text = json.dumps(_sometimes(rng, 0.15, variants, message), ensure_ascii=rng.random() < 0.5)
-    return _sometimes(rng, 0.06, [*BROKEN_PAYLOADS, f"[{text}]", f"{text} x", text + text, f"{text}]", f" {text}\n"], text)
+    return _sometimes(
+        rng, 0.06, [*BROKEN_PAYLOADS, f"[{text}]", f"{text} x", text + text, f"{text}]", f" {text}\n"], text
+    )
 
 
 def _as_topic(rng, times, make):
@@ -161,7 +212,9 @@ def _file_lines(rng):
             record = _record(rng, time)
             fields = [field(record.get(name)) for name in names]
             line = ",".join(fields)
-            yield time, _sometimes(rng, 0.1, ["", "  ", f"#{line}", f"{line},x", ",".join(fields[:-3]), ",".join(names)], line)
+            yield time, _sometimes(
+                rng, 0.1, ["", "  ", f"#{line}", f"{line},x", ",".join(fields[:-3]), ",".join(names)], line
+            )
 
     def under(*head, names):
         return [*((LIVE_DAYS[0], line) for line in head), *body(names)]
@@ -181,7 +234,11 @@ def _file_lines(rng):
 def _documents(rng):
     times = _times(rng, ARCHIVE_DAYS + LIVE_DAYS, 1500)
     points = {
-        ((_symbol(rng) or "old.fr").lower(), _feed_text(rng, time), _sometimes(rng, 0.03, [INF, 0.0, -1.5], _price(rng, ""))): time
+        (
+            (_symbol(rng) or "old.fr").lower(),
+            _feed_text(rng, time),
+            _sometimes(rng, 0.03, [INF, 0.0, -1.5], _price(rng, "")),
+        ): time
         for time in times
     }
     return [(*point, time) for point, time in points.items()] + [("gone.fr", "junk", 1.0, ARCHIVE_DAYS[0])]
@@ -189,7 +246,11 @@ def _documents(rng):
 
 def _instruments(rng):
     rows = [
-        (_symbol(rng), rng.choice(["E", "E", "E", "I", "e", "", None]), _sometimes(rng, 0.03, [None], _feed_text(rng, time)))
+        (
+            _symbol(rng),
+            rng.choice(["E", "E", "E", "I", "e", "", None]),
+            _sometimes(rng, 0.03, [None], _feed_text(rng, time)),
+        )
         for time in _times(rng, ARCHIVE_DAYS, 400)
     ]
     return rows + rows[::10]

@@ -36,7 +36,9 @@ def ticks_of(spark, trades):
 def series_of(spark, closes_by_symbol):
     """Ticks that give each symbol these closes on consecutive five-minute bars."""
     return ticks_of(
-        spark, [(symbol, at(5 * n), close) for symbol, closes in closes_by_symbol.items() for n, close in enumerate(closes)]
+        spark, [
+            (symbol, at(5 * n), close) for symbol, closes in closes_by_symbol.items() for n, close in enumerate(closes)
+        ]
     )
 
 

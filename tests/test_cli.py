@@ -26,7 +26,8 @@ def topic(spark, tmp_path_factory):
 
 
 def test_files_reach_the_advice_table_and_the_store_through_the_topic(spark, topic, tmp_path):
-    run(f"live-advice --topic {topic} --symbol AAA.FR --output {tmp_path} --state {tmp_path}/state --store {tmp_path}/spool")
+    places = f"--output {tmp_path} --state {tmp_path}/state --store {tmp_path}/spool"
+    run(f"live-advice --topic {topic} --symbol AAA.FR {places}")
     advice = spark.read.parquet(f"{tmp_path}/advice")
     assert rows_of(advice, "symbol", "window_start", "advice") == [("AAA.FR", "2024-02-12 09:05:00", "Buy")]
     assert sum(file.read_text().count('"_index":"aaa.fr"') for file in tmp_path.glob("spool/requests/*")) == 2

@@ -15,13 +15,37 @@ from tests.support import OPEN, at, frame, messages_of, payload, rows_of
 
 GOOD = payload()
 REFUSED = {
-    "bad_json": [None, "", "{bad", "[1]", "null", "7", GOOD[:-1], GOOD.replace('"', "'"), f"[{GOOD}]", f"{GOOD} x", f"{GOOD},{GOOD}"],
-    "missing_id": ["{}", payload(""), payload(None), payload(without=["ID"]), GOOD.replace('"ID"', '"id"'), payload("", price="")],
+    "bad_json": [
+        None,
+        "",
+        "{bad",
+        "[1]",
+        "null",
+        "7",
+        GOOD[:-1],
+        GOOD.replace('"', "'"),
+        f"[{GOOD}]",
+        f"{GOOD} x",
+        f"{GOOD},{GOOD}",
+    ],
+    "missing_id": [
+        "{}",
+        payload(""),
+        payload(None),
+        payload(without=["ID"]),
+        GOOD.replace('"ID"', '"id"'),
+        payload("", price=""),
+    ],
     "missing_sec_type": [payload(changes={"SecType": ""}), payload(without=["SecType", "Last"])],
     "missing_price": [payload(price=""), payload(price=None), payload(without=["Last", "Trading time"])],
-    "bad_price": [payload(price=text) for text in ("abc", "1,5", " ", "nan", "inf", "1.5d", "1_0", "1e999", "0x10", ".", True)],
+    "bad_price": [
+        payload(price=text) for text in ("abc", "1,5", " ", "nan", "inf", "1.5d", "1_0", "1e999", "0x10", ".", True)
+    ],
     "bad_time": [
-        *(payload(changes={"Trading time": t}) for t in ("", "09:00:01", "09:00:01.1234567", "24:00:00.000", "9:60:0.0")),
+        *(
+            payload(changes={"Trading time": t})
+            for t in ("", "09:00:01", "09:00:01.1234567", "24:00:00.000", "9:60:0.0")
+        ),
         *(payload(changes={"Trading date": d}) for d in (" ", "31-02-2021", "12-02-24", "01-01-0000", "12-02-2024\n")),
         payload(without=["Trading time"]),
         payload(changes={"Trading date": "12-02-2024 09:00:00.000", "Trading time": " "}),
@@ -51,7 +75,11 @@ def test_times_are_cut_to_milliseconds(spark):
 
 def test_the_trade_date_falls_back_to_the_date_of_sending(spark):
     sent = {"Date": "1-3-2024"}
-    payloads = [payload(changes={**sent, "Trading date": ""}), payload(changes=sent, without=["Trading date"]), payload(changes=sent)]
+    payloads = [
+        payload(changes={**sent, "Trading date": ""}),
+        payload(changes=sent, without=["Trading date"]),
+        payload(changes=sent),
+    ]
     assert decode(spark, payloads, "timestamp_str") == ["1-3-2024 09:00:00.000"] * 2 + ["12-02-2024 09:00:00.000"]
     assert decode(spark, payloads, "event_time") == [datetime(2024, 3, 1, 9)] * 2 + [OPEN]
 
@@ -59,7 +87,9 @@ def test_the_trade_date_falls_back_to_the_date_of_sending(spark):
 def test_a_doubled_key_counts_once_with_its_last_value(spark):
     doubled = GOOD[:-1] + ', "Last": 7, "\\u0049D": "BBB.NL"}'
     assert rows_of(check_messages(messages_of(spark, [doubled])), "symbol", "last_price") == [("BBB.NL", 7.0)]
-    profile = key_profile(messages_of(spark, [doubled, "{}", '{"Last": null}', '{"Last": ""}'])).where("field_name = 'Last'")
+    profile = key_profile(
+        messages_of(spark, [doubled, "{}", '{"Last": null}', '{"Last": ""}'])
+    ).where("field_name = 'Last'")
     assert rows_of(profile) == [(OPEN.date(), "Last", 3, 1, 1, 1, 1)]
 
 

@@ -81,7 +81,11 @@ def test_an_index_is_created_only_if_missing():
     client = client_of(Response(200), Response(404), Response(200))
     client.create_index("a.fr", {})
     client.create_index("ö/b", {"last_price": "float"})
-    assert [sent[:2] for sent in client.transport.sent] == [("HEAD", "a.fr"), ("HEAD", "%C3%B6%2Fb"), ("PUT", "%C3%B6%2Fb")]
+    assert [sent[:2] for sent in client.transport.sent] == [
+        ("HEAD", "a.fr"),
+        ("HEAD", "%C3%B6%2Fb"),
+        ("PUT", "%C3%B6%2Fb"),
+    ]
     client_of(Response(404), Response(400, b"resource_already_exists_exception")).create_index("a.fr", {})
     with pytest.raises(DeliveryError, match="403"):
         client_of(Response(403)).create_index("a.fr", {})
@@ -105,7 +109,9 @@ def test_tasks_deliver_every_document_in_bounded_requests(tmp_path, documents):
     store = SearchStore(SearchClient(SpoolTransport(tmp_path.as_uri())), RequestLimits(documents=2))
     receipts = deliver_chart_documents(documents, store)
     assert rows_of(receipts, "index_name", "doc_count", "retry_count") == [("a.fr", 5, 0), ("b.fr", 2, 0)]
-    assert sorted(action["_id"] for action, _ in spooled(tmp_path)) == [f"12-02-2024 09:00:00.000_{n}.0" for n in range(7)]
+    assert sorted(action["_id"] for action, _ in spooled(tmp_path)) == [
+        f"12-02-2024 09:00:00.000_{n}.0" for n in range(7)
+    ]
     assert all(file.read_text().count("\n") <= 4 for file in tmp_path.glob("requests/*"))
     assert sorted(json.loads(file.read_text())["path"] for file in tmp_path.glob("indexes/*")) == ["a.fr", "b.fr"]
 
@@ -117,7 +123,9 @@ def test_retries_are_counted_and_a_document_that_keeps_failing_fails_the_job(doc
         turned_away = False
 
         def send(self, method, path, body, content_type):
-            statuses = [429 if b":6.0" in line and not self.turned_away else 201 for line in (body or b"").splitlines()[1::2]]
+            statuses = [
+                429 if b":6.0" in line and not self.turned_away else 201 for line in (body or b"").splitlines()[1::2]
+            ]
             self.turned_away |= 429 in statuses
             return Response(200, json.dumps({"items": [{"index": {"status": status}} for status in statuses]}).encode())
 
@@ -128,7 +136,9 @@ def test_retries_are_counted_and_a_document_that_keeps_failing_fails_the_job(doc
 
 
 def test_signals_are_delivered_under_ids_that_make_a_rerun_harmless(spark, tmp_path):
-    deliver_signals(series_of(spark, {"A.FR": [1.0, 2.0]}), SearchStore(SearchClient(SpoolTransport(tmp_path.as_uri()))))
+    deliver_signals(
+        series_of(spark, {"A.FR": [1.0, 2.0]}), SearchStore(SearchClient(SpoolTransport(tmp_path.as_uri())))
+    )
     [(action, document)] = spooled(tmp_path)
     assert action == {"_index": "ema_data", "_id": "A.FR_2024-02-12 09:05:00"}
     assert (document["timestamp"], document["symbol"], document["type"]) == ("2024-02-12 09:05:00", "A.FR", "E")

@@ -34,7 +34,8 @@ def assert_quantiles(estimated, levels, values, rank_error):
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     expected = exactly(
         data_dir,
-        """SELECT coalesce(day::VARCHAR, 'all'), count(*), count(DISTINCT symbol), count(DISTINCT (symbol, event_time, last_price))
+        """SELECT coalesce(day::VARCHAR, 'all'), count(*), count(DISTINCT symbol),
+                  count(DISTINCT (symbol, event_time, last_price))
            FROM (SELECT *, event_time::DATE AS day FROM used) GROUP BY ROLLUP (day)""",
     )
     for got, wanted in zip(rows_of(estimates.approx_distinct_points(spark, data_dir)), expected, strict=True):

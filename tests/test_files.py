@@ -51,7 +51,9 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, set_con
     set_conf("spark.sql.files.maxPartitionBytes", "2000")
     contents = {"big.csv": [f"line é {n}" * (n % 3) for n in range(1500)], "day=1/big.csv": ["x", "", "y"]}
     lines = read_lines(spark, write_folder(tmp_path, contents), clock=F.lit(OPEN))
-    assert rows_of(lines) == [(name, n, OPEN, line) for name, texts in contents.items() for n, line in enumerate(texts, 1)]
+    assert rows_of(lines) == [
+        (name, n, OPEN, line) for name, texts in contents.items() for n, line in enumerate(texts, 1)
+    ]
 
 
 def test_csv_fields_are_unquoted_but_not_trimmed(spark):
@@ -72,7 +74,9 @@ def test_a_payload_tells_empty_fields_from_missing_ones_and_takes_the_last_of_a_
 
 
 def test_copies_are_told_by_the_sequence_of_lines_not_by_their_numbers(spark):
-    lines = lines_of(spark, {"a.csv": ["x", "y", "y"], "b.csv": ["x", "y", "y"], "c.csv": ["y", "x", "y"], "d.csv": ["x"]})
+    lines = lines_of(
+        spark, {"a.csv": ["x", "y", "y"], "b.csv": ["x", "y", "y"], "c.csv": ["y", "x", "y"], "d.csv": ["x"]}
+    )
     spaced = lines.withColumn("line_no", F.col("line_no") * F.when(F.col("file_name") == "b.csv", 2**22).otherwise(1))
     assert rows_of(audit_files(spaced).dropna(subset="copy_of"), "file_name", "copy_of") == [("b.csv", "a.csv")]
 
@@ -93,7 +97,10 @@ def test_loading_again_adds_only_new_files(spark, tmp_path, delivery):
     write_folder(tmp_path / "in box", {"c.csv": DELIVERY["a.csv"]})
     ticks = files.load_csv_ticks(spark, delivery, f"{tmp_path}/out")
     assert rows_of(ticks.read().groupBy("file_name").count()) == [("a.csv", 2), ("b 1+1%.csv", 2), ("c.csv", 2)]
-    assert {path.name for path in tmp_path.glob("out/ticks/commit=*/trade_date=*")} == {"trade_date=2024-02-12", "trade_date=2024-02-13"}
+    assert {path.name for path in tmp_path.glob("out/ticks/commit=*/trade_date=*")} == {
+        "trade_date=2024-02-12",
+        "trade_date=2024-02-13",
+    }
     refused = line_quarantine(spark, f"{tmp_path}/out/quarantine").read()
     assert rows_of(refused) == [("a.csv", 7, "bad_price"), ("c.csv", 7, "bad_price")]
 
@@ -130,6 +137,8 @@ def test_the_breakout_job_reads_any_file_at_the_positions_given(spark, tmp_path)
     folder = write_folder(tmp_path / "in", {"a.dat": ["7,AAA.FR", "oops"], "b": ["9,AAA.NL", "3,BBB.NL"]})
     windows = Table(spark, f"{tmp_path}/windows", files.breakout_schema())
     dropped = line_quarantine(spark, f"{tmp_path}/dropped")
-    files.report_file_breakouts(spark, folder, windows=windows, dropped=dropped, positions=Positions(1, 0, 0, 0, 0, 0, 0))
+    files.report_file_breakouts(
+        spark, folder, windows=windows, dropped=dropped, positions=Positions(1, 0, 0, 0, 0, 0, 0)
+    )
     assert rows_of(windows.read(), "symbol", "ema_38", "breakout_timestamp") == [("AAA", 7.0, None), ("BBB", 3.0, None)]
     assert rows_of(dropped.read()) == [("a.dat", 2, "short_line")]

@@ -22,7 +22,9 @@ DAY_MINUTES = 1440
 
 def test_compaction_keeps_undated_ticks_and_replaces_its_table(spark, tmp_path):
     nan = float("nan")
-    ticks = ticks_of(spark, [("A", at(), -0.0), ("A", at(), 0.0), (None, None, nan), (None, None, nan), ("A", at(), 1.0)])
+    ticks = ticks_of(
+        spark, [("A", at(), -0.0), ("A", at(), 0.0), (None, None, nan), (None, None, nan), ("A", at(), 1.0)]
+    )
     for _ in range(2):
         table = archive.compact_ticks(ticks, str(tmp_path))
     stored = table.read().withColumn("last_price", F.col("last_price").cast("string"))
@@ -74,7 +76,11 @@ def test_only_unpublished_signals_are_published_and_in_order(spark, tmp_path):
 
 def test_advisories_are_exported_as_json_and_the_rest_quarantined(spark, tmp_path):
     advisories.export_advisories(messages_of(spark, ['{"symbol": "A.FR"}', "[1]"]), str(tmp_path))
-    written = [json.loads(line) for file in tmp_path.glob("advisories/commit=*/*.json") for line in file.read_text().splitlines()]
+    written = [
+        json.loads(line)
+        for file in tmp_path.glob("advisories/commit=*/*.json")
+        for line in file.read_text().splitlines()
+    ]
     assert [(row["msg_offset"], row["symbol"], row["advice"]) for row in written] == [(1, "A.FR", None)]
     assert rows_of(message_quarantine(spark, f"{tmp_path}/quarantine").read()) == [(2, "bad_json", "[1]")]
 
@@ -107,7 +113,13 @@ def test_instrument_requests_are_bounded_and_hold_whole_pairs_of_lines(spark, tm
 
 
 def test_chart_requests_hold_an_index_s_distinct_points_in_order(spark, tmp_path):
-    trades = [("A.FR", at(1), 2.0), ("a.fr", at(1, 0.0004), 2.0), ("A.FR", at(1), 1.5), ("A.FR", at(0), 3.0), ("B.FR", at(), 1.0)]
+    trades = [
+        ("A.FR", at(1), 2.0),
+        ("a.fr", at(1, 0.0004), 2.0),
+        ("A.FR", at(1), 1.5),
+        ("A.FR", at(0), 3.0),
+        ("B.FR", at(), 1.0),
+    ]
     summary = charts.export_chart_requests(ticks_of(spark, trades), str(tmp_path), request_size=2)
     assert rows_of(summary) == [("a.fr", 1, 2, at(0), at(1)), ("a.fr", 2, 1, at(1), at(1)), ("b.fr", 1, 1, at(), at())]
     bodies = rows_of(RequestFiles(spark, str(tmp_path)).bodies())
@@ -122,11 +134,19 @@ def test_chart_requests_hold_an_index_s_distinct_points_in_order(spark, tmp_path
 
 def test_a_watchlist_upsert_creates_indexes_spares_others_and_inserts_once(spark, tmp_path):
     store = ChartStore(spark, str(tmp_path))
-    store.start_from(frame(spark, [(name, "12-02-2024 09:00:00.000", 10.5, at(-5)) for name in ("a.fr", "b.fr")], schemas.CHART_DOCUMENTS))
+    store.start_from(
+        frame(
+            spark,
+            [(name, "12-02-2024 09:00:00.000", 10.5, at(-5)) for name in ("a.fr", "b.fr")],
+            schemas.CHART_DOCUMENTS,
+        )
+    )
     changes = [(1, "A.FR", True, at()), (2, "B.FR", True, at()), (3, "B.FR", False, at()), (4, "NEW.FR", True, at())]
     messages = messages_of(spark, [payload("A.FR", price="10.50"), payload("A.FR", price="10.75"), payload("B.FR")])
 
-    reports = [charts.upsert_watched(messages, frame(spark, changes, schemas.WATCHLIST_CHANGES), store) for _ in range(2)]
+    reports = [
+        charts.upsert_watched(messages, frame(spark, changes, schemas.WATCHLIST_CHANGES), store) for _ in range(2)
+    ]
     assert rows_of(reports[0]) == [("a.fr", 1, 1, 1, 2), ("new.fr", 0, 0, 0, 0)]
     assert rows_of(reports[1]) == [("a.fr", 2, 2, 0, 2), ("new.fr", 0, 0, 0, 0)]
     assert rows_of(store.index_names()) == [("a.fr",), ("b.fr",), ("new.fr",)]

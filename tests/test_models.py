@@ -42,31 +42,44 @@ def test_the_fitted_smoothing_is_within_a_thousandth_of_the_best(spark, set_conf
     series = {f"N{noise}": rng.normal(size=300).cumsum() + noise * rng.normal(size=300) for noise in (0, 1, 5, 50)}
     series |= {"WAVE": np.sin(np.arange(200) * 1.1), "SPIKE": np.eye(20)[7]}
     left_out = {"FLAT": np.ones(30), "SHORT": np.arange(19.0)}
-    fits = fit_smoothing(closes(series_of(spark, {name: row.tolist() for name, row in (series | left_out).items()}))).collect()
+    fits = fit_smoothing(
+        closes(series_of(spark, {name: row.tolist() for name, row in (series | left_out).items()}))
+    ).collect()
     assert sorted(fit.symbol for fit in fits) == sorted(series)
     for fit in fits:
         prices = series[fit.symbol]
         assert fit.bar_count == len(prices) and 0.01 <= fit.alpha <= 1
-        assert [fit.fitted_error, fit.default_error] == pytest.approx(prediction_errors(prices, np.array([fit.alpha, 2 / 39])))
+        assert [fit.fitted_error, fit.default_error] == pytest.approx(
+            prediction_errors(prices, np.array([fit.alpha, 2 / 39]))
+        )
         assert fit.fitted_error <= 1.001 * prediction_errors(prices, np.linspace(0.01, 1, 20_000)).min()
 
 
 def test_activity_clusters_come_close_to_the_best_of_all_splits(spark):
     counts = np.random.default_rng(2).multinomial(60, [0.25] * 4, size=7)
     counts = np.vstack([counts, 2 * counts[:1]])
-    trades = [(f"S{n}", at(60 * hour), 1.0) for n, row in enumerate(counts) for hour, count in enumerate(row) for _ in range(count)]
+    trades = [
+        (f"S{n}", at(60 * hour), 1.0)
+        for n, row in enumerate(counts)
+        for hour, count in enumerate(row)
+        for _ in range(count)
+    ]
     profiles = counts / counts.sum(axis=1, keepdims=True)
 
     def distances(split):
         same = np.equal.outer(split, split)
         return np.linalg.norm(profiles - same @ profiles / same.sum(axis=1, keepdims=True), axis=1)
 
-    rows = cluster_profiles(activity_profiles(ticks_of(spark, trades + [("RARE", at(), 1.0)] * 49))).orderBy("symbol").collect()
+    rows = cluster_profiles(
+        activity_profiles(ticks_of(spark, trades + [("RARE", at(), 1.0)] * 49))
+    ).orderBy("symbol").collect()
     split = [row.cluster for row in rows]
     assert [row.tick_count for row in rows] == list(counts.sum(axis=1))
     assert split[0] == split[-1] and set(split) <= {0, 1, 2, 3}
     assert [row.distance for row in rows] == pytest.approx(distances(split))
-    assert sum(distances(split) ** 2) <= 1.2 * min(sum(distances((0, *other)) ** 2) for other in product(range(4), repeat=7))
+    assert sum(distances(split) ** 2) <= 1.2 * min(
+        sum(distances((0, *other)) ** 2) for other in product(range(4), repeat=7)
+    )
 
 
 @pytest.mark.parametrize("symbols", [0, 1, 2])
@@ -94,14 +107,20 @@ def test_a_saved_model_gives_the_same_warnings_without_the_later_ticks(crossover
     expected = tested.where(F.col("window_start") < noon)
     scored = signals.score_bars(tick_trend(ticks.where(F.col("event_time") < noon)), path, signals.WARNING_BARS)
     assert expected.count() > 100
-    assert_same_rows(rows_of(scored.join(expected, columns[:2], "left_semi"), *columns), rows_of(expected, *columns), 1e-12)
+    assert_same_rows(
+        rows_of(scored.join(expected, columns[:2], "left_semi"), *columns), rows_of(expected, *columns), 1e-12
+    )
 
 
 def test_nothing_is_learnt_from_the_test_period(crossover, tmp_path):
     ticks, path, _ = crossover
     noise = F.when(F.col("event_time") >= datetime(2024, 2, 21), 1 + F.pmod(F.xxhash64("seq"), F.lit(9))).otherwise(1)
-    signals.warn_of_crossovers(tick_trend(ticks.withColumn("last_price", F.col("last_price") * noise)), f"{tmp_path}/model")
-    honest, disturbed = (signals.LogisticRegressionModel.load(place).coefficients for place in (path, f"{tmp_path}/model"))
+    signals.warn_of_crossovers(
+        tick_trend(ticks.withColumn("last_price", F.col("last_price") * noise)), f"{tmp_path}/model"
+    )
+    honest, disturbed = (
+        signals.LogisticRegressionModel.load(place).coefficients for place in (path, f"{tmp_path}/model")
+    )
     assert list(disturbed) == pytest.approx(list(honest), abs=1e-6)
 
 

@@ -17,7 +17,11 @@ from tests.support import assert_same_rows, at, frame, rows_of, ticks_of
 @pytest.mark.parametrize("exclusive", [False, True])
 def test_running_folds_cross_blocks_at_every_level(spark, fold, plain, exclusive):
     rng = random.Random(1)
-    positions = {-(2**63), 2**63 - 1, *(rng.choice([-1, 1]) * rng.getrandbits(rng.choice([4, 23, 45, 62])) for _ in range(200))}
+    positions = {
+        -(2**63),
+        2**63 - 1,
+        *(rng.choice([-1, 1]) * rng.getrandbits(rng.choice([4, 23, 45, 62])) for _ in range(200)),
+    }
     rows = [(rng.choice("aab"), position, rng.choice([None, rng.randrange(1000)])) for position in positions]
 
     def expected(key, position):
@@ -26,7 +30,9 @@ def test_running_folds_cross_blocks_at_every_level(spark, fold, plain, exclusive
 
     data = frame(spark, rows, "key string, position bigint, value bigint")
     result = with_running(
-        data, "so_far", fold, F.col("value"), keys=["key"], position=F.col("position"), blocks=ID_BLOCKS, exclusive=exclusive
+        data, "so_far", fold, F.col("value"), keys=["key"], position=F.col(
+            "position"
+        ), blocks=ID_BLOCKS, exclusive=exclusive
     )
     assert_same_rows(rows_of(result), [(*row, expected(*row[:2])) for row in rows])
 
@@ -63,7 +69,10 @@ def test_row_numbers_run_on_across_slices(spark, set_conf):
 def test_spikes_do_not_depend_on_slices_or_batches(spark, set_conf, slices, lookback):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     rng = random.Random(3)
-    trades = [(rng.choice("AAAAAAAAAAAABBBC"), at(rng.randrange(9)), rng.choice([10.0, 10.0, 11.0, 12.0, 0.0, -3.0])) for _ in range(200)]
+    trades = [
+        (rng.choice("AAAAAAAAAAAABBBC"), at(rng.randrange(9)), rng.choice([10.0, 10.0, 11.0, 12.0, 0.0, -3.0]))
+        for _ in range(200)
+    ]
     expected = []
     for symbol in "ABC":
         series = sorted((time, seq, price) for seq, (name, time, price) in enumerate(trades, 1) if name == symbol)

@@ -35,7 +35,11 @@ def unit(returns):
 def vectors(spark, returns):
     prices = np.exp(np.pad(returns, [(0, 0), (1, 0)]).cumsum(axis=1)) * np.arange(1, SYMBOLS + 1)[:, None]
     trades = [(name, at(60 * hour), float(price)) for name, row in zip(NAMES, prices) for hour, price in enumerate(row)]
-    idle = [(name, at(60 * hour), 1.0 + step * hour) for name, step, hours in [("FLAT", 0, 40), ("BRIEF", 1, 20)] for hour in range(hours)]
+    idle = [
+        (name, at(60 * hour), 1.0 + step * hour)
+        for name, step, hours in [("FLAT", 0, 40), ("BRIEF", 1, 20)]
+        for hour in range(hours)
+    ]
     return return_vectors(ticks_of(spark, trades + idle))
 
 
@@ -62,7 +66,9 @@ def recall_of(found, names, unit):
     assert [row[:2] for row in rows] == [(name, place) for name in names for place in range(1, 6)]
     assert rows == sorted(rows, key=lambda row: (row[0], -row[3], row[2]))
     assert len({(symbol, peer) for symbol, _, peer, _ in rows}) == len(rows)
-    assert [row[3] for row in rows] == pytest.approx([cosines[names.index(row[0]), names.index(row[2])] for row in rows])
+    assert [row[3] for row in rows] == pytest.approx(
+        [cosines[names.index(row[0]), names.index(row[2])] for row in rows]
+    )
     return np.mean([similarity >= fifth[names.index(symbol)] - 1e-9 for symbol, _, _, similarity in rows])
 
 

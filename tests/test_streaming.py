@@ -46,16 +46,22 @@ def test_the_main_job_loses_and_repeats_nothing_when_a_batch_crashes(spark, tmp_
 
     def start():
         sinks = {"advice": signals, "charts": charts, "quarantine": quarantine}
-        return advice.start_live_advice(topic.read_stream(), charted_symbol="A.FR", state_dir=f"{tmp_path}/state", **sinks)
+        return advice.start_live_advice(
+            topic.read_stream(), charted_symbol="A.FR", state_dir=f"{tmp_path}/state", **sinks
+        )
 
     topic.append(messages_of(spark, [payload("A.FR", at(0), "100"), payload("A.FR", at(6), "90")]))
     start().awaitTermination()
     late, resent = payload("A.FR", at(1), "500"), payload("A.FR", at(0), "100.0")
-    topic.append(messages_of(spark, [late, resent, "[1]", payload("A.FR", at(5), "110"), payload("B.FR", at(10, 10))], 3))
+    topic.append(
+        messages_of(spark, [late, resent, "[1]", payload("A.FR", at(5), "110"), payload("B.FR", at(10, 10))], 3)
+    )
     fail_once(monkeypatch, signals, "append", after_writing)
     crash_and_restart(start)
 
-    assert rows_of(signals.read(), "window_start", "ema_38", "advice") == [("2024-02-12 09:05:00", 100.5128205128205, "Buy")]
+    assert rows_of(signals.read(), "window_start", "ema_38", "advice") == [
+        ("2024-02-12 09:05:00", 100.5128205128205, "Buy")
+    ]
     assert rows_of(charts.index("a.fr"), "last_price") == [(90.0,), (100.0,), (110.0,), (500.0,)]
     assert rows_of(charts.index_names()) == [("a.fr",)]
     assert rows_of(quarantine.read()) == [(5, "bad_json", "[1]")]
@@ -66,7 +72,9 @@ def test_the_main_job_loses_and_repeats_nothing_when_a_batch_crashes(spark, tmp_
 
 
 def test_a_running_job_drops_a_tick_in_the_very_next_batch_after_its_window_closed(spark, tmp_path):
-    ticks = ticks_of(spark, [("A", at(4), 1.0), ("A", at(1), 2.0), ("B", at(5, 10), 3.0), ("A", at(2), 4.0), ("A", at(11), 5.0)])
+    ticks = ticks_of(
+        spark, [("A", at(4), 1.0), ("A", at(1), 2.0), ("B", at(5, 10), 3.0), ("A", at(2), 4.0), ("A", at(11), 5.0)]
+    )
     source, bars = Table(spark, f"{tmp_path}/ticks", schemas.TICKS), Table(spark, f"{tmp_path}/bars", advice.BAR_SCHEMA)
     job = advice.start_bars(source.read_stream(), bars=bars, state_dir=f"{tmp_path}/state", every=SECOND / 10)
     try:
@@ -82,14 +90,18 @@ def test_the_watermarked_trend_equals_the_batch_trend_on_closed_windows(spark, t
     rng = random.Random(4)
     ticks = ticks_of(spark, [(rng.choice("AB"), at(n, -rng.randrange(10)), rng.uniform(90, 110)) for n in range(120)])
     for stream in replay(ticks, "seq", f"{tmp_path}/log", segments=2):
-        start_watermarked_trend(stream, output_dir=f"{tmp_path}/trend", state_dir=f"{tmp_path}/state").awaitTermination()
+        start_watermarked_trend(
+            stream, output_dir=f"{tmp_path}/trend", state_dir=f"{tmp_path}/state"
+        ).awaitTermination()
     live = spark.read.schema(trend_schema()).parquet(f"{tmp_path}/trend")
     assert rows_of(live) == rows_of(tick_trend(ticks).where(F.col("window_end") <= at(115)), *live.columns)
 
 
 def test_a_retried_batch_is_not_counted_twice_in_the_latest_prices(spark, tmp_path, monkeypatch):
     prices = boards.latest_price_table(spark, f"{tmp_path}/prices")
-    [stream] = replay(ticks_of(spark, [("A", at(2), 1.0), ("A", at(1), 3.0), ("A", at(-1440), 9.0)]), "seq", f"{tmp_path}/log", 1)
+    [stream] = replay(
+        ticks_of(spark, [("A", at(2), 1.0), ("A", at(1), 3.0), ("A", at(-1440), 9.0)]), "seq", f"{tmp_path}/log", 1
+    )
     fail_once(monkeypatch, prices, "upsert", after_writing=True)
     crash_and_restart(lambda: boards.start_latest_price(stream, prices=prices, state_dir=f"{tmp_path}/state"))
     assert rows_of(prices.read()) == [("A", 1, at(2), 1.0, 1.0, 3.0, 2)]
@@ -97,7 +109,10 @@ def test_a_retried_batch_is_not_counted_twice_in_the_latest_prices(spark, tmp_pa
 
 def test_a_retried_batch_is_not_counted_twice_in_the_standing_advice(spark, tmp_path, monkeypatch):
     standing = boards.current_advisory_table(spark, f"{tmp_path}/standing")
-    texts = [f'{{"symbol": "A", "window_start": "{at(start)}", "advice": "{word}"}}' for start, word in [(5, "Buy"), (0, "Sell")]]
+    texts = [
+        f'{{"symbol": "A", "window_start": "{at(start)}", "advice": "{word}"}}'
+        for start, word in [(5, "Buy"), (0, "Sell")]
+    ]
     [stream] = replay(messages_of(spark, texts), "msg_offset", f"{tmp_path}/log", 1)
     fail_once(monkeypatch, standing, "upsert", after_writing=True)
     crash_and_restart(lambda: boards.start_current_advisories(stream, standing=standing, state_dir=f"{tmp_path}/state"))
@@ -106,10 +121,14 @@ def test_a_retried_batch_is_not_counted_twice_in_the_standing_advice(spark, tmp_
 
 def test_watchlist_changes_take_effect_while_the_job_runs(spark, tmp_path):
     ticks = ticks_of(spark, [("A", at(0), 1.0), ("B", at(0), 2.0), ("A", at(2), 3.0), ("B", at(2), 4.0)])
-    source, changes = Table(spark, f"{tmp_path}/ticks", schemas.TICKS), Table(spark, f"{tmp_path}/changes", schemas.WATCHLIST_CHANGES)
+    source, changes = Table(spark, f"{tmp_path}/ticks", schemas.TICKS), Table(
+        spark, f"{tmp_path}/changes", schemas.WATCHLIST_CHANGES
+    )
     points = archive.watched_points_table(spark, f"{tmp_path}/points")
     steps = {"seq <= 2": [(1, "A", True, at(0))], "seq > 2": [(2, "A", False, at(1)), (3, "B", True, at(1))]}
-    job = archive.start_watchlist_ticker(source.read_stream(), changes.read, points=points, state_dir=f"{tmp_path}/state", every=SECOND / 10)
+    job = archive.start_watchlist_ticker(
+        source.read_stream(), changes.read, points=points, state_dir=f"{tmp_path}/state", every=SECOND / 10
+    )
     try:
         for batch, new_changes in steps.items():
             changes.append(frame(spark, new_changes, schemas.WATCHLIST_CHANGES))

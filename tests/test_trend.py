@@ -44,7 +44,11 @@ def test_averages_and_advice_of_a_worked_series(spark):
 
 def test_gaps_and_other_symbols_change_nothing(spark, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
-    trades = [(symbol, at(1440 * n * n), close + shift) for n, close in enumerate(CLOSES) for symbol, shift in [("A", 5), ("B", 0), ("C", 9)]]
+    trades = [
+        (symbol, at(1440 * n * n), close + shift)
+        for n, close in enumerate(CLOSES)
+        for symbol, shift in [("A", 5), ("B", 0), ("C", 9)]
+    ]
     assert in_order(tick_trend(ticks_of(spark, trades).repartition(5)).where("symbol = 'B'")) == WORKED_BY_HAND
 
 
@@ -76,7 +80,9 @@ def test_windows_that_do_not_tile_are_refused(size, slide):
 
 
 def test_breakouts_start_from_the_very_first_price(spark):
-    ticks = ticks_of(spark, [("A", at(0), 90.0), ("A", at(0, 1), 100.0), ("A", at(1), 95.0)]).withColumn("exchange", F.lit("FR"))
+    ticks = ticks_of(
+        spark, [("A", at(0), 90.0), ("A", at(0, 1), 100.0), ("A", at(1), 95.0)]
+    ).withColumn("exchange", F.lit("FR"))
     first, second = breakout_trend(ticks).orderBy("window_start").collect()
     assert (first.ema_38, first.ema_100, first.breakout_type) == (90.0, 90.0, None)
     assert (second.window_end - second.window_start, second.breakout_type) == (60_000, "Bullish Breakout")

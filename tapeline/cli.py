@@ -7,7 +7,7 @@ import inspect
 import os
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -34,7 +34,7 @@ ARGUMENTS = {
     "--data-dir": "folder of input tables",
     "--input": "folder of tick files",
     "--output": "folder for the job's tables",
-    "--topic": "kafka://SERVERS/NAME, or a folder standing in for a topic",
+    "--topic": "kafka://SERVERS/NAME[?partitions=N&connector options], or a folder standing in for a topic",
     "--store": "URL of a search store, or a folder that takes its requests",
     "--symbol": "the symbol to chart",
     "--state": "folder for the job's saved state",
@@ -43,9 +43,11 @@ ARGUMENTS = {
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
     parts = urlsplit(address)
-    return KafkaTopic(
-        spark, parts.netloc, parts.path.strip("/")
-    ) if parts.scheme == "kafka" else FolderTopic(spark, address)
+    if parts.scheme != "kafka":
+        return FolderTopic(spark, address)
+    options = dict(parse_qsl(parts.query))
+    partitions = int(options.pop("partitions", 1))
+    return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), partitions, options)
 
 
 def open_store(spark: SparkSession, address: str) -> SearchStore:
@@ -145,6 +147,12 @@ def deliver_signals(args: argparse.Namespace) -> None:
     indexes.deliver_signals(read_table(spark, args.data_dir, "ticks"), open_store(spark, args.store))
 
 
+def deliver_instruments(args: argparse.Namespace) -> None:
+    """Send the instrument entries to a search store."""
+    spark = get_session()
+    indexes.deliver_instruments(read_table(spark, args.data_dir, "instrument_records"), open_store(spark, args.store))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tapeline", description="Market tick analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -182,6 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(publish_advisories, "--data-dir", "--topic")
     add(deliver_charts, "--data-dir", "--store")
     add(deliver_signals, "--data-dir", "--store")
+    add(deliver_instruments, "--data-dir", "--store")
     return parser
 
 

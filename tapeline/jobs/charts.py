@@ -22,7 +22,8 @@ from tapeline.storage.scratch import materialize
 def upsert_watched(messages: DataFrame, changes: DataFrame, store: ChartStore) -> DataFrame:
     """Upsert the points of the symbols watched now, and report for each of their indexes what that changed."""
     watched = materialize(watched_symbols(changes).withColumn("index_name", index_name_of()))
-    points = materialize(chart_documents(message_ticks(check_messages(messages)).join(watched, "symbol", "left_semi")))
+    ticks = message_ticks(check_messages(messages)).join(watched, "symbol", "left_semi")
+    points = materialize(chart_documents(ticks, index_name_of()))
     before = store.documents().join(watched, "index_name", "left_semi")
     stored, sent = F.col("stored").isNotNull(), F.col("sent").isNotNull()
     counts = {"docs_before": stored, "matched": stored & sent, "inserted": ~stored, "docs_after": F.lit(True)}

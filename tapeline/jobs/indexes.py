@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import bound_text, processing_millis
@@ -62,12 +62,18 @@ def deliver_signals(ticks: DataFrame, store: SearchStore) -> None:
 
 
 def export_instruments(records: DataFrame, path: str, limits: RequestLimits = DEFAULT_LIMITS) -> RequestFiles:
-    """Write the instrument entries, unchanged and without ids, as bulk requests for the instrument index.
-
-    Documents without ids are stored again whenever they are sent again. That is why they go to files, which Spark
-    commits exactly once, and not straight from tasks that may be retried.
-    """
-    fields = [F.col("timestamp_str").alias("timestamp"), "symbol", F.col("sec_type").alias("type")]
+    """Write the instrument entries, unchanged and without ids, as bulk requests for the instrument index."""
     files = RequestFiles(records.sparkSession, path)
-    files.replace(pack_requests(records, bulk_item(F.lit(INSTRUMENT_INDEX), fields), limits))
+    files.replace(pack_requests(records, _instrument_item(), limits))
     return files
+
+
+def deliver_instruments(records: DataFrame, store: SearchStore) -> None:
+    """Like :func:`export_instruments`, into a remote store. Without ids, a retried task stores its entries again."""
+    store.client.create_index(INSTRUMENT_INDEX, INSTRUMENT_FIELDS)
+    store.write(records.withColumn("index_name", F.lit(INSTRUMENT_INDEX)), _instrument_item())
+
+
+def _instrument_item() -> Column:
+    fields = [F.col("timestamp_str").alias("timestamp"), "symbol", F.col("sec_type").alias("type")]
+    return bulk_item(F.lit(INSTRUMENT_INDEX), fields)

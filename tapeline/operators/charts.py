@@ -4,12 +4,11 @@ from collections.abc import Sequence
 from datetime import timedelta
 from math import gcd
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.feed_text import parse_timestamp
 from tapeline.functions.records import once
-from tapeline.functions.symbols import index_name_of
 from tapeline.functions.times import HOUR, MINUTE, floor_time, micros
 from tapeline.functions.values import finite, non_empty, unsigned_zero
 from tapeline.operators.bars import FIVE_MINUTES, Windows, build_bars, trade_order
@@ -24,9 +23,9 @@ def price_series(messages: DataFrame, symbol: str) -> DataFrame:
     return message_ticks(check_messages(messages.where(may_match))).where(F.col("symbol") == symbol)
 
 
-def chart_documents(ticks: DataFrame) -> DataFrame:
+def chart_documents(ticks: DataFrame, index_name: Column) -> DataFrame:
     """Decoded ticks as chart documents. The same time text and price make one, however often and late they come."""
-    return ticks.groupBy(index_name_of().alias("index_name"), "timestamp_str", "last_price").agg(
+    return ticks.groupBy(index_name.alias("index_name"), "timestamp_str", "last_price").agg(
         F.max("arrival_time").alias("indexed_at")
     )
 

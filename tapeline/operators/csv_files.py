@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.records import csv_fields, once
 from tapeline.functions.values import non_empty, strip
-from tapeline.operators.running import ID_BLOCKS, TOTAL, with_running
+from tapeline.operators.running import TOTAL, with_running
 from tapeline.operators.ticks import FEED_FIELDS, check_records
 from tapeline.session import spread
 from tapeline.storage.scratch import materialize
@@ -20,6 +20,9 @@ ID_FIELD = FEED_FIELDS["id"]
 # The fields besides the ID that a tick is made from.
 TICK_FIELDS = ["SecType", "Date", "Last", "Trading time", "Trading date"]
 
+# How many consecutive lines of a file are ranked together.
+LINE_BLOCK = 2**16
+
 
 def is_csv() -> Column:
     return F.col("file_name").endswith(".csv")
@@ -88,7 +91,7 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     """
     digests = lines.select("file_name", "line_no", F.unhex(F.sha2("line_text", 256)).alias("digest"))
     ranked = with_running(
-        digests, "rank", TOTAL, F.lit(1), keys=["file_name"], position=F.col("line_no"), blocks=ID_BLOCKS[:1]
+        digests, "rank", TOTAL, F.lit(1), keys=["file_name"], position=F.col("line_no"), blocks=[LINE_BLOCK]
     )
     halves = F.bit_xor(F.xxhash64("rank", "digest")), F.bit_xor(F.xxhash64("digest", "rank"))
     return ranked.groupBy("file_name").agg(F.count("*").alias("line_count"), F.array(*halves).alias("fingerprint"))

@@ -23,18 +23,21 @@ def instrument_entries(records: DataFrame) -> DataFrame:
 def type_periods(entries: DataFrame) -> DataFrame:
     """Merge each symbol's consecutive entries of one type into periods that neither overlap nor leave gaps.
 
-    Repeats are merged hour by hour first, so only a symbol's real changes ever meet in one task.
+    Entries are merged hour by hour first. Only an hour's first and last period can reach beyond it, so only those
+    meet the symbol's other hours.
     """
-    hourly = entries.withColumns({"hour": floor_time("valid_from", HOUR), "last_confirmed": F.col("valid_from")})
-    periods = _merge_runs(_merge_runs(hourly, "symbol", "hour"), "symbol")
-    valid_to = F.lead("valid_from").over(Window.partitionBy("symbol").orderBy("valid_from"))
-    return periods.select("symbol", "valid_from", valid_to.alias("valid_to"), "sec_type", "last_confirmed")
+    in_hour = Window.partitionBy("symbol", "hour").orderBy("valid_from")
+    instants = entries.withColumns({"hour": floor_time("valid_from", HOUR), "last_confirmed": F.col("valid_from")})
+    hourly = _merge_periods(instants.withColumn("valid_to", F.lit(None).cast("timestamp")), "symbol", "hour")
+    hourly = hourly.withColumn("inner", (F.row_number().over(in_hour) > 1) & F.col("valid_to").isNotNull())
+    outer = _merge_periods(hourly.where(~F.col("inner")), "symbol")
+    return outer.unionByName(hourly.where("inner").drop("hour", "inner"))
 
 
 def check_tick_types(ticks: DataFrame, entries: DataFrame) -> DataFrame:
     """Count each symbol's ticks by how their type compares with the entry in force when they traded.
 
-    Ticks are counted per hour before the lookup, except in the hours in which their symbol's type changed.
+    Ticks are counted by the hour, split where their symbol's type changed, so only counts are looked up.
     """
     periods = materialize(type_periods(entries).select("symbol", "valid_from", F.col("sec_type").alias("listed_type")))
     timed = ticks.where(non_empty("symbol") & F.col("event_time").isNotNull())
@@ -62,12 +65,18 @@ def check_tick_types(ticks: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _merge_runs(periods: DataFrame, *keys: str) -> DataFrame:
+def _merge_periods(periods: DataFrame, *keys: str) -> DataFrame:
+    """Join each period without an end to the next if that has the same type, and otherwise end it there."""
     in_order = Window.partitionBy(*keys).orderBy("valid_from")
-    changed = ~F.col("sec_type").eqNullSafe(F.lag("sec_type").over(in_order))
+    open_type = F.lag(F.when(F.col("valid_to").isNull(), F.col("sec_type"))).over(in_order)
+    valid_to = F.coalesce("valid_to", F.lead("valid_from").over(in_order))
     return (
-        periods.withColumn("changed", changed)
-        .withColumn("run", F.count_if("changed").over(in_order))
+        periods.withColumn("starts_run", ~F.col("sec_type").eqNullSafe(open_type))
+        .withColumn("run", F.count_if("starts_run").over(in_order))
         .groupBy(*keys, "run", "sec_type")
-        .agg(F.min("valid_from").alias("valid_from"), F.max("last_confirmed").alias("last_confirmed"))
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            *(F.max(name).alias(name) for name in ("valid_to", "last_confirmed")),
+        )
+        .select(*keys, "valid_from", valid_to.alias("valid_to"), "sec_type", "last_confirmed")
     )

@@ -35,6 +35,11 @@ def late_ticks(ticks: DataFrame, windows: Windows = FIVE_MINUTES, delay: timedel
     )
 
 
+def on_time_ticks(ticks: DataFrame, windows: Windows = FIVE_MINUTES, delay: timedelta = DEFAULT_DELAY) -> DataFrame:
+    """The ticks that a live job would keep, once for each ``window_start`` that they were in time for."""
+    return _in_windows(ticks, windows, {"closing_seq": delay}).where(arrived_before("closing_seq")).drop("closing_seq")
+
+
 def window_closings(ticks: DataFrame, windows: Windows, delays: dict[str, timedelta]) -> DataFrame:
     """For each window that holds a tick, the ``seq`` of the tick that closes it; null while it is open.
 
@@ -65,9 +70,9 @@ def window_closings(ticks: DataFrame, windows: Windows, delays: dict[str, timede
     )
 
 
-def arrived_before(closing: str, seq: str = "seq") -> Column:
+def arrived_before(closing: str) -> Column:
     """True for a tick that came while its window was open, given a column of :func:`window_closings`."""
-    return F.col(closing).isNull() | (F.col(seq) < F.col(closing))
+    return F.col(closing).isNull() | (F.col("seq") < F.col(closing))
 
 
 def delay_losses(ticks: DataFrame, delays: Sequence[timedelta], windows: Windows = FIVE_MINUTES) -> DataFrame:
@@ -110,9 +115,9 @@ def _bars_by_delay(ticks: DataFrame, windows: Windows, delays: dict[str, timedel
             F.count(seq_on_time).alias(f"{name}_count"),
             F.max_by("last_price", seq_on_time).alias(f"{name}_price"),
         ]
-    return (
-        ticks.withColumn("window_start", windows.start("event_time"))
-        .join(window_closings(ticks, windows, delays), "window_start", "left")
-        .groupBy("symbol", "window_start")
-        .agg(*measures)
-    )
+    return _in_windows(ticks, windows, delays).groupBy("symbol", "window_start").agg(*measures)
+
+
+def _in_windows(ticks: DataFrame, windows: Windows, delays: dict[str, timedelta]) -> DataFrame:
+    closings = window_closings(ticks, windows, delays)
+    return ticks.withColumn("window_start", windows.start("event_time")).join(closings, "window_start", "left")

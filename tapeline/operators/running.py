@@ -17,7 +17,7 @@ from tapeline.functions.times import HOUR, MICROSECOND, add_time, floor_time, fl
 from tapeline.storage.scratch import materialize
 
 # Block widths for unique 64-bit ids. However the ids are spread, no window at any level sees over 2**22 rows.
-ID_BLOCKS = (2**22, 2**44)
+ID_BLOCKS = (2**20, 2**42)
 
 
 class Fold(NamedTuple):

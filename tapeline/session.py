@@ -7,6 +7,15 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression nearly doubles the time to build a micro-batch's plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# A partition of ordinary size is not worth cutting into more pieces than this.
+MAX_SPREAD = 8
+
 
 def use_utc(spark: SparkSession) -> SparkSession:
     """Put a session on UTC, the zone in which feed times are written and trading days are counted."""
@@ -16,16 +25,18 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 def get_session(app_name: str = "tapeline", settings: dict[str, str] | None = None) -> SparkSession:
     """A UTC session. The master and the cluster's sizing are left to ``spark-submit`` or to ``settings``."""
-    return use_utc(SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate())
+    return use_utc(SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate())
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share rows out over all cores if they come in far fewer partitions, as those of a one-partition topic do.
+    """Share rows out over more cores if they would leave most idle, as those of a one-partition topic do.
 
-    Meant for just before costly work on each row. Large inputs have partitions enough and are left as they are.
+    Meant for a scan, just before costly work on each row. Large inputs have partitions enough and stay as they are.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    if rows.isStreaming:
+        return rows
+    partitions, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, MAX_SPREAD * partitions)) if 0 < 2 * partitions <= cores else rows
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -65,7 +65,8 @@ class ChartStore:
         return self._documents.read().where(in_index).drop("bucket").withColumn("doc_id", point_id())
 
     def create_index(self, name: str) -> None:
-        self.create_indexes(self.spark.range(1, numPartitions=1).select(F.lit(name).alias("index_name")))
+        if self.index_names().where(F.col("index_name") == name).isEmpty():
+            self._indexes.append(self.spark.range(1, numPartitions=1).select(F.lit(name).alias("index_name")))
 
     def create_indexes(self, rows: DataFrame) -> None:
         """Create every missing index that the rows' ``index_name`` names."""
@@ -74,6 +75,9 @@ class ChartStore:
     def upsert(self, documents: DataFrame) -> None:
         self._documents.upsert(documents.withColumn("bucket", symbol_bucket("index_name")))
 
+    def compact(self) -> None:
+        self._documents.compact()
+
     def replace(self, documents: DataFrame) -> None:
         """Make these distinct documents the store's whole content, and theirs its only indexes."""
         self._documents.replace(documents.withColumn("bucket", symbol_bucket("index_name")))

@@ -82,7 +82,7 @@ class KafkaTopic:
         return self._load(self.spark.readStream)
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
-        writer = to_kafka_records(messages, order).write.format("kafka")
+        writer = to_kafka_records(messages, order, self.partitions).write.format("kafka")
         writer.options(**self._connection(), topic=self.name).save()
 
     def replace(self, messages: DataFrame, order: Sequence[str]) -> None:
@@ -116,13 +116,21 @@ def from_kafka_records(records: DataFrame, partitions: int = 1) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Messages as the Kafka connector's rows. A broker keeps order only per producer, so one task sends each key."""
+def to_kafka_records(messages: DataFrame, order: Sequence[str], partitions: int = 1) -> DataFrame:
+    """Messages as the Kafka connector's rows.
+
+    A broker keeps order only within what one producer sends to one partition, so the topic's partitions, not the
+    cluster, set how many tasks can publish.
+    """
     headers = F.transform(
         F.map_entries("headers"), lambda h: F.struct(h["key"].alias("key"), h["value"].cast("binary").alias("value"))
     )
-    ordered = messages.repartition("key").sortWithinPartitions(*order)
-    return ordered.select("key", F.col("payload").alias("value"), headers.alias("headers"))
+    return (
+        messages.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)))
+        .repartitionById(partitions, "partition")
+        .sortWithinPartitions(*order)
+        .select("partition", "key", F.col("payload").alias("value"), headers.alias("headers"))
+    )
 
 
 def _with_offsets(messages: DataFrame, order: Sequence[str], first_offset: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,7 +14,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._hadoop_path = _java(spark, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -23,11 +24,14 @@ class Folder:
         """The absolute, URL-encoded form of the path."""
         return self._files.makeQualified(self._hadoop_path).toUri().toString()
 
-    def names(self) -> list[str]:
-        """The names directly inside the folder; none if it does not exist."""
+    def names(self, pattern: str) -> list[str]:
+        """The names directly inside the folder that match a regular expression; none if it does not exist."""
         if not self._files.exists(self._hadoop_path):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._hadoop_path))
+        # Fetched as one "{path,path}" text: a call into the JVM per name would be slow among many thousands.
+        paths = _java(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._hadoop_path))
+        listing = _java(self.spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return [match[1] for match in re.finditer(rf"/({pattern})[,}}]", listing)]
 
 
 class OwnFolder(Folder):
@@ -47,3 +51,7 @@ class OwnFolder(Folder):
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._hadoop_path)
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

@@ -8,6 +8,8 @@ before the new one exists. Here every write goes to a hidden folder, and one ren
 The table's rows are the commits of its latest generation; replacing the rows starts a new one. The token names the
 work that a commit holds, such as a micro-batch, so that doing the work again writes nothing. Like a streaming
 checkpoint, a table needs a file system that renames atomically, and one writer at a time.
+
+Replaced generations are left in place for readers that are still at work, and for the storage's retention rules.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tapeline.storage.folders import Folder, OwnFolder
 
+# How many upserts a table that is cheap to rewrite should take between compactions.
+SMALL_TABLE_UPSERTS = 24
+
 COMMIT_NAME = re.compile(r"commit=(\d+)-(\d+)-([\w.-]*)")
 
 
@@ -59,8 +64,8 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """Every commit, oldest first, replaced generations included."""
-        matches = (COMMIT_NAME.fullmatch(name) for name in self.folder.names())
-        return sorted(Commit(int(match[1]), int(match[2]), match[3]) for match in matches if match)
+        matches = (COMMIT_NAME.fullmatch(name) for name in self.folder.names(COMMIT_NAME.pattern))
+        return sorted(Commit(int(match[1]), int(match[2]), match[3]) for match in matches)
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -128,8 +133,8 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key. An upsert writes only the changed rows; reading picks each key's winner.
 
-    The winner is the row with the greatest ``precedence``, or without one the row written last. After
-    ``compact_every`` upserts the winners are rewritten as a new generation, which bounds the work of a read.
+    The winner is the row with the greatest ``precedence``, or without one the row written last. Reads slow down as
+    upserts pile up: give a small table ``compact_every``, and call :meth:`compact` on a large one when it suits.
     Partition columns must follow from the key, so that filters on them still prune files.
     """
 
@@ -141,7 +146,7 @@ class KeyedTable(Table):
         keys: Sequence[str],
         *,
         precedence: Column | None = None,
-        compact_every: int = 64,
+        compact_every: int | None = None,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
     ):
@@ -161,8 +166,12 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, token: str = "") -> None:
         """Insert or update rows, which must have distinct keys."""
         self.append(rows, token)
-        if len(_current(self.commits())) > self.compact_every:
-            self.replace(self.read())
+        if self.compact_every and len(_current(self.commits())) > self.compact_every:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the winners as a new generation."""
+        self.replace(self.read())
 
 
 class StateTable(Table):

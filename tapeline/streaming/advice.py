@@ -180,9 +180,10 @@ def _bar_inputs(ticks: DataFrame) -> DataFrame:
 
 
 def _charting(charts: ChartSink, symbol: str) -> BatchHandler:
-    charts.create_index(symbol.lower())
+    index_name = symbol.lower()
+    charts.create_index(index_name)
 
     def handle(ticks: DataFrame, token: str) -> None:
-        charts.upsert(chart_documents(ticks.where(F.col("symbol") == symbol)))
+        charts.upsert(chart_documents(ticks.where(F.col("symbol") == symbol), F.lit(index_name)))
 
     return handle

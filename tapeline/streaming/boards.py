@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapeline.functions.times import parse_bound
 from tapeline.operators.advisories import actionable_advisories
 from tapeline.operators.ticks import usable_ticks
-from tapeline.storage.tables import KeyedTable
+from tapeline.storage.tables import SMALL_TABLE_UPSERTS, KeyedTable
 from tapeline.streaming.runner import start_job
 
 
@@ -20,7 +20,7 @@ def latest_price_table(spark: SparkSession, path: str) -> KeyedTable:
         "symbol string, seq bigint, event_time timestamp, last_price double, day_low double, day_high double, "
         "day_tick_count bigint"
     )
-    return KeyedTable(spark, path, schema, ["symbol"])
+    return KeyedTable(spark, path, schema, ["symbol"], compact_every=SMALL_TABLE_UPSERTS)
 
 
 def start_latest_price(
@@ -55,7 +55,7 @@ def start_latest_price(
 
 def current_advisory_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = "symbol string, window_start timestamp, advice string, msg_offset bigint, message_count bigint"
-    return KeyedTable(spark, path, schema, ["symbol"])
+    return KeyedTable(spark, path, schema, ["symbol"], compact_every=SMALL_TABLE_UPSERTS)
 
 
 def start_current_advisories(

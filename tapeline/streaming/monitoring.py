@@ -13,7 +13,7 @@ from tapeline.functions.values import non_empty
 from tapeline.operators.feed_quality import TALLY_SCHEMA, minute_health, minute_tallies
 from tapeline.operators.lateness import DEFAULT_DELAY
 from tapeline.operators.ticks import check_messages
-from tapeline.storage.tables import KeyedTable
+from tapeline.storage.tables import SMALL_TABLE_UPSERTS, KeyedTable
 from tapeline.streaming.runner import start_job
 from tapeline.streaming.time_log import TimeLog, time_range
 
@@ -23,7 +23,7 @@ def feed_health_table(spark: SparkSession, path: str) -> KeyedTable:
         "minute_start timestamp, message_count bigint, valid_count bigint, symbol_count bigint, delayed_count bigint, "
         "max_lag_ms bigint"
     )
-    return KeyedTable(spark, path, schema, ["minute_start"])
+    return KeyedTable(spark, path, schema, ["minute_start"], compact_every=SMALL_TABLE_UPSERTS)
 
 
 def start_feed_health(
@@ -61,7 +61,9 @@ class HotSymbols:
         self.state_dir, self.counters = state_dir, counters
         counter = "struct<place: int, symbol: string, ticks: bigint>"
         schema = f"arrival_date date, day_total bigint, counters array<{counter}>"
-        self._days = KeyedTable(spark, f"{state_dir}/counters", schema, ["arrival_date"])
+        self._days = KeyedTable(
+            spark, f"{state_dir}/counters", schema, ["arrival_date"], compact_every=SMALL_TABLE_UPSERTS
+        )
 
     def start(self, ticks: DataFrame, *, every: timedelta | None = None) -> StreamingQuery:
         arrivals = ticks.where(non_empty("symbol")).select(F.to_date("arrival_time").alias("arrival_date"), "symbol")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import Future
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -28,12 +29,15 @@ def start_job(
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and a token that names it, and is the same when the batch is retried.
 
-    As with Spark's file sink, the tables that a job appends to belong to its ``state_dir``: a job that starts with
-    new state needs new tables.
+    The token includes the query's id, which lasts as long as ``state_dir``. So the batches of another job, or of this
+    one begun afresh, are never mistaken for work already done.
     """
+    started: Future[StreamingQuery] = Future()
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            handle(batch, f"batch-{batch_id}")
+            handle(batch, f"batch-{batch_id}-of-{started.result().id}")
 
-    return start_query(stream.writeStream.outputMode(mode).foreachBatch(handle_batch), name, state_dir, every)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
+    started.set_result(start_query(writer, name, state_dir, every))
+    return started.result()

@@ -4,6 +4,7 @@ import pytest
 
 from tapeline.cli import main, open_store, open_topic
 from tapeline.plans.catalog import QUERIES
+from tapeline.sources.tables import read_table
 from tests.support import rows_of
 
 DAY_FILE = """ID,SecType,Date,Last,Trading time
@@ -39,6 +40,31 @@ def test_the_console_shows_advice_and_points_under_their_own_names(topic, tmp_pa
     assert "== ticker" in points and "12-02-2024 09:05:00.000" in points and "Buy" in advice
 
 
+def test_the_file_commands_write_their_tables(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "day.csv").write_text(DAY_FILE)
+    run(f"csv-load --input {tmp_path}/in --output {tmp_path}/load")
+    run(f"csv-to-advice --input {tmp_path}/in --symbol AAA.FR --output {tmp_path}/all")
+    run(f"file-breakouts --input {tmp_path}/in --output {tmp_path}/roots --positions 0 1 2 4 3 4 2")
+    counts = {"load/ticks": 3, "all/advice": 1, "all/ticker_points": 2, "roots/breakout_windows": 2}
+    assert {table: spark.read.parquet(f"{tmp_path}/{table}").count() for table in counts} == counts
+
+
+def test_published_advice_can_be_exported_and_delivered(spark, data_root, tmp_path):
+    data = f"{data_root}/sf0.001"
+    run(f"publish-advisories --data-dir {data} --topic {tmp_path}/topic")
+    run(f"export-advisories --topic {tmp_path}/topic --output {tmp_path}")
+    columns = ["symbol", "window_start", "ema_38", "ema_100", "advice"]
+    signals = rows_of(QUERIES["advice_signals"](spark, data), *columns)
+    assert rows_of(spark.read.json(f"{tmp_path}/advisories"), *columns) == signals
+
+    sizes = {"signals": len(signals), "charts": read_table(spark, data, "ticker_docs").count()}
+    sizes["instruments"] = read_table(spark, data, "instrument_records").count()
+    for kind, size in sizes.items():
+        run(f"deliver-{kind} --data-dir {data} --store {tmp_path}/{kind}")
+        assert sum(file.read_bytes().count(b"\n") for file in tmp_path.glob(f"{kind}/requests/*")) == 2 * size
+
+
 def test_a_query_can_be_written_out(spark, data_root, tmp_path):
     run(f"query bars_5m --data-dir {data_root}/sf0.001 --output {tmp_path}/bars")
     assert spark.read.parquet(f"{tmp_path}/bars").count() > 0
@@ -50,7 +76,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 
 def test_addresses_choose_the_transport(spark, monkeypatch):
-    topic = open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/ticks")
+    topic = open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/ticks?partitions=4&minPartitions=64")
     assert (topic.servers, topic.name) == ("one.invalid:9092,two.invalid:9092", "ticks")
+    assert (topic.partitions, topic.options) == (4, {"minPartitions": "64"})
     monkeypatch.setenv("TAPELINE_STORE_USER", "someone")
     assert open_store(spark, "https://store.invalid").client.transport.user == "someone"

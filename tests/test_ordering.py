@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import MINUTE, SECOND
-from tapeline.operators.lateness import delay_losses, late_ticks
+from tapeline.operators.lateness import delay_losses, late_ticks, on_time_ticks
 from tapeline.operators.running import GREATEST, ID_BLOCKS, LEAST, TOTAL, asof_join, with_row_number, with_running
 from tapeline.operators.spikes import find_spikes
 from tests.support import assert_same_rows, at, frame, rows_of, ticks_of
@@ -98,5 +98,6 @@ def test_a_tick_is_late_only_once_any_symbol_has_closed_its_window(spark):
         ],
     )
     assert rows_of(late_ticks(ticks), "seq", "window_end", "watermark") == [(5, at(5), at(5)), (6, at(5), at(5))]
+    assert rows_of(on_time_ticks(ticks), "seq") == [(1,), (2,), (3,), (4,), (7,)]
     losses = delay_losses(ticks, [0 * SECOND, 10 * SECOND, 11 * SECOND])
     assert rows_of(losses) == [(0, 7, 3, 2, 1, 1), (10, 7, 2, 2, 1, 1), (11, 7, 0, 0, 0, 0)]

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tapeline import schemas
 from tapeline.functions.times import DAY
-from tapeline.operators.bars import BAR_MEASURES, FIVE_MINUTES, Windows, closes, merged_measures, tick_measures
+from tapeline.operators.bars import BAR_MEASURES, FIVE_MINUTES, Windows, closes, merged_measures, tick_bars
 from tapeline.operators.ticks import first_copies, usable_ticks
 from tapeline.operators.trend import DEFAULT_SPANS, Spans, continue_trend, final_state, new_bars, state_schema
-from tapeline.storage.scratch import materialize, scratch_scope
+from tapeline.storage.scratch import materialize
 from tapeline.storage.tables import KeyedTable, Table
 
 
@@ -51,34 +51,33 @@ class BarTable:
         tokens = [commit.token for commit in self._table.commits() if commit.token]
         return [tuple(date.fromisoformat(day) for day in token.split("_")) for token in tokens]
 
-    @scratch_scope()
     def load(self, ticks: DataFrame, first_day: date, last_day: date) -> None:
         """Merge the ticks that arrived on these whole days, leaving out days already loaded. Any order will do."""
-        arrived = _arrived_between(first_day, last_day)
+        fresh = usable_ticks(ticks).where(_arrived_between(first_day, last_day))
         for first, last in self.loads():
             if first <= last_day and first_day <= last:
-                arrived &= ~_arrived_between(first, last)
+                fresh = fresh.where(~_arrived_between(first, last))
         day = F.to_date("arrival_time")
-        fresh = materialize(
-            usable_ticks(ticks)
-            .where(arrived)
-            .withColumn("window_start", self.windows.start("event_time"))
-            .groupBy(*self.KEY)
-            .agg(*tick_measures(), F.min(day).alias("first_arrival_date"), F.max(day).alias("last_arrival_date"))
-            .withColumn("trade_date", F.to_date("window_start"))
-        )
-        touched_days = fresh.agg(F.collect_set("trade_date")).first()[0]
-        revised = self._table.read().where(F.col("trade_date").isin(touched_days)).join(fresh, self.KEY, "left_semi")
+        arrivals = [day.alias("first_arrival_date"), day.alias("last_arrival_date")]
+        parts = tick_bars(fresh, self.windows, *arrivals).withColumn("trade_date", F.to_date("window_start"))
+
+        touched_days = [row.trade_date for row in parts.select("trade_date").distinct().collect()]
+        stored = self._table.read().where(F.col("trade_date").isin(touched_days))
         merged = (
-            fresh.unionByName(revised)
+            parts.withColumn("changed", F.lit(True))
+            .unionByName(stored.withColumn("changed", F.lit(False)))
             .groupBy(*self.KEY, "trade_date")
             .agg(
                 *merged_measures(),
                 F.min("first_arrival_date").alias("first_arrival_date"),
                 F.max("last_arrival_date").alias("last_arrival_date"),
+                F.bool_or("changed").alias("changed"),
             )
         )
-        self._table.upsert(merged, f"{first_day}_{last_day}")
+        self._table.upsert(merged.where("changed"), f"{first_day}_{last_day}")
+
+    def compact(self) -> None:
+        self._table.compact()
 
 
 def arrival_day_ranges(ticks: DataFrame, parts: int) -> list[tuple[date, date]]:

@@ -72,6 +72,13 @@ def tick_measures(order: Column | str = "seq") -> list[Column]:
     ]
 
 
+def tick_bars(ticks: DataFrame, windows: Windows, *others: Column | str) -> DataFrame:
+    """Each tick as a partial bar of each of its windows, so that one aggregate can merge ticks into stored bars."""
+    prices = [f"last_price AS {name}_price" for name in ("first", "close", "low", "high")]
+    measures = map(F.expr, [*prices, "1L AS tick_count", "seq AS first_seq", "seq AS last_seq"])
+    return ticks.select("symbol", windows.start("event_time").alias("window_start"), *measures, *others)
+
+
 def merged_measures() -> list[Column]:
     """Aggregates that make one bar of several partial or shorter ones, in whatever order those come."""
     return [

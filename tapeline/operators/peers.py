@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from tapeline.operators.return_vectors import ReturnVectors, dense, dense_chunks
 from tapeline.storage.scratch import materialize
 
+# With fewer cells than this, or more of them to search, an exact search is as cheap as the index.
+MIN_CELLS = 8
+MAX_SEARCHED_SHARE = 0.5
+
 MAX_CELLS = 4096
 CLUSTERING_PASSES = 2
 CALIBRATION_SYMBOLS = 512
@@ -28,27 +32,36 @@ PEER_SCHEMA = "symbol string, peer string, similarity double"
 
 
 def nearest_peers(vectors: ReturnVectors, peers: int = 5, recall: float = 0.97, cell_size: int = 1024) -> DataFrame:
-    """``peers`` rows per symbol: ``place``, ``peer`` and ``similarity``. About ``recall`` of them are the true ones."""
+    """``peers`` rows per symbol: ``place``, ``peer`` and ``similarity``. At least about ``recall`` of them are true."""
     search = partial(_search, axis=vectors.axis, peers=peers, tile_size=vectors.at_most(2 * cell_size))
     in_one_cell = vectors.rows.withColumn("cell", F.lit(0))
     cells = vectors.at_most(min(ceil(vectors.symbol_count / cell_size), MAX_CELLS))
-    if cells <= 4:
-        return search(in_one_cell, in_one_cell)
-
-    centres = _cluster(vectors, cells)
-    members = materialize(_to_cells(vectors.rows, vectors.axis, centres, 1))
-    sample = materialize(_sample(in_one_cell, CALIBRATION_SYMBOLS, "calibration"))
-    depths = (
-        search(sample, in_one_cell)
-        .join(members.select(F.col("symbol").alias("peer"), "cell"), "peer")
-        .join(_to_cells(sample.drop("cell"), vectors.axis, centres, len(centres)), ["symbol", "cell"])
-    )
-    depth = depths.agg(F.percentile_approx("depth", recall)).first()[0] + 1
-    # However small some cells are, so many of them hold enough peers.
+    if cells >= MIN_CELLS:
+        centres = _cluster(vectors, cells)
+        members = materialize(_to_cells(vectors.rows, vectors.axis, centres, 1))
+        sample = materialize(_sample(in_one_cell, CALIBRATION_SYMBOLS, "calibration"))
+        rankings = _to_cells(sample.drop("cell"), vectors.axis, centres, len(centres))
+        depth = max(
+            _depth_for_recall(search(sample, in_one_cell), members, rankings, recall),
+            _depth_for_count(members, len(centres), peers + 1),
+        )
+        if depth <= MAX_SEARCHED_SHARE * len(centres):
+            return search(materialize(_to_cells(vectors.rows, vectors.axis, centres, depth)), members)
+    return search(in_one_cell, in_one_cell)
+
+
+def _depth_for_recall(true_peers: DataFrame, members: DataFrame, rankings: DataFrame, recall: float) -> int:
+    """How many of their nearest cells the sampled symbols must search to find that share of their true peers."""
+    homes = members.select(F.col("symbol").alias("peer"), "cell")
+    found_at = true_peers.join(homes, "peer").join(rankings, ["symbol", "cell"])
+    return found_at.agg(F.percentile_approx("depth", recall)).first()[0] + 1
+
+
+def _depth_for_count(members: DataFrame, cells: int, count: int) -> int:
+    """How many cells are sure to hold ``count`` members, however small some of them are."""
     sizes = dict(members.groupBy("cell").count().collect())
-    smallest_first = np.cumsum(sorted(sizes.get(cell, 0) for cell in range(len(centres))))
-    depth = max(depth, int(np.searchsorted(smallest_first, peers + 1)) + 1)
-    return search(materialize(_to_cells(vectors.rows, vectors.axis, centres, depth)), members)
+    smallest_first = np.cumsum(sorted(sizes.get(cell, 0) for cell in range(cells)))
+    return int(np.searchsorted(smallest_first, count)) + 1
 
 
 def _sample(rows: DataFrame, count: int, salt: str) -> DataFrame:

@@ -44,7 +44,7 @@ def backtest_portfolio(
     acting = trend.withColumns(
         {"advice": F.lag("advice").over(symbol_series()), "strength": F.lag(fast / slow).over(symbol_series())}
     )
-    columns = ["symbol", "window_start", "close_price", "previous_close", "advice", "strength", "held", "trade_no"]
+    columns = ["symbol", "window_start", "close_price", "advice", "strength", "held", "trade_no"]
     bars = materialize(with_position(acting).select(*columns))
     return _daily_account(bars, fund_orders(_orders(bars), rules), rules)
 
@@ -102,38 +102,47 @@ def _keep_ledger(batches: Iterable[pa.RecordBatch], rules: PortfolioRules) -> It
 
 
 def _daily_account(bars: DataFrame, funded: DataFrame, rules: PortfolioRules) -> DataFrame:
-    """Each bar adds its purchase, sale or change in value to its day; the days, one row each, are then accumulated."""
-    owned = F.col("shares").isNotNull()
-    buys = owned & ~F.col("held") & (F.col("advice") == BUY)
-    sells = owned & F.col("held") & (F.col("advice") == SELL)
-
-    def total(condition: Column, per_share: Column) -> Column:
-        return F.sum(F.when(condition, F.col("shares") * per_share).otherwise(0.0))
-
+    """The positions' trades and values are summed up by day; the days, one row each, are then accumulated."""
+    bars = bars.withColumn("trade_date", F.to_date("window_start"))
+    owned = (
+        bars.where(F.col("held") | (F.col("advice") == BUY))
+        .join(funded, ["symbol", "trade_no"])
+        .withColumn("value", F.col("shares") * F.col("close_price"))
+        .withColumn("change", F.when(~F.col("held"), 1).when(F.col("advice") == SELL, -1).otherwise(0))
+    )
     days = (
-        bars.join(funded, ["symbol", "trade_no"], "left")
-        .groupBy(F.to_date("window_start").alias("trade_date"))
+        bars.select("trade_date")
+        .unionByName(owned.select("trade_date", "change", "value"), allowMissingColumns=True)
+        .unionByName(_closing_values(owned, bars.select(F.max("trade_date")).scalar()), allowMissingColumns=True)
+        .groupBy("trade_date")
         .agg(
-            F.count_if(buys).alias("buy_count"),
-            F.count_if(sells).alias("sell_count"),
-            total(buys, F.col("close_price")).alias("bought"),
-            total(sells, F.col("close_price")).alias("sold"),
-            total(owned & F.col("held"), F.col("close_price") - F.col("previous_close")).alias("gained"),
+            F.count_if(F.col("change") > 0).alias("buy_count"),
+            F.count_if(F.col("change") < 0).alias("sell_count"),
+            F.sum(F.col("change") * F.col("value")).alias("invested"),
+            F.sum(F.abs("change") * F.col("value") * rules.cost_rate).alias("costs"),
+            F.sum("closing_value").alias("holdings"),
         )
-        .withColumn("costs", (F.col("bought") + F.col("sold")) * rules.cost_rate)
+        .fillna(0.0)
     )
     so_far = Window.orderBy("trade_date")
+    # An emptied pot may sum to a hair below zero.
+    cash = F.greatest(rules.cash - F.sum(F.col("invested") + F.col("costs")).over(so_far), F.lit(0.0))
+    return (
+        days.withColumn("open_positions", F.sum(F.col("buy_count") - F.col("sell_count")).over(so_far))
+        .withColumn("cash", cash)
+        .withColumn("equity", F.col("cash") + F.col("holdings"))
+        .withColumn("drawdown", 1 - F.col("equity") / F.greatest(F.lit(rules.cash), F.max("equity").over(so_far)))
+        .drop("invested")
+    )
+
 
-    def balance(opening: float, change: Column) -> Column:
-        """An emptied balance may sum to a hair below zero."""
-        return F.greatest(opening + F.sum(change).over(so_far), F.lit(0.0))
-
-    account = days.withColumns(
-        {
-            "open_positions": F.sum(F.col("buy_count") - F.col("sell_count")).over(so_far),
-            "cash": balance(rules.cash, F.col("sold") - F.col("bought") - F.col("costs")),
-            "holdings": balance(0.0, F.col("bought") + F.col("gained") - F.col("sold")),
-        }
-    ).withColumn("equity", F.col("cash") + F.col("holdings"))
-    drawdown = 1 - F.col("equity") / F.greatest(F.lit(rules.cash), F.max("equity").over(so_far))
-    return account.drop("bought", "sold", "gained").withColumn("drawdown", drawdown)
+def _closing_values(owned: DataFrame, last_date: Column) -> DataFrame:
+    """What each open position is worth at the end of each day, whether or not its symbol traded on it."""
+    next_date = F.lead("trade_date").over(Window.partitionBy("symbol", "trade_no").orderBy("trade_date"))
+    return (
+        owned.groupBy("symbol", "trade_no", "trade_date")
+        .agg(F.max_by("value", "window_start").alias("closing_value"), (F.min("change") < 0).alias("sold"))
+        .withColumn("through", F.coalesce(F.date_sub(next_date, 1), last_date))
+        .where(~F.col("sold"))
+        .select(F.explode(F.sequence("trade_date", "through")).alias("trade_date"), "closing_value")
+    )

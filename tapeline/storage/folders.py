@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Writer options for an ``OwnFolder``. Nobody looks inside one before its write has returned, so it needs no marker.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A path, reached through the session's Hadoop configuration."""

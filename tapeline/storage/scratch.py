@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.storage.folders import Folder, OwnFolder
+from tapeline.storage.folders import UNMARKED, Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -43,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = OwnFolder(shared_folder(spark), "scratch")
-    rows.write.parquet(folder.path)
+    rows.write.options(**UNMARKED).parquet(folder.path)
     if (scope := _scope.get()) is None:
         folder.remove_at_exit()
     else:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tapeline.storage.folders import Folder, OwnFolder
+from tapeline.storage.folders import UNMARKED, Folder, OwnFolder
 
 # How many upserts a table that is cheap to rewrite should take between compactions.
 SMALL_TABLE_UPSERTS = 24
@@ -107,7 +107,7 @@ class Table:
 
         staged = OwnFolder(self.folder / "_staging", "write")
         laid_out = self._lay_out(rows.selectExpr(*self.schema.names).to(self.schema))
-        laid_out.write.save(staged.path, self.file_format, partitionBy=self.partition_by, **self.options)
+        laid_out.write.save(staged.path, self.file_format, partitionBy=self.partition_by, **UNMARKED, **self.options)
         if check:
             check(self._reader(self.schema).load(staged.path))
         staged.move_to(self.folder / commit.name)
@@ -159,8 +159,8 @@ class KeyedTable(Table):
         commits = _current(self.commits())
         rows = self._load(commits)
         if len(commits) > 1:
-            values = [name for name in self.schema.names if name not in self.keys]
-            rows = rows.groupBy(*self.keys).agg(*(F.max_by(name, self.precedence).alias(name) for name in values))
+            winners = [F.max_by(name, "_rank").alias(name) for name in self.schema.names if name not in self.keys]
+            rows = rows.withColumn("_rank", self.precedence).groupBy(*self.keys).agg(*winners)
         return rows.select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, token: str = "") -> None:

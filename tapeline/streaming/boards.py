@@ -12,7 +12,7 @@ from tapeline.functions.times import parse_bound
 from tapeline.operators.advisories import actionable_advisories
 from tapeline.operators.ticks import usable_ticks
 from tapeline.storage.tables import SMALL_TABLE_UPSERTS, KeyedTable
-from tapeline.streaming.runner import start_job
+from tapeline.streaming.runner import start_job, state_stores
 
 
 def latest_price_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -78,4 +78,5 @@ def start_current_advisories(
         # Spark's own state uncommitted.
         standing.upsert(changed)
 
-    return start_job(updates, handle, "current_advisories", state_dir, every, mode="update")
+    with state_stores(messages.sparkSession):
+        return start_job(updates, handle, "current_advisories", state_dir, every, mode="update")

@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.operators.bars import BAR_MEASURES, FIVE_MINUTES, Windows, merged_measures
+from tapeline.operators.bars import BAR_MEASURES, FIVE_MINUTES, Windows, merged_measures, tick_bars
 from tapeline.operators.lateness import DEFAULT_DELAY, arrived_before, window_closings
 from tapeline.operators.trend import DEFAULT_SPANS, Spans, continue_trend, final_state, new_bars, trend_schema
 from tapeline.storage.tables import StateTable
@@ -47,18 +47,9 @@ class BarCloser:
         open_bars = self._bars.before(token).where(~F.col("closed")).drop("closed")
         seen = open_bars.select(F.lit(EARLIER).alias("seq"), F.col("latest_time").alias("event_time"))
         closings = window_closings(ticks.select(*seen.columns).union(seen), self.windows, {"closing_seq": self.delay})
-        tick_bars = ticks.select(
-            "symbol",
-            self.windows.start("event_time").alias("window_start"),
-            *(F.col("last_price").alias(f"{name}_price") for name in ("first", "close", "low", "high")),
-            F.lit(1).alias("tick_count"),
-            F.col("seq").alias("first_seq"),
-            F.col("seq").alias("last_seq"),
-            F.col("event_time").alias("latest_time"),
-            "seq",
-        )
         bars = (
-            tick_bars.unionByName(open_bars.withColumn("seq", F.lit(EARLIER)))
+            tick_bars(ticks, self.windows, F.col("event_time").alias("latest_time"), "seq")
+            .unionByName(open_bars.withColumn("seq", F.lit(EARLIER)))
             .join(closings, "window_start", "left")
             .where(arrived_before("closing_seq"))
             .groupBy("symbol", "window_start", F.col("closing_seq").isNotNull().alias("closed"))

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future
+from contextlib import contextmanager
 from datetime import timedelta
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapeline.storage.scratch import scratch_scope
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_settings_lock = Lock()
+
 
 def start_query(writer: DataStreamWriter, name: str, state_dir: str, every: timedelta | None) -> StreamingQuery:
     """With ``every`` the query keeps running at that pace; without, it takes in what there is and stops.
@@ -41,3 +49,20 @@ def start_job(
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch)
     started.set_result(start_query(writer, name, state_dir, every))
     return started.result()
+
+
+@contextmanager
+def state_stores(spark: SparkSession, provider: str | None = None) -> Iterator[None]:
+    """Set up Spark's own state stores for the query that the block starts, leaving the session as it was.
+
+    Every store commits in every micro-batch and none is ever coalesced, so there are no more of them than cores.
+    """
+    with _settings_lock:
+        usual = {key: spark.conf.get(key) for key in (PARTITIONS_SETTING, STATE_STORE_SETTING)}
+        spark.conf.set(PARTITIONS_SETTING, min(int(usual[PARTITIONS_SETTING]), spark.sparkContext.defaultParallelism))
+        spark.conf.set(STATE_STORE_SETTING, provider or usual[STATE_STORE_SETTING])
+        try:
+            yield
+        finally:
+            for key, value in usual.items():
+                spark.conf.set(key, value)

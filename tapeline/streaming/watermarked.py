@@ -2,7 +2,8 @@
 
 It needs no global order of arrival, so it suits a topic of many partitions, and it can feed any streaming sink. The
 price is that the watermark moves only between micro-batches: a tick more than the delay late may be kept or dropped
-depending on where they are cut. Without such ticks the rows equal those of ``streaming.advice``.
+depending on where they are cut. And as that watermark starts at the epoch, a tick dated before 1970 is always late.
+Without such ticks the rows equal those of ``streaming.advice``.
 """
 
 from __future__ import annotations
@@ -20,11 +21,7 @@ from tapeline.operators.ema import continue_average, ema_name, previous_name
 from tapeline.operators.ticks import usable_ticks
 from tapeline.operators.trend import Spans
 from tapeline.streaming.closing import DEFAULT_RULE, TrendRule
-from tapeline.streaming.runner import start_query
-
-# The setting that a session needs when it starts a query over ``watermarked_trend``.
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from tapeline.streaming.runner import ROCKSDB, start_query, state_stores
 
 
 def watermarked_bars(ticks: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
@@ -41,7 +38,7 @@ def watermarked_bars(ticks: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFr
 
 
 def watermarked_trend(ticks: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
-    """The averages and advice of a stream of usable ticks, to be written in append mode."""
+    """The averages and advice of a stream of usable ticks. It needs append mode and the RocksDB state store."""
     averages = ", ".join(f"{name(span)} double" for span in rule.spans for name in (ema_name, previous_name))
     stepped = (
         watermarked_bars(ticks, rule)
@@ -62,13 +59,8 @@ def start_watermarked_trend(
 ) -> StreamingQuery:
     """Append the trend of every closed window to a plain Parquet folder, exactly once."""
     writer = watermarked_trend(usable_ticks(ticks), rule).writeStream.format("parquet").option("path", output_dir)
-    settings = ticks.sparkSession.conf
-    usual_store = settings.get(STATE_STORE_SETTING)
-    settings.set(STATE_STORE_SETTING, STATE_STORE)
-    try:
+    with state_stores(ticks.sparkSession, ROCKSDB):
         return start_query(writer, "watermarked_trend", state_dir, every)
-    finally:
-        settings.set(STATE_STORE_SETTING, usual_store)
 
 
 class AverageStepper(StatefulProcessor):

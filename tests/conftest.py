@@ -4,6 +4,7 @@ import time
 import pytest
 
 from tapeline.session import get_session
+from tests.odd_tables import write_odd_tables, write_tables
 
 # Python's naive datetimes and Spark's timestamps then mean the same instants.
 os.environ["TZ"] = "UTC"
@@ -18,7 +19,6 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -34,6 +34,30 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session", params=["sample", "odd"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""

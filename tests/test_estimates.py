@@ -5,17 +5,13 @@ import pytest
 
 from tapeline.plans import estimates, monitors
 from tapeline.plans import sql_parts as sql
-from tests.odd_tables import write_odd_tables
 from tests.support import connect, rows_of
 
 
-@pytest.fixture(scope="module", params=["sample", "odd"])
-def data_dir(request, data_root, tmp_path_factory):
-    if request.param == "sample":
-        return f"{data_root}/sf0.1"
-    folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(folder)
-    return str(folder)
+@pytest.fixture(params=["large sample", "odd"])
+def data_dir(request, data_root, odd_dir):
+    """Only the large sample has groups big enough for the sketches to approximate."""
+    return odd_dir if request.param == "odd" else f"{data_root}/sf0.1"
 
 
 def exactly(data_dir, statement):

@@ -12,7 +12,7 @@ from tapeline.models import anomalies, signals
 from tapeline.models.activity import activity_profiles, cluster_profiles
 from tapeline.models.smoothing import fit_smoothing
 from tapeline.operators.bars import closes
-from tapeline.operators.ticks import tradable_ticks
+from tapeline.operators.ticks import tradable_ticks, usable_ticks
 from tapeline.operators.trend import tick_trend
 from tapeline.plans import models
 from tapeline.sources.tables import read_table
@@ -170,3 +170,14 @@ def test_planted_anomalies_are_found_for_the_right_cause(spark, tmp_path):
     scored = anomalies.find_anomalies(frame(spark, rows, schemas.TICKS), str(tmp_path))
     assert scored.count() == len(rows)
     assert dict(scored.where("held_out and cause is not null").select("seq", "cause").collect()) == planted
+
+
+def test_wild_prices_give_finite_profit_estimates(spark, odd_dir):
+    estimates = models.signal_profit_model(spark, odd_dir).toPandas().expected_return
+    assert len(estimates) > 0 and estimates.between(-1, 1).all()
+
+
+def test_every_usable_tick_of_the_odd_tables_gets_one_finite_score(spark, odd_dir):
+    scored = models.tick_anomaly_model(spark, odd_dir).toPandas()
+    assert [(seq,) for seq in sorted(scored.seq)] == rows_of(usable_ticks(read_table(spark, odd_dir, "ticks")), "seq")
+    assert scored.score.between(0, np.inf, inclusive="left").all()

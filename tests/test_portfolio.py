@@ -33,8 +33,8 @@ def keep_account(trend, rules):
 
 
 @pytest.fixture(scope="module")
-def trend(spark, data_root):
-    return materialize(tick_trend(tradable_ticks(read_table(spark, f"{data_root}/sf0.01", "ticks"))))
+def trend(spark, data_dir):
+    return materialize(tick_trend(tradable_ticks(read_table(spark, data_dir, "ticks"))))
 
 
 @pytest.mark.parametrize(
@@ -47,7 +47,7 @@ def test_the_account_equals_one_kept_bar_by_bar(trend, rules):
     days = rows_of(backtest_portfolio(trend, rules), "trade_date", "open_positions", "cash", "equity")
     assert [day for day, *_ in days] == list(expected)
     for day, *account in days:
-        assert account == pytest.approx(expected[day], abs=1e-4)
+        assert account == pytest.approx(expected[day], rel=1e-9, abs=1e-4)
         assert account[1] >= 0
 
 

@@ -44,8 +44,8 @@ def vectors(spark, returns):
 
 
 @pytest.fixture(scope="module")
-def sample_vectors(data_root):
-    with connect(f"{data_root}/sf0.01") as database:
+def vectors_by_sql(data_dir):
+    with connect(data_dir) as database:
         entries = database.sql(market.RETURN_VECTORS_SQL).df()
     table = entries.pivot(index="symbol", columns="window_start", values="weight").fillna(0)
     return list(table.index), table.to_numpy()
@@ -80,8 +80,12 @@ def assert_leading_factor(loadings, unit):
     assert [row.return_count for row in rows] == list(np.count_nonzero(unit, axis=1))
 
 
-def test_a_small_market_is_searched_exactly(spark, data_root, sample_vectors):
-    assert recall_of(market.approx_similar_symbols(spark, f"{data_root}/sf0.01"), *sample_vectors) == 1
+def test_a_small_market_is_searched_exactly(spark, data_dir, vectors_by_sql):
+    assert recall_of(market.approx_similar_symbols(spark, data_dir), *vectors_by_sql) == 1
+
+
+def test_searching_only_the_nearest_cells_keeps_the_recall(vectors, unit):
+    assert 0.9 <= recall_of(nearest_peers(vectors, recall=0.9, cell_size=15), NAMES, unit) < 1
 
 
 def test_a_market_of_many_cells_keeps_its_recall(vectors, unit):
@@ -109,8 +113,8 @@ def test_components_follow_long_chains(spark):
     assert rows_of(connected_components(frame(spark, edges, "node int, root int"))) == expected
 
 
-def test_the_market_factor_of_the_sample(spark, data_root, sample_vectors):
-    assert_leading_factor(models.market_factor_loadings(spark, f"{data_root}/sf0.01"), sample_vectors[1])
+def test_the_market_factor_is_the_leading_singular_vector(spark, data_dir, vectors_by_sql):
+    assert_leading_factor(models.market_factor_loadings(spark, data_dir), vectors_by_sql[1])
 
 
 def test_the_market_factor_settles_with_fewer_trial_vectors_than_hours(vectors, unit):

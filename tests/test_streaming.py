@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tapeline import schemas
 from tapeline.functions.times import SECOND
+from tapeline.operators.ticks import check_messages, message_ticks
 from tapeline.operators.trend import advice_schema, tick_trend, trend_schema
+from tapeline.plans.live import stream_watermarked_trend
 from tapeline.sinks.chart_store import ChartStore
 from tapeline.sinks.rows import message_quarantine
 from tapeline.sources.replay import replay
+from tapeline.sources.tables import read_table
 from tapeline.storage.tables import Table
 from tapeline.streaming import advice, archive, boards, fills, monitoring
 from tapeline.streaming.watermarked import start_watermarked_trend
@@ -97,6 +100,14 @@ def test_the_watermarked_trend_equals_the_batch_trend_on_closed_windows(spark, t
     assert rows_of(live) == rows_of(tick_trend(ticks).where(F.col("window_end") <= at(115)), *live.columns)
 
 
+def test_in_a_single_batch_the_watermark_drops_only_ticks_from_before_the_epoch(spark, odd_dir):
+    ticks = message_ticks(check_messages(read_table(spark, odd_dir, "tick_messages")))
+    watermark = ticks.agg(F.max("event_time")).first()[0] - 10 * SECOND
+    live = stream_watermarked_trend(spark, odd_dir, segments=1)
+    expected = tick_trend(ticks.where(F.year("event_time") >= 1970)).where(F.col("window_end") <= watermark)
+    assert rows_of(live) == rows_of(expected, *live.columns)
+
+
 def test_a_retried_batch_is_not_counted_twice_in_the_latest_prices(spark, tmp_path, monkeypatch):
     prices = boards.latest_price_table(spark, f"{tmp_path}/prices")
     [stream] = replay(

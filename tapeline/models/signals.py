@@ -28,7 +28,8 @@ MIN_PROBABILITY = 1e-4
 # Returns are cut to this size for fitting, so that a few trades at misprinted prices do not decide the model.
 MAX_FITTED_RETURN = 0.1
 
-# The profit model starts out as sure that features tell nothing as if it had seen so in this many trades.
+# How firmly the classifiers and the profit model start from zero weights. The pull fades as examples accumulate.
+PRIOR_PRECISION = 4
 PRIOR_TRADES = 500
 
 
@@ -78,9 +79,8 @@ def predict_profits(
     """
     series = symbol_series()
     is_signal = F.col("advice").isNotNull()
-    at_next_signal = F.first(F.when(is_signal, F.col("close_price")), ignorenulls=True).over(
-        series.rowsBetween(1, horizon)
-    )
+    signal_price = F.when(is_signal, F.col("close_price"))
+    at_next_signal = F.first(signal_price, ignorenulls=True).over(series.rowsBetween(1, horizon))
     exit_price = F.coalesce(at_next_signal, F.lead("close_price", horizon).over(series))
     direction = F.when(F.col("advice") == BUY, 1).otherwise(-1)
     bars = _examples(trend, spans, horizon, direction * F.log(exit_price / F.col("close_price")), only=is_signal)
@@ -93,11 +93,8 @@ def predict_profits(
     model = LinearRegression(regParam=penalty, solver="normal").fit(as_vectors(training))
     model.save(model_path)
     scored = model.transform(as_vectors(signals(bars).where(F.col("window_start") >= test_start)))
-    return scored.select(
-        "symbol", "window_start", "advice", F.col("prediction").alias(
-            "expected_return"
-        ), F.col("label").alias("realized_return")
-    )
+    returns = {"prediction": "expected_return", "label": "realized_return"}
+    return scored.select("symbol", "window_start", "advice", *returns).withColumnsRenamed(returns)
 
 
 def score_profits(
@@ -136,8 +133,7 @@ def _test_period(bars: DataFrame, test_days: int) -> Column:
 
 def _fit_classifier(examples: DataFrame, test_start: Column, model_path: str) -> DataFrame:
     training = _with_prior(examples.where(F.col("settled_at") < test_start), [0.0, 1.0])
-    # A fixed Gaussian prior on the weights: its pull fades as examples accumulate.
-    model = LogisticRegression(regParam=4 / training.count(), maxIter=20, tol=1e-4).fit(as_vectors(training))
+    model = LogisticRegression(regParam=PRIOR_PRECISION / training.count(), maxIter=20, tol=1e-4).fit(as_vectors(training))
     model.save(model_path)
     tested = examples.where((F.col("window_start") >= test_start) & F.col("settled_at").isNotNull())
     return _with_probability(tested, model).select("symbol", "window_start", "advice", "label", "probability")

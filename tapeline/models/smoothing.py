@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.operators.ema import in_series_order, series_starts, smoothing
+from tapeline.operators.ema import in_series_order, smoothing
 from tapeline.operators.trend import DEFAULT_SPANS
 
 FACTOR_GRID = np.geomspace(0.01, 1.0, 160)
@@ -38,8 +38,8 @@ def _fit_partition(batches: Iterable[pa.RecordBatch], factors: np.ndarray) -> It
 
 
 def _series_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[float]]]:
-    for batch, starts in series_starts(batches):
-        closes = batch["close_price"].to_numpy()
+    for batch in batches:
+        starts, closes = batch["bar_no"].to_numpy() == 1, batch["close_price"].to_numpy()
         for first, end in pairwise(sorted({0, *np.flatnonzero(starts).tolist(), batch.num_rows})):
             yield batch["symbol"][first].as_py(), closes[first:end].tolist()
 

@@ -15,9 +15,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 
 def smoothing(span: int) -> float:
@@ -33,21 +33,13 @@ def previous_name(span: int) -> str:
 
 
 def in_series_order(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Each series' bars in one partition, adjacent and in time order."""
-    return bars.repartition(*keys).sortWithinPartitions(*keys, "window_start")
+    """Each series' bars in one partition, adjacent and in time order, numbered from 1 by ``bar_no``.
 
-
-def series_starts(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str] = ("symbol",)
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Each batch of bars in series order, with a flag per row: is this the first bar of its series?"""
-    last_key = None
-    for batch in batches:
-        if batch.num_rows:
-            columns = [batch[key] for key in keys]
-            changes = np.any([pc.not_equal(c[1:], c[:-1]).to_numpy(zero_copy_only=False) for c in columns], axis=0)
-            yield batch, np.concatenate([[[column[0].as_py() for column in columns] != last_key], changes])
-            last_key = [column[-1].as_py() for column in columns]
+    It is the window that guarantees this. A bare ``repartition`` may be planned away where it looks redundant, and
+    adaptive execution is then free to split a series over partitions.
+    """
+    bar_no = F.row_number().over(Window.partitionBy(*keys).orderBy("window_start"))
+    return bars.withColumn("bar_no", bar_no.cast("bigint")).sortWithinPartitions(*keys, "window_start")
 
 
 def with_averages(
@@ -60,26 +52,21 @@ def with_averages(
     first bar starts the average; the default is the close. The previous values are null on a first bar, and spare
     later steps a window and its shuffle.
     """
-    if any(span < 1 for span in spans):
-        raise ValueError("a span must be at least 1")
+    if min(spans) < 1 or len(set(spans)) < len(spans):
+        raise ValueError("spans must be distinct and at least 1")
     doubles = ["previous_close", *(name(span) for span in spans for name in (ema_name, previous_name))]
-    added = [StructField("bar_no", LongType()), *(StructField(name, DoubleType()) for name in doubles)]
+    series = in_series_order(bars, keys)
+    schema = StructType([*series.schema.fields, *(StructField(name, DoubleType()) for name in doubles)])
     seed_by_span = dict(zip(spans, seeds or ["close_price"] * len(spans), strict=True))
-    return in_series_order(bars, keys).mapInArrow(
-        partial(scan_averages, seeds=seed_by_span, keys=keys), StructType([*bars.schema.fields, *added])
-    )
+    return series.mapInArrow(partial(scan_averages, seeds=seed_by_span), schema)
 
 
-def scan_averages(
-    batches: Iterable[pa.RecordBatch], seeds: dict[int, str], keys: Sequence[str] = ("symbol",)
-) -> Iterator[pa.RecordBatch]:
+def scan_averages(batches: Iterable[pa.RecordBatch], seeds: dict[int, str]) -> Iterator[pa.RecordBatch]:
     """The part of :func:`with_averages` that runs on each sorted partition."""
-    last_bar_no, last_close, last_average = 0, np.nan, dict.fromkeys(seeds, np.nan)
-    for batch, starts in series_starts(batches, keys):
-        close = batch["close_price"].to_numpy(zero_copy_only=False)
-        row = np.arange(batch.num_rows)
-        bar_no = row - np.maximum.accumulate(np.where(starts, row, -last_bar_no)) + 1
-        added = {"bar_no": pa.array(bar_no), "previous_close": _previous(close, last_close, starts)}
+    last_close, last_average = np.nan, dict.fromkeys(seeds, np.nan)
+    for batch in batches:
+        starts, close = batch["bar_no"].to_numpy() == 1, batch["close_price"].to_numpy(zero_copy_only=False)
+        added = {"previous_close": _previous(close, last_close, starts)}
         for span, seed in seeds.items():
             alpha = smoothing(span)
             inputs = np.where(starts, batch[seed].to_numpy(zero_copy_only=False), alpha * close)
@@ -87,7 +74,7 @@ def scan_averages(
             added[ema_name(span)] = pa.array(averages)
             added[previous_name(span)] = _previous(averages, last_average[span], starts)
             last_average[span] = float(averages[-1])
-        last_bar_no, last_close = bar_no[-1], close[-1]
+        last_close = close[-1]
         yield pa.record_batch([*batch.columns, *added.values()], names=[*batch.schema.names, *added])
 
 

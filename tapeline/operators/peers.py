@@ -72,14 +72,11 @@ def _cluster(vectors: ReturnVectors, cells: int) -> np.ndarray:
     """Unit-length cell centres: a few passes of spherical k-means from sampled vectors."""
     centres = dense(_sample(vectors.rows, cells, "centres").toArrow(), vectors.axis)
     for _ in range(CLUSTERING_PASSES):
-        entries = _to_cells(vectors.rows, vectors.axis, centres, 1).select(
-            "cell", F.inline(F.arrays_zip("hours", "weights"))
-        )
-        sums = entries.groupBy("cell", "hours").agg(F.sum("weights").alias("sum")).toArrow()
+        assigned = _to_cells(vectors.rows, vectors.axis, centres, 1)
+        entries = assigned.select("cell", F.inline(F.arrays_zip("hours", "weights")))
+        cell, hour, total = (column.to_numpy() for column in entries.groupBy("cell", "hours").sum("weights").toArrow())
         centres = np.zeros_like(centres)
-        centres[
-            sums["cell"].to_numpy(), np.searchsorted(vectors.axis, sums["hours"].to_numpy())
-        ] = sums["sum"].to_numpy()
+        centres[cell, np.searchsorted(vectors.axis, hour)] = total
         lengths = np.linalg.norm(centres, axis=1)
         centres = centres[lengths > 0] / lengths[lengths > 0, None]
     return centres

@@ -111,7 +111,7 @@ def _daily_account(bars: DataFrame, funded: DataFrame, rules: PortfolioRules) ->
         .withColumn("change", F.when(~F.col("held"), 1).when(F.col("advice") == SELL, -1).otherwise(0))
     )
     days = (
-        bars.select("trade_date")
+        bars.select("trade_date", F.lit(True).alias("traded"))
         .unionByName(owned.select("trade_date", "change", "value"), allowMissingColumns=True)
         .unionByName(_closing_values(owned, bars.select(F.max("trade_date")).scalar()), allowMissingColumns=True)
         .groupBy("trade_date")
@@ -121,7 +121,9 @@ def _daily_account(bars: DataFrame, funded: DataFrame, rules: PortfolioRules) ->
             F.sum(F.col("change") * F.col("value")).alias("invested"),
             F.sum(F.abs("change") * F.col("value") * rules.cost_rate).alias("costs"),
             F.sum("closing_value").alias("holdings"),
+            F.bool_or("traded").alias("traded"),
         )
+        .where("traded")
         .fillna(0.0)
     )
     so_far = Window.orderBy("trade_date")
@@ -132,7 +134,7 @@ def _daily_account(bars: DataFrame, funded: DataFrame, rules: PortfolioRules) ->
         .withColumn("cash", cash)
         .withColumn("equity", F.col("cash") + F.col("holdings"))
         .withColumn("drawdown", 1 - F.col("equity") / F.greatest(F.lit(rules.cash), F.max("equity").over(so_far)))
-        .drop("invested")
+        .drop("invested", "traded")
     )
 
 

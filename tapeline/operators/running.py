@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import HOUR, MICROSECOND, add_time, floor_time, floor_to, micros
 from tapeline.storage.scratch import materialize
 
-# Block widths for unique 64-bit ids. However the ids are spread, no window at any level sees over 2**22 rows.
-ID_BLOCKS = (2**20, 2**42)
+# Block widths for unique 64-bit ids. However the ids are spread, no window at any level sees over 2**23 rows.
+ID_BLOCKS = (2**18, 2**41)
 
 
 class Fold(NamedTuple):

@@ -47,11 +47,8 @@ def watermarked_trend(ticks: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataF
             AverageStepper(rule.spans), f"symbol string, window_start timestamp, {averages}", "Append", "None"
         )
     )
-    return stepped.select(
-        "symbol", "window_start", rule.windows.end().alias(
-            "window_end"
-        ), *rule.spans.columns, rule.spans.advice().alias("advice")
-    )
+    trend = stepped.withColumns({"window_end": rule.windows.end(), "advice": rule.spans.advice()})
+    return trend.select("symbol", "window_start", "window_end", *rule.spans.columns, "advice")
 
 
 def start_watermarked_trend(

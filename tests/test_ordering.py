@@ -29,11 +29,8 @@ def test_running_folds_cross_blocks_at_every_level(spark, fold, plain, exclusive
         return plain(values) if values else None
 
     data = frame(spark, rows, "key string, position bigint, value bigint")
-    result = with_running(
-        data, "so_far", fold, F.col("value"), keys=["key"], position=F.col(
-            "position"
-        ), blocks=ID_BLOCKS, exclusive=exclusive
-    )
+    order = {"keys": ["key"], "position": F.col("position"), "blocks": ID_BLOCKS}
+    result = with_running(data, "so_far", fold, F.col("value"), exclusive=exclusive, **order)
     assert_same_rows(rows_of(result), [(*row, expected(*row[:2])) for row in rows])
 
 

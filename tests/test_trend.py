@@ -121,6 +121,6 @@ def test_the_scan_equals_the_formula_wherever_batches_are_cut(bars, batch_size,
             expected.append((number, last_close, average, previous))
             last_close = close
 
-    table = pa.table({"symbol": [bar[0] for bar in bars], "close_price": [bar[1] for bar in bars]})
+    table = pa.table({"close_price": [bar[1] for bar in bars], "bar_no": [row[0] for row in expected]})
     scanned = pa.Table.from_batches(scan_averages(table.to_batches(batch_size), {span: "close_price"}))
-    assert [tuple(row.values())[2:] for row in scanned.to_pylist()] == expected
+    assert [tuple(row.values())[1:] for row in scanned.to_pylist()] == expected

@@ -66,7 +66,9 @@ def list_queries(args: argparse.Namespace) -> None:
 
 def query(args: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them as Parquet."""
-    result = QUERIES[args.name](get_session(), args.data_dir)
+    function = QUERIES[args.name]
+    options = {"work_dir": args.work_dir} if "work_dir" in inspect.signature(function).parameters else {}
+    result = function(get_session(), args.data_dir, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -171,6 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(query, "--data-dir")
     command.add_argument("name", choices=QUERIES, metavar="name", help="see list-queries")
     command.add_argument("--output", help="a new folder for the result")
+    command.add_argument("--work-dir", help="where a query that runs a job keeps that job's tables and state")
 
     command = add(live_advice, "--topic", "--symbol", "--output", "--state")
     command.add_argument("--store", help=f"chart to this instead of a table: {ARGUMENTS['--store']}")

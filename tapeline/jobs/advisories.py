@@ -42,11 +42,12 @@ def publish_new_signals(ticks: DataFrame, topic: Topic, spans: Spans = DEFAULT_S
     """
     records = advice_records(signals(tick_trend(usable_ticks(ticks), spans=spans)), spans)
     unpublished = records.join(actionable_advisories(topic.read()), ["symbol", "window_start", "advice"], "left_anti")
-    messages = unpublished.withColumn("publish_no", F.row_number().over(symbol_series())).select(
+    numbered = unpublished.withColumn("publish_no", F.row_number().over(symbol_series()))
+    messages = numbered.sortWithinPartitions("symbol", "publish_no").select(
+        F.monotonically_increasing_id().alias("position"),
         F.col("symbol").alias("key"),
-        "publish_no",
         F.lit(None).cast("map<string, string>").alias("headers"),
         json_text(*records.columns, "publish_no").alias("payload"),
     )
     # Stored first: publishing changes the topic that the messages were worked out from.
-    topic.publish(materialize(messages), ["key", "publish_no"])
+    topic.publish(materialize(messages))

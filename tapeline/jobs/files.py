@@ -5,6 +5,8 @@ Each takes the files as ``source``: the path of a folder, or their lines as ``re
 
 from __future__ import annotations
 
+from functools import partial
+from operator import eq
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from tapeline.functions.times import processing_millis
 from tapeline.operators.bars import closes
 from tapeline.operators.csv_files import check_csv_lines, csv_records, file_headers, file_order, is_csv
 from tapeline.operators.positional import DEFAULT_POSITIONS, Positions, check_positional_lines
+from tapeline.operators.running import with_row_number
 from tapeline.operators.ticks import accepted, refused
 from tapeline.operators.trend import (
     DEFAULT_SPANS,
@@ -24,12 +27,16 @@ from tapeline.operators.trend import (
     signals,
     with_trend,
 )
+from tapeline.session import together
 from tapeline.sinks.rows import RowSink, line_quarantine
 from tapeline.sources.text_files import read_lines
 from tapeline.sources.topics import Topic
 from tapeline.storage.scratch import materialize, scratch_scope
 from tapeline.storage.tables import Table
 
+# Room for 68 billion lines in each of 134 million files.
+POSITIONS_PER_FILE = 2**36
+
 
 class AdviceOutputs(NamedTuple):
     advice: Table
@@ -57,18 +64,20 @@ def publish_csv_files(spark: SparkSession, source: str | DataFrame, topic: Topic
     """Fill a topic with every CSV record as a JSON message; report and return the CSV files that have no header.
 
     A message's key is its symbol, its headers say from which file and line it came, and offsets follow that order.
+    Only the files are ranked for this; the records are never sorted.
     """
     lines = _lines(spark, source)
-    headers = materialize(file_headers(lines))
+    headers = with_row_number(file_headers(lines), "file_no", keys=[], order=["file_name"])
     headerless = lines.where(is_csv()).select("file_name").distinct().join(headers, "file_name", "left_anti")
-    report = Table(spark, f"{report_dir}/files_without_header", "file_name string")
-    report.replace(headerless)
-
     origin = F.create_map(F.lit("file_name"), "file_name", F.lit("line_no"), F.col("line_no").cast("string"))
-    messages = csv_records(lines, headers).select(
-        "file_name", "line_no", F.col("id").alias("key"), origin.alias("headers"), "payload"
+    messages = csv_records(lines, headers, "file_no").select(
+        (F.col("file_no") * POSITIONS_PER_FILE + F.col("line_no")).alias("position"),
+        F.col("id").alias("key"),
+        origin.alias("headers"),
+        "payload",
     )
-    topic.replace(messages, ["file_name", "line_no"])
+    report = Table(spark, f"{report_dir}/files_without_header", "file_name string")
+    together(spark, lambda: report.replace(headerless), lambda: topic.replace(messages))
     return report.read()
 
 
@@ -80,14 +89,12 @@ def load_csv_ticks(spark: SparkSession, source: str | DataFrame, output_dir: str
     """
     checked = materialize(check_csv_lines(_lines(spark, source)).drop("timestamp_str"))
     ticks = loaded_tick_table(spark, f"{output_dir}/ticks")
-    outputs = [
-        (line_quarantine(spark, f"{output_dir}/quarantine"), refused(checked)),
-        (ticks, accepted(checked).withColumn("trade_date", F.to_date("event_time"))),
-    ]
-    for table, rows in outputs:
-        if table.exists():
-            rows = rows.join(materialize(table.read().select("file_name").distinct()), "file_name", "left_anti")
-        table.append(rows)
+    quarantine = line_quarantine(spark, f"{output_dir}/quarantine")
+    together(
+        spark,
+        lambda: _append_new_files(ticks, accepted(checked).withColumn("trade_date", F.to_date("event_time"))),
+        lambda: _append_new_files(quarantine, refused(checked)),
+    )
     return ticks
 
 
@@ -105,9 +112,14 @@ def advise_from_csv_files(
     records = check_csv_lines(_lines(spark, source))
     checked = materialize(records.withColumn("timestamp_str", F.when(is_charted, F.col("timestamp_str"))))
     ticks = accepted(checked)
-    outputs.quarantine.replace(refused(checked))
-    outputs.ticker_points.replace(ticks.where(is_charted).select("symbol", "timestamp_str", "last_price").distinct())
-    outputs.advice.replace(advice_records(signals(with_trend(closes(ticks, order=file_order()), spans)), spans))
+    points = ticks.where(is_charted).select("symbol", "timestamp_str", "last_price").distinct()
+    advice = advice_records(signals(with_trend(closes(ticks, order=file_order()), spans)), spans)
+    together(
+        spark,
+        lambda: outputs.advice.replace(advice),
+        lambda: outputs.ticker_points.replace(points),
+        lambda: outputs.quarantine.replace(refused(checked)),
+    )
     return outputs
 
 
@@ -132,5 +144,14 @@ def report_file_breakouts(
     windows.replace(trend.drop("exchange").withColumn("breakout_timestamp", stamp))
 
 
+def _append_new_files(table: Table, rows: DataFrame) -> None:
+    """The list of loaded names is caught up from the table itself, so it is never wrong and each load is read once."""
+    loaded = Table(table.spark, f"{table.folder.path}_files", "file_name string")
+    loads = {commit.token for commit in table.commits()}
+    for load in loads - {commit.token for commit in loaded.commits()}:
+        loaded.append(table.read_some(partial(eq, load)).select("file_name").distinct(), load)
+    table.append(rows.join(loaded.read(), "file_name", "left_anti"), f"load-{len(loads)}")
+
+
 def _lines(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     return read_lines(spark, source) if isinstance(source, str) else source

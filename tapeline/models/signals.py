@@ -133,7 +133,8 @@ def _test_period(bars: DataFrame, test_days: int) -> Column:
 
 def _fit_classifier(examples: DataFrame, test_start: Column, model_path: str) -> DataFrame:
     training = _with_prior(examples.where(F.col("settled_at") < test_start), [0.0, 1.0])
-    model = LogisticRegression(regParam=PRIOR_PRECISION / training.count(), maxIter=20, tol=1e-4).fit(as_vectors(training))
+    penalty = PRIOR_PRECISION / training.count()
+    model = LogisticRegression(regParam=penalty, maxIter=20, tol=1e-4).fit(as_vectors(training))
     model.save(model_path)
     tested = examples.where((F.col("window_start") >= test_start) & F.col("settled_at").isNotNull())
     return _with_probability(tested, model).select("symbol", "window_start", "advice", "label", "probability")

@@ -42,12 +42,14 @@ class Windows:
         """How many windows hold each instant."""
         return self.size // self.step
 
+    def starts(self, time: Column | str) -> Column:
+        """The starts of all windows holding ``time``, earliest first."""
+        latest = floor_time(time, self.step)
+        return F.array(*(add_time(latest, -back * self.step) for back in reversed(range(self.overlap))))
+
     def start(self, time: Column | str) -> Column:
         """The start of the window holding ``time``. Where windows slide, this gives a row for each."""
-        latest = floor_time(time, self.step)
-        if self.overlap == 1:
-            return latest
-        return F.explode(F.array(*(add_time(latest, -back * self.step) for back in range(self.overlap))))
+        return floor_time(time, self.step) if self.overlap == 1 else F.explode(self.starts(time))
 
     def end(self, start: Column | str = "window_start") -> Column:
         return add_time(start, self.size)
@@ -92,6 +94,16 @@ def merged_measures() -> list[Column]:
     ]
 
 
+def merge_panes(panes: DataFrame, window_start: Column, closing: Sequence[str] = ()) -> DataFrame:
+    """Merge partial bars into the windows that each belongs to. They are shuffled before they are multiplied."""
+    return (
+        panes.repartition("symbol")
+        .withColumn("window_start", window_start)
+        .groupBy("symbol", "window_start")
+        .agg(*merged_measures(), *(F.max_by(name, "last_seq").alias(name) for name in closing))
+    )
+
+
 def trade_order() -> Column:
     """Orders ticks by when they traded, and only then by when they arrived."""
     return F.struct("event_time", "seq")
@@ -114,12 +126,7 @@ def build_bars(
     pane = floor_time("event_time", windows.step).alias("window_start")
     bars = ticks.groupBy("symbol", pane, *closing).agg(*tick_measures(order))
     if closing or windows.overlap > 1:
-        bars = (
-            bars.repartition("symbol")
-            .withColumn("window_start", windows.start("window_start"))
-            .groupBy("symbol", "window_start")
-            .agg(*merged_measures(), *(F.max_by(name, "last_seq").alias(name) for name in closing))
-        )
+        bars = merge_panes(bars, windows.start("window_start"), closing)
     return bars.withColumn("window_end", windows.end())
 
 

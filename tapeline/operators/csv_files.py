@@ -52,10 +52,11 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def csv_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def csv_records(lines: DataFrame, headers: DataFrame | None = None, *kept: str) -> DataFrame:
     """The records below each header, without comments and those that lack an ID. Nothing is validated.
 
     Gives ``file_name``, ``line_no``, the text columns of ``FEED_FIELDS``, and ``payload``: all fields as a JSON object.
+    A caller who already has the :func:`file_headers` can pass them, and name columns of theirs to be ``kept``.
     """
     headers = file_headers(lines) if headers is None else headers
     position_of = F.map_from_arrays("names", "positions")
@@ -72,6 +73,7 @@ def csv_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
         .select(
             "file_name",
             "line_no",
+            *kept,
             *(F.get("fields", f"{column}_at").alias(column) for column in FEED_FIELDS),
             F.to_json(F.map_from_arrays("names", values)).alias("payload"),
         )

@@ -133,7 +133,8 @@ DELAY_LOSSES_SQL = sql.select(
     *_SEEN,
     f"""delays AS (SELECT unnest({CANDIDATE_DELAY_SECONDS}) AS delay_seconds),
     judged AS (
-        SELECT *, coalesce(closes <= latest_seen - to_seconds(delay_seconds), false) AS late FROM placed, delays),
+        SELECT *, coalesce(closes <= latest_seen - to_seconds(delay_seconds), false) AS late
+        FROM (SELECT *, unnest({CANDIDATE_DELAY_SECONDS}) AS delay_seconds FROM placed)),
     bars AS (
         SELECT delay_seconds, count(*) AS total, count(*) FILTER (late) AS dropped,
                arg_max(last_price, seq) <> arg_max(last_price, seq) FILTER (NOT late) AS changed

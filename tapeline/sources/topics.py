@@ -1,12 +1,11 @@
 """Message topics: Kafka, or a folder that stands in for it where there is no broker.
 
 Both give rows of ``msg_offset``, ``received_at``, ``key``, ``headers`` and ``payload``, and both publish rows of
-``key``, ``headers`` and ``payload``.
+``position``, ``key``, ``headers`` and ``payload``. The positions, distinct and not negative, give the messages' order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -25,10 +24,10 @@ class Topic(Protocol):
     def read_stream(self) -> DataFrame:
         """The messages from the earliest offset on, as a stream."""
 
-    def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
-        """Append messages so that those with one key keep the given order."""
+    def publish(self, messages: DataFrame) -> None:
+        """Append messages so that those with one key keep their order."""
 
-    def replace(self, messages: DataFrame, order: Sequence[str]) -> None:
+    def replace(self, messages: DataFrame) -> None:
         """Make these messages the topic's only ones."""
 
 
@@ -50,11 +49,11 @@ class FolderTopic:
     def read_stream(self) -> DataFrame:
         return self.table.read_stream()
 
-    def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
-        self.table.append(_with_offsets(messages, order, self.next_offset()))
+    def publish(self, messages: DataFrame) -> None:
+        self.table.append(_with_offsets(messages, self.next_offset()))
 
-    def replace(self, messages: DataFrame, order: Sequence[str]) -> None:
-        self.table.replace(_with_offsets(messages, order, 0))
+    def replace(self, messages: DataFrame) -> None:
+        self.table.replace(_with_offsets(messages, 0))
 
     def restore(self, archived: DataFrame) -> None:
         """Start the topic afresh with archived messages, which keep their offsets and times."""
@@ -81,14 +80,14 @@ class KafkaTopic:
     def read_stream(self) -> DataFrame:
         return self._load(self.spark.readStream)
 
-    def publish(self, messages: DataFrame, order: Sequence[str]) -> None:
-        writer = to_kafka_records(messages, order, self.partitions).write.format("kafka")
+    def publish(self, messages: DataFrame) -> None:
+        writer = to_kafka_records(messages, self.partitions).write.format("kafka")
         writer.options(**self._connection(), topic=self.name).save()
 
-    def replace(self, messages: DataFrame, order: Sequence[str]) -> None:
+    def replace(self, messages: DataFrame) -> None:
         if not self.read().isEmpty():
             raise RuntimeError(f"topic {self.name!r} holds messages; have the broker's operator empty it first")
-        self.publish(messages, order)
+        self.publish(messages)
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -116,7 +115,7 @@ def from_kafka_records(records: DataFrame, partitions: int = 1) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame, order: Sequence[str], partitions: int = 1) -> DataFrame:
+def to_kafka_records(messages: DataFrame, partitions: int = 1) -> DataFrame:
     """Messages as the Kafka connector's rows.
 
     A broker keeps order only within what one producer sends to one partition, so the topic's partitions, not the
@@ -128,13 +127,10 @@ def to_kafka_records(messages: DataFrame, order: Sequence[str], partitions: int
     return (
         messages.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)))
         .repartitionById(partitions, "partition")
-        .sortWithinPartitions(*order)
+        .sortWithinPartitions("position")
         .select("partition", "key", F.col("payload").alias("value"), headers.alias("headers"))
     )
 
 
-def _with_offsets(messages: DataFrame, order: Sequence[str], first_offset: int) -> DataFrame:
-    """A range sort spreads any key over many tasks, and the generated ids rise from one task to the next."""
-    return messages.orderBy(*order).withColumns(
-        {"msg_offset": F.monotonically_increasing_id() + first_offset, "received_at": F.current_timestamp()}
-    )
+def _with_offsets(messages: DataFrame, first_offset: int) -> DataFrame:
+    return messages.withColumns({"msg_offset": F.col("position") + first_offset, "received_at": F.current_timestamp()})

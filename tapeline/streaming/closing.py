@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.operators.bars import BAR_MEASURES, FIVE_MINUTES, Windows, merged_measures, tick_bars
+from tapeline.operators.bars import BAR_MEASURES, FIVE_MINUTES, Windows, merge_panes, merged_measures, tick_bars
 from tapeline.operators.lateness import DEFAULT_DELAY, arrived_before, window_closings
 from tapeline.operators.trend import DEFAULT_SPANS, Spans, continue_trend, final_state, new_bars, trend_schema
 from tapeline.storage.tables import StateTable
@@ -35,28 +35,44 @@ DEFAULT_RULE = TrendRule()
 
 
 class BarCloser:
-    """Keeps the bars of open windows. They imply the watermark: the latest tick's window is always still open."""
+    """Keeps what open windows have received. That implies the watermark: the latest tick's window is always open.
+
+    Ticks are summed up by *pane*, the stretch from one window start to the next, so sliding windows do not multiply
+    them. A pane's windows close in turn, one step apart. A tick has ``missed`` those that closed before it came, and
+    when a batch ends its pane is added to the others that have ``closed`` by then.
+    """
 
     def __init__(self, spark: SparkSession, state_dir: str, windows: Windows, delay: timedelta):
-        self.windows, self.delay = windows, delay
-        schema = f"symbol string, window_start timestamp, {BAR_MEASURES}, latest_time timestamp, closed boolean"
-        self._bars = StateTable(spark, f"{state_dir}/bars", schema)
+        self.windows, self.panes = windows, Windows(windows.step)
+        self._waits = {f"closing_{turn}": delay + turn * windows.step for turn in range(windows.overlap)}
+        schema = f"symbol string, window_start timestamp, {BAR_MEASURES}, latest_time timestamp, missed int, closed int"
+        self._state = StateTable(spark, f"{state_dir}/panes", schema)
 
     def advance(self, ticks: DataFrame, token: str) -> DataFrame:
         """Take in the next usable ticks, and return the bars whose windows they close."""
-        open_bars = self._bars.before(token).where(~F.col("closed")).drop("closed")
-        seen = open_bars.select(F.lit(EARLIER).alias("seq"), F.col("latest_time").alias("event_time"))
-        closings = window_closings(ticks.select(*seen.columns).union(seen), self.windows, {"closing_seq": self.delay})
-        bars = (
-            tick_bars(ticks, self.windows, F.col("event_time").alias("latest_time"), "seq")
-            .unionByName(open_bars.withColumn("seq", F.lit(EARLIER)))
-            .join(closings, "window_start", "left")
-            .where(arrived_before("closing_seq"))
-            .groupBy("symbol", "window_start", F.col("closing_seq").isNotNull().alias("closed"))
+        panes = self._state.save(self._add_ticks(self._state.before(token), ticks), token)
+        missed, closed = F.col("missed"), F.col("closed")
+        bars = panes.where(missed < closed)
+        if self.windows.overlap > 1:
+            newly_closed = F.slice(self.windows.starts("window_start"), missed + 1, closed - missed)
+            bars = merge_panes(bars, F.explode(newly_closed))
+        return bars.drop("latest_time", "missed", "closed").withColumn("window_end", self.windows.end())
+
+    def _add_ticks(self, panes: DataFrame, ticks: DataFrame) -> DataFrame:
+        still_open = panes.where(F.col("closed") < self.windows.overlap).drop("missed", "closed")
+        parts = tick_bars(ticks, self.panes, F.col("event_time").alias("latest_time"), "seq").unionByName(
+            still_open.withColumn("seq", F.lit(EARLIER))
+        )
+        closings = window_closings(parts.withColumnRenamed("latest_time", "event_time"), self.panes, self._waits)
+        missed = sum((~arrived_before(name)).cast("int") for name in self._waits)
+        closed = sum(F.col(name).isNotNull().cast("int") for name in self._waits)
+        return (
+            parts.join(closings, "window_start", "left")
+            .withColumns({"missed": missed, "closed": closed})
+            .where(F.col("missed") < self.windows.overlap)
+            .groupBy("symbol", "window_start", "missed", "closed")
             .agg(*merged_measures(), F.max("latest_time").alias("latest_time"))
         )
-        closed = self._bars.save(bars, token).where("closed")
-        return closed.drop("closed", "latest_time").withColumn("window_end", self.windows.end())
 
 
 class TrendTracker:

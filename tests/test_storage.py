@@ -13,7 +13,7 @@ from tapeline.storage.tables import KeyedTable, StateTable, Table
 from tests.support import OPEN, frame, rows_of
 
 SCHEMA = "key string, value int"
-OUTGOING = "key string, n int, headers map<string, string>, payload string"
+OUTGOING = "key string, position bigint, headers map<string, string>, payload string"
 
 
 @pytest.fixture
@@ -99,16 +99,16 @@ def test_a_folder_topic_gives_rising_offsets_and_can_start_afresh(spark, tmp_pat
         return frame(spark, [("A", n, None, str(n)) for n in numbers], OUTGOING)
 
     topic = FolderTopic(spark, str(tmp_path))
-    topic.publish(messages(3, 1, 2), ["n"])
-    topic.publish(messages(0), ["n"])
+    topic.publish(messages(3, 1, 2))
+    topic.publish(messages(0))
     assert [text for _, text in rows_of(topic.read(), "msg_offset", "payload")] == ["1", "2", "3", "0"]
-    topic.replace(messages(7), ["n"])
-    assert rows_of(topic.read(), "msg_offset", "payload") == [(0, "7")]
+    topic.replace(messages(7))
+    assert rows_of(topic.read(), "msg_offset", "payload") == [(7, "7")]
 
 
 def test_messages_survive_the_trip_through_kafka_records(spark):
     outgoing = frame(spark, [("A", 1, {"line_no": "1"}, "é")], OUTGOING)
-    records = to_kafka_records(outgoing, ["n"]).select(
+    records = to_kafka_records(outgoing).select(
         F.col("key").cast("binary"),
         F.col("value").cast("binary"),
         "headers",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.values import as_column
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 # A CSV field and the comma after it. Possessive quantifiers keep very long fields off the regex engine's stack.
 QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -26,11 +26,14 @@ def once(value: Column) -> Column:
 def with_json_object(rows: DataFrame, name: str, data_type: str, text: Column | str = "payload") -> DataFrame:
     """Add ``name``: the text as a ``struct<...>`` or ``map<...>`` if it is exactly one JSON object, else null.
 
-    ``from_json`` ignores whatever follows the first value, and gives the same struct for ``{}`` as for garbage. So the
-    text is parsed as the first of two array elements, which only a single whole object survives.
+    ``from_json`` ignores whatever follows the first value, so the text is parsed as the first of two array elements,
+    which only a single whole value survives. It also returns what it could salvage from a damaged object, which only
+    the corrupt-record field of a struct around it all gives away.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", STRICT_JSON)
-    return rows.withColumn(name, once(elements)).withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    parsed = F.from_json(wrapped, f"items array<{data_type}>, damaged string", STRICT_JSON)
+    whole = F.expr(f"if({name}.damaged IS NULL AND size({name}.items) = 2, {name}.items[0], NULL)")
+    return rows.withColumn(name, once(parsed)).withColumn(name, whole)
 
 
 def struct_of(names: Iterable[str], data_type: str) -> str:

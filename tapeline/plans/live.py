@@ -130,7 +130,7 @@ def stream_bars_5m(
     """Five-minute bars, each emitted once its window has been over for ten seconds."""
     work_dir = work_dir or new_work_dir(spark, "live-bars")
     bars = Table(spark, f"{work_dir}/bars", jobs.BAR_SCHEMA)
-    for ticks in replay_table(spark, data_dir, "ticks", work_dir, segments):
+    for ticks in replay_table(spark, data_dir, "ticks", work_dir, segments, without=["sec_type", "arrival_time"]):
         jobs.start_bars(ticks, bars=bars, state_dir=f"{work_dir}/state").awaitTermination()
     return bars.read()
 
@@ -144,7 +144,7 @@ def stream_arrival_bars(
     """One-minute bars per root symbol by time of arrival and without waiting, for feeds with unreliable trade times."""
     work_dir = work_dir or new_work_dir(spark, "arrival-bars")
     bars = Table(spark, f"{work_dir}/bars", jobs.BAR_SCHEMA)
-    for ticks in replay_table(spark, data_dir, "ticks", work_dir, segments):
+    for ticks in replay_table(spark, data_dir, "ticks", work_dir, segments, without=["sec_type", "event_time"]):
         jobs.start_arrival_bars(ticks, bars=bars, state_dir=f"{work_dir}/state").awaitTermination()
     return bars.read().withColumnRenamed("symbol", "root").drop("window_end")
 
@@ -165,7 +165,7 @@ def stream_sliding_advice(
     work_dir = work_dir or new_work_dir(spark, "sliding-advice")
     advice = Table(spark, f"{work_dir}/advice", trend_schema())
     rule = TrendRule(windows=FIVE_MINUTES_SLIDING)
-    for ticks in replay_table(spark, data_dir, "ticks", work_dir, segments):
+    for ticks in replay_table(spark, data_dir, "ticks", work_dir, segments, without=["sec_type", "arrival_time"]):
         jobs.start_tick_advice(ticks, advice=advice, state_dir=f"{work_dir}/state", rule=rule).awaitTermination()
     return advice.read()
 

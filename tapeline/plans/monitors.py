@@ -12,6 +12,9 @@ from tapeline.storage.scratch import new_work_dir
 from tapeline.storage.tables import Table
 from tapeline.streaming import archive, boards, fills, monitoring, silences
 
+# What a tick says about its trade, which the jobs that only count arrivals do not need.
+TRADE_COLUMNS = ["sec_type", "event_time", "last_price"]
+
 
 def stream_tick_archive(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = SEGMENTS
@@ -42,7 +45,7 @@ def stream_watchlist_ticker(
     work_dir = work_dir or new_work_dir(spark, "watchlist-ticker")
     points = archive.watched_points_table(spark, f"{work_dir}/points")
     read_changes = partial(read_table, spark, data_dir, "watchlist_changes")
-    for ticks in replay_table(spark, data_dir, "ticks", work_dir, segments):
+    for ticks in replay_table(spark, data_dir, "ticks", work_dir, segments, without=["sec_type"]):
         archive.start_watchlist_ticker(
             ticks, read_changes, points=points, state_dir=f"{work_dir}/state"
         ).awaitTermination()
@@ -68,7 +71,7 @@ def stream_latest_price(
     """Keep a table of every symbol's latest trade and its day's range, and return it as it ends up."""
     work_dir = work_dir or new_work_dir(spark, "latest-price")
     prices = boards.latest_price_table(spark, f"{work_dir}/prices")
-    for ticks in replay_table(spark, data_dir, "ticks", work_dir, segments):
+    for ticks in replay_table(spark, data_dir, "ticks", work_dir, segments, without=["sec_type", "arrival_time"]):
         boards.start_latest_price(ticks, prices=prices, state_dir=f"{work_dir}/state").awaitTermination()
     return prices.read()
 
@@ -133,7 +136,7 @@ def stream_silence_alerts(
     work_dir = work_dir or new_work_dir(spark, "silence-alerts")
     alerts = Table(spark, f"{work_dir}/silences", silences.SILENCE_SCHEMA)
     monitor = silences.SilenceMonitor(spark, f"{work_dir}/state")
-    for ticks in replay_table(spark, data_dir, "ticks", work_dir, segments):
+    for ticks in replay_table(spark, data_dir, "ticks", work_dir, segments, without=TRADE_COLUMNS):
         monitor.start(ticks, alerts=alerts).awaitTermination()
     return alerts.read().unionByName(monitor.open_silences())
 
@@ -180,6 +183,6 @@ def approx_hot_symbols(
     """The ten symbols with the most ticks on each day, from state that does not grow with the number of symbols."""
     work_dir = work_dir or new_work_dir(spark, "hot-symbols")
     counter = monitoring.HotSymbols(spark, f"{work_dir}/state")
-    for ticks in replay_table(spark, data_dir, "ticks", work_dir, segments):
+    for ticks in replay_table(spark, data_dir, "ticks", work_dir, segments, without=TRADE_COLUMNS):
         counter.start(ticks).awaitTermination()
     return counter.leaders()

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression nearly doubles the time to build a micro-batch's plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch of the live job generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # A partition of ordinary size is not worth cutting into more pieces than this.

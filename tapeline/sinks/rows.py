@@ -1,12 +1,15 @@
 """Where jobs send result rows and refused input."""
 
 from dataclasses import dataclass
+from threading import Lock
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.storage.tables import Table
 
+_console_lock = Lock()
+
 
 class RowSink(Protocol):
     """A ``Table`` is one."""
@@ -26,8 +29,9 @@ class ConsoleSink:
     max_rows: int = 20
 
     def append(self, rows: DataFrame, token: str = "") -> None:
-        print(f"== {self.name} {token}".rstrip())
-        rows.show(self.max_rows, truncate=False)
+        with _console_lock:
+            print(f"== {self.name} {token}".rstrip())
+            rows.show(self.max_rows, truncate=False)
 
     def replace(self, rows: DataFrame) -> None:
         self.append(rows)

@@ -1,6 +1,6 @@
 """Stored rows as a stream, for running a live job over history."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,23 +13,23 @@ SEGMENTS = 2
 
 
 def replay(rows: DataFrame, order: str, path: str, segments: int = SEGMENTS) -> Iterator[DataFrame]:
-    """Replay rows in ``segments`` consecutive, about equally large ranges of their ``order`` column.
+    """Replay rows in ``segments`` consecutive, equally wide ranges of their whole-numbered ``order`` column.
 
     Each step adds one range to a log at ``path`` and yields the stream of that log. Running a job to its end after
-    each step makes every range a micro-batch, with a restart from saved state in between.
+    each step makes every range a micro-batch, with a restart from saved state in between. A replay that was broken
+    off can be run again; it adds only the ranges that the log lacks.
     """
     log = Table(rows.sparkSession, path, rows.schema.toDDL())
-    shares = [part / segments for part in range(1, segments + 1)]
-    cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or [0] * segments
-    for number, (after, through) in enumerate(pairwise([None, *cuts[:-1], None])):
-        segment = rows if after is None else rows.where(F.col(order) > after)
-        log.append(segment if through is None else segment.where(F.col(order) <= through), f"segment-{number}")
+    first, last = rows.agg(F.zeroifnull(F.min(order)), F.zeroifnull(F.max(order))).first()
+    cuts = [first + (last + 1 - first) * part // segments for part in range(segments + 1)]
+    for number, (start, end) in enumerate(pairwise(cuts)):
+        log.append(rows.where(F.col(order).between(start, end - 1)), f"segment-{number}")
         yield log.read_stream()
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, name: str, work_dir: str, segments: int = SEGMENTS
+    spark: SparkSession, data_dir: str, name: str, work_dir: str, segments: int = SEGMENTS, without: Sequence[str] = ()
 ) -> Iterator[DataFrame]:
-    """Replay an input table in its order of arrival, which its first column gives."""
-    rows = read_table(spark, data_dir, name)
+    """Replay an input table in its order of arrival, which its first column gives, ``without`` unused columns."""
+    rows = read_table(spark, data_dir, name).drop(*without)
     return replay(rows, rows.columns[0], f"{work_dir}/replay/{name}", segments)

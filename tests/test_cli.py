@@ -36,8 +36,8 @@ def test_files_reach_the_advice_table_and_the_store_through_the_topic(spark, top
 
 def test_the_console_shows_advice_and_points_under_their_own_names(topic, tmp_path, capsys):
     run(f"live-advice --topic {topic} --symbol AAA.FR --output {tmp_path} --state {tmp_path}/state --console")
-    points, advice = capsys.readouterr().out.split("== advice batch-0")
-    assert "== ticker" in points and "12-02-2024 09:05:00.000" in points and "Buy" in advice
+    shown = {block.split()[0]: block for block in capsys.readouterr().out.split("== ")[1:]}
+    assert "12-02-2024 09:05:00.000" in shown["ticker"] and "Buy" in shown["advice"]
 
 
 def test_the_file_commands_write_their_tables(spark, tmp_path):

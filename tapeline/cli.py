@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from tapeline.jobs import advisories, charts, files, indexes
 from tapeline.operators.bars import Windows
 from tapeline.operators.positional import DEFAULT_POSITIONS, Positions
+from tapeline.operators.ticks import check_messages, message_ticks
 from tapeline.operators.trend import DEFAULT_SPANS, Spans, advice_schema
 from tapeline.plans.catalog import QUERIES
 from tapeline.session import get_session
@@ -26,8 +27,10 @@ from tapeline.sources.tables import read_table
 from tapeline.sources.topics import FolderTopic, KafkaTopic, Topic
 from tapeline.storage.folders import Folder
 from tapeline.storage.tables import Table
+from tapeline.streaming import archive, boards, monitoring
 from tapeline.streaming.advice import start_live_advice
 from tapeline.streaming.closing import TrendRule
+from tapeline.streaming.watermarked import start_watermarked_trend
 
 # The arguments that several commands share.
 ARGUMENTS = {
@@ -58,6 +61,10 @@ def open_store(spark: SparkSession, address: str) -> SearchStore:
     return SearchStore(SearchClient(HttpTransport(address, *access)))
 
 
+def trend_rule(args: argparse.Namespace) -> TrendRule:
+    return TrendRule(Windows(args.window, args.slide), args.delay, Spans(*args.spans))
+
+
 def list_queries(args: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, function in QUERIES.items():
@@ -78,16 +85,22 @@ def query(args: argparse.Namespace) -> None:
 def live_advice(args: argparse.Namespace) -> None:
     """Turn the tick topic into Buy and Sell advice, and chart one symbol on the side."""
     spark = get_session()
-    rule = TrendRule(Windows(args.window, args.slide), args.delay, Spans(*args.spans))
-    stored_charts = RemoteCharts(open_store(spark, args.store)) if args.store else ChartStore(
-        spark, f"{args.output}/chart_store"
-    )
+    topic, rule = open_topic(spark, args.topic), trend_rule(args)
+    if isinstance(topic, KafkaTopic) and topic.partitions > 1:
+        raise SystemExit("a topic of several partitions has no single order of arrival; use watermarked-trend")
+    if args.console:
+        advice, chart_sink = ConsoleSink("advice"), ConsoleSink("ticker")
+    else:
+        advice = Table(spark, f"{args.output}/advice", advice_schema(rule.spans))
+        chart_sink = (
+            RemoteCharts(open_store(spark, args.store))
+            if args.store
+            else ChartStore(spark, f"{args.output}/chart_store")
+        )
     start_live_advice(
-        open_topic(spark, args.topic).read_stream(),
-        advice=ConsoleSink("advice") if args.console else Table(
-            spark, f"{args.output}/advice", advice_schema(rule.spans)
-        ),
-        charts=ConsoleSink("ticker") if args.console else stored_charts,
+        topic.read_stream(),
+        advice=advice,
+        charts=chart_sink,
         charted_symbol=args.symbol,
         quarantine=message_quarantine(spark, f"{args.output}/quarantine"),
         state_dir=args.state,
@@ -96,6 +109,45 @@ def live_advice(args: argparse.Namespace) -> None:
     ).awaitTermination()
 
 
+def watermarked_trend(args: argparse.Namespace) -> None:
+    """Store every window's averages and advice from a tick topic of any number of partitions."""
+    ticks = message_ticks(check_messages(open_topic(get_session(), args.topic).read_stream()))
+    start_watermarked_trend(
+        ticks, output_dir=f"{args.output}/trend", state_dir=args.state, rule=trend_rule(args), every=args.every
+    ).awaitTermination()
+
+
+def archive_ticks(args: argparse.Namespace) -> None:
+    """Archive the tick topic by trading day, without resent messages."""
+    spark = get_session()
+    archive.start_tick_archive(
+        open_topic(spark, args.topic).read_stream(),
+        archive=archive.live_archive_table(spark, f"{args.output}/archive"),
+        quarantine=message_quarantine(spark, f"{args.output}/quarantine"),
+        state_dir=args.state,
+        every=args.every,
+    ).awaitTermination()
+
+
+def feed_health(args: argparse.Namespace) -> None:
+    """Keep a table of the tick topic's volume, validity and lag per minute."""
+    spark = get_session()
+    health = monitoring.feed_health_table(spark, f"{args.output}/health")
+    messages = open_topic(spark, args.topic).read_stream()
+    monitoring.start_feed_health(messages, health=health, state_dir=args.state, every=args.every).awaitTermination()
+
+
+def current_advisories(args: argparse.Namespace) -> None:
+    """Keep a table of every symbol's standing advice from the advisory topic."""
+    spark = get_session()
+    boards.start_current_advisories(
+        open_topic(spark, args.topic).read_stream(),
+        standing=boards.current_advisory_table(spark, f"{args.output}/standing"),
+        state_dir=args.state,
+        every=args.every,
+    ).awaitTermination()
+
+
 def csv_to_topic(args: argparse.Namespace) -> None:
     """Publish every record of a folder of CSV files as a JSON message."""
     spark = get_session()
@@ -169,20 +221,28 @@ def build_parser() -> argparse.ArgumentParser:
     def seconds(text: str) -> timedelta:
         return timedelta(seconds=float(text))
 
+    def add_stream(run: Callable[[argparse.Namespace], None], *required: str) -> argparse.ArgumentParser:
+        command = add(run, "--topic", "--output", "--state", *required)
+        command.add_argument("--every", type=seconds, help="keep running, with a micro-batch every so many seconds")
+        return command
+
     add(list_queries)
     command = add(query, "--data-dir")
     command.add_argument("name", choices=QUERIES, metavar="name", help="see list-queries")
     command.add_argument("--output", help="a new folder for the result")
     command.add_argument("--work-dir", help="where a query that runs a job keeps that job's tables and state")
 
-    command = add(live_advice, "--topic", "--symbol", "--output", "--state")
-    command.add_argument("--store", help=f"chart to this instead of a table: {ARGUMENTS['--store']}")
-    command.add_argument("--console", action="store_true", help="print advice and chart points instead of storing them")
-    command.add_argument("--every", type=seconds, help="keep running, with a micro-batch every so many seconds")
-    command.add_argument("--window", type=seconds, default="300", help="window length in seconds")
-    command.add_argument("--slide", type=seconds, help="seconds between window starts, if windows are to overlap")
-    command.add_argument("--delay", type=seconds, default="10", help="seconds to wait for stragglers")
-    command.add_argument("--spans", type=int, nargs=2, default=DEFAULT_SPANS, metavar=Spans._fields)
+    live = add_stream(live_advice, "--symbol")
+    live.add_argument("--store", help=f"chart to this instead of a table: {ARGUMENTS['--store']}")
+    live.add_argument("--console", action="store_true", help="print advice and chart points instead of storing them")
+    for command in live, add_stream(watermarked_trend):
+        command.add_argument("--window", type=seconds, default="300", help="window length in seconds")
+        command.add_argument("--slide", type=seconds, help="seconds between window starts, if windows are to overlap")
+        command.add_argument("--delay", type=seconds, default="10", help="seconds to wait for stragglers")
+        command.add_argument("--spans", type=int, nargs=2, default=DEFAULT_SPANS, metavar=Spans._fields)
+    add_stream(archive_ticks)
+    add_stream(feed_health)
+    add_stream(current_advisories)
 
     add(csv_to_topic, "--input", "--topic", "--output")
     add(csv_load, "--input", "--output")

@@ -31,7 +31,7 @@ def first_test_date(rows: DataFrame, time: str, test_days: int) -> date:
 
 
 def with_features(trend: DataFrame, spans: Spans, horizon: int) -> DataFrame:
-    """Add ``inputs``, an array of features for predicting the next ``horizon`` bars, and ``volatility``.
+    """Add ``inputs``, an array of features for predicting the next ``horizon`` bars.
 
     The averages follow a known formula, so most of the answer is arithmetic: how far would the price have to move, and
     stay, for them to meet within so many bars? That *cushion* is measured in the symbol's typical moves, which lets
@@ -40,15 +40,13 @@ def with_features(trend: DataFrame, spans: Spans, horizon: int) -> DataFrame:
     series = symbol_series()
     change = F.zeroifnull(F.log(F.col("close_price") / F.col("previous_close")))
     signal_no = F.when(F.col("advice").isNotNull(), F.col("bar_no"))
-    recent = [
-        F.col("close_price"),
-        *(F.coalesce(F.lag("close_price", back).over(series), "close_price") for back in (1, 2)),
-    ]
+    earlier = [F.coalesce(F.lag("close_price", back).over(series), "close_price") for back in (1, 2)]
+    median_of_three = F.greatest(F.least(*earlier), F.least(F.greatest(*earlier), "close_price"))
     bars = trend.withColumns(
         {
             "travelled": F.sum(F.least(F.abs(change), F.lit(MAX_MOVE))).over(series),
             "last_signal_no": F.max(signal_no).over(series),
-            "steady_price": F.greatest(F.least(*recent[:2]), F.least(F.greatest(*recent[:2]), recent[2])),
+            "steady_price": median_of_three,
         }
     )
     moves = F.greatest(F.least(F.col("bar_no") - 1, F.lit(VOLATILITY_BARS)), F.lit(1))
@@ -71,7 +69,7 @@ def with_features(trend: DataFrame, spans: Spans, horizon: int) -> DataFrame:
         1 / F.col("bar_no"),
         (F.col("volatility") <= MIN_VOLATILITY).cast("double"),
     ]
-    return bars.select(*trend.columns, "volatility", F.array(*inputs).alias("inputs"))
+    return bars.select(*trend.columns, F.array(*inputs).alias("inputs"))
 
 
 def as_vectors(examples: DataFrame) -> DataFrame:

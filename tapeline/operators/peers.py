@@ -31,23 +31,30 @@ CALIBRATION_SYMBOLS = 512
 PEER_SCHEMA = "symbol string, peer string, similarity double"
 
 
+class Cells(NamedTuple):
+    """Vectors with a ``cell``, and how many of them each cell has."""
+
+    rows: DataFrame
+    sizes: list[int]
+
+
 def nearest_peers(vectors: ReturnVectors, peers: int = 5, recall: float = 0.97, cell_size: int = 1024) -> DataFrame:
-    """``peers`` rows per symbol: ``place``, ``peer`` and ``similarity``. At least about ``recall`` of them are true."""
+    """``peers`` rows per symbol: ``place``, ``peer`` and ``similarity``. ``recall`` is the share to get right."""
     search = partial(_search, axis=vectors.axis, peers=peers, tile_size=vectors.at_most(2 * cell_size))
-    in_one_cell = vectors.rows.withColumn("cell", F.lit(0))
+    everyone = Cells(vectors.rows.withColumn("cell", F.lit(0)), [vectors.symbol_count])
     cells = vectors.at_most(min(ceil(vectors.symbol_count / cell_size), MAX_CELLS))
     if cells >= MIN_CELLS:
         centres = _cluster(vectors, cells)
-        members = materialize(_to_cells(vectors.rows, vectors.axis, centres, 1))
-        sample = materialize(_sample(in_one_cell, CALIBRATION_SYMBOLS, "calibration"))
+        members = _index(vectors, centres, depth=1)
+        sample = materialize(_sample(everyone.rows, CALIBRATION_SYMBOLS, "calibration"))
+        true_peers = search(Cells(sample, [CALIBRATION_SYMBOLS]), everyone)
         rankings = _to_cells(sample.drop("cell"), vectors.axis, centres, len(centres))
-        depth = max(
-            _depth_for_recall(search(sample, in_one_cell), members, rankings, recall),
-            _depth_for_count(members, len(centres), peers + 1),
-        )
+        # However small some cells are, this many of them hold enough peers.
+        enough = int(np.searchsorted(np.cumsum(sorted(members.sizes)), peers + 1)) + 1
+        depth = max(_depth_for_recall(true_peers, members.rows, rankings, recall), enough)
         if depth <= MAX_SEARCHED_SHARE * len(centres):
-            return search(materialize(_to_cells(vectors.rows, vectors.axis, centres, depth)), members)
-    return search(in_one_cell, in_one_cell)
+            return search(_index(vectors, centres, depth), members)
+    return search(everyone, everyone)
 
 
 def _depth_for_recall(true_peers: DataFrame, members: DataFrame, rankings: DataFrame, recall: float) -> int:
@@ -57,11 +64,10 @@ def _depth_for_recall(true_peers: DataFrame, members: DataFrame, rankings: DataF
     return found_at.agg(F.percentile_approx("depth", recall)).first()[0] + 1
 
 
-def _depth_for_count(members: DataFrame, cells: int, count: int) -> int:
-    """How many cells are sure to hold ``count`` members, however small some of them are."""
-    sizes = dict(members.groupBy("cell").count().collect())
-    smallest_first = np.cumsum(sorted(sizes.get(cell, 0) for cell in range(cells)))
-    return int(np.searchsorted(smallest_first, count)) + 1
+def _index(vectors: ReturnVectors, centres: np.ndarray, depth: int) -> Cells:
+    rows = materialize(_to_cells(vectors.rows, vectors.axis, centres, depth))
+    sizes = dict(rows.groupBy("cell").count().collect())
+    return Cells(rows, [sizes.get(cell, 0) for cell in range(len(centres))])
 
 
 def _sample(rows: DataFrame, count: int, salt: str) -> DataFrame:
@@ -95,30 +101,30 @@ def _to_cells(rows: DataFrame, axis: np.ndarray, centres: np.ndarray, depth: int
     return ranked.select(*rows.columns, F.posexplode("cells").alias("depth", "cell"))
 
 
-def _search(queries: DataFrame, members: DataFrame, *, axis: np.ndarray, peers: int, tile_size: int) -> DataFrame:
+def _search(queries: Cells, members: Cells, *, axis: np.ndarray, peers: int, tile_size: int) -> DataFrame:
     """Each query's best peers among the members of its cells. A crowded cell is cut into tiles on both sides."""
 
-    def parts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(name))
-
-    def part_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("symbol"), count)
-
-    def every_part(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    def in_tiles(rows: DataFrame, row: Column, column: Column, is_query: bool) -> DataFrame:
-        tile = ["cell", row.alias("row"), column.alias("column")]
-        return rows.join(tiling, "cell").select("symbol", "hours", "weights", F.lit(is_query).alias("is_query"), *tile)
+    def parts(side: Cells) -> Column:
+        return F.lit([max(1, ceil(size / tile_size)) for size in side.sizes])[F.col("cell")]
+
+    def in_tiles(side: Cells, other: Cells, own_part: str, other_part: str) -> DataFrame:
+        return side.rows.select(
+            "symbol",
+            "hours",
+            "weights",
+            "cell",
+            F.pmod(F.xxhash64("symbol"), parts(side)).alias(own_part),
+            F.explode(F.sequence(F.lit(0), parts(other) - 1)).alias(other_part),
+            F.lit(own_part == "query_part").alias("is_query"),
+        )
 
     def search_tile(tile: pa.Table) -> pa.Table:
         return _best_members(tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])), axis, peers)
 
-    tiling = materialize(parts(queries, "rows").join(parts(members, "columns"), "cell"))
     best_in_tiles = (
-        in_tiles(queries, part_of("rows"), every_part("columns"), is_query=True)
-        .union(in_tiles(members, every_part("rows"), part_of("columns"), is_query=False))
-        .groupBy("cell", "row", "column")
+        in_tiles(queries, members, "query_part", "member_part")
+        .unionByName(in_tiles(members, queries, "member_part", "query_part"))
+        .groupBy("cell", "query_part", "member_part")
         .applyInArrow(search_tile, PEER_SCHEMA)
     )
     place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity"), "peer"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -69,7 +70,7 @@ def dense(vectors: pa.Table | pa.RecordBatch, axis: np.ndarray) -> np.ndarray:
     return matrix
 
 
-def dense_chunks(batches, axis: np.ndarray):
+def dense_chunks(batches: Iterable[pa.RecordBatch], axis: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """A partition's vectors in pieces small enough to hold densely, each with its matrix."""
     size = min(2048, MAX_MATRIX_SIZE // max(len(axis), 1))
     for batch in batches:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import HOUR, MICROSECOND, add_time, floor_time, floor_to, micros
@@ -138,7 +138,7 @@ def with_row_number(rows: DataFrame, name: str, *, keys: Sequence[str], order: S
     return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
-def _so_far(ordered, exclusive: bool):
+def _so_far(ordered: WindowSpec, exclusive: bool) -> WindowSpec:
     if exclusive:
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
     return ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)

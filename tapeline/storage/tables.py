@@ -18,7 +18,7 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -103,7 +103,7 @@ class Table:
         else:
             commit = Commit(0, 0, token)
         if not COMMIT_NAME.fullmatch(commit.name):
-            raise ValueError(f"a token may hold only letters, digits, dots and dashes: {token!r}")
+            raise ValueError(f"a token may hold only word characters, dots and dashes: {token!r}")
 
         staged = OwnFolder(self.folder / "_staging", "write")
         laid_out = self._lay_out(rows.selectExpr(*self.schema.names).to(self.schema))
@@ -119,7 +119,7 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
 
-    def _reader(self, schema: StructType):
+    def _reader(self, schema: StructType) -> DataFrameReader:
         return self.spark.read.format(self.file_format).schema(schema).options(**self.options)
 
     def _load(self, commits: list[Commit]) -> DataFrame:

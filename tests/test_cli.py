@@ -40,6 +40,20 @@ def test_the_console_shows_advice_and_points_under_their_own_names(topic, tmp_pa
     assert "12-02-2024 09:05:00.000" in shown["ticker"] and "Buy" in shown["advice"]
 
 
+@pytest.mark.parametrize(
+    "command, table, rows",
+    [("archive-ticks", "archive", 3), ("feed-health", "health", 1), ("watermarked-trend --window 600", "trend", 1)],
+)
+def test_the_other_streaming_commands_fill_their_tables(spark, topic, tmp_path, command, table, rows):
+    run(f"{command} --topic {topic} --output {tmp_path} --state {tmp_path}/state")
+    assert spark.read.parquet(f"{tmp_path}/{table}").count() == rows
+
+
+def test_live_advice_refuses_a_topic_without_one_order(spark, tmp_path):
+    with pytest.raises(SystemExit, match="watermarked-trend"):
+        run(f"live-advice --topic kafka://a.invalid/t?partitions=2 --symbol A --output {tmp_path} --state {tmp_path}")
+
+
 def test_the_file_commands_write_their_tables(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "day.csv").write_text(DAY_FILE)
@@ -57,6 +71,8 @@ def test_published_advice_can_be_exported_and_delivered(spark, data_root, tmp_pa
     columns = ["symbol", "window_start", "ema_38", "ema_100", "advice"]
     signals = rows_of(QUERIES["advice_signals"](spark, data), *columns)
     assert rows_of(spark.read.json(f"{tmp_path}/advisories"), *columns) == signals
+    run(f"current-advisories --topic {tmp_path}/topic --output {tmp_path} --state {tmp_path}/state")
+    assert spark.read.parquet(f"{tmp_path}/standing").count() == len({symbol for symbol, *_ in signals})
 
     sizes = {"signals": len(signals), "charts": read_table(spark, data, "ticker_docs").count()}
     sizes["instruments"] = read_table(spark, data, "instrument_records").count()

@@ -16,8 +16,12 @@ from tapeline.storage.scratch import scratch_scope
 BatchHandler = Callable[[DataFrame, str], None]
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _settings_lock = Lock()
 
@@ -52,17 +56,22 @@ def start_job(
 
 
 @contextmanager
-def state_stores(spark: SparkSession, provider: str | None = None) -> Iterator[None]:
+def state_stores(spark: SparkSession, settings: dict[str, str] | None = None) -> Iterator[None]:
     """Set up Spark's own state stores for the query that the block starts, leaving the session as it was.
 
     Every store commits in every micro-batch and none is ever coalesced, so there are no more of them than cores.
     """
     with _settings_lock:
-        usual = {key: spark.conf.get(key) for key in (PARTITIONS_SETTING, STATE_STORE_SETTING)}
-        spark.conf.set(PARTITIONS_SETTING, min(int(usual[PARTITIONS_SETTING]), spark.sparkContext.defaultParallelism))
-        spark.conf.set(STATE_STORE_SETTING, provider or usual[STATE_STORE_SETTING])
+        stores = min(int(spark.conf.get(PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
+        changes = {PARTITIONS_SETTING: stores, **(settings or {})}
+        usual = {key: spark.conf.get(key, None) for key in changes}
+        for key, value in changes.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
             for key, value in usual.items():
-                spark.conf.set(key, value)
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

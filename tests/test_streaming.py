@@ -90,7 +90,7 @@ def test_a_running_job_drops_a_tick_in_the_very_next_batch_after_its_window_clos
 
 
 def test_the_watermarked_trend_equals_the_batch_trend_on_closed_windows(spark, tmp_path):
-    rng = random.Random(4)
+    rng, settings = random.Random(4), spark.conf.getAll
     ticks = ticks_of(spark, [(rng.choice("AB"), at(n, -rng.randrange(10)), rng.uniform(90, 110)) for n in range(120)])
     for stream in replay(ticks, "seq", f"{tmp_path}/log", segments=2):
         start_watermarked_trend(
@@ -98,6 +98,7 @@ def test_the_watermarked_trend_equals_the_batch_trend_on_closed_windows(spark, t
         ).awaitTermination()
     live = spark.read.schema(trend_schema()).parquet(f"{tmp_path}/trend")
     assert rows_of(live) == rows_of(tick_trend(ticks).where(F.col("window_end") <= at(115)), *live.columns)
+    assert spark.conf.getAll == settings
 
 
 def test_in_a_single_batch_the_watermark_drops_only_ticks_from_before_the_epoch(spark, odd_dir):

@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tapeline import schemas
-from tapeline.functions.times import SECOND
+from tapeline.functions.times import DAY, SECOND
 from tapeline.operators.ticks import check_messages, message_ticks
 from tapeline.operators.trend import advice_schema, tick_trend, trend_schema
 from tapeline.plans.live import stream_watermarked_trend
@@ -74,6 +75,47 @@ def test_the_main_job_loses_and_repeats_nothing_when_a_batch_crashes(spark, tmp_
     assert sum(progress.numInputRows for progress in idle.recentProgress) == 0
 
 
+def test_a_job_stopped_with_files_unread_takes_in_only_those_when_restarted(spark, tmp_path):
+    closes = ["100", "110", "80", "80"]
+    topic = Table(spark, f"{tmp_path}/topic", schemas.MESSAGES)
+    messages = messages_of(spark, [payload("A.FR", at(5 * n, 10), close) for n, close in enumerate(closes)])
+    for half in ("msg_offset <= 2", "msg_offset > 2"):
+        topic.append(messages.where(half).coalesce(1))
+    one_file_a_batch = spark.readStream.schema(schemas.MESSAGES).option("maxFilesPerTrigger", 1)
+    trend = Table(spark, f"{tmp_path}/trend", advice_schema())
+    start = partial(
+        advice.start_live_trend,
+        one_file_a_batch.parquet(f"{tmp_path}/topic/commit=*"),
+        trend=trend,
+        quarantine=message_quarantine(spark, f"{tmp_path}/quarantine"),
+        state_dir=f"{tmp_path}/state",
+    )
+
+    first = start(every=3650 * DAY)
+    while not first.recentProgress:
+        first.awaitTermination(0.2)
+    first.stop()
+    assert rows_of(trend.read(), "advice", "advice_timestamp") == [("", -1)]
+
+    second = start()
+    second.awaitTermination()
+    assert [progress.numInputRows for progress in second.recentProgress] == [2]
+    assert [word for _, word in rows_of(trend.read(), "window_start", "advice")] == ["", "Buy", "Sell"]
+
+
+def test_history_is_read_only_at_the_handover_and_its_windows_stay_closed(spark, tmp_path):
+    history = ticks_of(spark, [("A.FR", at(0), 100.0), ("B.FR", at(5), 1.0)])
+    unreadable = history.withColumn("last_price", F.raise_error("history was read again").cast("double"))
+    live = [payload("A.FR", at(6), "500"), payload("A.FR", at(10), "90"), payload("B.FR", at(16), "1")]
+    signals = Table(spark, f"{tmp_path}/advice", trend_schema())
+    sinks = {"advice": signals, "quarantine": message_quarantine(spark, f"{tmp_path}/quarantine")}
+    for archived, stream in zip(
+        [history, unreadable], replay(messages_of(spark, live), "msg_offset", f"{tmp_path}/log")
+    ):
+        advice.start_after_backfill(archived, stream, state_dir=f"{tmp_path}/state", **sinks).awaitTermination()
+    assert rows_of(signals.read(), "symbol", "window_start", "advice") == [("A.FR", at(10), "Sell")]
+
+
 def test_a_running_job_drops_a_tick_in_the_very_next_batch_after_its_window_closed(spark, tmp_path):
     ticks = ticks_of(
         spark, [("A", at(4), 1.0), ("A", at(1), 2.0), ("B", at(5, 10), 3.0), ("A", at(2), 4.0), ("A", at(11), 5.0)]

@@ -74,13 +74,10 @@ def forward_prices(advisories: DataFrame, ticks: DataFrame, horizons: Sequence[i
         for minutes in sorted({0, *horizons})
     ]
     probes = materialize(advisories.select("msg_offset", "symbol", "advice", F.inline(F.array(*moments))))
-    prices = (
-        with_coarse_time(
-            ticks, "event_time", "since", events=probes, event_time="moment", keys=["symbol"], block=5 * MINUTE
-        )
-        .groupBy("symbol", "since")
-        .agg(F.max_by("last_price", trade_order()).alias("price"))
+    coarse = with_coarse_time(
+        ticks, "event_time", "since", events=probes, event_time="moment", keys=["symbol"], block=5 * MINUTE
     )
+    prices = coarse.groupBy("symbol", "since").agg(F.max_by("last_price", trade_order()).alias("price"))
     priced = asof_join(probes, prices, keys=["symbol"], at="moment", since="since", values=["price"])
 
     def price_after(minutes: int) -> Column:
@@ -111,8 +108,12 @@ def first_fills(advisories: DataFrame, ticks: DataFrame, wait: timedelta) -> Dat
         return F.inline(F.array(*(F.struct(at.alias("at"), F.lit(way).alias("direction")) for at, way in ends)))
 
     period = floor_time("at", wait)
-    asks = advisories.select("*", from_both_ends(add_time("time", MICROSECOND), add_time("time", wait)))
-    asks = asks.withColumn("period", period).drop("time")
+    asks = (
+        advisories.select("symbol", "time")
+        .distinct()
+        .select("*", from_both_ends(add_time("time", MICROSECOND), add_time("time", wait)))
+        .withColumn("period", period)
+    )
     fill = F.struct(
         F.min("seq").alias("fill_seq"),
         F.min_by("time", "seq").alias("fill_time"),
@@ -127,13 +128,13 @@ def first_fills(advisories: DataFrame, ticks: DataFrame, wait: timedelta) -> Dat
     )
     timeline = materialize(asks.unionByName(offers.join(asks, keys, "left_semi"), allowMissingColumns=True))
     position = F.unix_micros("at") * F.col("direction")
-    return (
+    fills = (
         with_running(timeline, "best", LEAST, F.col("fill"), keys=keys, position=position, blocks=[micros(MINUTE)])
-        .where(F.col("msg_offset").isNotNull() & F.col("best").isNotNull())
-        .groupBy("msg_offset", "symbol", "advice")
+        .where(F.col("time").isNotNull() & F.col("best").isNotNull())
+        .groupBy("symbol", "time")
         .agg(F.min("best").alias("best"))
-        .select("msg_offset", "symbol", "advice", "best.*")
     )
+    return advisories.join(materialize(fills), ["symbol", "time"]).select("msg_offset", "symbol", "advice", "best.*")
 
 
 def _typed(name: str, data_type: str, *accepted_types: str) -> Column:

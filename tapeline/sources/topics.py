@@ -29,7 +29,7 @@ class Topic(Protocol):
         """Append messages so that those with one key keep their order."""
 
     def replace(self, messages: DataFrame) -> None:
-        """Make these messages the topic's only ones."""
+        """Make these messages the topic's only ones. Offsets start over, so its readers need new state."""
 
 
 class FolderTopic:

@@ -7,15 +7,18 @@ tables and each batch is handled with the batch operators. A hot symbol is reduc
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.functions.times import micros
 from tapeline.operators.bars import BAR_MEASURES, FIVE_MINUTES, Windows, merge_panes, merged_measures, tick_bars
 from tapeline.operators.lateness import DEFAULT_DELAY, arrived_before, window_closings
 from tapeline.operators.trend import DEFAULT_SPANS, Spans, continue_trend, final_state, new_bars, trend_schema
+from tapeline.storage.folders import Folder
 from tapeline.storage.tables import StateTable
 
 # A seq for what earlier micro-batches have seen: it precedes every tick of the present one.
@@ -46,7 +49,7 @@ class BarCloser:
         self.windows, self.panes = windows, Windows(windows.step)
         self._waits = {f"closing_{turn}": delay + turn * windows.step for turn in range(windows.overlap)}
         schema = f"symbol string, window_start timestamp, {BAR_MEASURES}, latest_time timestamp, missed int, closed int"
-        self._state = StateTable(spark, f"{state_dir}/panes", schema)
+        self._state = _state_table(spark, state_dir, "panes", map(micros, (windows.size, windows.step, delay)), schema)
 
     def advance(self, ticks: DataFrame, token: str) -> DataFrame:
         """Take in the next usable ticks, and return the bars whose windows they close."""
@@ -81,7 +84,7 @@ class TrendTracker:
     def __init__(self, spark: SparkSession, state_dir: str, rule: TrendRule = DEFAULT_RULE):
         self.spans = rule.spans
         self._closer = BarCloser(spark, state_dir, rule.windows, rule.delay)
-        self._trend = StateTable(spark, f"{state_dir}/trend", trend_schema(rule.spans))
+        self._trend = _state_table(spark, state_dir, "trend", rule.spans, trend_schema(rule.spans))
         self._is_live = F.lit(True)
 
     def start_from(self, state: DataFrame) -> None:
@@ -101,3 +104,11 @@ class TrendTracker:
         bars = closed.select("symbol", "window_start", "window_end", "close_price")
         state = final_state(self._trend.before(token), self.spans)
         return new_bars(self._trend.save(continue_trend(bars, state, self.spans), token))
+
+
+def _state_table(spark: SparkSession, state_dir: str, kind: str, settings: Iterable[int], schema: str) -> StateTable:
+    """State means nothing under other settings than it was saved with, so its folder is named after them."""
+    name = "-".join([kind, *map(str, settings)])
+    if others := set(Folder(spark, state_dir).names(rf"{kind}[-\d]+")) - {name}:
+        raise ValueError(f"{state_dir} holds the state of other settings: {others.pop()}, not {name}")
+    return StateTable(spark, f"{state_dir}/{name}", schema)

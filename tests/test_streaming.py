@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapeline import schemas
 from tapeline.functions.times import DAY, SECOND
 from tapeline.operators.ticks import check_messages, message_ticks
-from tapeline.operators.trend import advice_schema, tick_trend, trend_schema
+from tapeline.operators.trend import Spans, advice_schema, tick_trend, trend_schema
 from tapeline.plans.live import stream_watermarked_trend
 from tapeline.sinks.chart_store import ChartStore
 from tapeline.sinks.rows import message_quarantine
@@ -19,6 +19,7 @@ from tapeline.sources.replay import replay
 from tapeline.sources.tables import read_table
 from tapeline.storage.tables import Table
 from tapeline.streaming import advice, archive, boards, fills, monitoring
+from tapeline.streaming.closing import TrendRule, TrendTracker
 from tapeline.streaming.watermarked import start_watermarked_trend
 from tests.support import at, frame, messages_of, payload, rows_of, ticks_of
 
@@ -116,6 +117,13 @@ def test_history_is_read_only_at_the_handover_and_its_windows_stay_closed(spark,
     assert rows_of(signals.read(), "symbol", "window_start", "advice") == [("A.FR", at(10), "Sell")]
 
 
+def test_state_saved_under_one_rule_is_refused_under_another(spark, tmp_path):
+    TrendTracker(spark, str(tmp_path)).advance(ticks_of(spark, [("A", at(), 1.0)]), "first")
+    for rule in TrendRule(spans=Spans(5, 26)), TrendRule(delay=SECOND):
+        with pytest.raises(ValueError, match="other settings"):
+            TrendTracker(spark, str(tmp_path), rule)
+
+
 def test_a_running_job_drops_a_tick_in_the_very_next_batch_after_its_window_closed(spark, tmp_path):
     ticks = ticks_of(
         spark, [("A", at(4), 1.0), ("A", at(1), 2.0), ("B", at(5, 10), 3.0), ("A", at(2), 4.0), ("A", at(11), 5.0)]

@@ -19,7 +19,7 @@ from tapeline.storage.tables import Table
 
 # The measures, each with the least gap between its median and its 99th percentile. Without a floor, the slightest
 # change in a symbol that never varies would score without limit.
-MIN_SPREAD = {"price": 0.001, "pace": 0.7, "delay": 0.5}
+MIN_SPREAD = {"price": 0.001, "pace": 0.7, "delay": 2.5}
 
 LEVEL_BARS = 5
 MAX_GAP_WINDOWS = 100
@@ -31,8 +31,8 @@ def measure_ticks(ticks: DataFrame, windows: Windows = FIVE_MINUTES) -> DataFram
     """Add three measures to usable ticks, all known by the time a tick's window closes and its bar moves the averages.
 
     ``price`` is the tick's relative distance from the median of the symbol's last few closes, less of a surprise the
-    longer ago those were. ``pace`` is the log of its window's tick count. ``delay`` grows with the log of the time
-    between trade and arrival, in either direction.
+    longer ago those were. ``pace`` is the log of its window's tick count. ``delay`` is the seconds between trade and
+    arrival, in either direction.
     """
     series = symbol_series()
     recent = F.array_sort(F.collect_list("close_price").over(series.rowsBetween(-LEVEL_BARS, -1)))
@@ -54,16 +54,16 @@ def measure_ticks(ticks: DataFrame, windows: Windows = FIVE_MINUTES) -> DataFram
             *ticks.columns,
             F.try_divide(F.abs(F.col("last_price") - F.col("level")), size * F.col("leeway")).alias("price"),
             "pace",
-            F.log1p(F.abs(seconds_late)).alias("delay"),
+            F.abs(seconds_late).alias("delay"),
         )
     )
 
 
 def learn_norms(measured: DataFrame, min_ticks: int = 200) -> DataFrame:
     """Each measure's ``usual`` and ``rare`` value for the symbols with enough ticks, and, with no symbol, for all."""
-    levels = [
-        column for m in MIN_SPREAD for column in quantiles(F.col(m), {f"{m}_usual": 0.5, f"{m}_rare": 0.99}, 0.002)
-    ]
+    levels = []
+    for measure in MIN_SPREAD:
+        levels += quantiles(F.col(measure), {f"{measure}_usual": 0.5, f"{measure}_rare": 0.99}, rank_error=0.002)
     norms = measured.rollup("symbol").agg(F.count("*").alias("tick_count"), *levels)
     return norms.where(F.col("symbol").isNull() | (F.col("tick_count") >= min_ticks))
 

@@ -48,7 +48,7 @@ def export_chart_requests(ticks: DataFrame, path: str, request_size: int = 1000)
     numbered = with_row_number(documents.distinct(), "doc_no", keys=["index_name"], order=["time", "last_price"])
     requests = numbered.groupBy("index_name", F.expr(f"(doc_no - 1) div {request_size:d} + 1").alias("request_no"))
     points = F.sort_array(F.collect_list(F.struct("time", "last_price")))
-    items = F.transform(points, lambda point: chart_item(timestamp_text(point["time"]), point["last_price"]))
+    items = F.zip_with(F.transform(points["time"], timestamp_text), points["last_price"], chart_item)
     RequestFiles(ticks.sparkSession, path).replace(requests.agg(F.array_join(items, "\n").alias("body")))
     return requests.agg(
         F.count("*").alias("doc_count"), F.min("time").alias("first_time"), F.max("time").alias("last_time")

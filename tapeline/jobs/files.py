@@ -137,11 +137,13 @@ def report_file_breakouts(
     columns = ["file_name", "line_no", "symbol", "exchange", "last_price", "reason"]
     parsed = check_positional_lines(_lines(spark, source), positions)
     checked = materialize(parsed.select(*columns, F.col("arrival_time").alias("event_time")))
-    dropped.replace(refused(checked).select("file_name", "line_no", "reason"))
-
     trend = breakout_trend(accepted(checked), spans=spans, order=F.struct("event_time", "file_name", "line_no"))
     stamp = F.when(F.col("breakout_type").isNotNull(), processing_millis())
-    windows.replace(trend.drop("exchange").withColumn("breakout_timestamp", stamp))
+    together(
+        spark,
+        lambda: windows.replace(trend.drop("exchange").withColumn("breakout_timestamp", stamp)),
+        lambda: dropped.replace(refused(checked).select("file_name", "line_no", "reason")),
+    )
 
 
 def _append_new_files(table: Table, rows: DataFrame) -> None:

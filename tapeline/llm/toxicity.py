@@ -36,6 +36,8 @@ WORD = re.compile(r"[^\W_]+")
 DAMPING_WORDS = 50
 # The load of a text without matches: a little toxicity is in words that no lexicon has.
 BASE_LOAD = 0.01
+# Weights cannot be negative, so a prior below zero keeps a new term out until the examples really need it.
+NEW_TERM_PRIOR = -1.0
 STEM_LENGTHS = (5, 7)
 MAX_LEXICON_CHARACTERS = 2**22
 
@@ -97,14 +99,14 @@ def fit_lexicon(
     seed: Lexicon = SEED_LEXICON,
     max_examples: int = 20_000,
     max_terms: int = 1_000,
-    stiffness: float = 0.5,
+    stiffness: float = 0.2,
 ) -> Lexicon:
     """Extend and reweigh a lexicon from the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
     The examples are the ``max_examples`` labelled ids with the least hashes. Labels with a null in them are ignored,
     and an id that is labelled both ways is toxic. Up to ``max_terms`` words and stems that are much commoner in toxic
     examples join the seed. Weights are then fitted together, so that a word gains none just by keeping bad company;
-    ``stiffness`` holds them near the seed's, or near zero. Without examples of both kinds the seed is returned.
+    ``stiffness`` holds them near the seed's, or at zero. Without examples of both kinds the seed is returned.
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
     sample = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -119,7 +121,7 @@ def fit_lexicon(
         # Copies of an example share its key, and count as one.
         entries = examples.select(F.xxhash64("text", "toxic").alias("example"), "toxic", F.inline(rates)).distinct()
         table = entries.toArrow().sort_by([("example", "ascending"), ("term", "ascending")])
-    priors = np.array([seed.weights.get(term, 0.0) for term in terms])
+    priors = np.array([seed.weights.get(term, NEW_TERM_PRIOR) for term in terms])
     weights = _noisy_or_weights(*(column.to_numpy() for column in table.columns), priors, stiffness).round(3)
     return Lexicon({term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}, seed.exceptions)
 
@@ -185,7 +187,7 @@ def _noisy_or_weights(
     """Expectation maximisation over a sparse matrix of rates, with a Gaussian prior on each weight."""
     drag = np.bincount(terms, rates, len(priors)) - stiffness * priors
     rows, terms, rates = np.unique(examples[toxic], return_inverse=True)[1], terms[toxic], rates[toxic]
-    weights = priors + 0.1
+    weights = np.maximum(priors, 0.1)
     for _ in range(300):
         scores = -np.expm1(-BASE_LOAD - np.bincount(rows, weights[terms] * rates))
         credit = weights * np.bincount(terms, rates / scores[rows], len(priors))

@@ -24,7 +24,7 @@ ROWS = [
 
 def corpus(spark, rows):
     docs = documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])
-    return docs.selectExpr("*", "if(doc_id % 2 = 0, 'xx', null) as lang", "long(length(text)) as n_chars")
+    return docs.selectExpr("*", "if(doc_id % 2 = 0, 'xx', null) as lang", "bigint(length(text)) as n_chars")
 
 
 @pytest.fixture

@@ -53,6 +53,5 @@ def test_held_out_precision_and_recall(spark, data_root):
     folder = f"{data_root}/sf0.1"
     judged = toxicity(spark, folder).where("held_out").join(read_corpus_table(spark, folder, "labels"), "doc_id")
     outcomes = Counter(map(tuple, judged.select("toxic", "predicted").collect()))
-    print(outcomes)
     assert outcomes[1, 1] > 0.9 * (outcomes[1, 1] + outcomes[0, 1])
     assert outcomes[1, 1] > 0.9 * (outcomes[1, 1] + outcomes[1, 0])

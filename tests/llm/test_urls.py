@@ -43,9 +43,9 @@ def pages_of(spark, records):
     return spark.createDataFrame(rows, "url string, bad boolean")
 
 
-def test_report_follows_the_rules_without_python(spark, sample_dir):
-    report = url_verdicts(spark, sample_dir)
-    urls = dict(read_corpus_table(spark, sample_dir, "pages").select("page_id", "url").collect())
+def test_report_follows_the_rules_without_python(spark, data_root):
+    report = url_verdicts(spark, f"{data_root}/sf0.1")
+    urls = dict(read_corpus_table(spark, f"{data_root}/sf0.1", "pages").select("page_id", "url").collect())
     rows = report.collect()
     assert sorted(row.page_id for row in rows) == sorted(urls)
     for row in rows:

@@ -54,10 +54,12 @@ def assign_shards(
             "doc_id",
             (F.length(utf8("text")).cast("long") + 1).alias("size"),
             F.sha2(utf8(F.col(group).cast("string")), 256).alias("key"),
+            # Lets even a mass of identical rows be spread over tasks.
+            F.monotonically_increasing_id().alias("tag"),
         )
     )
     placed = rows.withColumn("shard", _count_up_to(_minimax_cuts(rows, shards), F.col("key")))
-    numbered = with_row_number(placed, "number", keys=["shard"], order=["key", "doc_id"])
+    numbered = with_row_number(placed, "number", keys=["shard"], order=["key", "doc_id", "tag"])
     result = F.col("carried").withField("size", F.col("size")).withField("shard", F.col("shard"))
     return numbered.select(result.withField("slot", F.col("number") - 1).alias("result")).select("result.*")
 

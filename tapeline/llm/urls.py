@@ -85,7 +85,7 @@ def host_reputation(
 
 
 def judge_urls(
-    pages: DataFrame, reputation: DataFrame, rules: Sequence[Rule] = (), *, max_bad_rate: float = 0.5
+    pages: DataFrame, reputation: DataFrame, rules: Sequence[Rule] = (), *, max_bad_rate: float = 0.25
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``lower_bound``, replacing columns so named.
 

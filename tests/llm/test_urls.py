@@ -28,7 +28,7 @@ def by_the_rules(url):
 
 def assert_follows_the_rules(row, url):
     host, path, rule, verdict = by_the_rules(url)
-    by_reputation = "block" if (row.lower_bound or 0) > 0.5 else "allow"
+    by_reputation = "block" if (row.lower_bound or 0) > 0.25 else "allow"
     assert (row.host, row.path, row.rule, row.verdict) == (host, path, rule, verdict or by_reputation)
 
 
@@ -43,9 +43,10 @@ def pages_of(spark, records):
     return spark.createDataFrame(rows, "url string, bad boolean")
 
 
-def test_report_follows_the_rules_without_python(spark, data_root):
-    report = url_verdicts(spark, f"{data_root}/sf0.1")
-    urls = dict(read_corpus_table(spark, f"{data_root}/sf0.1", "pages").select("page_id", "url").collect())
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
+def test_report_follows_the_rules_without_python(spark, data_root, sample):
+    report = url_verdicts(spark, f"{data_root}/{sample}")
+    urls = dict(read_corpus_table(spark, f"{data_root}/{sample}", "pages").select("page_id", "url").collect())
     rows = report.collect()
     assert sorted(row.page_id for row in rows) == sorted(urls)
     for row in rows:
@@ -55,7 +56,8 @@ def test_report_follows_the_rules_without_python(spark, data_root):
 
 
 def test_odd_repeated_and_no_urls(spark):
-    pages = spark.createDataFrame([(url, "mine", "mine") for url in ODD_URLS * 2], "url string, host string, page string")
+    clashing = [(url, "mine", "mine") for url in ODD_URLS * 2]
+    pages = spark.createDataFrame(clashing, "url string, host string, page string")
     rows = judge_urls(pages, host_reputation(pages, F.lit(True)), URL_RULES).collect()
     assert len(rows) == 2 * len(ODD_URLS) and {row.page for row in rows} == {"mine"}
     for row in rows:

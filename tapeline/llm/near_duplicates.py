@@ -102,7 +102,7 @@ def _components(docs: DataFrame, similarity: Similarity, slice_shingles: int) ->
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's ``n_shingles``, ``signature`` and ``digest``, a 128-bit hash of its set or null if it is empty."""
+    """Each document's ``n_shingles``, ``signature`` and ``digest``: a 128-bit hash of its set, or null if empty."""
 
     def sketch(block):
         sets = shingle_sets(block, similarity.words)

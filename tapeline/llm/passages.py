@@ -11,7 +11,7 @@ the shuffle files that exist at one time.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -163,10 +163,17 @@ def _parcels(texts: DataFrame, layout: Layout, bounds: Broadcast) -> DataFrame:
 def _sort_buckets(parcels: DataFrame, layout: Layout) -> DataFrame:
     """Spans, each packed into one number, that are repeated or else belong to a string at a bucket's ``edge``."""
 
+    def unwrap(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.Buffer]]:
+        """A bucket's parcels lie side by side in the batch, so however small they are, they come out as one."""
+        parcels, buckets = batch["bundles"].cast(pa.large_binary()), batch["bucket"].to_numpy()
+        _, offsets, data = parcels.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[parcels.offset :]
+        for first, count in zip(*equal_runs(buckets)):
+            yield buckets[first], data[offsets[first] : offsets[first + count]]
+
     def sort_suffixes(batches):
-        rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["bundles"]))
-        for _, own in groupby(rows, itemgetter(0)):
-            bundles = np.frombuffer(b"".join(parcel.as_buffer() for _, parcel in own), layout.bundle)
+        for _, own in groupby(chain.from_iterable(map(unwrap, batches)), itemgetter(0)):
+            bundles = np.frombuffer(b"".join(data for _, data in own), layout.bundle)
             for edge, (doc_ids, starts, ends) in sort_bucket(layout, bundles):
                 yield {"doc_id": doc_ids, "span": starts << 32 | ends, "edge": [edge] * len(doc_ids)}
 

@@ -1,5 +1,6 @@
 """Decoding and encoding one record held in a text column: a JSON object or a CSV line."""
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from tapeline.functions.values import as_column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
+# A JSON key that no sender can know.
+SECRET = f"k{secrets.token_hex(8)}"
 
 # A CSV field and the comma after it. Possessive quantifiers keep very long fields off the regex engine's stack.
 QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -27,13 +30,18 @@ def with_json_object(rows: DataFrame, name: str, data_type: str, text: Column |
     """Add ``name``: the text as a ``struct<...>`` or ``map<...>`` if it is exactly one JSON object, else null.
 
     ``from_json`` ignores whatever follows the first value, so the text is parsed as the first of two array elements,
-    which only a single whole value survives. It also returns what it could salvage from a damaged object, which only
-    the corrupt-record field of a struct around it all gives away.
+    which only a single whole value survives. The array's key and the second element are secret, so a text that closes
+    the array can neither supply that element nor open the array again. ``from_json`` also returns what it could
+    salvage from a damaged object, which only the corrupt-record field of a struct around it all gives away.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<{data_type}>, damaged string", STRICT_JSON)
-    whole = F.expr(f"if({name}.damaged IS NULL AND size({name}.items) = 2, {name}.items[0], NULL)")
-    return rows.withColumn(name, once(parsed)).withColumn(name, whole)
+    is_struct = data_type.startswith("struct<")
+    item_type = f"{data_type[:-1]}, {SECRET}: string>" if is_struct else data_type
+    wrapped = F.concat(F.lit(f'{{"{SECRET}":['), text, F.lit(f',{{"{SECRET}":"end"}}]}}'))
+    parsed = F.from_json(wrapped, f"{SECRET} array<{item_type}>, damaged string", STRICT_JSON)
+    items = F.col(name)[SECRET]
+    is_whole = F.col(name)["damaged"].isNull() & (F.size(items) == 2) & F.get(items, 1)[SECRET].isNotNull()
+    value = items[0].dropFields(SECRET) if is_struct else items[0]
+    return rows.withColumn(name, once(parsed)).withColumn(name, F.when(is_whole, value))
 
 
 def struct_of(names: Iterable[str], data_type: str) -> str:

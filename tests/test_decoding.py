@@ -14,6 +14,8 @@ from tapeline.operators.ticks import check_messages
 from tests.support import OPEN, at, frame, messages_of, payload, rows_of
 
 GOOD = payload()
+# Endings that try to close whatever a parser may have wrapped the payload in.
+CRAFTED_TAILS = [",null]} junk", ',{}],"x":[1', ",{}]}", '],"items":[{}', "]}", ',{"ID":"x"}],"damaged":null,"x":[{}']
 REFUSED = {
     "bad_json": [
         None,
@@ -27,6 +29,7 @@ REFUSED = {
         f"[{GOOD}]",
         f"{GOOD} x",
         f"{GOOD},{GOOD}",
+        *(GOOD + tail for tail in CRAFTED_TAILS),
     ],
     "missing_id": [
         "{}",
@@ -109,3 +112,9 @@ def test_ingestion_time_falls_back_to_the_clock(spark):
     arrivals = frame(spark, [(1, "2024-02-12T09:00:01.5"), (2, "soon"), (3, None)], "n int, arrival string")
     timed = arrivals.select("n", ingestion_time("arrival", clock=F.lit(at(7))))
     assert rows_of(timed) == [(1, at(seconds=1.5)), (2, at(7)), (3, at(7))]
+
+
+def test_crafted_endings_make_advisories_and_key_profiles_refuse_a_message_too(spark):
+    messages = messages_of(spark, ['{"symbol": "A", "advice": "Buy"}' + tail for tail in CRAFTED_TAILS])
+    assert {row.reason for row in check_advisories(messages).collect()} == {"bad_json"}
+    assert actionable_advisories(messages).isEmpty() and key_profile(messages).isEmpty()

@@ -9,22 +9,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.operators.return_vectors import ReturnVectors, dense_chunks
+from tapeline.operators.return_vectors import CHUNK_HOURS, ReturnVectors, chunks
 from tapeline.storage.scratch import materialize
 
 
 def fit_market_factor(
-    vectors: ReturnVectors, width: int = 256, tolerance: float = 1e-12, max_passes: int = 200
+    vectors: ReturnVectors, width: int = 64, tolerance: float = 1e-12, max_passes: int = 200
 ) -> np.ndarray:
     """The unit vector over ``vectors.axis`` with the greatest sum of squared cosines, by subspace iteration.
 
     Each pass over the symbols multiplies ``width`` trial vectors by their Gram matrix, which is never formed. With no
-    more hours than that the trial vectors span everything, and the first pass is exact.
+    more hours than that the trial vectors span everything, and the first pass is exact. They are broadcast, and the
+    calendar bounds them: 4.5 MB per year of trading around the clock, whatever the number of symbols or ticks.
     """
     hours = len(vectors.axis)
     if not hours:
         return np.zeros(0)
-    product = np.random.default_rng(0).standard_normal((hours, min(hours, vectors.at_most(width))))
+    product = np.random.default_rng(0).standard_normal((hours, min(hours, width)))
     for _ in range(max_passes):
         basis = np.linalg.qr(product)[0]
         product = _gram_times(vectors, basis)
@@ -40,9 +41,9 @@ def factor_loadings(vectors: ReturnVectors, factor: np.ndarray) -> DataFrame:
     axis = vectors.axis
 
     def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, matrix in dense_chunks(batches, axis):
-            counts = np.count_nonzero(matrix, axis=1)
-            yield pa.record_batch({"symbol": chunk["symbol"], "return_count": counts, "cosine": matrix @ factor})
+        for chunk, (count, rows, columns, weights) in chunks(batches, axis):
+            counts, products = np.bincount(rows, minlength=count), np.bincount(rows, weights * factor[columns], count)
+            yield pa.record_batch({"symbol": chunk["symbol"], "return_count": counts, "cosine": products})
 
     cosines = materialize(vectors.rows.mapInArrow(project, "symbol string, return_count bigint, cosine double"))
     sign = cosines.select(F.when(F.sum("cosine") < 0, -1.0).otherwise(1.0)).scalar()
@@ -56,9 +57,12 @@ def _gram_times(vectors: ReturnVectors, basis: np.ndarray) -> np.ndarray:
     axis, shared_basis = vectors.axis, vectors.rows.sparkSession.sparkContext.broadcast(basis)
 
     def partial_product(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(shared_basis.value)
-        for _, matrix in dense_chunks(batches, axis):
-            total += matrix.T @ (matrix @ shared_basis.value)
+        trials, total = shared_basis.value, np.zeros_like(shared_basis.value)
+        for _, entries in chunks(batches, axis):
+            stretches = sorted(entries.stretches())
+            loads = sum(entries.dense(first, len(axis)) @ trials[first : first + CHUNK_HOURS] for first in stretches)
+            for first in stretches:
+                total[first : first + CHUNK_HOURS] += entries.dense(first, len(axis)).T @ loads
         yield pa.record_batch({"entry": np.arange(total.size), "value": total.ravel()})
 
     partials = vectors.rows.mapInArrow(partial_product, "entry bigint, value double")

@@ -1,13 +1,15 @@
 """Groups of symbols whose prices move together, directly or through others.
 
-No link may be missed, and at a cosine as low as 0.5 between dense vectors no index rules pairs out. So the symbols
-are hashed into blocks of bounded size, and every two blocks meet in one matrix product. The arithmetic grows with the
-square of the number of symbols, though not with the number of ticks. Pairs never become rows: a product yields at most
-one row per symbol, even if all of them are linked.
+No link may be missed. The symbols are clustered into cells, and cells are cut into blocks of bounded size. By the
+triangle inequality, two cells cannot link if their centres lie further apart than their radii and a link's angle
+together; their blocks are never brought together. Any other two blocks meet in one matrix product. So the work
+depends on the market: it is near linear if that falls into tight sectors, and grows with the square of the number of
+symbols if it has none. Pairs never become rows: a product yields at most one row per symbol.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from math import ceil
 
 import numpy as np
@@ -16,27 +18,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.operators.cells import centre_angles, find_centres, index
 from tapeline.operators.components import connected_components
-from tapeline.operators.return_vectors import ReturnVectors, dense
+from tapeline.operators.return_vectors import ReturnVectors, cosines
 from tapeline.storage.scratch import materialize
 
+# Far more than rounding can take from an angle, so that the bound errs on the side of comparing.
+ROUNDING_ANGLE = 1e-5
+
 LINK_SCHEMA = pa.schema({"symbol": pa.string(), "root": pa.string(), "links": pa.int64()})
 
 
 def comoving_groups(vectors: ReturnVectors, min_cosine: float = 0.5, block_size: int = 2048) -> DataFrame:
     """For each symbol: its group's least symbol, the group's size, and its own number of links."""
-    axis, blocks = vectors.axis, max(1, ceil(vectors.symbol_count / vectors.at_most(block_size)))
+    axis = vectors.axis
 
     def link(key: tuple[pa.Scalar, ...], symbols: pa.Table) -> pa.Table:
         return _link_blocks(key, symbols, axis, min_cosine)
 
-    links = materialize(
-        vectors.rows.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy("low", "high")
-        .applyInArrow(link, "symbol string, root string, links bigint")
-    )
+    meetings = block_meetings(vectors, min_cosine, block_size).groupBy("low", "high")
+    links = materialize(meetings.applyInArrow(link, "symbol string, root string, links bigint"))
     edges = links.where(F.col("symbol") != F.col("root")).select(F.col("symbol").alias("node"), "root")
     roots = connected_components(edges).withColumnRenamed("node", "symbol")
     members = (
@@ -53,11 +54,37 @@ def comoving_groups(vectors: ReturnVectors, min_cosine: float = 0.5, block_size:
     return members.join(sizes, "group_symbol").select("symbol", "group_symbol", "group_size", "link_count")
 
 
+def block_meetings(vectors: ReturnVectors, min_cosine: float, block_size: int) -> DataFrame:
+    """Each vector with its ``block``, once for every pair of blocks, ``low`` and ``high``, in which it might link."""
+    centres = find_centres(vectors, max(1, ceil(vectors.symbol_count / block_size)))
+    cells = index(vectors, centres)
+    reach = np.add.outer(cells.radii, cells.radii) + np.arccos(min_cosine) + ROUNDING_ANGLE
+    near = vectors.rows.sparkSession.sparkContext.broadcast(centre_angles(centres, vectors.axis) <= reach)
+    parts = -(-np.array(cells.sizes) // block_size)
+    first_blocks = np.cumsum(parts) - parts
+
+    def list_partners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell_of = np.repeat(np.arange(len(parts)), parts)
+        for batch in batches:
+            partners = [np.flatnonzero(near.value[cell_of[block]][cell_of]) for block in batch["block"].to_numpy()]
+            yield batch.append_column("partners", pa.array(partners, pa.list_(pa.int64())))
+
+    blocks = vectors.rows.sparkSession.range(int(parts.sum())).toDF("block")
+    first_block, part_count = (F.lit(values.tolist())[F.col("cell")] for values in (first_blocks, parts))
+    own_block = (first_block + F.pmod(F.xxhash64("symbol"), part_count)).alias("block")
+    return (
+        cells.rows.select("symbol", "hours", "weights", own_block)
+        .join(materialize(blocks.mapInArrow(list_partners, "block long, partners array<long>")), "block")
+        .select("symbol", "hours", "weights", "block", F.explode("partners").alias("partner"))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    )
+
+
 def _link_blocks(key: tuple, symbols: pa.Table, axis: np.ndarray, min_cosine: float) -> pa.Table:
     """For each symbol with links between two blocks: how many, and the least symbol that those links connect it to."""
     low, high = key
     left, right = (symbols.filter(pc.equal(symbols["block"], block)) for block in key)
-    linked = dense(left, axis) @ dense(right, axis).T >= min_cosine
+    linked = cosines(left, right, axis) >= min_cosine
     names = left["symbol"].to_pylist()
     if low == high:
         linked = np.triu(linked, 1)

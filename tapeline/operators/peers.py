@@ -2,15 +2,14 @@
 
 Vectors are clustered into cells, and a symbol is compared only with the members of the cells nearest to it. How many
 cells that takes depends on how much structure the market has, so it is not a setting: exact peers are worked out for
-a sample, and as many cells are searched as it takes to find nearly all of them. Similarities are always exact.
+a sample, and as many cells are searched as it takes to find nearly all of them. Similarities are always exact, and
+the method is the same for any number of symbols.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import partial
-from math import ceil
-from typing import NamedTuple
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,88 +17,45 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.operators.return_vectors import ReturnVectors, dense, dense_chunks
+from tapeline.operators.cells import Cells, find_centres, index, nearest_cells, sample
+from tapeline.operators.return_vectors import CHUNK_VECTORS, ReturnVectors, cosines
 from tapeline.storage.scratch import materialize
 
-# With fewer cells than this, or more of them to search, an exact search is as cheap as the index.
-MIN_CELLS = 8
-MAX_SEARCHED_SHARE = 0.5
-
-MAX_CELLS = 4096
-CLUSTERING_PASSES = 2
 CALIBRATION_SYMBOLS = 512
 
 PEER_SCHEMA = "symbol string, peer string, similarity double"
 
 
-class Cells(NamedTuple):
-    """Vectors with a ``cell``, and how many of them each cell has."""
+def nearest_peers(
+    vectors: ReturnVectors, peers: int = 5, recall: float = 0.97, cell_size: int | None = None
+) -> DataFrame:
+    """``peers`` rows per symbol: ``place``, ``peer`` and ``similarity``. ``recall`` is the share to get right.
+
+    A cell holds ``cell_size`` symbols on average, by default the square root of their number.
+    """
+    search = partial(_search, axis=vectors.axis, peers=peers, tile_size=CHUNK_VECTORS)
+    count = max(vectors.symbol_count, 1)
+    centres = find_centres(vectors, ceil(count / (cell_size or sqrt(count))))
+    members = index(vectors, centres)
 
-    rows: DataFrame
-    sizes: list[int]
+    probes = materialize(sample(vectors.rows, CALIBRATION_SYMBOLS, "calibration"))
+    true_peers = search(_one_cell(probes, CALIBRATION_SYMBOLS), _one_cell(vectors.rows, count))
+    rankings = nearest_cells(probes, vectors.axis, centres, len(centres))
+    # However small some cells are, this many of them hold enough peers.
+    enough = int(np.searchsorted(np.cumsum(sorted(members.sizes)), peers + 1)) + 1
+    depth = max(_depth_for_recall(true_peers, members.rows, rankings, recall), enough)
+    return search(index(vectors, centres, depth), members)
 
 
-def nearest_peers(vectors: ReturnVectors, peers: int = 5, recall: float = 0.97, cell_size: int = 1024) -> DataFrame:
-    """``peers`` rows per symbol: ``place``, ``peer`` and ``similarity``. ``recall`` is the share to get right."""
-    search = partial(_search, axis=vectors.axis, peers=peers, tile_size=vectors.at_most(2 * cell_size))
-    everyone = Cells(vectors.rows.withColumn("cell", F.lit(0)), [vectors.symbol_count])
-    cells = vectors.at_most(min(ceil(vectors.symbol_count / cell_size), MAX_CELLS))
-    if cells >= MIN_CELLS:
-        centres = _cluster(vectors, cells)
-        members = _index(vectors, centres, depth=1)
-        sample = materialize(_sample(everyone.rows, CALIBRATION_SYMBOLS, "calibration"))
-        true_peers = search(Cells(sample, [CALIBRATION_SYMBOLS]), everyone)
-        rankings = _to_cells(sample.drop("cell"), vectors.axis, centres, len(centres))
-        # However small some cells are, this many of them hold enough peers.
-        enough = int(np.searchsorted(np.cumsum(sorted(members.sizes)), peers + 1)) + 1
-        depth = max(_depth_for_recall(true_peers, members.rows, rankings, recall), enough)
-        if depth <= MAX_SEARCHED_SHARE * len(centres):
-            return search(_index(vectors, centres, depth), members)
-    return search(everyone, everyone)
+def _one_cell(rows: DataFrame, size: int) -> Cells:
+    return Cells(rows.withColumn("cell", F.lit(0)), [size], [np.pi])
 
 
 def _depth_for_recall(true_peers: DataFrame, members: DataFrame, rankings: DataFrame, recall: float) -> int:
     """How many of their nearest cells the sampled symbols must search to find that share of their true peers."""
     homes = members.select(F.col("symbol").alias("peer"), "cell")
     found_at = true_peers.join(homes, "peer").join(rankings, ["symbol", "cell"])
-    return found_at.agg(F.percentile_approx("depth", recall)).first()[0] + 1
-
-
-def _index(vectors: ReturnVectors, centres: np.ndarray, depth: int) -> Cells:
-    rows = materialize(_to_cells(vectors.rows, vectors.axis, centres, depth))
-    sizes = dict(rows.groupBy("cell").count().collect())
-    return Cells(rows, [sizes.get(cell, 0) for cell in range(len(centres))])
-
-
-def _sample(rows: DataFrame, count: int, salt: str) -> DataFrame:
-    return rows.orderBy(F.xxhash64("symbol", F.lit(salt))).limit(count)
-
-
-def _cluster(vectors: ReturnVectors, cells: int) -> np.ndarray:
-    """Unit-length cell centres: a few passes of spherical k-means from sampled vectors."""
-    centres = dense(_sample(vectors.rows, cells, "centres").toArrow(), vectors.axis)
-    for _ in range(CLUSTERING_PASSES):
-        assigned = _to_cells(vectors.rows, vectors.axis, centres, 1)
-        entries = assigned.select("cell", F.inline(F.arrays_zip("hours", "weights")))
-        cell, hour, total = (column.to_numpy() for column in entries.groupBy("cell", "hours").sum("weights").toArrow())
-        centres = np.zeros_like(centres)
-        centres[cell, np.searchsorted(vectors.axis, hour)] = total
-        lengths = np.linalg.norm(centres, axis=1)
-        centres = centres[lengths > 0] / lengths[lengths > 0, None]
-    return centres
-
-
-def _to_cells(rows: DataFrame, axis: np.ndarray, centres: np.ndarray, depth: int) -> DataFrame:
-    """Each vector once for each of its ``depth`` nearest cells, with that ``cell`` and its ``depth`` from 0."""
-    shared_centres = rows.sparkSession.sparkContext.broadcast(centres)
-
-    def rank_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, matrix in dense_chunks(batches, axis):
-            nearest = np.argsort(-matrix @ shared_centres.value.T, axis=1, kind="stable")[:, :depth]
-            yield chunk.append_column("cells", pa.array(list(nearest), pa.list_(pa.int32())))
-
-    ranked = rows.mapInArrow(rank_cells, f"{rows.schema.toDDL()}, cells array<int>")
-    return ranked.select(*rows.columns, F.posexplode("cells").alias("depth", "cell"))
+    return found_at.agg(F.zeroifnull(F.percentile_approx("depth", recall))).first()[0] + 1
 
 
 def _search(queries: Cells, members: Cells, *, axis: np.ndarray, peers: int, tile_size: int) -> DataFrame:
@@ -134,16 +90,16 @@ def _search(queries: Cells, members: Cells, *, axis: np.ndarray, peers: int, til
 
 def _best_members(queries: pa.Table, members: pa.Table, axis: np.ndarray, peers: int) -> pa.Table:
     members = members.sort_by("symbol")
-    cosines = dense(queries, axis) @ dense(members, axis).T
+    similarities = cosines(queries, members, axis)
     # One more than needed, since a symbol may meet itself.
     kept = min(peers + 1, members.num_rows)
     query = np.repeat(np.arange(queries.num_rows), kept)
-    member = np.argpartition(-cosines, kept - 1, axis=1)[:, :kept].ravel()
+    member = np.argpartition(-similarities, kept - 1, axis=1)[:, :kept].ravel()
     found = pa.table(
         {
             "symbol": queries["symbol"].take(query),
             "peer": members["symbol"].take(member),
-            "similarity": cosines[query, member],
+            "similarity": similarities[query, member],
         }
     )
     return found.filter(pc.not_equal(found["symbol"], found["peer"]))

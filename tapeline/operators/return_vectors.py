@@ -15,23 +15,39 @@ from tapeline.operators.bars import ONE_HOUR, closes
 from tapeline.operators.trend import symbol_series
 from tapeline.storage.scratch import materialize
 
-# Bounds every dense matrix made from the vectors. It is over seven years of trading around the clock.
-MAX_HOURS = 2**16
-
-# The most numbers in any one dense matrix of vectors: 64 MB.
-MAX_MATRIX_SIZE = 2**23
+# A dense matrix is made of this many vectors and this many hours at a time, however long the history.
+CHUNK_VECTORS, CHUNK_HOURS = 2048, 2048
 
 
 class ReturnVectors(NamedTuple):
-    """``rows`` has ``symbol`` and its non-zero entries, ``hours`` and ``weights``. ``axis`` lists all hours."""
+    """``rows`` has ``symbol`` and its non-zero entries, ``hours`` and ``weights``.
+
+    ``axis`` lists all hours that occur. The calendar bounds it: four bytes per hour, whatever the number of ticks.
+    """
 
     rows: DataFrame
     axis: np.ndarray
     symbol_count: int
 
-    def at_most(self, count: int) -> int:
-        """``count``, or fewer if that many dense vectors would be too large to hold or to broadcast."""
-        return min(count, MAX_MATRIX_SIZE // max(len(self.axis), 1))
+
+class Entries(NamedTuple):
+    """The non-zero entries of ``count`` vectors. ``columns`` are places on the axis."""
+
+    count: int
+    rows: np.ndarray
+    columns: np.ndarray
+    weights: np.ndarray
+
+    def stretches(self) -> set[int]:
+        """The first columns of the stretches of ``CHUNK_HOURS`` in which there are entries."""
+        return set((np.flatnonzero(np.bincount(self.columns // CHUNK_HOURS)) * CHUNK_HOURS).tolist())
+
+    def dense(self, first: int, hours: int) -> np.ndarray:
+        """One stretch of an axis of that many ``hours``, as a matrix."""
+        matrix = np.zeros((self.count, min(CHUNK_HOURS, hours - first)))
+        inside = (self.columns >= first) & (self.columns < first + CHUNK_HOURS)
+        matrix[self.rows[inside], self.columns[inside] - first] = self.weights[inside]
+        return matrix
 
 
 def return_vectors(ticks: DataFrame, min_returns: int = 20) -> ReturnVectors:
@@ -56,24 +72,27 @@ def return_vectors(ticks: DataFrame, min_returns: int = 20) -> ReturnVectors:
     )
     entries = rows.select(F.posexplode("hours").alias("place", "hour"))
     hours, symbol_count = entries.agg(F.collect_set("hour"), F.count_if(F.col("place") == 0)).first()
-    if len(hours) > MAX_HOURS:
-        raise ValueError(f"the ticks span {len(hours)} trading hours; compare at most {MAX_HOURS} at a time")
     return ReturnVectors(rows, np.sort(np.array(hours, dtype=np.int32)), symbol_count)
 
 
-def dense(vectors: pa.Table | pa.RecordBatch, axis: np.ndarray) -> np.ndarray:
-    """Some of the vectors as the rows of a matrix."""
-    row = np.repeat(np.arange(vectors.num_rows), pc.list_value_length(vectors["hours"]).to_numpy())
-    column = np.searchsorted(axis, pc.list_flatten(vectors["hours"]).to_numpy())
-    matrix = np.zeros((vectors.num_rows, len(axis)))
-    matrix[row, column] = pc.list_flatten(vectors["weights"]).to_numpy()
-    return matrix
+def entries_of(vectors: pa.Table | pa.RecordBatch, axis: np.ndarray) -> Entries:
+    rows = np.repeat(np.arange(vectors.num_rows), pc.list_value_length(vectors["hours"]).to_numpy())
+    columns = np.searchsorted(axis, pc.list_flatten(vectors["hours"]).to_numpy())
+    return Entries(vectors.num_rows, rows, columns, pc.list_flatten(vectors["weights"]).to_numpy())
 
 
-def dense_chunks(batches: Iterable[pa.RecordBatch], axis: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """A partition's vectors in pieces small enough to hold densely, each with its matrix."""
-    size = min(2048, MAX_MATRIX_SIZE // max(len(axis), 1))
+def chunks(batches: Iterable[pa.RecordBatch], axis: np.ndarray) -> Iterator[tuple[pa.RecordBatch, Entries]]:
+    """A partition's vectors in pieces of bounded size, each with its entries."""
     for batch in batches:
-        for start in range(0, batch.num_rows, size):
-            chunk = batch.slice(start, size)
-            yield chunk, dense(chunk, axis)
+        for start in range(0, batch.num_rows, CHUNK_VECTORS):
+            chunk = batch.slice(start, CHUNK_VECTORS)
+            yield chunk, entries_of(chunk, axis)
+
+
+def cosines(left: pa.Table, right: pa.Table, axis: np.ndarray) -> np.ndarray:
+    """The cosines between two bounded sets of vectors, summed up stretch by stretch."""
+    sides = entries_of(left, axis), entries_of(right, axis)
+    total = np.zeros((left.num_rows, right.num_rows))
+    for first in sorted(sides[0].stretches() & sides[1].stretches()):
+        total += sides[0].dense(first, len(axis)) @ sides[1].dense(first, len(axis)).T
+    return total

@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from tapeline.models.market_factor import factor_loadings, fit_market_factor
-from tapeline.operators.comovement import comoving_groups
+from tapeline.operators.comovement import block_meetings, comoving_groups
 from tapeline.operators.components import connected_components
 from tapeline.operators.peers import nearest_peers
-from tapeline.operators.return_vectors import return_vectors
+from tapeline.operators.return_vectors import ReturnVectors, return_vectors
 from tapeline.plans import market, models
 from tests.support import at, connect, frame, rows_of, ticks_of
 
@@ -80,8 +80,8 @@ def assert_leading_factor(loadings, unit):
     assert [row.return_count for row in rows] == list(np.count_nonzero(unit, axis=1))
 
 
-def test_a_small_market_is_searched_exactly(spark, data_dir, vectors_by_sql):
-    assert recall_of(market.approx_similar_symbols(spark, data_dir), *vectors_by_sql) == 1
+def test_a_small_market_goes_through_the_index_and_keeps_its_recall(spark, data_dir, vectors_by_sql):
+    assert recall_of(market.approx_similar_symbols(spark, data_dir), *vectors_by_sql) >= 0.97
 
 
 def test_searching_only_the_nearest_cells_keeps_the_recall(vectors, unit):
@@ -106,6 +106,33 @@ def test_groups_miss_no_link_however_the_symbols_are_blocked(vectors, unit, bloc
     assert rows_of(comoving_groups(vectors, block_size=block_size)) == expected
 
 
+def vectors_of(spark, unit):
+    rows = [(name, np.flatnonzero(row), row[row != 0]) for name, row in zip(NAMES, unit)]
+    table = frame(spark, rows, "symbol string, hours array<int>, weights array<double>")
+    return ReturnVectors(table, np.flatnonzero(unit.any(axis=0)), len(unit))
+
+
+def test_blocks_of_distant_sectors_never_meet(spark):
+    rng = np.random.default_rng(1)
+    moves = np.eye(HOURS)[np.arange(SYMBOLS) % 6] + 0.02 * rng.normal(size=(SYMBOLS, HOURS))
+    sectors = vectors_of(spark, moves / np.linalg.norm(moves, axis=1, keepdims=True))
+    meetings = block_meetings(sectors, 0.5, block_size=10)
+    assert meetings.count() < 0.25 * SYMBOLS * meetings.select("block").distinct().count()
+    expected = [(NAMES[n], NAMES[n % 6], 50, 49) for n in range(SYMBOLS)]
+    assert rows_of(comoving_groups(sectors, block_size=10)) == expected
+
+
+def test_a_history_of_many_years_is_taken_whole(spark):
+    rng = np.random.default_rng(2)
+    moves = rng.normal(size=(2, 70_000))[[0] * 5 + [1] * 3] + 0.5 * rng.normal(size=(8, 70_000))
+    unit = moves / np.linalg.norm(moves, axis=1, keepdims=True)
+    years = vectors_of(spark, unit)
+    assert rows_of(comoving_groups(years, block_size=3), "group_symbol") == [("S000",)] * 5 + [("S005",)] * 3
+    assert recall_of(nearest_peers(years), NAMES[:8], unit) >= 0.97
+    factor = fit_market_factor(years, width=8)
+    assert np.sum((unit @ factor) ** 2) == pytest.approx(np.linalg.eigvalsh(unit @ unit.T)[-1])
+
+
 def test_components_follow_long_chains(spark):
     nodes = random.Random(6).sample(range(100), 100)
     edges = [(max(pair), min(pair)) for n, pair in enumerate(zip(nodes, nodes[1:])) if n != 70]

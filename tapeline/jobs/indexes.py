@@ -69,9 +69,9 @@ def export_instruments(records: DataFrame, path: str, limits: RequestLimits = DE
 
 
 def deliver_instruments(records: DataFrame, store: SearchStore) -> None:
-    """Like :func:`export_instruments`, into a remote store. Without ids, a retried task stores its entries again."""
+    """Like :func:`export_instruments`, into a remote store. It fails where it might store an entry twice."""
     store.client.create_index(INSTRUMENT_INDEX, INSTRUMENT_FIELDS)
-    store.write(records.withColumn("index_name", F.lit(INSTRUMENT_INDEX)), _instrument_item())
+    store.without_ids().write(records.withColumn("index_name", F.lit(INSTRUMENT_INDEX)), _instrument_item())
 
 
 def _instrument_item() -> Column:

@@ -13,6 +13,9 @@ from urllib.parse import quote
 
 from tapeline.sinks.transports import Response, Transport
 
+# Answers to a whole request which show that none of it was stored.
+TURNED_AWAY = (HTTPStatus.TOO_MANY_REQUESTS, HTTPStatus.SERVICE_UNAVAILABLE)
+
 
 class DeliveryError(RuntimeError):
     """The store refused something for good, or kept failing."""
@@ -24,11 +27,15 @@ class SearchClient:
 
     A bulk reply can say 200 and still report failed items. Those that failed for a passing reason, such as a full
     queue, are sent again after a growing pause; anything else, or running out of ``attempts``, raises.
+
+    Items with ids may also be sent again when a request's outcome is unknown, as after a timeout. For items without,
+    which would then be stored twice, set ``has_ids`` to false: an unknown outcome raises.
     """
 
     transport: Transport
     attempts: int = 5
     pause_seconds: float = 0.5
+    has_ids: bool = True
 
     def create_index(self, name: str, fields: dict[str, str]) -> None:
         """Create an index with these field types, unless it exists."""
@@ -63,6 +70,8 @@ class SearchClient:
 
     def _outcomes(self, items: list[str]) -> list[dict]:
         reply = self._send("POST", "_bulk", "\n".join(items) + "\n", "application/x-ndjson")
+        if not self.has_ids and _passing(reply.status) and reply.status not in TURNED_AWAY:
+            raise DeliveryError(f"{len(items)} document(s) without ids may or may not be stored: {reply}")
         if not _succeeded(reply.status):
             return [{"status": reply.status, "error": reply.body}] * len(items)
         outcomes = [item["index"] for item in json.loads(reply.body).get("items", [])]
@@ -74,7 +83,9 @@ class SearchClient:
         try:
             return self.transport.send(method, path, None if body is None else body.encode(), kind)
         except (OSError, HTTPException) as error:
-            return Response(HTTPStatus.SERVICE_UNAVAILABLE, str(error).encode())
+            never_sent = isinstance(getattr(error, "reason", error), ConnectionRefusedError)
+            status = HTTPStatus.SERVICE_UNAVAILABLE if never_sent else HTTPStatus.GATEWAY_TIMEOUT
+            return Response(status, str(error).encode())
 
     def _attempts(self) -> Iterator[int]:
         for attempt in range(self.attempts):

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice, tee
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.sinks.bulk import DEFAULT_LIMITS, RequestLimits, chart_item, in_requests
-from tapeline.sinks.search_client import SearchClient
+from tapeline.sinks.search_client import DeliveryError, SearchClient
 from tapeline.storage.scratch import materialize
 
 # Field types of the documents in a chart index, in the store's terms.
@@ -26,12 +27,16 @@ RECEIPT_SCHEMA = "index_name string, doc_count bigint, request_count bigint, ret
 class SearchStore:
     """A document that cannot be stored fails its task, and in the end the job or micro-batch.
 
-    Spark may run a task twice, so bulk items should have ids.
+    Spark may run a task twice, so bulk items should have ids. For those that have none, use :meth:`without_ids`.
     """
 
     client: SearchClient
     limits: RequestLimits = DEFAULT_LIMITS
 
+    def without_ids(self) -> SearchStore:
+        """The same store for items that have no ids: it fails rather than risk sending one twice."""
+        return replace(self, client=replace(self.client, has_ids=False))
+
     def create_indexes(self, rows: DataFrame, fields: dict[str, str]) -> None:
         """Create every missing index that the rows' ``index_name`` names."""
         names = rows.select("index_name").distinct()
@@ -60,7 +65,7 @@ class RemoteCharts:
     def create_index(self, name: str) -> None:
         self.store.client.create_index(name, CHART_FIELDS)
 
-    def upsert(self, documents: DataFrame) -> None:
+    def upsert(self, documents: DataFrame, token: str = "") -> None:
         self.store.write(documents, chart_item())
 
 
@@ -80,6 +85,8 @@ def _create_indexes(
 def _send_items(
     batches: Iterable[pa.RecordBatch], client: SearchClient, limits: RequestLimits
 ) -> Iterator[pa.RecordBatch]:
+    if not client.has_ids and TaskContext.get().attemptNumber():
+        raise DeliveryError("an earlier try of this task may have stored some of its documents, which have no ids")
     for_items, for_names = tee(batches)
     items = (item for batch in for_items for item in batch["item"].to_pylist())
     all_names = (name for batch in for_names for name in batch["index_name"].to_pylist())

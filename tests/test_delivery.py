@@ -63,6 +63,19 @@ def test_an_unreachable_or_overloaded_store_is_tried_again():
     assert client_of(ConnectionError(), Response(429), item_statuses(201, 201, 201)).store(ITEMS) == [2, 2, 2]
 
 
+@pytest.mark.parametrize("reply", [TimeoutError(), ConnectionResetError(), Response(504), Response(500)])
+def test_items_without_ids_are_not_sent_again_when_their_outcome_is_unknown(reply):
+    client = SearchStore(client_of(reply, item_statuses(201, 201, 201))).without_ids().client
+    with pytest.raises(DeliveryError, match="may or may not"):
+        client.store(ITEMS)
+    assert len(client.transport.sent) == 1
+
+
+def test_items_without_ids_are_sent_again_when_they_surely_were_not_stored():
+    store = SearchStore(client_of(ConnectionRefusedError(), item_statuses(201, 429, 201), item_statuses(201)))
+    assert store.without_ids().client.store(ITEMS) == [1, 2, 1]
+
+
 @pytest.mark.parametrize(
     "replies, message",
     [

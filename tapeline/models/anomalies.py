@@ -94,7 +94,7 @@ def score_ticks(measured: DataFrame, norms: DataFrame, threshold: float = 4.0) -
 def find_anomalies(ticks: DataFrame, model_path: str, test_days: int = 3) -> DataFrame:
     """Learn and save the norms of all but the last days, and score every tick; ``held_out`` marks those last days."""
     held_out = F.to_date("event_time") >= F.lit(first_test_date(ticks, "event_time", test_days))
-    measured = measure_ticks(ticks)
+    measured = materialize(measure_ticks(ticks))
     norms = Table(ticks.sparkSession, model_path, NORM_SCHEMA)
     norms.replace(learn_norms(measured.where(~held_out)))
     return score_ticks(measured, norms.read()).withColumn("held_out", held_out)

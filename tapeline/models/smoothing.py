@@ -20,6 +20,8 @@ from tapeline.operators.ema import in_series_order, smoothing
 from tapeline.operators.trend import DEFAULT_SPANS
 
 FACTOR_GRID = np.geomspace(0.01, 1.0, 160)
+# So many symbols, or so many bars, are fitted together.
+GROUP_SYMBOLS, GROUP_BARS = 256, 2**22
 FIT_SCHEMA = "symbol string, bar_count bigint, alpha double, fitted_error double, default_error double, moves boolean"
 
 
@@ -32,32 +34,43 @@ def fit_smoothing(bars: DataFrame, default_span: int = DEFAULT_SPANS.fast, min_b
 
 
 def _fit_partition(batches: Iterable[pa.RecordBatch], factors: np.ndarray) -> Iterator[pa.RecordBatch]:
+    gathered, bars = {}, 0
     for symbol, pieces in groupby(_series_pieces(batches), key=lambda piece: piece[0]):
-        fit = _fit_series((close for _, closes in pieces for close in closes), factors)
-        yield pa.RecordBatch.from_pylist([{"symbol": symbol, **fit}])
+        gathered[symbol] = np.concatenate([closes for _, closes in pieces])
+        bars += len(gathered[symbol])
+        if len(gathered) == GROUP_SYMBOLS or bars >= GROUP_BARS:
+            yield _fit_side_by_side(gathered, factors)
+            gathered, bars = {}, 0
+    if gathered:
+        yield _fit_side_by_side(gathered, factors)
 
 
-def _series_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[float]]]:
+def _series_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
     for batch in batches:
         starts, closes = batch["bar_no"].to_numpy() == 1, batch["close_price"].to_numpy()
         for first, end in pairwise(sorted({0, *np.flatnonzero(starts).tolist(), batch.num_rows})):
-            yield batch["symbol"][first].as_py(), closes[first:end].tolist()
-
-
-def _fit_series(closes: Iterator[float], factors: np.ndarray) -> dict:
-    first = next(closes)
-    averages, errors, keep = np.full_like(factors, first), np.zeros_like(factors), 1 - factors
-    steps, moves = 0, False
-    for close in closes:
-        errors += np.square(close - averages)
-        averages = factors * close + keep * averages
-        steps, moves = steps + 1, moves or close != first
-    errors /= max(steps, 1)
-    best = errors[:-1].argmin()
-    return {
-        "bar_count": steps + 1,
-        "alpha": factors[best],
-        "fitted_error": errors[best],
-        "default_error": errors[-1],
-        "moves": moves,
-    }
+            yield batch["symbol"][first].as_py(), closes[first:end]
+
+
+def _fit_side_by_side(series: dict[str, np.ndarray], factors: np.ndarray) -> pa.RecordBatch:
+    """Step all series at once. With the longest first, those that still have bars are always the first few."""
+    symbols = sorted(series, key=lambda symbol: -len(series[symbol]))
+    lengths, closes = np.array([len(series[name]) for name in symbols]), np.concatenate([*map(series.get, symbols)])
+    starts = np.cumsum(lengths) - lengths
+    averages = np.repeat(closes[starts, None], len(factors), axis=1)
+    errors, keep = np.zeros_like(averages), 1 - factors
+    for step, going in enumerate(np.searchsorted(-lengths, -np.arange(1, lengths[0])), 1):
+        close = closes[starts[:going] + step, None]
+        errors[:going] += np.square(close - averages[:going])
+        averages[:going] = factors * close + keep * averages[:going]
+    errors /= np.maximum(lengths - 1, 1)[:, None]
+    return pa.record_batch(
+        {
+            "symbol": symbols,
+            "bar_count": lengths,
+            "alpha": factors[errors[:, :-1].argmin(axis=1)],
+            "fitted_error": errors[:, :-1].min(axis=1),
+            "default_error": errors[:, -1],
+            "moves": np.minimum.reduceat(closes, starts) < np.maximum.reduceat(closes, starts),
+        }
+    )

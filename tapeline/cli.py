@@ -6,20 +6,29 @@ import argparse
 import inspect
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import SparkSession
 
 from tapeline.jobs import advisories, charts, files, indexes
+from tapeline.jobs.redrive import recovered_tick_table, redrive
 from tapeline.operators.bars import Windows
 from tapeline.operators.positional import DEFAULT_POSITIONS, Positions
-from tapeline.operators.ticks import check_messages, message_ticks
 from tapeline.operators.trend import DEFAULT_SPANS, Spans, advice_schema
 from tapeline.plans.catalog import QUERIES
 from tapeline.session import get_session
 from tapeline.sinks.chart_store import ChartStore
-from tapeline.sinks.rows import ConsoleSink, line_quarantine, message_quarantine
+from tapeline.sinks.rows import (
+    TICKER_CONSOLE,
+    WINDOW_CONSOLE,
+    ConsoleSink,
+    RowSink,
+    Tee,
+    line_quarantine,
+    message_quarantine,
+)
 from tapeline.sinks.search_client import SearchClient
 from tapeline.sinks.search_store import RemoteCharts, SearchStore
 from tapeline.sinks.transports import HttpTransport, SpoolTransport
@@ -30,14 +39,15 @@ from tapeline.storage.tables import Table
 from tapeline.streaming import archive, boards, monitoring
 from tapeline.streaming.advice import start_live_advice
 from tapeline.streaming.closing import TrendRule
-from tapeline.streaming.watermarked import start_watermarked_trend
+from tapeline.streaming.runner import DEFAULT_STATE_PARTITIONS, await_all
+from tapeline.streaming.watermarked import start_topic_trend
 
 # The arguments that several commands share.
 ARGUMENTS = {
     "--data-dir": "folder of input tables",
     "--input": "folder of tick files",
     "--output": "folder for the job's tables",
-    "--topic": "kafka://SERVERS/NAME[?partitions=N&connector options], or a folder standing in for a topic",
+    "--topic": "kafka://SERVERS/NAME[?partitions=N&ordered=false&connector options], or a folder standing in",
     "--store": "URL of a search store, or a folder that takes its requests",
     "--symbol": "the symbol to chart",
     "--state": "folder for the job's saved state",
@@ -50,7 +60,8 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
         return FolderTopic(spark, address)
     options = dict(parse_qsl(parts.query))
     partitions = int(options.pop("partitions", 1))
-    return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), partitions, options)
+    ordered = options.pop("ordered", "true") != "false"
+    return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), partitions, options, ordered)
 
 
 def open_store(spark: SparkSession, address: str) -> SearchStore:
@@ -82,39 +93,60 @@ def query(args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def also_printed(table: Table, args: argparse.Namespace) -> RowSink:
+    return Tee(table, ConsoleSink(WINDOW_CONSOLE)) if args.console else table
+
+
 def live_advice(args: argparse.Namespace) -> None:
     """Turn the tick topic into Buy and Sell advice, and chart one symbol on the side."""
     spark = get_session()
-    topic, rule = open_topic(spark, args.topic), trend_rule(args)
-    if isinstance(topic, KafkaTopic) and topic.partitions > 1:
-        raise SystemExit("a topic of several partitions has no single order of arrival; use watermarked-trend")
-    if args.console:
-        advice, chart_sink = ConsoleSink("advice"), ConsoleSink("ticker")
+    topic = open_topic(spark, args.topic)
+    rule = replace(trend_rule(args), partitions=topic.partitions)
+    if args.store:
+        chart_sink = RemoteCharts(open_store(spark, args.store))
     else:
-        advice = Table(spark, f"{args.output}/advice", advice_schema(rule.spans))
-        chart_sink = (
-            RemoteCharts(open_store(spark, args.store))
-            if args.store
-            else ChartStore(spark, f"{args.output}/chart_store")
-        )
+        chart_sink = ChartStore(spark, f"{args.output}/chart_store")
     start_live_advice(
         topic.read_stream(),
-        advice=advice,
+        advice=also_printed(Table(spark, f"{args.output}/advice", advice_schema(rule.spans)), args),
         charts=chart_sink,
         charted_symbol=args.symbol,
         quarantine=message_quarantine(spark, f"{args.output}/quarantine"),
         state_dir=args.state,
+        ticker=ConsoleSink(TICKER_CONSOLE) if args.console else None,
         rule=rule,
         every=args.every,
     ).awaitTermination()
 
 
 def watermarked_trend(args: argparse.Namespace) -> None:
-    """Store every window's averages and advice from a tick topic of any number of partitions."""
-    ticks = message_ticks(check_messages(open_topic(get_session(), args.topic).read_stream()))
-    start_watermarked_trend(
-        ticks, output_dir=f"{args.output}/trend", state_dir=args.state, rule=trend_rule(args), every=args.every
-    ).awaitTermination()
+    """Store every window's averages and advice from a tick topic that need not be keyed by symbol."""
+    spark = get_session()
+    queries = start_topic_trend(
+        open_topic(spark, args.topic).partition_streams(),
+        output_dir=f"{args.output}/trend",
+        quarantine=message_quarantine(spark, f"{args.output}/quarantine"),
+        state_dir=args.state,
+        state_partitions=args.state_partitions,
+        rule=trend_rule(args),
+        every=args.every,
+    )
+    await_all(queries)
+
+
+def redrive_quarantine(args: argparse.Namespace) -> None:
+    """Win back the ticks in a stopped job's quarantine that were only written in another notation."""
+    spark = get_session()
+    recovered = recovered_tick_table(spark, f"{args.output}/recovered_ticks")
+    redrive(message_quarantine(spark, f"{args.output}/quarantine"), recovered)
+
+
+def expire_charts(args: argparse.Namespace) -> None:
+    """Rewrite a stopped job's chart store without its old points, and list the folders that can then be deleted."""
+    store = ChartStore(get_session(), f"{args.output}/chart_store")
+    charts.expire_points(store.documents(), store, timedelta(days=args.days))
+    for path in store.replaced_paths():
+        print(path)
 
 
 def archive_ticks(args: argparse.Namespace) -> None:
@@ -144,6 +176,7 @@ def current_advisories(args: argparse.Namespace) -> None:
         open_topic(spark, args.topic).read_stream(),
         standing=boards.current_advisory_table(spark, f"{args.output}/standing"),
         state_dir=args.state,
+        state_partitions=args.state_partitions,
         every=args.every,
     ).awaitTermination()
 
@@ -159,6 +192,11 @@ def csv_load(args: argparse.Namespace) -> None:
     files.load_csv_ticks(get_session(), args.input, args.output)
 
 
+def folder_intake(args: argparse.Namespace) -> None:
+    """Like csv-load, for a folder that only grows: fail unless the manifest accounts for exactly its files."""
+    files.take_in_folder(get_session(), args.input, args.output)
+
+
 def csv_to_advice(args: argparse.Namespace) -> None:
     """Work out the advice, and one symbol's chart points, from a folder of CSV files."""
     files.advise_from_csv_files(get_session(), args.input, args.output, args.symbol)
@@ -170,7 +208,7 @@ def file_breakouts(args: argparse.Namespace) -> None:
     files.report_file_breakouts(
         spark,
         args.input,
-        windows=Table(spark, f"{args.output}/breakout_windows", files.breakout_schema()),
+        windows=also_printed(Table(spark, f"{args.output}/breakout_windows", files.breakout_schema()), args),
         dropped=line_quarantine(spark, f"{args.output}/dropped_lines"),
         positions=Positions(*args.positions),
     )
@@ -234,21 +272,29 @@ def build_parser() -> argparse.ArgumentParser:
 
     live = add_stream(live_advice, "--symbol")
     live.add_argument("--store", help=f"chart to this instead of a table: {ARGUMENTS['--store']}")
-    live.add_argument("--console", action="store_true", help="print advice and chart points instead of storing them")
-    for command in live, add_stream(watermarked_trend):
+    live.add_argument("--console", action="store_true", help="also print every signal and every ticker point")
+    watermarked = add_stream(watermarked_trend)
+    for command in live, watermarked:
         command.add_argument("--window", type=seconds, default="300", help="window length in seconds")
         command.add_argument("--slide", type=seconds, help="seconds between window starts, if windows are to overlap")
         command.add_argument("--delay", type=seconds, default="10", help="seconds to wait for stragglers")
         command.add_argument("--spans", type=int, nargs=2, default=DEFAULT_SPANS, metavar=Spans._fields)
     add_stream(archive_ticks)
     add_stream(feed_health)
-    add_stream(current_advisories)
+    for command in watermarked, add_stream(current_advisories):
+        command.add_argument(
+            "--state-partitions", type=int, default=DEFAULT_STATE_PARTITIONS, help="fixed by the job's first start"
+        )
+    add(redrive_quarantine, "--output")
+    add(expire_charts, "--output").add_argument("--days", type=float, default=7, help="how long points are kept")
 
     add(csv_to_topic, "--input", "--topic", "--output")
     add(csv_load, "--input", "--output")
+    add(folder_intake, "--input", "--output")
     add(csv_to_advice, "--input", "--symbol", "--output")
     command = add(file_breakouts, "--input", "--output")
     command.add_argument("--positions", type=int, nargs=7, default=DEFAULT_POSITIONS, metavar=Positions._fields)
+    command.add_argument("--console", action="store_true", help="also print every window")
     add(export_advisories, "--topic", "--output")
     add(publish_advisories, "--data-dir", "--topic")
     add(deliver_charts, "--data-dir", "--store")

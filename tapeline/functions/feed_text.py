@@ -34,6 +34,23 @@ def parse_timestamp(text: Column | str) -> Column:
     return F.when(well_formed, _to_millisecond(F.regexp_replace(text, " +", " ")))
 
 
+def mend_price(text: Column | str) -> Column:
+    """A decimal comma as a point."""
+    return F.translate(text, ",", ".")
+
+
+def mend_date(text: Column | str) -> Column:
+    """A year-first date as a day-first one."""
+    return F.regexp_replace(text, r"\A *(\d{4})-(\d\d)-(\d\d) *\z", "$3-$2-$1")
+
+
+def mend_time(text: Column | str) -> Column:
+    """A time without a fraction, or with one finer than microseconds, as one that the feed might have written."""
+    text = F.trim(text)
+    cut = F.regexp_replace(text, r"(\.\d{6})\d+\z", "$1")
+    return F.when(text.contains("."), cut).otherwise(F.concat(text, F.lit(".0")))
+
+
 def timestamp_text(time: Column | str) -> Column:
     return F.date_format(time, WRITE_FORMAT)
 

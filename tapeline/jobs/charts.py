@@ -47,11 +47,16 @@ def export_chart_requests(ticks: DataFrame, path: str, request_size: int = 1000)
     )
     numbered = with_row_number(documents.distinct(), "doc_no", keys=["index_name"], order=["time", "last_price"])
     requests = numbered.groupBy("index_name", F.expr(f"(doc_no - 1) div {request_size:d} + 1").alias("request_no"))
-    points = F.sort_array(F.collect_list(F.struct("time", "last_price")))
-    items = F.zip_with(F.transform(points["time"], timestamp_text), points["last_price"], chart_item)
-    RequestFiles(ticks.sparkSession, path).replace(requests.agg(F.array_join(items, "\n").alias("body")))
-    return requests.agg(
-        F.count("*").alias("doc_count"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
+    requests = materialize(requests.agg(F.sort_array(F.collect_list(F.struct("time", "last_price"))).alias("points")))
+    times = F.col("points.time")
+    items = F.zip_with(F.transform(times, timestamp_text), "points.last_price", chart_item)
+    RequestFiles(ticks.sparkSession, path).replace(requests.withColumn("body", F.array_join(items, "\n")))
+    return requests.select(
+        "index_name",
+        "request_no",
+        F.size(times).cast("bigint").alias("doc_count"),
+        F.array_min(times).alias("first_time"),
+        F.array_max(times).alias("last_time"),
     )
 
 
@@ -67,14 +72,19 @@ def expire_points(documents: DataFrame, store: ChartStore, keep: timedelta = 7 *
     """Make the recent documents the store's whole content, and report for each index how many stayed and went.
 
     Age is counted from the latest write, not from today, so an idle store is not emptied. A document whose time text
-    cannot be read goes by when it was written.
+    cannot be read goes by when it was written. The files that this ``store`` object wrote before are removed; those
+    of earlier runs are left for their owner, and ``store.replaced_paths()`` names them.
     """
     cutoff = documents.select(F.max("indexed_at") - F.lit(keep)).scalar()
     timed = documents.withColumn("time", F.coalesce(parse_timestamp("timestamp_str"), "indexed_at"))
     judged = timed.withColumn("kept", F.col("time") >= cutoff)
-    store.replace(judged.where("kept"))
-    return judged.groupBy("index_name").agg(
-        F.count_if("kept").alias("kept_count"),
-        F.count_if(~F.col("kept")).alias("removed_count"),
-        F.min(F.when(F.col("kept"), F.col("time"))).alias("oldest_kept"),
+    report = materialize(
+        judged.groupBy("index_name").agg(
+            F.count_if("kept").alias("kept_count"),
+            F.count_if(~F.col("kept")).alias("removed_count"),
+            F.min(F.when(F.col("kept"), F.col("time"))).alias("oldest_kept"),
+        )
     )
+    store.replace(judged.where("kept"))
+    store.discard_replaced()
+    return report

@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import processing_millis
-from tapeline.operators.bars import closes
-from tapeline.operators.csv_files import check_csv_lines, csv_records, file_headers, file_order, is_csv
+from tapeline.operators.bars import closes, trade_order
+from tapeline.operators.csv_files import (
+    check_csv_lines,
+    csv_records,
+    file_headers,
+    file_order,
+    is_csv,
+    with_file_number,
+)
 from tapeline.operators.positional import DEFAULT_POSITIONS, Positions, check_positional_lines
-from tapeline.operators.running import with_row_number
 from tapeline.operators.ticks import accepted, refused
 from tapeline.operators.trend import (
     DEFAULT_SPANS,
@@ -29,14 +35,11 @@ from tapeline.operators.trend import (
 )
 from tapeline.session import together
 from tapeline.sinks.rows import RowSink, line_quarantine
-from tapeline.sources.text_files import read_lines
+from tapeline.sources.text_files import list_files, read_lines
 from tapeline.sources.topics import Topic
 from tapeline.storage.scratch import materialize, scratch_scope
 from tapeline.storage.tables import Table
 
-# Room for 68 billion lines in each of 134 million files.
-POSITIONS_PER_FILE = 2**36
-
 
 class AdviceOutputs(NamedTuple):
     advice: Table
@@ -59,19 +62,24 @@ def loaded_tick_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, partition_by=["trade_date"])
 
 
+def manifest_table(spark: SparkSession, output_dir: str) -> Table:
+    """Every file that was taken in: ``not_csv``, ``no_header`` or ``loaded``, and what became of its lines."""
+    schema = "file_name string, status string, line_count bigint, loaded_count bigint, rejected_count bigint"
+    return Table(spark, f"{output_dir}/manifest", schema)
+
+
 @scratch_scope()
 def publish_csv_files(spark: SparkSession, source: str | DataFrame, topic: Topic, report_dir: str) -> DataFrame:
     """Fill a topic with every CSV record as a JSON message; report and return the CSV files that have no header.
 
     A message's key is its symbol, its headers say from which file and line it came, and offsets follow that order.
-    Only the files are ranked for this; the records are never sorted.
     """
     lines = _lines(spark, source)
-    headers = with_row_number(file_headers(lines), "file_no", keys=[], order=["file_name"])
-    headerless = lines.where(is_csv()).select("file_name").distinct().join(headers, "file_name", "left_anti")
+    headers = materialize(with_file_number(file_headers(lines)))
+    headerless = _files(spark, source).where(is_csv()).join(headers, "file_name", "left_anti")
     origin = F.create_map(F.lit("file_name"), "file_name", F.lit("line_no"), F.col("line_no").cast("string"))
     messages = csv_records(lines, headers, "file_no").select(
-        (F.col("file_no") * POSITIONS_PER_FILE + F.col("line_no")).alias("position"),
+        file_order().alias("position"),
         F.col("id").alias("key"),
         origin.alias("headers"),
         "payload",
@@ -83,19 +91,30 @@ def publish_csv_files(spark: SparkSession, source: str | DataFrame, topic: Topic
 
 @scratch_scope()
 def load_csv_ticks(spark: SparkSession, source: str | DataFrame, output_dir: str) -> Table:
-    """Add the files' valid ticks to ``<output_dir>/ticks`` and their invalid records to ``<output_dir>/quarantine``.
+    """Take in the files whose names are new, and return the tick table.
 
-    Each table skips the file names that it already holds, so a repeated or interrupted load doubles nothing.
+    Under ``output_dir``, valid ticks go to ``ticks``, invalid records to ``quarantine`` and one row per file, of any
+    kind, to ``manifest``. A load first writes down which names it takes. So a name is never read twice, even if it
+    gave no rows, and a load that was broken off is finished, with the same names, before the next begins.
     """
-    checked = materialize(check_csv_lines(_lines(spark, source)).drop("timestamp_str"))
-    ticks = loaded_tick_table(spark, f"{output_dir}/ticks")
-    quarantine = line_quarantine(spark, f"{output_dir}/quarantine")
-    together(
-        spark,
-        lambda: _append_new_files(ticks, accepted(checked).withColumn("trade_date", F.to_date("event_time"))),
-        lambda: _append_new_files(quarantine, refused(checked)),
-    )
-    return ticks
+    claims, manifest = Table(spark, f"{output_dir}/claims", "file_name string"), manifest_table(spark, output_dir)
+    delivered, loads = materialize(_files(spark, source)), len(claims.commits())
+    if loads and not manifest.holds(unfinished := f"load-{loads - 1}"):
+        _load(source, delivered, claims.read_some(partial(eq, unfinished)), output_dir, unfinished)
+    new = delivered.join(claims.read(), "file_name", "left_anti")
+    if not new.isEmpty():
+        claims.append(new, token := f"load-{loads}")
+        _load(source, delivered, claims.read_some(partial(eq, token)), output_dir, token)
+    return loaded_tick_table(spark, f"{output_dir}/ticks")
+
+
+def take_in_folder(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """Load a folder's new files and return the manifest. Fails unless that names exactly what the folder lists."""
+    load_csv_ticks(spark, path, output_dir)
+    manifest = manifest_table(spark, output_dir).read()
+    compared = manifest.join(list_files(spark, path), "file_name", "full")
+    _refuse(compared.where("status IS NULL OR file_size IS NULL"), "is in only one of the manifest and the folder")
+    return manifest
 
 
 @scratch_scope()
@@ -109,7 +128,8 @@ def advise_from_csv_files(
         line_quarantine(spark, f"{output_dir}/quarantine"),
     )
     is_charted = F.col("symbol") == charted_symbol
-    records = check_csv_lines(_lines(spark, source))
+    lines = _lines(spark, source)
+    records = check_csv_lines(lines, with_file_number(file_headers(lines)), "file_no")
     checked = materialize(records.withColumn("timestamp_str", F.when(is_charted, F.col("timestamp_str"))))
     ticks = accepted(checked)
     points = ticks.where(is_charted).select("symbol", "timestamp_str", "last_price").distinct()
@@ -137,7 +157,8 @@ def report_file_breakouts(
     columns = ["file_name", "line_no", "symbol", "exchange", "last_price", "reason"]
     parsed = check_positional_lines(_lines(spark, source), positions)
     checked = materialize(parsed.select(*columns, F.col("arrival_time").alias("event_time")))
-    trend = breakout_trend(accepted(checked), spans=spans, order=F.struct("event_time", "file_name", "line_no"))
+    ticks = accepted(checked).join(materialize(with_file_number(checked.select("file_name").distinct())), "file_name")
+    trend = breakout_trend(ticks, spans=spans, order=trade_order(file_order()))
     stamp = F.when(F.col("breakout_type").isNotNull(), processing_millis())
     together(
         spark,
@@ -146,13 +167,40 @@ def report_file_breakouts(
     )
 
 
-def _append_new_files(table: Table, rows: DataFrame) -> None:
-    """The list of loaded names is caught up from the table itself, so it is never wrong and each load is read once."""
-    loaded = Table(table.spark, f"{table.folder.path}_files", "file_name string")
-    loads = {commit.token for commit in table.commits()}
-    for load in loads - {commit.token for commit in loaded.commits()}:
-        loaded.append(table.read_some(partial(eq, load)).select("file_name").distinct(), load)
-    table.append(rows.join(loaded.read(), "file_name", "left_anti"), f"load-{len(loads)}")
+def _load(source: str | DataFrame, delivered: DataFrame, names: DataFrame, output_dir: str, token: str) -> None:
+    spark = names.sparkSession
+    _refuse(names.join(delivered, "file_name", "left_anti"), "belongs to an unfinished load but is missing")
+    if isinstance(source, str):
+        lines = read_lines(spark, source, names=[row.file_name for row in names.collect()])
+    else:
+        lines = source.join(names, "file_name", "left_semi")
+    headers = materialize(file_headers(lines))
+    checked = materialize(check_csv_lines(lines, headers).drop("timestamp_str"))
+    ticks = loaded_tick_table(spark, f"{output_dir}/ticks")
+    quarantine = line_quarantine(spark, f"{output_dir}/quarantine")
+    together(
+        spark,
+        lambda: ticks.append(accepted(checked).withColumn("trade_date", F.to_date("event_time")), token),
+        lambda: quarantine.append(refused(checked), token),
+    )
+
+    this_load = partial(eq, token)
+    counted = {"line": lines, "loaded": ticks.read_some(this_load), "rejected": quarantine.read_some(this_load)}
+    status = F.when(~is_csv(), "not_csv").when(F.col("header_line_no").isNull(), "no_header").otherwise("loaded")
+    files = delivered.join(names, "file_name").join(headers, "file_name", "left").withColumn("status", status)
+    for kind, rows in counted.items():
+        counts = rows.groupBy("file_name").agg(F.count("*").alias(f"{kind}_count"))
+        files = files.join(counts, "file_name", "left").fillna(0, f"{kind}_count")
+    manifest_table(spark, output_dir).append(files, token)
+
+
+def _refuse(files: DataFrame, complaint: str) -> None:
+    if example := files.select("file_name").first():
+        raise RuntimeError(f"{example.file_name!r} {complaint}")
+
+
+def _files(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    return (list_files(spark, source) if isinstance(source, str) else source).select("file_name").distinct()
 
 
 def _lines(spark: SparkSession, source: str | DataFrame) -> DataFrame:

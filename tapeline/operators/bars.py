@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import HOUR, MINUTE, add_time, floor_time
+from tapeline.functions.values import as_column
 
 BAR_MEASURES = (
     "first_price double, close_price double, low_price double, high_price double, tick_count bigint, "
@@ -104,9 +106,12 @@ def merge_panes(panes: DataFrame, window_start: Column, closing: Sequence[str] =
     )
 
 
-def trade_order() -> Column:
-    """Orders ticks by when they traded, and only then by when they arrived."""
-    return F.struct("event_time", "seq")
+def trade_order(arrival: Column | str = "seq") -> Column:
+    """Orders ticks by when they traded, and only then by when they arrived.
+
+    Both go into one number: a key of fixed width keeps an aggregate hashing, where a struct would make it sort.
+    """
+    return F.unix_micros("event_time").cast("decimal(19, 0)") * F.lit(Decimal(2**64)) + as_column(arrival)
 
 
 def build_bars(

@@ -5,7 +5,7 @@ differently. Here each file's header is found by an aggregate and joined back to
 one task, so a file may be of any size.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.records import csv_fields, once
@@ -23,14 +23,22 @@ TICK_FIELDS = ["SecType", "Date", "Last", "Trading time", "Trading date"]
 # How many consecutive lines of a file are ranked together.
 LINE_BLOCK = 2**16
 
+# Room for 68 billion lines in each of 134 million files.
+POSITIONS_PER_FILE = 2**36
+
 
 def is_csv() -> Column:
     return F.col("file_name").endswith(".csv")
 
 
+def with_file_number(files: DataFrame) -> DataFrame:
+    """Add ``file_no``, in order of name, to one row per file. Like any folder's listing, these fit in one place."""
+    return files.withColumn("file_no", F.row_number().over(Window.orderBy("file_name")).cast("long"))
+
+
 def file_order() -> Column:
-    """The order in which records count as having arrived."""
-    return F.struct("file_name", "line_no")
+    """The order in which records count as having arrived, as one number."""
+    return F.col("file_no") * POSITIONS_PER_FILE + F.col("line_no")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -81,9 +89,9 @@ def csv_records(lines: DataFrame, headers: DataFrame | None = None, *kept: str)
     )
 
 
-def check_csv_lines(lines: DataFrame) -> DataFrame:
+def check_csv_lines(lines: DataFrame, headers: DataFrame | None = None, *kept: str) -> DataFrame:
     """Each record as a typed tick with its ``file_name`` and ``line_no``, and the ``reason`` if it is invalid."""
-    return check_records(csv_records(lines).drop("payload"))
+    return check_records(csv_records(lines, headers, *kept).drop("payload"))
 
 
 def file_fingerprints(lines: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.functions.times import SECOND, add_time, floor_time
+from tapeline.functions.times import SECOND, add_time, floor_time, micros
 from tapeline.operators.bars import FIVE_MINUTES, Windows
-from tapeline.operators.running import GREATEST, ID_BLOCKS, with_running
+from tapeline.operators.running import with_earlier_greatest
 from tapeline.operators.signal_reports import changed_advice
 from tapeline.operators.trend import DEFAULT_SPANS, Spans
 from tapeline.storage.scratch import materialize
@@ -25,12 +25,11 @@ DEFAULT_DELAY = 10 * SECOND
 
 def late_ticks(ticks: DataFrame, windows: Windows = FIVE_MINUTES, delay: timedelta = DEFAULT_DELAY) -> DataFrame:
     """The late ticks, each with its ``window_end`` and the ``watermark`` that it met."""
-    seen = with_running(
-        ticks, "latest_seen", GREATEST, F.col("event_time"), position=F.col("seq"), blocks=ID_BLOCKS, exclusive=True
-    )
+    seen = with_earlier_greatest(ticks, "latest_seen", F.unix_micros("event_time"), position="seq")
+    watermark = F.timestamp_micros(F.col("latest_seen") - micros(delay))
     return (
         seen.withColumn("window_start", windows.start("event_time"))
-        .select(*ticks.columns, windows.end().alias("window_end"), add_time("latest_seen", -delay).alias("watermark"))
+        .select(*ticks.columns, windows.end().alias("window_end"), watermark.alias("watermark"))
         .where(F.col("window_end") <= F.col("watermark"))
     )
 
@@ -40,15 +39,17 @@ def on_time_ticks(ticks: DataFrame, windows: Windows = FIVE_MINUTES, delay: time
     return _in_windows(ticks, windows, {"closing_seq": delay}).where(arrived_before("closing_seq")).drop("closing_seq")
 
 
-def window_closings(ticks: DataFrame, windows: Windows, delays: dict[str, timedelta]) -> DataFrame:
+def window_closings(
+    ticks: DataFrame, windows: Windows, delays: dict[str, timedelta], keys: Sequence[str] = ()
+) -> DataFrame:
     """For each window that holds a tick, the ``seq`` of the tick that closes it; null while it is open.
 
     There is one column for each named delay. The table has one row per window, however many ticks there are, so
-    joining it settles lateness without sorting the ticks.
+    joining it settles lateness without sorting the ticks. Ticks with different ``keys`` have separate watermarks.
     """
     # Ticks that lie between the same window bounds and the same deadlines are interchangeable but for their seq.
     shifts = sorted({timedelta(0), *(delay % windows.step for delay in delays.values())})
-    cells = ticks.groupBy(*(floor_time(add_time("event_time", -shift), windows.step) for shift in shifts)).agg(
+    cells = ticks.groupBy(*keys, *(floor_time(add_time("event_time", -shift), windows.step) for shift in shifts)).agg(
         F.min("seq").alias("seq"), F.max("event_time").alias("event_time")
     )
 
@@ -57,15 +58,15 @@ def window_closings(ticks: DataFrame, windows: Windows, delays: dict[str, timede
 
     no_seq = F.lit(None).cast("bigint")
     deadlines = [moment(add_time(windows.end(), delay), no_seq, name) for name, delay in delays.items()]
-    moments = cells.select("seq", "event_time", windows.start("event_time").alias("window_start")).select(
-        "window_start", F.inline(F.array(moment(F.col("event_time"), F.col("seq"), None), *deadlines))
+    moments = cells.select(*keys, "seq", "event_time", windows.start("event_time").alias("window_start")).select(
+        *keys, "window_start", F.inline(F.array(moment(F.col("event_time"), F.col("seq"), None), *deadlines))
     )
     # Walking back from the future, the least seq met so far is the first arrival at or past each deadline. Like one
     # symbol's bars, these few rows per window are bounded by the calendar and can be ordered in one task.
-    first_arrival = F.min("seq").over(Window.orderBy(F.desc("time")))
+    first_arrival = F.min("seq").over(Window.partitionBy(*keys).orderBy(F.desc("time")))
     return materialize(
         moments.withColumn("closing_seq", first_arrival)
-        .groupBy("window_start")
+        .groupBy(*keys, "window_start")
         .agg(*(F.min(F.when(F.col("deadline") == name, F.col("closing_seq"))).alias(name) for name in delays))
     )
 

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import HOUR, MICROSECOND, add_time, floor_time, floor_to, micros
 from tapeline.storage.scratch import materialize
 
-# Block widths for unique 64-bit ids. However the ids are spread, no window at any level sees over 2**23 rows.
-ID_BLOCKS = (2**18, 2**41)
-
 
 class Fold(NamedTuple):
     """An aggregate, and how to combine two of its results of which either may be null."""
@@ -66,6 +63,34 @@ def with_running(
     )
 
 
+def with_earlier_greatest(rows: DataFrame, name: str, value: Column, *, position: str) -> DataFrame:
+    """Add ``name``: the greatest whole-numbered ``value`` among the rows with a lesser, unique ``position``.
+
+    Quantiles cut the positions into even slices, a few per shuffle partition, however they are spaced. One maximum
+    per slice is carried across, so the rows are shuffled once and joined with nothing.
+    """
+    sliced, slices = with_slice(rows, "_slice", position)
+    maxima = dict(sliced.groupBy("_slice").agg(F.max(value)).dropna().collect())
+    carried = [None]
+    for number in range(slices - 1):
+        carried.append(max({carried[-1], maxima.get(number)} - {None}, default=None))
+    in_slice = F.max(value).over(_so_far(Window.partitionBy("_slice").orderBy(position), exclusive=True))
+    return sliced.withColumn(name, F.greatest(_numbers(carried)[F.col("_slice")], in_slice)).drop("_slice")
+
+
+def with_slice(rows: DataFrame, name: str, position: str) -> tuple[DataFrame, int]:
+    """Add ``name``: the number of the about equally full range of ``position`` that a row is in. Also says how many."""
+    halvings = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
+    slices = 2**halvings
+    shares = F.expr(f"array({', '.join(f'{cut / slices!r}D' for cut in range(slices))})")
+    starts = _numbers(rows.select(F.percentile_approx(position, shares, 8 * slices)).first()[0] or [0] * slices)
+    rows = rows.withColumn(name, F.lit(0))
+    for step in (2**power for power in reversed(range(halvings))):
+        further = F.col(name) + step
+        rows = rows.withColumn(name, F.when(F.col(position) >= starts[further], further).otherwise(F.col(name)))
+    return rows, slices
+
+
 def asof_join(
     probes: DataFrame,
     series: DataFrame,
@@ -138,6 +163,12 @@ def with_row_number(rows: DataFrame, name: str, *, keys: Sequence[str], order: S
     return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
+def _numbers(values: Sequence[int | None]) -> Column:
+    """An array literal, built in one call however long it is."""
+    items = ", ".join("NULL" if value is None else str(value) for value in values)
+    return F.expr(f"array({items})").cast("array<long>")
+
+
 def _so_far(ordered: WindowSpec, exclusive: bool) -> WindowSpec:
     if exclusive:
         return ordered.rowsBetween(Window.unboundedPreceding, -1)

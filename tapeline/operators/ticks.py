@@ -61,11 +61,16 @@ def check_records(records: DataFrame, earlier_reason: Column | None = None) -> D
     )
 
 
-def check_messages(messages: DataFrame) -> DataFrame:
-    """Decode JSON tick messages, in batch or in a stream. Every message gives one row, as in :func:`check_records`."""
+def check_messages(messages: DataFrame, repairs: dict[str, Column] | None = None) -> DataFrame:
+    """Decode JSON tick messages, in batch or in a stream. Every message gives one row, as in :func:`check_records`.
+
+    ``repairs`` replace text columns of ``FEED_FIELDS`` before they are checked.
+    """
     parsed = with_json_object(spread(messages), "message", struct_of(FEED_FIELDS.values(), "string"))
     fields = [F.col(f"message.`{name}`").alias(column) for column, name in FEED_FIELDS.items()]
     records = parsed.select("msg_offset", "received_at", "payload", "message", *fields)
+    if repairs:
+        records = records.withColumns(repairs)
     return check_records(records, F.when(F.col("message").isNull(), "bad_json")).drop("message")
 
 

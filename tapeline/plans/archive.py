@@ -89,15 +89,14 @@ SPIKE_IMPACT_SQL = sql.select(
 
 def close_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars in which the last price to arrive is not the price of the last trade."""
-    last_trade = F.max_by(F.struct("last_price", "seq"), trade_order())
     return (
         _ticks(spark, data_dir)
         .groupBy("symbol", FIVE_MINUTES.start("event_time").alias("window_start"))
         .agg(
             F.max_by("last_price", "seq").alias("arrival_close"),
-            last_trade["last_price"].alias("event_close"),
+            F.max_by("last_price", trade_order()).alias("event_close"),
             F.max("seq").alias("arrival_close_seq"),
-            last_trade["seq"].alias("event_close_seq"),
+            F.max_by("seq", trade_order()).alias("event_close_seq"),
         )
         .where(F.col("arrival_close") != F.col("event_close"))
     )

@@ -7,19 +7,21 @@ result, read from the job's own output table, is the same for any number of part
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.operators.bars import FIVE_MINUTES_SLIDING
-from tapeline.operators.ticks import check_messages, message_ticks
 from tapeline.operators.trend import advice_schema, trend_schema
 from tapeline.plans import sql_parts as sql
 from tapeline.plans.market_names import CHARTED_SYMBOL
 from tapeline.sinks.chart_store import ChartStore
-from tapeline.sinks.rows import message_quarantine
+from tapeline.sinks.rows import TICKER_CONSOLE, WINDOW_CONSOLE, ConsoleSink, Tee, message_quarantine, read_printed
 from tapeline.sources.replay import SEGMENTS, replay_table
 from tapeline.sources.tables import read_table
+from tapeline.storage.folders import Folder
 from tapeline.storage.scratch import new_work_dir
 from tapeline.storage.tables import Table
 from tapeline.streaming import advice as jobs
+from tapeline.streaming.arrival import partition_of
 from tapeline.streaming.closing import TrendRule
-from tapeline.streaming.watermarked import start_watermarked_trend
+from tapeline.streaming.runner import await_all
+from tapeline.streaming.watermarked import start_topic_trend
 
 
 def live_advice_job(
@@ -65,6 +67,36 @@ LIVE_TREND_SQL = sql.select(
 LIVE_ADVICE_SQL = f"SELECT * FROM ({LIVE_TREND_SQL}) WHERE advice <> ''"
 
 
+def live_console_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = SEGMENTS
+) -> DataFrame:
+    """Run the main job so that it prints every signal and ticker point as well as storing them; return the print.
+
+    The console is a text file under ``<work_dir>/console`` here. ``live-advice --console`` uses standard output.
+    """
+    work_dir = work_dir or new_work_dir(spark, "live-console")
+    advice = Table(spark, f"{work_dir}/advice", advice_schema())
+    with Folder(spark, f"{work_dir}/console").new_text_file() as console:
+        for messages in replay_table(spark, data_dir, "tick_messages", work_dir, segments):
+            jobs.start_live_advice(
+                messages,
+                advice=Tee(advice, ConsoleSink(WINDOW_CONSOLE, console)),
+                ticker=ConsoleSink(TICKER_CONSOLE, console),
+                charts=ChartStore(spark, f"{work_dir}/chart_store"),
+                charted_symbol=CHARTED_SYMBOL,
+                quarantine=message_quarantine(spark, f"{work_dir}/quarantine"),
+                state_dir=f"{work_dir}/state",
+            ).awaitTermination()
+    return read_printed(spark, f"{work_dir}/console", f"{advice_schema()}, timestamp_str string, last_price double")
+
+
+PRINTED_RECORDS_SQL = f"""
+    SELECT '{WINDOW_CONSOLE}' AS sink, * FROM ({LIVE_ADVICE_SQL})
+    UNION ALL BY NAME
+    SELECT '{TICKER_CONSOLE}' AS sink, symbol, timestamp_str, last_price
+    FROM ({sql.select(sql.DECODED, "SELECT * FROM decoded")}) WHERE symbol = '{CHARTED_SYMBOL}'"""
+
+
 def live_ticker_job(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = SEGMENTS
 ) -> DataFrame:
@@ -179,11 +211,16 @@ SLIDING_ADVICE_SQL = sql.select(
 
 
 def stream_watermarked_trend(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = SEGMENTS
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = SEGMENTS, partitions: int = 1
 ) -> DataFrame:
-    """The tick topic's trend on Spark's own watermark and state store. Here the cuts do decide which ticks are late."""
+    """The tick topic's trend on Spark's own watermarks and state store. Here the cuts do decide which ticks are late.
+
+    ``partitions`` is the number of topic partitions whose offsets the table's ``msg_offset`` interleaves.
+    """
     work_dir = work_dir or new_work_dir(spark, "watermarked-trend")
+    places = {"output_dir": f"{work_dir}/trend", "state_dir": f"{work_dir}/state"}
+    quarantine = message_quarantine(spark, f"{work_dir}/quarantine")
     for messages in replay_table(spark, data_dir, "tick_messages", work_dir, segments):
-        ticks = message_ticks(check_messages(messages))
-        start_watermarked_trend(ticks, output_dir=f"{work_dir}/trend", state_dir=f"{work_dir}/state").awaitTermination()
+        streams = [messages.where(partition_of("msg_offset", partitions) == number) for number in range(partitions)]
+        await_all(start_topic_trend(streams, quarantine=quarantine, **places))
     return spark.read.schema(trend_schema()).parquet(f"{work_dir}/trend")

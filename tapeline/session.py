@@ -15,9 +15,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
-# A partition of ordinary size is not worth cutting into more pieces than this.
-MAX_SPREAD = 8
-
 
 def use_utc(spark: SparkSession) -> SparkSession:
     """Put a session on UTC, the zone in which feed times are written and trading days are counted."""
@@ -31,14 +28,14 @@ def get_session(app_name: str = "tapeline", settings: dict[str, str] | None = No
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share rows out over more cores if they would leave most idle, as those of a one-partition topic do.
+    """Share rows out over all cores if they would leave most idle, as those of a one-partition topic do.
 
     Meant for a scan, just before costly work on each row. Large inputs have partitions enough and stay as they are.
     """
     if rows.isStreaming:
         return rows
     partitions, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, MAX_SPREAD * partitions)) if 0 < 2 * partitions <= cores else rows
+    return rows.repartition(cores) if 0 < 2 * partitions <= cores else rows
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -25,8 +25,8 @@ class ChartSink(Protocol):
     def create_index(self, name: str) -> None:
         """Create the index unless it exists."""
 
-    def upsert(self, documents: DataFrame) -> None:
-        """Store distinct chart documents. Storing one again changes nothing."""
+    def upsert(self, documents: DataFrame, token: str = "") -> None:
+        """Store the distinct chart documents of the work that ``token`` names. Storing one again changes nothing."""
 
 
 class ChartStore:
@@ -72,8 +72,8 @@ class ChartStore:
         """Create every missing index that the rows' ``index_name`` names."""
         self._indexes.append(rows.select("index_name").subtract(self.index_names()))
 
-    def upsert(self, documents: DataFrame) -> None:
-        self._documents.upsert(documents.withColumn("bucket", symbol_bucket("index_name")))
+    def upsert(self, documents: DataFrame, token: str = "") -> None:
+        self._documents.upsert(documents.withColumn("bucket", symbol_bucket("index_name")), token)
 
     def compact(self) -> None:
         self._documents.compact()
@@ -82,3 +82,12 @@ class ChartStore:
         """Make these distinct documents the store's whole content, and theirs its only indexes."""
         self._documents.replace(documents.withColumn("bucket", symbol_bucket("index_name")))
         self._indexes.replace(self.documents().select("index_name").distinct())
+
+    def discard_replaced(self) -> None:
+        """Free the space of what this object wrote and has since replaced."""
+        self._documents.discard_replaced()
+        self._indexes.discard_replaced()
+
+    def replaced_paths(self) -> list[str]:
+        """The folders that no longer count but are still there."""
+        return self._documents.replaced_paths() + self._indexes.replaced_paths()

@@ -1,13 +1,21 @@
 """Where jobs send result rows and refused input."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
-from typing import Protocol
+from typing import Protocol, TextIO
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tapeline.functions.records import json_text
+from tapeline.storage.scratch import materialize, scratch_scope
 from tapeline.storage.tables import Table
 
+# The names under which the jobs print, and what stands between a name and a record.
+WINDOW_CONSOLE, TICKER_CONSOLE = "print windows stream", "print tickers"
+PROMPT = "> "
+
 _console_lock = Lock()
 
 
@@ -23,24 +31,50 @@ class RowSink(Protocol):
 
 @dataclass(frozen=True)
 class ConsoleSink:
-    """Prints rows under a name, to watch a job while developing. It shows the first ``max_rows`` of each write."""
+    """Prints every row in full, as a line of the sink's name and a JSON object, to ``out`` or standard output.
+
+    Rows are fetched one partition at a time. A micro-batch that is retried is printed again.
+    """
 
     name: str
-    max_rows: int = 20
+    out: TextIO | None = None
 
     def append(self, rows: DataFrame, token: str = "") -> None:
+        for (record,) in rows.select(json_text("*")).hint("rebalance").toLocalIterator():
+            with _console_lock:
+                print(f"{self.name}{PROMPT}{record}", file=self.out)
         with _console_lock:
-            print(f"== {self.name} {token}".rstrip())
-            rows.show(self.max_rows, truncate=False)
+            print(end="", file=self.out, flush=True)
 
     def replace(self, rows: DataFrame) -> None:
         self.append(rows)
 
-    def create_index(self, name: str) -> None:
-        print(f"== {self.name}: charting {name}")
 
-    def upsert(self, documents: DataFrame) -> None:
-        self.append(documents)
+class Tee:
+    """Gives the same rows to several sinks."""
+
+    def __init__(self, *sinks: RowSink):
+        self.sinks = sinks
+
+    def append(self, rows: DataFrame, token: str = "") -> None:
+        self._to_each(rows, lambda sink, stored: sink.append(stored, token))
+
+    def replace(self, rows: DataFrame) -> None:
+        self._to_each(rows, lambda sink, stored: sink.replace(stored))
+
+    @scratch_scope()
+    def _to_each(self, rows: DataFrame, write: Callable[[RowSink, DataFrame], None]) -> None:
+        # Stored first, or each sink would get another reading of the clock.
+        stored = materialize(rows)
+        for sink in self.sinks:
+            write(sink, stored)
+
+
+def read_printed(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What console sinks printed into the text files at ``path``: each line's ``sink`` and the fields of ``schema``."""
+    parts = F.split("value", PROMPT, 2)
+    lines = spark.read.text(path).select(parts[0].alias("sink"), F.from_json(parts[1], schema).alias("record"))
+    return lines.select("sink", "record.*")
 
 
 def message_quarantine(spark: SparkSession, path: str) -> Table:

@@ -1,27 +1,48 @@
 """Folders of text files as tables of numbered lines."""
 
-from urllib.parse import urlsplit
+import re
+import shutil
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeline.storage.folders import Folder
-from tapeline.storage.scratch import materialize
+from tapeline.storage.scratch import materialize, scratch_folder
 
+# Names that Spark's readers pass over, even when given them one by one.
+HIDDEN = re.compile(r"(^|/)[._]|\._COPYING_($|/)")
 
-def read_lines(spark: SparkSession, path: str, clock: Column | None = None) -> DataFrame:
-    """Every line of every file under a folder: ``file_name``, ``line_no``, ``read_at`` and ``line_text``.
 
-    ``file_name`` is relative to the folder, and ``read_at`` is the wall clock unless another is given. As in any
-    Spark scan, names that start with ``_`` or ``.`` are hidden.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and ``file_size`` of every file under a folder, empty and hidden-looking ones included."""
+    sizes = Folder(spark, path).file_sizes()
+    columns = {"file_name": pa.array(sizes.keys(), pa.string()), "file_size": pa.array(sizes.values(), pa.int64())}
+    return spark.createDataFrame(pa.table(columns))
+
+
+def read_lines(
+    spark: SparkSession, path: str, clock: Column | None = None, names: Sequence[str] | None = None
+) -> DataFrame:
+    """Every line of every file under a folder, or of those ``names``, whatever a name starts with.
+
+    The columns are ``file_name``, relative to the folder; ``line_no``; ``read_at``, which is the wall clock unless
+    another is given; and ``line_text``.
 
     Large files are read in parallel splits, and lines are numbered without being shuffled: a line's number is its
     place in its split plus the sizes of the file's earlier splits. Both come from one stored scan, since a second
     scan need not split the files in the same way.
     """
-    scan = spark.read.option("recursiveFileLookup", "true").text(path)
+    folder = Folder(spark, path)
+    names = list(folder.file_sizes()) if names is None else names
+    places = {name: (folder, name) for name in names} | _unhide(folder, [name for name in names if HIDDEN.search(name)])
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{parent.path}/{name}") for parent, name in places.values()]
     lines = materialize(
-        scan.select(
+        spark.read.text(paths, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_uri"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("scan_id"),
@@ -34,20 +55,52 @@ def read_lines(spark: SparkSession, path: str, clock: Column | None = None) -> D
     splits = (
         lines.groupBy("file_uri", "split_start")
         .agg(F.count("*").alias("line_count"), F.min("scan_id").alias("first_id"))
-        .select(
-            "file_uri",
-            "split_start",
-            _relative_name(F.col("file_uri"), Folder(spark, path)).alias("file_name"),
-            (lines_before + 1 - F.col("first_id")).alias("shift"),
-        )
+        .withColumns({"shift": lines_before + 1 - F.col("first_id"), "file_path": _plain_path(F.col("file_uri"))})
+        .join(_names_by_path(spark, places), "file_path", "left")
     )
-    return lines.join(materialize(splits), ["file_uri", "split_start"]).select(
+    unknown = F.raise_error(F.concat(F.lit("read a file that was not listed: "), "file_uri"))
+    named = splits.select("file_uri", "split_start", "shift", F.coalesce("file_name", unknown).alias("file_name"))
+    return lines.join(materialize(named), ["file_uri", "split_start"]).select(
         "file_name", (F.col("scan_id") + F.col("shift")).alias("line_no"), "read_at", "line_text"
     )
 
 
-def _relative_name(file_uri: Column, folder: Folder) -> Column:
-    depth = urlsplit(folder.uri()).path.rstrip("/").count("/")
-    encoded = F.regexp_replace(file_uri, rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
+def open_in_task(folder_uri: str) -> tuple[FileSystem, str]:
+    """A folder as Python code in a task can reach it: a file system, and the folder's path there."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
+
+
+def _unhide(folder: Folder, names: list[str]) -> dict[str, tuple[Folder, str]]:
+    """Have the executors copy files to the shared folder, under names that Spark will read. Says where each went."""
+    if not names:
+        return {}
+    # The ending stays, since it tells how a file is compressed.
+    aliases = [f"{number}{re.search('([.][a-z0-9]+)?$', name)[0]}" for number, name in enumerate(names)]
+    files = folder.spark.createDataFrame(pa.table({"name": names, "alias": aliases}))
+    with scratch_folder(folder.spark) as copies:
+        copy = partial(_copy_files, source_uri=folder.uri(), target_uri=copies.uri())
+        files.mapInArrow(copy, files.schema).write.format("noop").mode("append").save()
+    return {name: (copies, alias) for name, alias in zip(names, aliases)}
+
+
+def _copy_files(batches: Iterable[pa.RecordBatch], source_uri: str, target_uri: str) -> Iterator[pa.RecordBatch]:
+    (sources, source_dir), (targets, target_dir) = open_in_task(source_uri), open_in_task(target_uri)
+    targets.create_dir(target_dir)
+    for batch in batches:
+        for name, alias in zip(batch["name"].to_pylist(), batch["alias"].to_pylist()):
+            with sources.open_input_stream(f"{source_dir}/{name}", compression=None) as source:
+                with targets.open_output_stream(f"{target_dir}/{alias}", compression=None) as target:
+                    shutil.copyfileobj(source, target, 2**20)
+        yield batch
+
+
+def _names_by_path(spark: SparkSession, places: dict[str, tuple[Folder, str]]) -> DataFrame:
+    roots = {parent: unquote(urlsplit(parent.uri()).path) for parent in {parent for parent, _ in places.values()}}
+    paths = [f"{roots[parent].rstrip('/')}/{name}" for parent, name in places.values()]
+    columns = {"file_name": pa.array(places.keys(), pa.string()), "file_path": pa.array(paths, pa.string())}
+    return spark.createDataFrame(pa.table(columns))
+
+
+def _plain_path(uri: Column) -> Column:
     # In a path, unlike in a query string, a plus sign stands for itself.
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(F.regexp_replace(uri, r"\A[^/]*(?://[^/]*)?", ""), F.lit("+"), F.lit("%2B")))

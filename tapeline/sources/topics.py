@@ -6,6 +6,7 @@ Both give rows of ``msg_offset``, ``received_at``, ``key``, ``headers`` and ``pa
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -13,17 +14,26 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tapeline.storage.scratch import materialize
 from tapeline.storage.tables import Table
 
 TOPIC_SCHEMA = "msg_offset bigint, received_at timestamp, key string, headers map<string, string>, payload string"
 
+# A backlog is taken in micro-batches of about this much.
+BATCH_BYTES, BATCH_MESSAGES = 2**30, 10_000_000
+
 
 class Topic(Protocol):
+    partitions: int
+
     def read(self) -> DataFrame:
         """The messages from the earliest offset to the present end."""
 
     def read_stream(self) -> DataFrame:
-        """The messages from the earliest offset on, as a stream."""
+        """The messages from the earliest offset on, as a stream of bounded micro-batches in offset order."""
+
+    def partition_streams(self) -> list[DataFrame]:
+        """The same messages as one stream per partition."""
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages so that those with one key keep their order."""
@@ -35,8 +45,11 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as a table. Offsets rise in the order of publishing and have gaps."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, TOPIC_SCHEMA)
+    partitions = 1
+
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES):
+        self.table = Table(spark, path, TOPIC_SCHEMA, stream_order="msg_offset")
+        self.batch_bytes = batch_bytes
 
     def exists(self) -> bool:
         return self.table.exists()
@@ -48,7 +61,10 @@ class FolderTopic:
         return self.table.read()
 
     def read_stream(self) -> DataFrame:
-        return self.table.read_stream()
+        return self.table.read_stream(self.batch_bytes)
+
+    def partition_streams(self) -> list[DataFrame]:
+        return [self.read_stream()]
 
     def publish(self, messages: DataFrame) -> None:
         self.table.append(_with_offsets(messages, self.next_offset()))
@@ -65,8 +81,8 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. The session needs Spark's Kafka connector; ``options`` are passed on to it.
 
-    With several ``partitions``, ``msg_offset`` interleaves theirs: it is unique, and rises within each. Jobs that judge
-    lateness in one global order need a single partition; ``streaming.watermarked`` serves the other case.
+    With several ``partitions``, ``msg_offset`` interleaves theirs: it is unique, and rises within each. Unless
+    ``ordered``, every task publishes at once, and only the messages' headers tell their order.
     """
 
     spark: SparkSession
@@ -74,31 +90,47 @@ class KafkaTopic:
     name: str
     partitions: int = 1
     options: dict[str, str] = field(default_factory=dict, repr=False)
+    ordered: bool = True
 
     def read(self) -> DataFrame:
-        return self._load(self.spark.read)
+        return self._load(self.spark.read, subscribe=self.name)
 
     def read_stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
+        return self._load(self.spark.readStream, subscribe=self.name, maxOffsetsPerTrigger=BATCH_MESSAGES)
+
+    def partition_streams(self) -> list[DataFrame]:
+        share = BATCH_MESSAGES // self.partitions
+        assignments = (json.dumps({self.name: [number]}) for number in range(self.partitions))
+        return [self._load(self.spark.readStream, assign=own, maxOffsetsPerTrigger=share) for own in assignments]
 
     def publish(self, messages: DataFrame) -> None:
-        writer = to_kafka_records(messages, self.partitions).write.format("kafka")
+        writer = to_kafka_records(messages, self.partitions, self.ordered).write.format("kafka")
         writer.options(**self._connection(), topic=self.name).save()
 
     def replace(self, messages: DataFrame) -> None:
-        if not self.read().isEmpty():
-            raise RuntimeError(f"topic {self.name!r} holds messages; have the broker's operator empty it first")
-        self.publish(messages)
+        """A broker forgets nothing on request, so this finishes what a broken-off run with these messages began."""
+        self.publish(unpublished(messages, self.read()))
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        options = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
+    def _load(self, reader: DataFrameReader | DataStreamReader, **options) -> DataFrame:
+        tasks = self.spark.sparkContext.defaultParallelism
+        options |= {"startingOffsets": "earliest", "includeHeaders": "true", "minPartitions": tasks}
         records = reader.format("kafka").options(**(options | self._connection())).load()
         return from_kafka_records(records, self.partitions)
 
 
+def unpublished(messages: DataFrame, published: DataFrame) -> DataFrame:
+    """The messages that a topic still lacks, told by headers and payload. Fails if it holds any others."""
+    identity = F.sha2(F.to_json(F.struct(F.array_sort(F.map_entries("headers")).alias("headers"), "payload")), 256)
+    wanted = messages.withColumn("identity", identity)
+    present = materialize(published.select(identity.alias("identity")))
+    if not present.join(wanted, "identity", "left_anti").isEmpty():
+        raise RuntimeError("the topic holds other messages; have the broker's operator empty it first")
+    return wanted.join(present, "identity", "left_anti").drop("identity")
+
+
 def from_kafka_records(records: DataFrame, partitions: int = 1) -> DataFrame:
     """The Kafka connector's rows as messages."""
     offset = F.when(F.col("partition") < partitions, F.col("offset") * partitions + F.col("partition"))
@@ -116,21 +148,19 @@ def from_kafka_records(records: DataFrame, partitions: int = 1) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame, partitions: int = 1) -> DataFrame:
-    """Messages as the Kafka connector's rows.
+def to_kafka_records(messages: DataFrame, partitions: int = 1, ordered: bool = True) -> DataFrame:
+    """Messages as the Kafka connector's rows, each key in one partition.
 
-    A broker keeps order only within what one producer sends to one partition, so the topic's partitions, not the
-    cluster, set how many tasks can publish.
+    A broker keeps order only within what one producer sends to one partition, so ``ordered`` messages are sent by one
+    task per partition. Others are sent from wherever they are, without a shuffle.
     """
     headers = F.transform(
         F.map_entries("headers"), lambda h: F.struct(h["key"].alias("key"), h["value"].cast("binary").alias("value"))
     )
-    return (
-        messages.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)))
-        .repartitionById(partitions, "partition")
-        .sortWithinPartitions("position")
-        .select("partition", "key", F.col("payload").alias("value"), headers.alias("headers"))
-    )
+    routed = messages.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)))
+    if ordered:
+        routed = routed.repartitionById(partitions, "partition").sortWithinPartitions("position")
+    return routed.select("partition", "key", F.col("payload").alias("value"), headers.alias("headers"))
 
 
 def _with_offsets(messages: DataFrame, first_offset: int) -> DataFrame:

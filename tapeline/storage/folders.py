@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import re
+import time
 import uuid
+from typing import TextIO
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +39,25 @@ class Folder:
         listing = _java(self.spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return [match[1] for match in re.finditer(rf"/({pattern})[,}}]", listing)]
 
+    def file_sizes(self) -> dict[str, int]:
+        """The size of every file at any depth, by its relative name. No name counts as hidden."""
+        sizes = {}
+        for status in self._files.listStatus(self._hadoop_path):
+            name = status.getPath().getName()
+            if status.isDirectory():
+                sizes |= {f"{name}/{inner}": size for inner, size in (self / name).file_sizes().items()}
+            else:
+                sizes[name] = status.getLen()
+        return sizes
+
+    def size(self) -> int:
+        return self._files.getContentSummary(self._hadoop_path).getLength()
+
+    def new_text_file(self) -> TextIO:
+        """Create a UTF-8 file under a fresh name, to be written from where the job was submitted."""
+        stream = self._files.create((self / f"{uuid.uuid4().hex}.txt")._hadoop_path, False)
+        return io.TextIOWrapper(io.BufferedWriter(_JavaOutput(stream), 2**20), encoding="utf-8")
+
 
 class OwnFolder(Folder):
     """A folder under a name made up just now. Only such folders are ever moved or removed by this library."""
@@ -49,6 +71,13 @@ class OwnFolder(Folder):
             raise OSError(f"could not rename {self.path} to {target.path}")
         self.path, self._hadoop_path = target.path, target._hadoop_path
 
+    def date_in_name_order(self) -> None:
+        """Give the files rising modification times, which is the order in which a file stream takes them."""
+        millis = 0
+        for name in sorted(self.names(r"part-[\w.-]+"), key=lambda name: list(map(int, re.findall(r"\d+", name)))):
+            millis = max(millis + 1, time.time_ns() // 10**6)
+            self._files.setTimes((self / name)._hadoop_path, millis, -1)
+
     def remove(self) -> None:
         self._files.delete(self._hadoop_path, True)
 
@@ -56,5 +85,21 @@ class OwnFolder(Folder):
         self._files.deleteOnExit(self._hadoop_path)
 
 
+class _JavaOutput(io.RawIOBase):
+    def __init__(self, stream):
+        self._stream = stream
+
+    def writable(self) -> bool:
+        return True
+
+    def write(self, data) -> int:
+        self._stream.write(bytes(data))
+        return len(data)
+
+    def close(self) -> None:
+        self._stream.close()
+        super().close()
+
+
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)

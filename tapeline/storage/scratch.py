@@ -42,15 +42,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     shuffles. The files last until the enclosing :func:`scratch_scope` ends, or else until the application does.
     """
     spark = rows.sparkSession
-    folder = OwnFolder(shared_folder(spark), "scratch")
-    rows.write.options(**UNMARKED).parquet(folder.path)
-    if (scope := _scope.get()) is None:
-        folder.remove_at_exit()
-    else:
-        scope.append(folder)
+    with scratch_folder(spark) as folder:
+        rows.write.options(**UNMARKED).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[OwnFolder]:
+    """A fresh path for the block to create and fill. It lasts as long as what :func:`materialize` writes."""
+    folder = OwnFolder(shared_folder(spark), "scratch")
+    try:
+        yield folder
+    finally:
+        if (scope := _scope.get()) is None:
+            folder.remove_at_exit()
+        else:
+            scope.append(folder)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what the block materializes when it ends, so that a long-lived application does not fill the folder."""

@@ -9,7 +9,10 @@ The table's rows are the commits of its latest generation; replacing the rows st
 work that a commit holds, such as a micro-batch, so that doing the work again writes nothing. Like a streaming
 checkpoint, a table needs a file system that renames atomically, and one writer at a time.
 
-Replaced generations are left in place for readers that are still at work, and for the storage's retention rules.
+A stream that runs for good must not leave a folder per micro-batch. So a batch without rows leaves none, and a few
+small commits of one stream are merged into one, then a few of those, and so on.
+
+A table object only ever removes folders that it wrote itself. What earlier runs left is listed by ``replaced_paths``.
 """
 
 from __future__ import annotations
@@ -24,24 +27,43 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tapeline.storage.folders import UNMARKED, Folder, OwnFolder
 
-# How many upserts a table that is cheap to rewrite should take between compactions.
+# How many commits a table that is cheap to rewrite should gather between compactions.
 SMALL_TABLE_UPSERTS = 24
+# This many commits of a stream are merged at a time, unless they are already worth a folder each.
+MERGE_COMMITS, MERGE_BYTES = 8, 2**30
+# Files of more bytes than this hold rows, not just a schema.
+SCHEMA_ONLY_BYTES = 2**12
 
-COMMIT_NAME = re.compile(r"commit=(\d+)-(\d+)-([\w.-]*)")
+COMMIT_NAME = re.compile(r"commit=(\d+)-(\d+)-([\w.-]*)(?:~(\d+))?")
+BATCH_TOKEN = re.compile(r"batch-(?P<batch>\d+)-of-(?P<stream>[^_]+)")
 
 
 class Commit(NamedTuple):
+    """It stands for the commits from ``since`` to ``number``: just itself, unless it is a merger."""
+
     generation: int
     number: int
     token: str
+    since: int
 
     @property
     def name(self) -> str:
-        return f"commit={self.generation:09d}-{self.number:09d}-{self.token}"
+        merged = f"~{self.since}" if self.since < self.number else ""
+        return f"commit={self.generation:09d}-{self.number:09d}-{self.token}{merged}"
+
+    def holds(self, token: str) -> bool:
+        """Whether this commit shows some work to be done. A stream's batches are done in order."""
+        own, other = BATCH_TOKEN.match(self.token), BATCH_TOKEN.match(token)
+        if own and other:
+            return own["stream"] == other["stream"] and int(own["batch"]) >= int(other["batch"])
+        return token != "" and token == self.token
 
 
 class Table:
-    """A folder of files with a declared schema, to which rows are appended or in which they are replaced."""
+    """A folder of files with a declared schema, to which rows are appended or in which they are replaced.
+
+    With ``stream_order``, each write is cut into files by ranges of that column, and streams take them in that order.
+    """
 
     def __init__(
         self,
@@ -51,6 +73,7 @@ class Table:
         *,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        stream_order: str | None = None,
         file_format: str = "parquet",
         options: dict[str, str] | None = None,
     ):
@@ -59,50 +82,77 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
+        self.stream_order = stream_order
         self.file_format = file_format
         self.options = options or {}
+        self._written: dict[Commit, OwnFolder] = {}
 
     def commits(self) -> list[Commit]:
         """Every commit, oldest first, replaced generations included."""
         matches = (COMMIT_NAME.fullmatch(name) for name in self.folder.names(COMMIT_NAME.pattern))
-        return sorted(Commit(int(match[1]), int(match[2]), match[3]) for match in matches)
+        return sorted(Commit(int(match[1]), int(match[2]), match[3], int(match[4] or match[2])) for match in matches)
 
     def exists(self) -> bool:
         return bool(self.commits())
 
     def read(self) -> DataFrame:
         """The current rows. A table that was never written is empty."""
-        return self._load(_current(self.commits())).drop("commit")
+        return self._rows(_current(self.commits()))
 
     def read_some(self, wanted: Callable[[str], bool]) -> DataFrame:
         """The rows of the current commits whose token is wanted. The others are not even listed."""
         return self._load([commit for commit in _current(self.commits()) if wanted(commit.token)]).drop("commit")
 
-    def read_stream(self) -> DataFrame:
-        """The current rows and all that are appended later, as a stream."""
+    def read_stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The current rows and all that are appended later, as a stream. It fails if they are replaced or merged."""
         generation = max((commit.generation for commit in self.commits()), default=0)
-        reader = self.spark.readStream.format(self.file_format).schema(self.schema).options(**self.options)
-        return reader.load(f"{self.folder.path}/commit={generation:09d}-*")
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        reader = self.spark.readStream.format(self.file_format).schema(self.schema).options(**self.options, **limit)
+        commit = F.regexp_extract("_metadata.file_path", ".*/commit=([^/]+)", 1)
+        age = generation - F.substring_index(commit, "-", 1).cast("int")
+        lost = F.raise_error(f"{self.folder.path} was replaced or merged; its readers must start afresh")
+        current = F.when(age > 0, False).when((age == 0) & ~commit.contains("~"), True).otherwise(lost)
+        return reader.load(f"{self.folder.path}/commit=*").where(current).select(*self.schema.names)
 
     def append(self, rows: DataFrame, token: str = "") -> None:
-        """Add rows, unless a commit already carries this token."""
-        self._commit(rows, token, replace=False)
+        """Add rows, unless the work that the token names is done already."""
+        if not self.holds(token):
+            self._commit(rows, token)
+            self._merge_batches()
 
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Swap in new rows. ``check`` sees them as written and can raise to leave the old ones in place."""
         self._commit(rows, "", replace=True, check=check)
 
-    def _commit(
-        self, rows: DataFrame, token: str, replace: bool, check: Callable[[DataFrame], None] | None = None
-    ) -> OwnFolder | None:
+    def holds(self, token: str) -> bool:
+        return token != "" and any(commit.holds(token) for commit in self.commits())
+
+    def discard_replaced(self) -> None:
+        """Remove the replaced commits that this object wrote, except those that are the record of a named load."""
+        for commit in self._written.keys() - _current(self.commits()):
+            if not commit.token or BATCH_TOKEN.match(commit.token):
+                self._written.pop(commit).remove()
+
+    def replaced_paths(self) -> list[str]:
+        """The folders that no longer count, for whoever looks after the storage to expire."""
         commits = self.commits()
-        if token and any(commit.token == token for commit in commits):
-            return None
-        if commits:
-            commit = Commit(commits[-1].generation + replace, commits[-1].number + 1, token)
-        else:
-            commit = Commit(0, 0, token)
-        if not COMMIT_NAME.fullmatch(commit.name):
+        return sorted(f"{self.folder.path}/{commit.name}" for commit in set(commits) - set(_current(commits)))
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        token: str,
+        *,
+        replace: bool = False,
+        since: int | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        last = max(self.commits(), default=None)
+        generation, number = (last.generation + replace, last.number + 1) if last else (0, 0)
+        if replace and not token and last and BATCH_TOKEN.match(last.token):
+            token = last.token
+        commit = Commit(generation, number, token, number if since is None else since)
+        if not re.fullmatch(r"[\w.-]*", token):
             raise ValueError(f"a token may hold only word characters, dots and dashes: {token!r}")
 
         staged = OwnFolder(self.folder / "_staging", "write")
@@ -110,10 +160,38 @@ class Table:
         laid_out.write.save(staged.path, self.file_format, partitionBy=self.partition_by, **UNMARKED, **self.options)
         if check:
             check(self._reader(self.schema).load(staged.path))
+        if not replace and BATCH_TOKEN.match(token) and self._is_empty(staged):
+            staged.remove()
+            return
+        if self.stream_order:
+            staged.date_in_name_order()
         staged.move_to(self.folder / commit.name)
-        return staged
+        self._written[commit] = staged
+
+    def _is_empty(self, staged: OwnFolder) -> bool:
+        return staged.size() <= SCHEMA_ONLY_BYTES and self._reader(self.schema).load(staged.path).isEmpty()
+
+    def _merge_batches(self) -> None:
+        """While the latest commits are this object's own, of one stream and merged equally often, make one of them."""
+        while len(self._written) >= MERGE_COMMITS:
+            run = _current(self.commits())[-MERGE_COMMITS:]
+            own = [commit for commit in run if commit in self._written and run[-1].holds(commit.token)]
+            alike = len(own) == MERGE_COMMITS and len({commit.number - commit.since for commit in run}) == 1
+            if not alike or sum(self._written[commit].size() for commit in run) > MERGE_BYTES:
+                return
+            self._commit(self._rows(run).hint("rebalance"), self._merged_token(run), since=run[0].since)
+            for commit in run:
+                self._written.pop(commit).remove()
+
+    def _merged_token(self, commits: list[Commit]) -> str:
+        return commits[-1].token
+
+    def _rows(self, commits: list[Commit]) -> DataFrame:
+        return self._load(commits).drop("commit")
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
+        if self.stream_order:
+            return rows.orderBy(self.stream_order)
         if self.partition_by:
             # Gathers each small partition into one file, and splits a hot one over as many tasks as it needs.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -155,8 +233,7 @@ class KeyedTable(Table):
         self.precedence = F.split_part("commit", F.lit("-"), F.lit(2)).cast("int") if precedence is None else precedence
         self.compact_every = compact_every
 
-    def read(self) -> DataFrame:
-        commits = _current(self.commits())
+    def _rows(self, commits: list[Commit]) -> DataFrame:
         rows = self._load(commits)
         if len(commits) > 1:
             winners = [F.max_by(name, "_rank").alias(name) for name in self.schema.names if name not in self.keys]
@@ -168,6 +245,7 @@ class KeyedTable(Table):
         self.append(rows, token)
         if self.compact_every and len(_current(self.commits())) > self.compact_every:
             self.compact()
+            self.discard_replaced()
 
     def compact(self) -> None:
         """Rewrite the winners as a new generation."""
@@ -177,23 +255,23 @@ class KeyedTable(Table):
 class StateTable(Table):
     """What a stream carries from one micro-batch to the next, rewritten by each."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, schema)
-        self._written: list[OwnFolder] = []
-
     def before(self, token: str) -> DataFrame:
         """The state that a micro-batch starts from, even if an earlier try of it has already saved its own."""
         return self._load(_current([commit for commit in self.commits() if commit.token != token])).drop("commit")
 
     def save(self, rows: DataFrame, token: str) -> DataFrame:
         """Save a micro-batch's state and read it back. Of the states that this object saved, the last two stay."""
-        written = self._commit(rows, token, replace=True)
-        if written:
-            self._written.append(written)
-        while len(self._written) > 2:
-            self._written.pop(0).remove()
+        if not self.holds(token):
+            self._commit(rows, token, replace=True)
+        for commit in sorted(self._written)[:-2]:
+            self._written.pop(commit).remove()
         return self.read()
 
 
 def _current(commits: list[Commit]) -> list[Commit]:
-    return [commit for commit in commits if commit.generation == commits[-1].generation]
+    """The commits of the latest generation that no merger stands for."""
+    current: list[Commit] = []
+    for commit in reversed(commits):
+        if commit.generation == commits[-1].generation and (not current or commit.number < current[-1].since):
+            current.append(commit)
+    return current[::-1]

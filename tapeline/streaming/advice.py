@@ -1,7 +1,7 @@
 """The live trend jobs: from a stream of ticks or tick messages to bars, averages, advice and chart points.
 
-Each micro-batch must hold later ``seq`` or ``msg_offset`` values than the one before. Every job can be stopped and
-started again without losing or repeating a row. ``state_dir`` and ``every`` are as in ``runner.start_query``.
+A job that closes windows fails if ``seq`` or ``msg_offset`` goes back between micro-batches. Every job can be stopped
+and started again without losing or repeating a row. ``state_dir`` and ``every`` are as in ``runner.start_query``.
 """
 
 from __future__ import annotations
@@ -57,17 +57,26 @@ def start_live_advice(
     charted_symbol: str,
     quarantine: RowSink,
     state_dir: str,
+    ticker: RowSink | None = None,
     rule: TrendRule = DEFAULT_RULE,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """The main job: Buy and Sell advice for every symbol and, from the same read, one symbol's chart points."""
+    """The main job: Buy and Sell advice for every symbol and, from the same read, one symbol's chart points.
+
+    ``charts`` gets each distinct point. ``ticker``, if given, gets the point of every message, resent ones too.
+    """
     tracker = TrendTracker(messages.sparkSession, state_dir, rule)
     chart = _charting(charts, charted_symbol)
 
     def handle(ticks: DataFrame, token: str) -> None:
         advice.append(advice_records(signals(tracker.advance(ticks, token)), rule.spans), token)
 
-    return start_job(messages, decoding(quarantine, handle, chart), "live_advice", state_dir, every)
+    def pass_on(ticks: DataFrame, token: str) -> None:
+        points = ticks.where(F.col("symbol") == charted_symbol).select("symbol", "timestamp_str", "last_price")
+        ticker.append(points, token)
+
+    branches = [handle, chart] if ticker is None else [handle, chart, pass_on]
+    return start_job(messages, decoding(quarantine, *branches), "live_advice", state_dir, every)
 
 
 def start_live_ticker(
@@ -184,6 +193,6 @@ def _charting(charts: ChartSink, symbol: str) -> BatchHandler:
     charts.create_index(index_name)
 
     def handle(ticks: DataFrame, token: str) -> None:
-        charts.upsert(chart_documents(ticks.where(F.col("symbol") == symbol), F.lit(index_name)))
+        charts.upsert(chart_documents(ticks.where(F.col("symbol") == symbol), F.lit(index_name)), token)
 
     return handle

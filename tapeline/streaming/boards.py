@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tapeline.functions.times import parse_bound
 from tapeline.operators.advisories import actionable_advisories
 from tapeline.operators.ticks import usable_ticks
+from tapeline.storage.scratch import materialize
 from tapeline.storage.tables import SMALL_TABLE_UPSERTS, KeyedTable
-from tapeline.streaming.runner import start_job, state_stores
+from tapeline.streaming.runner import DEFAULT_STATE_PARTITIONS, start_job, state_stores
 
 
 def latest_price_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -59,7 +60,12 @@ def current_advisory_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_current_advisories(
-    messages: DataFrame, *, standing: KeyedTable, state_dir: str, every: timedelta | None = None
+    messages: DataFrame,
+    *,
+    standing: KeyedTable,
+    state_dir: str,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep each symbol's advice for its latest window. A correction replaces it; news of an older window does not."""
     updates = (
@@ -74,9 +80,8 @@ def start_current_advisories(
     )
 
     def handle(changed: DataFrame, token: str) -> None:
-        # No token: the rows are totals, so writing them twice is harmless, and skipping a retried batch would leave
-        # Spark's own state uncommitted.
-        standing.upsert(changed)
+        # Computed even if the table has this batch already, or Spark's own state would stay uncommitted.
+        standing.upsert(materialize(changed), token)
 
-    with state_stores(messages.sparkSession):
+    with state_stores(messages.sparkSession, state_partitions):
         return start_job(updates, handle, "current_advisories", state_dir, every, mode="update")

@@ -20,18 +20,21 @@ from tapeline.operators.lateness import DEFAULT_DELAY, arrived_before, window_cl
 from tapeline.operators.trend import DEFAULT_SPANS, Spans, continue_trend, final_state, new_bars, trend_schema
 from tapeline.storage.folders import Folder
 from tapeline.storage.tables import StateTable
-
-# A seq for what earlier micro-batches have seen: it precedes every tick of the present one.
-EARLIER = -(2**63)
+from tapeline.streaming.arrival import EARLIER, PROGRESS, partition_of, save_in_order, state_rows
 
 
 @dataclass(frozen=True)
 class TrendRule:
-    """How live ticks become a trend: the windows, how long to wait for stragglers, and the averages' spans."""
+    """How live ticks become a trend: the windows, how long to wait for stragglers, and the averages' spans.
+
+    A topic of several ``partitions`` must be keyed by symbol. Each partition then closes the windows of its own
+    symbols, so none loses anything by lagging behind the others.
+    """
 
     windows: Windows = FIVE_MINUTES
     delay: timedelta = DEFAULT_DELAY
     spans: Spans = DEFAULT_SPANS
+    partitions: int = 1
 
 
 DEFAULT_RULE = TrendRule()
@@ -45,35 +48,42 @@ class BarCloser:
     when a batch ends its pane is added to the others that have ``closed`` by then.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, windows: Windows, delay: timedelta):
-        self.windows, self.panes = windows, Windows(windows.step)
+    def __init__(self, spark: SparkSession, state_dir: str, windows: Windows, delay: timedelta, partitions: int = 1):
+        self.windows, self.panes, self.partitions = windows, Windows(windows.step), partitions
         self._waits = {f"closing_{turn}": delay + turn * windows.step for turn in range(windows.overlap)}
         schema = f"symbol string, window_start timestamp, {BAR_MEASURES}, latest_time timestamp, missed int, closed int"
-        self._state = _state_table(spark, state_dir, "panes", map(micros, (windows.size, windows.step, delay)), schema)
+        settings = [*map(micros, (windows.size, windows.step, delay)), *([partitions] if partitions > 1 else [])]
+        self._state = _state_table(spark, state_dir, "panes", settings, f"{schema}, {PROGRESS}")
 
     def advance(self, ticks: DataFrame, token: str) -> DataFrame:
         """Take in the next usable ticks, and return the bars whose windows they close."""
-        panes = self._state.save(self._add_ticks(self._state.before(token), ticks), token)
+        grown = self._add_ticks(state_rows(self._state.before(token)), ticks)
+        panes = save_in_order(self._state, grown, ticks, token, self.partitions)
+        if self.partitions > 1:
+            _require_keyed(panes)
         missed, closed = F.col("missed"), F.col("closed")
         bars = panes.where(missed < closed)
         if self.windows.overlap > 1:
             newly_closed = F.slice(self.windows.starts("window_start"), missed + 1, closed - missed)
             bars = merge_panes(bars, F.explode(newly_closed))
-        return bars.drop("latest_time", "missed", "closed").withColumn("window_end", self.windows.end())
+        return bars.drop("partition", "latest_time", "missed", "closed").withColumn("window_end", self.windows.end())
 
     def _add_ticks(self, panes: DataFrame, ticks: DataFrame) -> DataFrame:
-        still_open = panes.where(F.col("closed") < self.windows.overlap).drop("missed", "closed")
-        parts = tick_bars(ticks, self.panes, F.col("event_time").alias("latest_time"), "seq").unionByName(
-            still_open.withColumn("seq", F.lit(EARLIER))
+        still_open = panes.where(F.col("closed") < self.windows.overlap).drop("partition", "missed", "closed")
+        parts = (
+            tick_bars(ticks, self.panes, F.col("event_time").alias("latest_time"), "seq")
+            .unionByName(still_open.withColumn("seq", F.lit(EARLIER)))
+            .select("*", partition_of("last_seq", self.partitions))
         )
-        closings = window_closings(parts.withColumnRenamed("latest_time", "event_time"), self.panes, self._waits)
+        timed = parts.withColumnRenamed("latest_time", "event_time")
+        closings = window_closings(timed, self.panes, self._waits, ["partition"])
         missed = sum((~arrived_before(name)).cast("int") for name in self._waits)
         closed = sum(F.col(name).isNotNull().cast("int") for name in self._waits)
         return (
-            parts.join(closings, "window_start", "left")
+            parts.join(closings, ["partition", "window_start"], "left")
             .withColumns({"missed": missed, "closed": closed})
             .where(F.col("missed") < self.windows.overlap)
-            .groupBy("symbol", "window_start", "missed", "closed")
+            .groupBy("partition", "symbol", "window_start", "missed", "closed")
             .agg(*merged_measures(), F.max("latest_time").alias("latest_time"))
         )
 
@@ -83,7 +93,7 @@ class TrendTracker:
 
     def __init__(self, spark: SparkSession, state_dir: str, rule: TrendRule = DEFAULT_RULE):
         self.spans = rule.spans
-        self._closer = BarCloser(spark, state_dir, rule.windows, rule.delay)
+        self._closer = BarCloser(spark, state_dir, rule.windows, rule.delay, rule.partitions)
         self._trend = _state_table(spark, state_dir, "trend", rule.spans, trend_schema(rule.spans))
         self._is_live = F.lit(True)
 
@@ -102,10 +112,18 @@ class TrendTracker:
         """Take in the next usable ticks, and return the trend of the windows that they close."""
         closed = self._closer.advance(ticks, token).where(self._is_live)
         bars = closed.select("symbol", "window_start", "window_end", "close_price")
+        if bars.isEmpty():
+            return bars.limit(0).to(self._trend.schema)
         state = final_state(self._trend.before(token), self.spans)
         return new_bars(self._trend.save(continue_trend(bars, state, self.spans), token))
 
 
+def _require_keyed(panes: DataFrame) -> None:
+    strays = panes.groupBy("symbol").agg((F.min("partition") < F.max("partition")).alias("strays")).where("strays")
+    if stray := strays.first():
+        raise ValueError(f"{stray.symbol} comes from several partitions; key the topic by symbol")
+
+
 def _state_table(spark: SparkSession, state_dir: str, kind: str, settings: Iterable[int], schema: str) -> StateTable:
     """State means nothing under other settings than it was saved with, so its folder is named after them."""
     name = "-".join([kind, *map(str, settings)])

@@ -51,8 +51,8 @@ def start_advisory_fills(
         advisories = actionable_advisories(batch.where(F.col("msg_offset").isNotNull()))
         together(
             spark,
-            lambda: advisory_log.append(advisories.withColumnRenamed("received_at", "time"), times, token),
-            lambda: tick_log.append(batch.where(F.col("seq").isNotNull()), times, token),
+            lambda: advisory_log.record(advisories.withColumnRenamed("received_at", "time"), times, token),
+            lambda: tick_log.record(batch.where(F.col("seq").isNotNull()), times, token),
         )
         waiting, candidates = advisory_log.within(times.widened(wait)), tick_log.within(times.widened(wait, wait))
         fills.upsert(first_fills(waiting, candidates, wait), token)

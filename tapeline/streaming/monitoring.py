@@ -23,7 +23,7 @@ def feed_health_table(spark: SparkSession, path: str) -> KeyedTable:
         "minute_start timestamp, message_count bigint, valid_count bigint, symbol_count bigint, delayed_count bigint, "
         "max_lag_ms bigint"
     )
-    return KeyedTable(spark, path, schema, ["minute_start"], compact_every=SMALL_TABLE_UPSERTS)
+    return KeyedTable(spark, path, schema, ["minute_start"])
 
 
 def start_feed_health(
@@ -43,7 +43,7 @@ def start_feed_health(
 
     def handle(batch: DataFrame, token: str) -> None:
         if minutes := time_range(batch, floor_time("received_at", MINUTE)):
-            tallies.append(minute_tallies(check_messages(batch), tolerated_lag), minutes, token)
+            tallies.record(minute_tallies(check_messages(batch), tolerated_lag), minutes, token)
             health.upsert(minute_health(tallies.within(minutes)), token)
 
     return start_job(messages, handle, "feed_health", state_dir, every)

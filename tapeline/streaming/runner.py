@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from datetime import timedelta
@@ -16,6 +16,7 @@ from tapeline.storage.scratch import scratch_scope
 BatchHandler = Callable[[DataFrame, str], None]
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+DEFAULT_STATE_PARTITIONS = 16
 ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -55,15 +56,25 @@ def start_job(
     return started.result()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
-def state_stores(spark: SparkSession, settings: dict[str, str] | None = None) -> Iterator[None]:
+def state_stores(spark: SparkSession, partitions: int, settings: dict[str, str] | None = None) -> Iterator[None]:
     """Set up Spark's own state stores for the query that the block starts, leaving the session as it was.
 
-    Every store commits in every micro-batch and none is ever coalesced, so there are no more of them than cores.
+    The query's checkpoint keeps the number of ``partitions`` for good, so choose it for the load that is to come.
+    Every store commits in every micro-batch, however little it holds.
     """
     with _settings_lock:
-        stores = min(int(spark.conf.get(PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
-        changes = {PARTITIONS_SETTING: stores, **(settings or {})}
+        changes = {PARTITIONS_SETTING: partitions, **(settings or {})}
         usual = {key: spark.conf.get(key, None) for key in changes}
         for key, value in changes.items():
             spark.conf.set(key, value)

@@ -13,7 +13,7 @@ from tapeline.functions.values import non_empty
 from tapeline.sinks.rows import RowSink
 from tapeline.storage.scratch import materialize
 from tapeline.storage.tables import StateTable
-from tapeline.streaming.closing import EARLIER
+from tapeline.streaming.arrival import EARLIER, PROGRESS, save_in_order, state_rows
 from tapeline.streaming.runner import start_job
 
 DEFAULT_PATIENCE = 30 * MINUTE
@@ -66,15 +66,15 @@ class SilenceMonitor:
 
     def __init__(self, spark: SparkSession, state_dir: str, patience: timedelta = DEFAULT_PATIENCE):
         self.state_dir, self.patience = state_dir, patience
-        self._state = StateTable(spark, f"{state_dir}/last_seen", SILENCE_SCHEMA)
+        self._state = StateTable(spark, f"{state_dir}/last_seen", f"{SILENCE_SCHEMA}, {PROGRESS}")
 
     def start(self, ticks: DataFrame, *, alerts: RowSink, every: timedelta | None = None) -> StreamingQuery:
-        """Any tick with a symbol is a sign of life. Each micro-batch must hold later ``seq`` values than the last."""
+        """Any tick with a symbol is a sign of life. The job fails if ``seq`` goes back between micro-batches."""
 
         def handle(batch: DataFrame, token: str) -> None:
             seen = _last_seen(self._state.before(token)).select(F.lit(EARLIER), "symbol", "last_seen")
-            found = self._state.save(find_silences(batch.union(seen), self.patience), token)
-            alerts.append(found.where(F.col("resumed_at").isNotNull()), token)
+            found = save_in_order(self._state, find_silences(batch.union(seen), self.patience), batch, token)
+            alerts.append(found.where(F.col("resumed_at").isNotNull()).drop("partition"), token)
 
         signs = ticks.where(non_empty("symbol")).select("seq", "symbol", "arrival_time")
         return start_job(signs, handle, "silence_alerts", self.state_dir, every)
@@ -86,4 +86,4 @@ class SilenceMonitor:
 
 
 def _last_seen(state: DataFrame) -> DataFrame:
-    return state.where(F.col("resumed_at").isNull())
+    return state_rows(state).where(F.col("resumed_at").isNull()).drop("partition")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import micros
-from tapeline.storage.tables import Table
+from tapeline.storage.tables import Commit, Table
 
 
 class TimeRange(NamedTuple):
@@ -27,23 +27,31 @@ def time_range(rows: DataFrame, time: Column | str) -> TimeRange | None:
     return None if first is None else TimeRange(first, last)
 
 
-class TimeLog:
+class TimeLog(Table):
     """An append-only table whose commits name the times that they cover.
 
     Unlike streaming state it needs no watermark: old commits cost nothing until a straggler asks for them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
+        super().__init__(spark, path, schema, sort_by=[time])
         self.time = time
-        self._table = Table(spark, path, schema)
 
-    def append(self, rows: DataFrame, times: TimeRange, token: str) -> None:
-        self._table.append(rows, f"{token}_{times.first}_{times.last}")
+    def record(self, rows: DataFrame, times: TimeRange, token: str) -> None:
+        self.append(rows, f"{token}_{times.first}_{times.last}")
 
     def within(self, times: TimeRange) -> DataFrame:
         def overlaps(token: str) -> bool:
-            _, first, last = token.rsplit("_", 2)
-            return int(first) <= times.last and times.first <= int(last)
+            first, last = _times_of(token)
+            return first <= times.last and times.first <= last
 
         bounds = (F.timestamp_micros(F.lit(bound)) for bound in times)
-        return self._table.read_some(overlaps).where(F.col(self.time).between(*bounds))
+        return self.read_some(overlaps).where(F.col(self.time).between(*bounds))
+
+    def _merged_token(self, commits: list[Commit]) -> str:
+        firsts, lasts = zip(*(_times_of(commit.token) for commit in commits))
+        return f"{commits[-1].token.rsplit('_', 2)[0]}_{min(firsts)}_{max(lasts)}"
+
+
+def _times_of(token: str) -> TimeRange:
+    return TimeRange(*map(int, token.rsplit("_", 2)[1:]))

@@ -1,15 +1,20 @@
-"""The live trend on Spark's own watermark and state store, as one streaming DataFrame.
+"""The live trend on Spark's own watermarks and state store, as one streaming DataFrame.
 
-It needs no global order of arrival, so it suits a topic of many partitions, and it can feed any streaming sink. The
-price is that the watermark moves only between micro-batches: a tick more than the delay late may be kept or dropped
-depending on where they are cut. And as that watermark starts at the epoch, a tick dated before 1970 is always late.
-Without such ticks the rows equal those of ``streaming.advice``.
+It needs no order of arrival across a topic's partitions, nor messages keyed by symbol. Each partition is a stream with
+a watermark of its own, and a window closes when the slowest has passed it. So a partition that lags loses nothing, but
+one that falls idle holds the output back, and after a restart the output waits until each has delivered a tick again.
+For a topic that is keyed by symbol, ``TrendRule.partitions`` has neither drawback.
+
+The price is that watermarks move only between micro-batches: a tick more than the delay late within its own partition
+may be kept or dropped depending on where they are cut. And as they start at the epoch, a tick dated before 1970 is
+always late. Without such ticks the rows equal those of ``streaming.advice``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,30 +23,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tapeline.operators.ema import continue_average, ema_name, previous_name
-from tapeline.operators.ticks import usable_ticks
+from tapeline.operators.ticks import check_messages, message_ticks, refused, usable_ticks
 from tapeline.operators.trend import Spans
+from tapeline.sinks.rows import RowSink
 from tapeline.streaming.closing import DEFAULT_RULE, TrendRule
-from tapeline.streaming.runner import ROCKSDB, start_query, state_stores
+from tapeline.streaming.runner import DEFAULT_STATE_PARTITIONS, ROCKSDB, start_job, start_query, state_stores
+
+FOLLOW_SLOWEST = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
 
 
-def watermarked_bars(ticks: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
-    """The closes of a stream of usable ticks; in append mode each comes once the watermark has passed its window."""
+def watermarked_bars(*partitions: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
+    """The closes of streams of usable ticks; in append mode each comes once all streams have passed its window."""
     delay, size, step = (
         f"{span.total_seconds()} seconds" for span in (rule.delay, rule.windows.size, rule.windows.step)
     )
     return (
-        ticks.withWatermark("event_time", delay)
+        reduce(DataFrame.unionByName, [ticks.withWatermark("event_time", delay) for ticks in partitions])
         .groupBy("symbol", F.window("event_time", size, step))
         .agg(F.max_by("last_price", "seq").alias("close_price"))
         .select("symbol", F.col("window.start").alias("window_start"), "close_price")
     )
 
 
-def watermarked_trend(ticks: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
-    """The averages and advice of a stream of usable ticks. It needs append mode and the RocksDB state store."""
+def watermarked_trend(*partitions: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataFrame:
+    """The averages and advice of streams of usable ticks. It needs append mode and the RocksDB state store."""
     averages = ", ".join(f"{name(span)} double" for span in rule.spans for name in (ema_name, previous_name))
     stepped = (
-        watermarked_bars(ticks, rule)
+        watermarked_bars(*partitions, rule=rule)
         .groupBy("symbol")
         .transformWithStateInPandas(
             AverageStepper(rule.spans), f"symbol string, window_start timestamp, {averages}", "Append", "None"
@@ -52,14 +60,35 @@ def watermarked_trend(ticks: DataFrame, rule: TrendRule = DEFAULT_RULE) -> DataF
 
 
 def start_watermarked_trend(
-    ticks: DataFrame, *, output_dir: str, state_dir: str, rule: TrendRule = DEFAULT_RULE, every: timedelta | None = None
+    *partitions: DataFrame,
+    output_dir: str,
+    state_dir: str,
+    rule: TrendRule = DEFAULT_RULE,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
     """Append the trend of every closed window to a plain Parquet folder, exactly once."""
-    writer = watermarked_trend(usable_ticks(ticks), rule).writeStream.format("parquet").option("path", output_dir)
-    with state_stores(ticks.sparkSession, ROCKSDB):
+    trend = watermarked_trend(*map(usable_ticks, partitions), rule=rule)
+    with state_stores(trend.sparkSession, state_partitions, ROCKSDB | FOLLOW_SLOWEST):
+        writer = trend.writeStream.format("parquet").option("path", output_dir)
         return start_query(writer, "watermarked_trend", state_dir, every)
 
 
+def start_topic_trend(
+    partitions: Sequence[DataFrame], *, quarantine: RowSink, state_dir: str, every: timedelta | None = None, **options
+) -> list[StreamingQuery]:
+    """Run :func:`start_watermarked_trend` on streams of messages, and beside it quarantine the invalid ones."""
+
+    def set_aside(messages: DataFrame, token: str) -> None:
+        quarantine.append(refused(check_messages(messages)).select("msg_offset", "reason", "payload"), token)
+
+    ticks = [message_ticks(check_messages(messages)) for messages in partitions]
+    return [
+        start_watermarked_trend(*ticks, state_dir=state_dir, every=every, **options),
+        start_job(reduce(DataFrame.unionByName, partitions), set_aside, "quarantine", f"{state_dir}/refused", every),
+    ]
+
+
 class AverageStepper(StatefulProcessor):
     """Steps a symbol's saved averages through the bars that one micro-batch closes. The state never expires."""
 

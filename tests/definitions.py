@@ -18,6 +18,7 @@ from tests.support import assert_same_rows, connect, rows_of
 
 DEFINITIONS = {
     live.live_advice_job: live.LIVE_ADVICE_SQL,
+    live.live_console_job: live.PRINTED_RECORDS_SQL,
     live.live_trend_restart: live.LIVE_TREND_SQL,
     live.live_ticker_job: live.CHARTED_INDEX_SQL,
     live.backfill_then_live: live.WARMED_UP_ADVICE_SQL,
@@ -32,6 +33,7 @@ DEFINITIONS = {
     files.file_breakout_job: files.FILE_BREAKOUTS_SQL,
     feed.decode_tick_messages: feed.DECODED_TICKS_SQL,
     feed.tick_rejects: feed.REJECTS_SQL,
+    feed.quarantine_redrive_job: feed.RETRIED_MESSAGES_SQL,
     feed.feed_quality_rollup: feed.FEED_QUALITY_SQL,
     feed.message_schema_drift: feed.KEY_PROFILE_SQL,
     trend.bars_5m: trend.BARS_SQL,

@@ -1,11 +1,18 @@
 """The command line, from a folder of files to live advice."""
 
+import json
+from collections import defaultdict
+
 import pytest
 
 from tapeline.cli import main, open_store, open_topic
+from tapeline.operators.ticks import check_messages, message_ticks
 from tapeline.plans.catalog import QUERIES
+from tapeline.sinks.chart_store import ChartStore
+from tapeline.sinks.rows import TICKER_CONSOLE, WINDOW_CONSOLE
 from tapeline.sources.tables import read_table
-from tests.support import rows_of
+from tapeline.sources.topics import FolderTopic
+from tests.support import at, messages_of, payload, rows_of
 
 DAY_FILE = """ID,SecType,Date,Last,Trading time
 AAA.FR,E,12-02-2024,100,09:00:00.000
@@ -34,10 +41,27 @@ def test_files_reach_the_advice_table_and_the_store_through_the_topic(spark, top
     assert sum(file.read_text().count('"_index":"aaa.fr"') for file in tmp_path.glob("spool/requests/*")) == 2
 
 
-def test_the_console_shows_advice_and_points_under_their_own_names(topic, tmp_path, capsys):
-    run(f"live-advice --topic {topic} --symbol AAA.FR --output {tmp_path} --state {tmp_path}/state --console")
-    shown = {block.split()[0]: block for block in capsys.readouterr().out.split("== ")[1:]}
-    assert "12-02-2024 09:05:00.000" in shown["ticker"] and "Buy" in shown["advice"]
+def printed(capsys):
+    records = defaultdict(list)
+    for line in capsys.readouterr().out.splitlines():
+        sink, record = line.split("> ", 1)
+        records[sink].append(json.loads(record))
+    return records
+
+
+def test_the_console_prints_every_signal_and_point_that_the_same_run_stores(spark, sample_dir, tmp_path, capsys):
+    messages = read_table(spark, sample_dir, "tick_messages")
+    FolderTopic(spark, f"{tmp_path}/topic").restore(messages)
+    run(f"live-advice --topic {tmp_path}/topic --symbol ZQVRA.FR --output {tmp_path} --state {tmp_path}/s --console")
+    shown, advice = printed(capsys), spark.read.parquet(f"{tmp_path}/advice").drop("commit")
+    assert sorted(tuple(record.values()) for record in shown[WINDOW_CONSOLE]) == rows_of(advice)
+    assert advice.count() > 100
+
+    ticks = message_ticks(check_messages(messages)).where("symbol = 'ZQVRA.FR'")
+    points = sorted((record["timestamp_str"], record["last_price"]) for record in shown[TICKER_CONSOLE])
+    assert points == rows_of(ticks, "timestamp_str", "last_price")
+    stored = ChartStore(spark, f"{tmp_path}/chart_store").index("zqvra.fr")
+    assert rows_of(stored, "timestamp_str", "last_price") == sorted(set(points))
 
 
 @pytest.mark.parametrize(
@@ -49,18 +73,27 @@ def test_the_other_streaming_commands_fill_their_tables(spark, topic, tmp_path,
     assert spark.read.parquet(f"{tmp_path}/{table}").count() == rows
 
 
-def test_live_advice_refuses_a_topic_without_one_order(spark, tmp_path):
-    with pytest.raises(SystemExit, match="watermarked-trend"):
-        run(f"live-advice --topic kafka://a.invalid/t?partitions=2 --symbol A --output {tmp_path} --state {tmp_path}")
+def test_a_stopped_job_can_have_its_quarantine_retried_and_its_charts_expired(spark, tmp_path, capsys):
+    texts = [payload(time=at(-20_000)), payload(), payload(price="1,5")]
+    FolderTopic(spark, f"{tmp_path}/topic").restore(messages_of(spark, texts))
+    run(f"live-advice --topic {tmp_path}/topic --symbol AAA.FR --output {tmp_path} --state {tmp_path}/state")
+    run(f"redrive-quarantine --output {tmp_path}")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/recovered_ticks"), "msg_offset", "last_price") == [(3, 1.5)]
+    run(f"expire-charts --output {tmp_path}")
+    store = ChartStore(spark, f"{tmp_path}/chart_store")
+    assert store.documents().count() == 1
+    assert capsys.readouterr().out.splitlines() == store.replaced_paths() != []
 
 
-def test_the_file_commands_write_their_tables(spark, tmp_path):
+def test_the_file_commands_write_their_tables(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "day.csv").write_text(DAY_FILE)
     run(f"csv-load --input {tmp_path}/in --output {tmp_path}/load")
     run(f"csv-to-advice --input {tmp_path}/in --symbol AAA.FR --output {tmp_path}/all")
-    run(f"file-breakouts --input {tmp_path}/in --output {tmp_path}/roots --positions 0 1 2 4 3 4 2")
-    counts = {"load/ticks": 3, "all/advice": 1, "all/ticker_points": 2, "roots/breakout_windows": 2}
+    run(f"file-breakouts --input {tmp_path}/in --output {tmp_path}/roots --positions 0 1 2 4 3 4 2 --console")
+    assert sorted(record["symbol"] for record in printed(capsys)[WINDOW_CONSOLE]) == ["AAA", "BBB"]
+    run(f"folder-intake --input {tmp_path}/in --output {tmp_path}/load")
+    counts = {"load/ticks": 3, "load/manifest": 1, "all/advice": 1, "all/ticker_points": 2, "roots/breakout_windows": 2}
     assert {table: spark.read.parquet(f"{tmp_path}/{table}").count() for table in counts} == counts
 
 

@@ -105,6 +105,54 @@ def test_loading_again_adds_only_new_files(spark, tmp_path, delivery):
     assert rows_of(refused) == [("a.csv", 7, "bad_price"), ("c.csv", 7, "bad_price")]
 
 
+def test_hidden_looking_and_empty_files_are_read_or_reported(spark, tmp_path):
+    hidden = ["_b.csv", ".c.csv", "_day/[d]*.csv", "{e}.csv"]
+    contents = dict.fromkeys(hidden, DELIVERY["a.csv"]) | {"empty.csv": [], "_SUCCESS": []}
+    folder = write_folder(tmp_path / "in", contents)
+    assert rows_of(files.take_in_folder(spark, folder, f"{tmp_path}/out")) == sorted(
+        [("_SUCCESS", "not_csv", 0, 0, 0), ("empty.csv", "no_header", 0, 0, 0)]
+        + [(name, "loaded", 7, 2, 1) for name in hidden]
+    )
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    assert rows_of(files.publish_csv_files(spark, folder, topic, f"{tmp_path}/reports")) == [("empty.csv",)]
+    assert topic.read().count() == 3 * len(hidden)
+
+    (tmp_path / "in" / "_b.csv").unlink()
+    with pytest.raises(RuntimeError, match="_b.csv"):
+        files.take_in_folder(spark, folder, f"{tmp_path}/out")
+
+
+def test_a_name_that_gave_no_rows_is_not_read_again(spark, tmp_path):
+    header, good, bad = (DELIVERY["a.csv"][line] for line in (1, 2, 6))
+    first = {"good.csv": [header, good], "bad.csv": [header, bad], "empty.csv": []}
+    for contents in first, dict.fromkeys(first, [header, good, bad]):
+        ticks = files.load_csv_ticks(spark, write_folder(tmp_path / "in", contents), f"{tmp_path}/out")
+    assert rows_of(ticks.read(), "file_name") == [("good.csv",)]
+    assert rows_of(line_quarantine(spark, f"{tmp_path}/out/quarantine").read(), "file_name") == [("bad.csv",)]
+
+
+def test_a_broken_off_load_is_finished_before_newer_files_are_taken(spark, tmp_path, monkeypatch):
+    append = Table.append
+
+    def crash_in_quarantine(table, *args):
+        if table.folder.path.endswith("quarantine"):
+            raise OSError("made-up crash")
+        append(table, *args)
+
+    first = {"a.csv": DELIVERY["a.csv"]}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Table, "append", crash_in_quarantine)
+        files.load_csv_ticks(spark, lines_of(spark, first), str(tmp_path))
+    ticks = files.load_csv_ticks(spark, lines_of(spark, first | {"c.csv": DELIVERY["a.csv"]}), str(tmp_path))
+    assert ticks.read().count() == 4
+    manifest = files.manifest_table(spark, str(tmp_path)).read()
+    assert rows_of(manifest) == [("a.csv", "loaded", 7, 2, 1), ("c.csv", "loaded", 7, 2, 1)]
+
+
+def test_an_empty_folder_has_no_lines(spark, tmp_path):
+    assert read_lines(spark, str(tmp_path)).collect() == []
+
+
 def test_files_become_advice_and_chart_points_and_a_rerun_replaces_them(spark, tmp_path, delivery):
     for _ in range(2):
         outputs = files.advise_from_csv_files(spark, delivery, f"{tmp_path}/out", "AAA.FR")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeline import schemas
-from tapeline.jobs import advisories, archive, charts, indexes
+from tapeline.jobs import advisories, archive, charts, indexes, redrive
 from tapeline.operators.ticks import first_copies
 from tapeline.operators.trend import state_schema
 from tapeline.sinks.bulk import RequestFiles, RequestLimits
@@ -165,3 +165,32 @@ def test_expiry_in_place_leaves_no_empty_index(spark, tmp_path):
     assert rows_of(report) == [("a.fr", 1, 1, at(-7 * DAY_MINUTES)), ("b.fr", 0, 1, None)]
     assert rows_of(store.documents()) == documents[:1]
     assert rows_of(store.index_names()) == [("a.fr",)]
+
+
+def test_expiry_frees_the_files_of_its_own_run_and_names_those_of_others(spark, tmp_path):
+    rows = [("a.fr", "unreadable", float(age), at(-age * DAY_MINUTES)) for age in range(20)]
+    store = ChartStore(spark, str(tmp_path))
+    store.replace(frame(spark, rows, schemas.CHART_DOCUMENTS))
+    report = charts.expire_points(store.documents(), store)
+    assert rows_of(report, "kept_count", "removed_count") == [(8, 12)]
+    assert spark.read.parquet(f"{tmp_path}/documents").count() == 8
+
+    later = ChartStore(spark, str(tmp_path))
+    charts.expire_points(later.documents(), later)
+    assert len(later.replaced_paths()) == 2 and later.documents().count() == 8
+
+
+def test_a_redrive_that_stops_midway_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    notations = {"Last": " 1,5 ", "Trading date": " 2024-02-12", "Trading time": "09:00:00 "}
+    mendable = [payload(changes=notations), payload(changes={"Trading time": "09:00:00.123456789"})]
+    hopeless = [payload(price="1,000.5"), payload(price=""), payload(changes={"Trading date": " "}), "{bad", None]
+    quarantine = message_quarantine(spark, f"{tmp_path}/quarantine")
+    quarantine.append(messages_of(spark, mendable + hopeless).withColumn("reason", F.lit("as it was")))
+    ticks = redrive.recovered_tick_table(spark, f"{tmp_path}/ticks")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(quarantine, "replace", None)
+        redrive.redrive(quarantine, ticks)
+    for _ in range(2):
+        redrive.redrive(quarantine, ticks)
+    assert rows_of(ticks.read(), "msg_offset", "event_time", "last_price") == [(1, OPEN, 1.5), (2, at(0, 0.123), 12.34)]
+    assert rows_of(quarantine.read()) == [(offset, "as it was", text) for offset, text in enumerate(hopeless, 3)]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import MINUTE, SECOND
 from tapeline.operators.lateness import delay_losses, late_ticks, on_time_ticks
-from tapeline.operators.running import GREATEST, ID_BLOCKS, LEAST, TOTAL, asof_join, with_row_number, with_running
+from tapeline.operators.running import GREATEST, LEAST, TOTAL, asof_join, with_row_number, with_running, with_slice
 from tapeline.operators.spikes import find_spikes
+from tapeline.sources.tables import read_table
 from tests.support import assert_same_rows, at, frame, rows_of, ticks_of
 
 
@@ -29,7 +30,7 @@ def test_running_folds_cross_blocks_at_every_level(spark, fold, plain, exclusive
         return plain(values) if values else None
 
     data = frame(spark, rows, "key string, position bigint, value bigint")
-    order = {"keys": ["key"], "position": F.col("position"), "blocks": ID_BLOCKS}
+    order = {"keys": ["key"], "position": F.col("position"), "blocks": (2**18, 2**41)}
     result = with_running(data, "so_far", fold, F.col("value"), exclusive=exclusive, **order)
     assert_same_rows(rows_of(result), [(*row, expected(*row[:2])) for row in rows])
 
@@ -98,3 +99,12 @@ def test_a_tick_is_late_only_once_any_symbol_has_closed_its_window(spark):
     assert rows_of(on_time_ticks(ticks), "seq") == [(1,), (2,), (3,), (4,), (7,)]
     losses = delay_losses(ticks, [0 * SECOND, 10 * SECOND, 11 * SECOND])
     assert rows_of(losses) == [(0, 7, 3, 2, 1, 1), (10, 7, 2, 2, 1, 1), (11, 7, 0, 0, 0, 0)]
+
+
+def test_ids_with_large_gaps_fall_into_a_few_even_slices_with_one_summary_each(spark, data_root):
+    ticks = read_table(spark, f"{data_root}/sf0.1", "ticks")
+    sliced, slices = with_slice(ticks, "slice", "seq")
+    summaries = rows_of(sliced.groupBy("slice").agg(F.count("*"), F.min("seq"), F.max("seq")))
+    assert len(summaries) == slices == 32
+    assert max(count for _, count, _, _ in summaries) < 1.5 * ticks.count() / slices
+    assert all(earlier[3] < later[2] for earlier, later in zip(summaries, summaries[1:]))

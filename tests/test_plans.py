@@ -1,8 +1,11 @@
 """The shape of the physical plans, which small data would never show to be wrong."""
 
+import re
+
 import pytest
 
-from tapeline.plans import archive, feed, market, trend
+from tapeline.plans import archive, charts, feed, files, market, trend
+from tapeline.storage.tables import Table
 
 
 @pytest.fixture
@@ -36,9 +39,27 @@ def test_a_message_is_parsed_once_and_without_python(plan_of):
     assert "Python" not in plan and "Arrow" not in plan
 
 
-def test_late_ticks_are_ordered_block_by_block(plan_of):
-    windows = [line for line in plan_of(archive.late_ticks).splitlines() if "Window [max(event_time" in line]
-    assert len(windows) == 1 and "windowspecdefinition(_block" in windows[0]
+def test_late_ticks_are_shuffled_once_and_ordered_slice_by_slice(plan_of):
+    plan = plan_of(archive.late_ticks)
+    assert plan.count("Exchange") == plan.count("FileScan") == plan.count("windowspecdefinition(_slice") == 1
+    assert "Join" not in plan and "SinglePartition" not in plan
+
+
+def assert_ticks_are_hashed(plan):
+    """Plans are printed from the result down, so the last aggregate is the one that takes the ticks."""
+    assert re.findall(r"\w+Aggregate", plan)[-1] == "HashAggregate"
+
+
+@pytest.mark.parametrize("query", [charts.chart_candles, market.daily_top_movers, archive.close_order_conflicts])
+def test_trade_order_needs_no_sort_of_the_ticks(plan_of, query):
+    assert_ticks_are_hashed(plan_of(query))
+
+
+@pytest.mark.parametrize("query", [files.csv_to_advice_job, files.file_breakout_job])
+def test_file_order_needs_no_sort_of_the_ticks(spark, data_root, monkeypatch, capsys, query):
+    monkeypatch.setattr(Table, "replace", lambda table, rows: "ema_38" in rows.columns and rows.explain())
+    query(spark, f"{data_root}/sf0.001")
+    assert_ticks_are_hashed(capsys.readouterr().out)
 
 
 def test_movers_are_cut_to_the_top_ten_before_an_exchange_is_gathered(plan_of):

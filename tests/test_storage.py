@@ -7,7 +7,9 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
-from tapeline.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
+from tapeline.sources.topics import FolderTopic, from_kafka_records, to_kafka_records, unpublished
+from tapeline.storage import tables
+from tapeline.storage.folders import OwnFolder
 from tapeline.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from tapeline.storage.tables import KeyedTable, StateTable, Table
 from tests.support import OPEN, frame, rows_of
@@ -65,6 +67,35 @@ def test_the_last_upsert_wins_across_compactions(spark, tmp_path, rows):
     assert table.commits()[-1].generation == 1
 
 
+def test_a_stream_s_commits_are_merged_and_its_batches_still_count_as_done(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_COMMITS", 3)
+    log, latest = Table(spark, f"{tmp_path}/log", SCHEMA), KeyedTable(spark, f"{tmp_path}/latest", SCHEMA, ["key"])
+    for batch in [*range(11), 10, 4]:
+        for table in log, latest:
+            table.append(rows(a=batch), f"batch-{batch}-of-one")
+    assert rows_of(log.read()) == rows_of(spark.read.parquet(f"{tmp_path}/log"), "key", "value")
+    assert rows_of(log.read()) == [("a", batch) for batch in range(11)] and rows_of(latest.read()) == [("a", 10)]
+    assert len(log.commits()) == len(latest.commits()) == 3
+
+    log.append(rows(), "batch-11-of-one")
+    assert len(log.commits()) == 3 and not list(tmp_path.glob("log/_staging/*"))
+
+
+def test_a_merger_that_is_broken_off_doubles_nothing_and_other_runs_are_left_alone(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_COMMITS", 2)
+    table = Table(spark, str(tmp_path), SCHEMA)
+    with monkeypatch.context() as patch:
+        patch.setattr(OwnFolder, "remove", lambda folder: None)
+        for batch in range(2):
+            table.append(rows(a=batch), f"batch-{batch}-of-one")
+    restarted = Table(spark, str(tmp_path), SCHEMA)
+    for batch in range(1, 4):
+        restarted.append(rows(a=batch), f"batch-{batch}-of-one")
+    restarted.discard_replaced()
+    assert rows_of(restarted.read()) == [("a", batch) for batch in range(4)]
+    assert len(restarted.replaced_paths()) == 2
+
+
 def test_a_precedence_overrides_the_order_of_writing(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], precedence=F.col("value"))
     table.upsert(rows(a=5))
@@ -119,3 +150,14 @@ def test_messages_survive_the_trip_through_kafka_records(spark):
     assert [tuple(row) for row in from_kafka_records(records, 3).collect()] == [(32, OPEN, "A", {"line_no": "1"}, "é")]
     with pytest.raises(Exception, match="more than 1 partition"):
         from_kafka_records(records).collect()
+
+
+def test_publishing_runs_in_many_tasks_and_can_be_finished_after_a_crash(spark):
+    outgoing = frame(spark, [(f"S{n % 7}", n, {"line_no": str(n)}, "same") for n in range(40)], OUTGOING).repartition(5)
+    assert to_kafka_records(outgoing, partitions=4).rdd.getNumPartitions() == 4
+    assert to_kafka_records(outgoing, ordered=False).rdd.getNumPartitions() == 5
+
+    rest = unpublished(outgoing, outgoing.where("position < 30"))
+    assert rows_of(rest, "position") == [(n,) for n in range(30, 40)]
+    with pytest.raises(RuntimeError, match="other messages"):
+        unpublished(outgoing, outgoing.withColumn("payload", F.lit("another")))

@@ -112,7 +112,7 @@ class TrendTracker:
         """Take in the next usable ticks, and return the trend of the windows that they close."""
         closed = self._closer.advance(ticks, token).where(self._is_live)
         bars = closed.select("symbol", "window_start", "window_end", "close_price")
-        if bars.isEmpty():
+        if self._trend.exists() and bars.isEmpty():
             return bars.limit(0).to(self._trend.schema)
         state = final_state(self._trend.before(token), self.spans)
         return new_bars(self._trend.save(continue_trend(bars, state, self.spans), token))

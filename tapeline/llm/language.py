@@ -65,7 +65,10 @@ def fit_language_model(docs: DataFrame, *, smoothing: float = 0.1, max_languages
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, the likeliest language of each whole text, and ``score``, its posterior probability.
+    """Add ``lang_pred``, the likeliest language of each whole text, and a ``score`` from 0 to 1.
+
+    The score is that language's posterior probability times the share of the text's n-grams that training has seen,
+    so a text in an unknown script scores low although some language must be the likeliest.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language. Of
     equally likely languages the first in sorted order wins. Every row is judged by itself, and existing columns of
@@ -100,10 +103,12 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
         # A character is seen once per n-gram length. Counting it once keeps the posterior from being overconfident.
         weights = np.where(columns == PRIOR_COLUMN, 1.0, counts / LONGEST_GRAM)
         joint = np.array([np.add.reduceat(row.take(columns) * weights, bounds[:-1]) for row in matrix.value])
+        sizes = np.add.reduceat(counts, bounds[:-1])
+        familiar = np.add.reduceat(counts * (matrix.value[0].take(columns) < 0), bounds[:-1]) / sizes
         lettered = np.array([bool(text) for text in texts])
         return {
             "lang_pred": names[np.where(lettered, joint.argmax(axis=0), -1)],
-            "score": lettered / np.exp(joint - joint.max(axis=0)).sum(axis=0),
+            "score": lettered * familiar / np.exp(joint - joint.max(axis=0)).sum(axis=0),
         }
 
     return per_text(predict, "lang_pred string, score double", "text")

@@ -54,7 +54,7 @@ def test_only_texts_without_a_letter_are_undetermined(awkward, model):
 
 
 def test_filter_keeps_rows_as_they_are(spark, model):
-    docs = documents(spark, ["the town", "the town", "через город", "42", None], [1, 1, None, 3, 4])
+    docs = documents(spark, ["the town", "the town", "через город", "42", None, "日本語のテキスト"], [1, 1, None, 3, 4, 5])
     assert keep_languages(docs, model).collect() == docs.collect()[:3]
     assert keep_languages(docs, model, languages=["ru"]).collect() == docs.collect()[2:3]
 

@@ -6,31 +6,35 @@
    are then neighbours, and all but those of the least document are marked.
 3. The first and last string of each bucket are compared with those of the other buckets.
 
-The buckets are taken in a few waves, each a range of the order. That bounds both the splitters that are broadcast and
-the shuffle files that exist at one time.
+Suffixes reach their bucket in two steps, so that the splitters need not all be broadcast. A bounded number of them
+cut the order into *ranges*, one per task; there the range's own splitters, which came with the shuffle, cut it into
+buckets that fit in memory. The ranges are taken in a few waves, which bounds the shuffle files that exist at a time.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from functools import reduce
+from itertools import groupby
+from math import ceil
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.llm.arrays import equal_runs
 from tapeline.llm.frames import BLOCK_BYTES, map_batches, one_per_id, per_text, row_blocks, utf8, workspace
-from tapeline.llm.suffixes import Layout, Suffixes, merge_spans, sort_bucket
+from tapeline.llm.suffixes import Layout, Router, make_bundles, merge_spans, sort_bucket, suffix_keys
 from tapeline.operators.running import with_row_number
 from tapeline.storage.scratch import materialize
 
 SAMPLES_PER_BUCKET = 32
-MAX_WAVE_BUCKETS = 2**20
-# A task gathers this many bundles before it sends them off, as one row per bucket.
-PARCEL_BUNDLES = 2**18
+# A range has this many buckets, or as many more as it takes to keep a wave's broadcast splitters within their bound.
+RANGE_BUCKETS, MAX_WAVE_RANGES = 4, 2**18
+# Bundles are routed this many at a time, and travel as one row per destination.
+ROUTED_BUNDLES = 2**15
 
+PARCELS = "part long, content binary"
 SPANS = "array<struct<start long, end long>>"
 
 
@@ -47,16 +51,14 @@ def find_repeats(docs: DataFrame, *, min_length: int = 50, bucket_suffixes: int
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).dropna()
     with workspace(spark) as keep:
         splitters = materialize(_splitters(texts, layout, bucket_suffixes))
-        buckets = splitters.count() + 1
-        per_wave = min(-(-buckets // waves), MAX_WAVE_BUCKETS)
-        found = None
+        buckets = splitters.count()
+        per_range = max(RANGE_BUCKETS, ceil(buckets / (waves * MAX_WAVE_RANGES)))
+        per_wave = per_range * ceil(buckets / (waves * per_range))
+        sorted_waves = []
         for first in range(0, buckets, per_wave):
-            end = min(first + per_wave, buckets)
-            bounds = spark.sparkContext.broadcast(_wave_bounds(splitters, layout, first, end, buckets))
-            tasks = max(spark.sparkContext.defaultParallelism, (end - first) // 8)
-            wave = materialize(_sort_buckets(_parcels(texts, layout, bounds).repartition(tasks, "bucket"), layout))
-            found = wave if found is None else found.union(wave)
-            bounds.unpersist()
+            wave = range(first, min(first + per_wave, buckets), per_range)
+            sorted_waves.append(materialize(_sort_buckets(_fill_buckets(texts, splitters, layout, wave), layout)))
+        found = reduce(DataFrame.union, sorted_waves)
         marked = found.where(F.col("edge").isNull()).select("doc_id", "span").union(_across_boundaries(found))
         return keep(marked.groupBy("doc_id").agg(_merged(F.collect_list("span")).alias("spans")))
 
@@ -99,85 +101,103 @@ def remove_repeats(docs: DataFrame, **options) -> DataFrame:
 
 
 def _splitters(texts: DataFrame, layout: Layout, bucket_suffixes: int) -> DataFrame:
-    """The ``key`` from which each ``bucket`` but the first starts. Every suffix is as likely to be sampled."""
+    """The ``key`` from which each ``bucket`` starts. Every suffix is as likely to be sampled."""
     stride = max(1, bucket_suffixes // SAMPLES_PER_BUCKET)
     first, last = F.pmod(F.xxhash64("doc_id"), F.lit(stride)).cast("int"), F.length("text") - layout.length
     drawn = texts.where(first <= last).withColumn("start", F.explode(F.sequence(first, last, F.lit(stride))))
 
     def sample_keys(batches):
         for block in row_blocks(batches):
-            suffixes = Suffixes(layout, block["doc_id"], block["start"], block["text"])
-            yield {"key": suffixes.keys(suffixes.block.bounds[:-1]).tolist()}
+            bundles = make_bundles(layout, block["doc_id"], block["start"], block["text"], layout.extremes)
+            yield {"key": [key.ljust(layout.key.itemsize, b"\0") for key in suffix_keys(layout, bundles).tolist()]}
 
     heads = drawn.withColumn("text", F.substring("text", F.col("start") + 1, layout.length))
     ranked = with_row_number(materialize(map_batches(heads, sample_keys, "key binary")), "rank", keys=[], order=["key"])
     bucket = F.expr(f"rank div {SAMPLES_PER_BUCKET}").alias("bucket")
-    return ranked.where(F.col("rank") % SAMPLES_PER_BUCKET == 0).select(bucket, "key")
-
-
-def _wave_bounds(splitters: DataFrame, layout: Layout, first: int, end: int, buckets: int) -> np.ndarray:
-    """The keys from which the buckets of a wave start, and then the key at which its last one ends."""
-    keys = splitters.where(F.col("bucket").between(first, end)).toArrow().sort_by("bucket")["key"].to_pylist()
-    size = layout.key.itemsize
-    return np.array([b""] * (first == 0) + keys + [b"\xff" * size] * (end == buckets), f"S{size}")
-
-
-def _block_suffixes(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[Suffixes]:
-    """A partition's suffixes by blocks. A longer text is taken in stretches that overlap by a head less one byte."""
+    before_all = texts.sparkSession.range(1).select("id", F.lit(layout.extremes[0]))
+    return ranked.where(F.col("rank") % SAMPLES_PER_BUCKET == 0).select(bucket, "key").union(before_all)
+
+
+def _fill_buckets(texts: DataFrame, splitters: DataFrame, layout: Layout, wave: range) -> DataFrame:
+    """Parcels of a wave's suffixes, each for one bucket. ``wave`` steps through the first buckets of its ranges."""
+    bucket, key_type = F.col("bucket"), f"S{layout.key.itemsize}"
+    outer = splitters.where(bucket.between(wave.start, wave.stop) & (bucket % wave.step == 0))
+    keys = [*outer.toArrow().sort_by("bucket")["key"].to_pylist(), layout.extremes[1]][: len(wave) + 1]
+    bounds = texts.sparkSession.sparkContext.broadcast(np.array(keys, key_type))
+
+    def send_to_ranges(batches):
+        made = (make_bundles(layout, *block, bounds.value[[0, -1]]).tobytes() for block in _stretches(batches, layout))
+        yield from _parcels(Router(layout, bounds.value), made, 0)
+
+    def send_to_buckets(batches):
+        for number, own in _unwrapped(batches):
+            if number % 2 == 0:
+                router = Router(layout, np.sort(np.frombuffer(b"".join([*own, layout.extremes[1]]), key_type)))
+            else:
+                yield from _parcels(router, own, wave[number // 2])
+
+    # A range's splitters get an even number and its suffixes the next odd one, so that the splitters come first.
+    in_range = F.expr(f"(bucket - {wave.start}) div {wave.step}")
+    inner = splitters.where(bucket.between(wave.start, wave.stop - 1)).select(2 * in_range, "key")
+    ranges = map_batches(texts, send_to_ranges, PARCELS).withColumn("part", 2 * F.col("part") + 1).union(inner)
+    in_tasks = ranges.repartitionById(len(wave), F.expr("int(part div 2)")).sortWithinPartitions("part")
+    return map_batches(in_tasks, send_to_buckets, PARCELS)
+
+
+def _stretches(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[tuple[list, list, list]]:
+    """Blocks of ids, starts and texts. A long text is taken in stretches that overlap by a head less one byte."""
     for block in row_blocks(batches):
         doc_ids, texts = block["doc_id"], block["text"]
         if len(texts) > 1:
-            yield Suffixes(layout, doc_ids, [0] * len(texts), texts)
+            yield doc_ids, [0] * len(texts), texts
         else:
             for start in range(0, len(texts[0]), BLOCK_BYTES):
-                yield Suffixes(layout, doc_ids, [start], [texts[0][start : start + BLOCK_BYTES + layout.length - 1]])
+                yield doc_ids, [start], [texts[0][start : start + BLOCK_BYTES + layout.length - 1]]
 
 
-def _parcels(texts: DataFrame, layout: Layout, bounds: Broadcast) -> DataFrame:
-    """The suffixes of a wave: rows of a ``bucket`` and some of its ``bundles``."""
+def _parcels(router: Router, contents: Iterable[bytes], first_part: int) -> Iterator[dict]:
+    """Route the bytes of bundles, a bounded number at a time, and wrap those for one part into one row."""
+    kind, held = router.layout.bundle, bytearray()
 
-    def wrap(gathered: list[tuple[np.ndarray, np.ndarray]]) -> dict:
-        size = layout.bundle.itemsize
-        records = np.concatenate([bundles.view(np.uint8).reshape(-1, size) for bundles, _ in gathered])
-        buckets = np.concatenate([buckets for _, buckets in gathered])
-        order = np.argsort(buckets, kind="stable")
-        firsts, _ = equal_runs(buckets[order])
-        offsets = (np.append(firsts, len(order)) * size).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(order, axis=0))]
-        return {"bucket": buckets[order[firsts]], "bundles": pa.Array.from_buffers(pa.binary(), len(firsts), buffers)}
+    def send(size: int) -> dict:
+        parts, records = router.route(np.frombuffer(held[:size], kind))
+        del held[:size]
+        firsts, _ = equal_runs(parts)
+        offsets = (np.append(firsts, len(parts)) * kind.itemsize).astype(np.int32)
+        content = pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(records)])
+        return {"part": first_part + parts[firsts], "content": content}
 
-    def route_suffixes(batches):
-        tokens, gathered, held = bounds.value.astype(f"S{layout.token}"), [], 0
-        for suffixes in _block_suffixes(batches, layout):
-            gathered.append(suffixes.bundles(bounds.value, tokens))
-            held += len(gathered[-1][0])
-            if held >= PARCEL_BUNDLES:
-                yield wrap(gathered)
-                gathered, held = [], 0
-        if held:
-            yield wrap(gathered)
+    for content in contents:
+        held += content
+        while len(held) >= ROUTED_BUNDLES * kind.itemsize:
+            yield send(ROUTED_BUNDLES * kind.itemsize)
+    if held:
+        yield send(len(held))
 
-    return map_batches(texts, route_suffixes, "bucket long, bundles binary")
+
+def _unwrapped(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.Buffer]]]:
+    """Each part of sorted parcels, with their contents. Those that lie side by side in a batch come out as one."""
+
+    def runs() -> Iterator[tuple[int, pa.Buffer]]:
+        for batch in batches:
+            contents, parts = batch["content"].cast(pa.large_binary()), batch["part"].to_numpy()
+            _, offsets, data = contents.buffers()
+            offsets = np.frombuffer(offsets, np.int64)[contents.offset :]
+            for first, count in zip(*equal_runs(parts)):
+                yield parts[first], data[offsets[first] : offsets[first + count]]
+
+    return ((part, map(itemgetter(1), own)) for part, own in groupby(runs(), itemgetter(0)))
 
 
 def _sort_buckets(parcels: DataFrame, layout: Layout) -> DataFrame:
     """Spans, each packed into one number, that are repeated or else belong to a string at a bucket's ``edge``."""
 
-    def unwrap(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.Buffer]]:
-        """A bucket's parcels lie side by side in the batch, so however small they are, they come out as one."""
-        parcels, buckets = batch["bundles"].cast(pa.large_binary()), batch["bucket"].to_numpy()
-        _, offsets, data = parcels.buffers()
-        offsets = np.frombuffer(offsets, np.int64)[parcels.offset :]
-        for first, count in zip(*equal_runs(buckets)):
-            yield buckets[first], data[offsets[first] : offsets[first + count]]
-
     def sort_suffixes(batches):
-        for _, own in groupby(chain.from_iterable(map(unwrap, batches)), itemgetter(0)):
-            bundles = np.frombuffer(b"".join(data for _, data in own), layout.bundle)
-            for edge, (doc_ids, starts, ends) in sort_bucket(layout, bundles):
+        for _, own in _unwrapped(batches):
+            for edge, (doc_ids, starts, ends) in sort_bucket(layout, np.frombuffer(b"".join(own), layout.bundle)):
                 yield {"doc_id": doc_ids, "span": starts << 32 | ends, "edge": [edge] * len(doc_ids)}
 
-    return map_batches(parcels.sortWithinPartitions("bucket"), sort_suffixes, "doc_id long, span long, edge binary")
+    return map_batches(parcels.sortWithinPartitions("part"), sort_suffixes, "doc_id long, span long, edge binary")
 
 
 def _across_boundaries(found: DataFrame) -> DataFrame:

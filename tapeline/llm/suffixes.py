@@ -10,7 +10,7 @@ Neighbouring suffixes of a text mostly share their token, and so their bucket. T
 that holds their overlapping bytes once. No suffix is left out, and heads are compared byte for byte.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +47,11 @@ class Layout(NamedTuple):
         token, head = ("token", "u1", self.token), ("head", "u1", self.length)
         return np.dtype([token, ("offset", ">u2"), head, ("doc_id", ">i8"), ("start", ">u4")])
 
+    @property
+    def extremes(self) -> tuple[bytes, bytes]:
+        """A key before all others, and one after all others."""
+        return bytes(self.key.itemsize), b"\xff" * self.key.itemsize
+
     @property
     def bundle(self) -> np.dtype:
         """``count`` suffixes from ``start`` on, whose token lies at ``offset`` in their joint, zero-padded ``text``."""
@@ -54,77 +59,71 @@ class Layout(NamedTuple):
         return np.dtype([*place, ("text", "u1", self.width)])
 
 
-class Suffixes:
-    """The suffixes of a block of texts that are long enough for a head. Text ``i`` starts at byte ``starts[i]`` of
-    its document."""
+def make_bundles(
+    layout: Layout, doc_ids: list[int], starts: list[int], texts: list[bytes], between: Sequence[bytes]
+) -> np.ndarray:
+    """Bundle the suffixes that are long enough for a head. Text ``i`` is from byte ``starts[i]`` of its document.
 
-    def __init__(self, layout: Layout, doc_ids: list[int], starts: list[int], texts: list[bytes]):
-        self.layout, self.block = layout, TextBlock(texts, layout.width)
-        self.doc_ids, self.starts = np.array(doc_ids, np.int64), np.array(starts, np.int64)
-        self.tokens = self._token_positions()
+    Bundles whose first eight key bytes show them not to lie ``between`` two keys are left out.
+    """
+    block = TextBlock(texts, layout.width)
+    tokens = _token_positions(layout, block)
+    firsts, counts = equal_runs(tokens)
+    low, high = np.array(between, "S8").view(">u8")
+    leading = block.octets()[tokens[firsts]].byteswap()
+    wanted = (tokens[firsts] >= 0) & (leading >= low) & (leading <= high)
+    firsts, counts = firsts[wanted], counts[wanted]
+
+    owners = np.searchsorted(block.bounds, firsts, "right") - 1
+    bundles = np.empty(len(firsts), layout.bundle)
+    bundles["doc_id"] = np.take(doc_ids, owners)
+    bundles["start"] = np.take(starts, owners) + firsts - block.bounds[owners]
+    bundles["count"], bundles["offset"] = counts, tokens[firsts] - firsts
+    bundles["text"] = _padded(layout, sliding_window_view(block.data, layout.width)[firsts], counts)
+    return bundles
+
+
+def suffix_keys(layout: Layout, bundles: np.ndarray) -> np.ndarray:
+    """The sort keys of all suffixes in the bundles, as byte strings."""
+    owners, steps = ragged(bundles["count"])
+    keys, offsets = np.empty(len(owners), layout.key), bundles["offset"][owners]
+    keys["token"], keys["offset"] = _cut(bundles["text"], owners, offsets, layout.token), offsets - steps
+    keys["head"] = _cut(bundles["text"], owners, steps, layout.length)
+    keys["doc_id"], keys["start"] = bundles["doc_id"][owners], bundles["start"][owners] + steps
+    return keys.view(f"S{keys.itemsize}")
 
-    def keys(self, positions: np.ndarray) -> np.ndarray:
-        """The sort keys of the suffixes at these positions of the block, as byte strings."""
-        keys, tokens = np.empty(len(positions), self.layout.key), self.tokens[positions]
-        keys["token"], keys["offset"] = self._bytes(tokens, self.layout.token), tokens - positions
-        keys["head"] = self._bytes(positions, self.layout.length)
-        keys["doc_id"], keys["start"] = self._origins(positions)
-        return keys.view(f"S{keys.itemsize}")
 
-    def bundles(self, splitters: np.ndarray, splitter_tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bundles with their buckets. Bucket ``i`` runs from splitter ``i`` up to the next; the rest is left out."""
-        firsts, counts = equal_runs(self.tokens)
-        whole = self.tokens[firsts] >= 0
-        firsts, counts = firsts[whole], counts[whole]
-        tokens = self._bytes(self.tokens[firsts], self.layout.token).view(splitter_tokens.dtype).ravel()
-        buckets = np.searchsorted(splitter_tokens, tokens, "right") - 1
+class Router:
+    """Sends suffixes to the parts that sorted splitters cut. Part ``i`` runs from splitter ``i`` up to the next."""
 
+    def __init__(self, layout: Layout, splitters: np.ndarray):
+        self.layout, self.splitters = layout, splitters
+        self._tokens = splitters.astype(f"S{layout.token}")
+
+    def route(self, bundles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The parts in rising order, and beside each a bundle for it, as bytes. What lies in no part is left out."""
+        tokens = _tokens(self.layout, bundles).view(self._tokens.dtype).ravel()
+        parts = np.searchsorted(self._tokens, tokens, "right") - 1
         # A bundle that shares its token with a splitter may straddle it. This is what spreads a frequent token.
-        torn = splitter_tokens[buckets] == tokens
-        owners, steps = ragged(counts[torn])
-        positions = firsts[torn][owners] + steps
-        targets = np.searchsorted(splitters, self.keys(positions), "right") - 1
-        parts, sizes = equal_runs(owners, targets)
-        firsts, counts, buckets = (
-            np.concatenate([intact[~torn], shreds])
-            for intact, shreds in [(firsts, positions[parts]), (counts, sizes), (buckets, targets[parts])]
-        )
-
-        inside = (buckets >= 0) & (buckets < len(splitters) - 1)
-        firsts, counts = firsts[inside], counts[inside]
-        masks = np.arange(self.layout.width) < np.arange(self.layout.offsets + 1)[:, None] + self.layout.length - 1
-        bundles = np.empty(len(firsts), self.layout.bundle)
-        bundles["doc_id"], bundles["start"] = self._origins(firsts)
-        bundles["count"], bundles["offset"] = counts, self.tokens[firsts] - firsts
-        bundles["text"] = self._bytes(firsts, self.layout.width) * masks.view(np.uint8).take(counts, axis=0)
-        return bundles, buckets[inside]
-
-    def _token_positions(self) -> np.ndarray:
-        """For each position, where the token of the head there starts, or -1 if the text ends before the head does."""
-        layout, bounds, octets = self.layout, self.block.bounds, self.block.octets().copy()
-        count = bounds[-1] + layout.offsets - 1
-        least = np.zeros(count, np.uint64)
-        for at in range(0, layout.token, 8):
-            least += octets[at : at + count]
-            least *= GOLDEN
-        # With the position in the low bits, a minimum also tells where it is, and a tie goes to the first.
-        least &= np.uint64(0xFFFFFFFF00000000)
-        least |= np.arange(count, dtype=np.uint64)
-        reach = 1
-        while reach < layout.offsets:
-            step = min(reach, layout.offsets - reach)
-            least, reach = np.minimum(least[:-step], least[step:]), reach + step
-        positions = least.astype(np.int32)
-        texts, back = ragged(np.minimum(np.diff(bounds), layout.length))
-        positions[bounds[texts + 1] - 1 - back] = -1
-        return positions
-
-    def _bytes(self, positions: np.ndarray, size: int) -> np.ndarray:
-        return sliding_window_view(self.block.data, size)[positions]
-
-    def _origins(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        texts = np.searchsorted(self.block.bounds, positions, "right") - 1
-        return self.doc_ids[texts], self.starts[texts] + positions - self.block.bounds[texts]
+        torn = self._tokens[parts] == tokens
+        shreds, shred_parts = self._tear(bundles[torn])
+        parts = np.concatenate([np.where(torn, -1, parts), shred_parts])
+        inside = np.flatnonzero((parts >= 0) & (parts < len(self.splitters) - 1))
+        order = inside[np.argsort(parts[inside], kind="stable")]
+        records = np.concatenate([bundles.view(np.uint8), shreds.view(np.uint8)]).reshape(-1, bundles.itemsize)
+        return parts[order], records.take(order, axis=0)
+
+    def _tear(self, bundles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        owners, steps = ragged(bundles["count"])
+        parts = np.searchsorted(self.splitters, suffix_keys(self.layout, bundles), "right") - 1
+        firsts, counts = equal_runs(owners, parts)
+        shreds, skipped = bundles[owners[firsts]], steps[firsts]
+        texts = np.pad(shreds["text"], [(0, 0), (0, self.layout.offsets)])
+        shreds["text"] = _padded(self.layout, _cut(texts, np.arange(len(shreds)), skipped, self.layout.width), counts)
+        shreds["start"] += skipped
+        shreds["offset"] -= skipped
+        shreds["count"] = counts
+        return shreds, parts[firsts]
 
 
 def sort_bucket(layout: Layout, bundles: np.ndarray) -> Iterator[tuple[bytes | None, Spans]]:
@@ -134,7 +133,7 @@ def sort_bucket(layout: Layout, bundles: np.ndarray) -> Iterator[tuple[bytes | N
     last head occur in the least document here: those two may go on in the neighbouring buckets.
     """
     # Most tokens occur in one document only, and their bundles need no further look.
-    ranks = multikey_ranks(as_words(_cut(bundles["text"], np.arange(len(bundles)), bundles["offset"], layout.token)))
+    ranks = multikey_ranks(as_words(_tokens(layout, bundles)))
     open_ = _undecided(ranks, bundles["doc_id"])
     bundles, ranks = bundles[open_], ranks[open_]
 
@@ -173,6 +172,36 @@ def merge_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Spa
     return owners[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)
 
 
+def _token_positions(layout: Layout, block: TextBlock) -> np.ndarray:
+    """For each position, where the token of the head there starts, or -1 if the text ends before the head does."""
+    octets, count = block.octets().copy(), block.bounds[-1] + layout.offsets - 1
+    least = np.zeros(count, np.uint64)
+    for at in range(0, layout.token, 8):
+        least += octets[at : at + count]
+        least *= GOLDEN
+    # With the position in the low bits, a minimum also tells where it is, and a tie goes to the first.
+    least &= np.uint64(0xFFFFFFFF00000000)
+    least |= np.arange(count, dtype=np.uint64)
+    reach = 1
+    while reach < layout.offsets:
+        step = min(reach, layout.offsets - reach)
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    positions = least.astype(np.int32)
+    texts, back = ragged(np.minimum(np.diff(block.bounds), layout.length))
+    positions[block.bounds[texts + 1] - 1 - back] = -1
+    return positions
+
+
+def _tokens(layout: Layout, bundles: np.ndarray) -> np.ndarray:
+    return _cut(bundles["text"], np.arange(len(bundles)), bundles["offset"], layout.token)
+
+
+def _padded(layout: Layout, texts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Bundle texts with zeros in place of what follows their last head."""
+    masks = np.arange(layout.width) < np.arange(layout.offsets + 1)[:, None] + layout.length - 1
+    return texts * masks.view(np.uint8).take(counts, axis=0)
+
+
 def _whole_words(size: int) -> int:
     return -(-size // 8) * 8
 

@@ -58,9 +58,8 @@ def test_copies_of_one_text_are_spread_over_even_buckets(spark):
     texts = documents(spark, [prose(1, 9)] * 3_000 + ["a" * 20_000]).select("doc_id", utf8("text").alias("text"))
     layout = Layout(50)
     splitters = passages._splitters(texts, layout, 1_024)
-    buckets = splitters.count() + 1
-    bounds = spark.sparkContext.broadcast(passages._wave_bounds(splitters, layout, 0, buckets, buckets))
-    sizes = passages._parcels(texts, layout, bounds).groupBy("bucket").agg(F.sum(F.length("bundles"))).collect()
+    parcels = passages._fill_buckets(texts, splitters, layout, range(0, splitters.count(), 4))
+    sizes = parcels.groupBy("part").agg(F.sum(F.length("content"))).collect()
     assert max(size for _, size in sizes) < 2 * 1_024 * layout.bundle.itemsize
 
 

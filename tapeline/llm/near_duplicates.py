@@ -8,11 +8,12 @@
 
 A neighbourhood is cut into *slices* of bounded size, and each slice gets a copy of its most central document. All that
 link to it are thereby joined, so a huge group of near copies costs linear work. Every other document then visits the
-slices that hold one of its rarest shingles, which a partner must. So no link is lost between slices, and documents that
-only share boilerplate go nowhere.
+slices that could hold a partner, until it too is joined with the centre. So no link is lost between slices, and
+documents that only share boilerplate go nowhere.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -28,7 +29,9 @@ from tapeline.llm.minhash import SYMBOL, HammingIndex, shingle_sets
 from tapeline.operators.components import connected_components
 from tapeline.storage.scratch import materialize
 
-SLICE = ["neighbourhood", "slice"]
+SLICE, SHINGLE = ["neighbourhood", "slice"], ["neighbourhood", "shingle"]
+# Visits reach this many times as many slices in each pass as in the one before.
+WIDENING = 16
 
 
 class Similarity(NamedTuple):
@@ -48,8 +51,8 @@ class Member(NamedTuple):
     neighbourhood: int
     slice: int
     doc_id: int
-    root: int
     centre: int
+    root: int
     visiting: bool
     shingles: np.ndarray
     signature: np.ndarray
@@ -90,7 +93,8 @@ def _components(docs: DataFrame, similarity: Similarity, slice_shingles: int) ->
         links = materialize(_link(residents.withColumn("root", F.col("doc_id")), similarity))
         crowded = residents.where(F.col("slices") > 1)
         if not crowded.isEmpty():
-            links = links.union(_link_across(materialize(crowded.join(links, [*SLICE, "doc_id"])), similarity))
+            rooted = materialize(crowded.join(links, [*SLICE, "doc_id", "centre"]).where("doc_id != centre"))
+            links = reduce(DataFrame.union, _link_across(rooted, similarity), links)
         ends = F.greatest("doc_id", "root").alias("node"), F.least("doc_id", "root").alias("root")
         roots = connected_components(materialize(links.where("doc_id != root").select(*ends).distinct()))
 
@@ -160,7 +164,7 @@ def _link(residents: DataFrame, similarity: Similarity, visitors: DataFrame | No
         rows = []
         for _, members in groupby(_members(batches, similarity), lambda member: (member.neighbourhood, member.slice)):
             members = list(members)
-            rows += [(*member[:3], root) for member, root in zip(members, _roots(members, similarity).tolist())]
+            rows += [(*member[:4], root) for member, root in zip(members, _roots(members, similarity).tolist())]
             if len(rows) >= 10_000:
                 yield dict(zip(Member._fields, zip(*rows)))
                 rows = []
@@ -169,13 +173,13 @@ def _link(residents: DataFrame, similarity: Similarity, visitors: DataFrame | No
 
     def as_members(rows: DataFrame, visiting: bool) -> DataFrame:
         text = utf8("text").alias("text")
-        return rows.select(*SLICE, "doc_id", "root", "centre", F.lit(visiting).alias("visiting"), text)
+        return rows.select(*SLICE, "doc_id", "centre", "root", F.lit(visiting).alias("visiting"), text)
 
     members = as_members(residents, False)
     if visitors is not None:
         members = members.union(as_members(visitors, True))
     in_slices = members.repartition(*SLICE).sortWithinPartitions(*SLICE, "visiting", "doc_id")
-    return map_batches(in_slices, confirm_links, "neighbourhood long, slice long, doc_id long, root long")
+    return map_batches(in_slices, confirm_links, "neighbourhood long, slice long, doc_id long, centre long, root long")
 
 
 def _members(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[Member]:
@@ -208,11 +212,36 @@ def _roots(members: list[Member], similarity: Similarity) -> np.ndarray:
     return roots
 
 
-def _link_across(residents: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_across(residents: DataFrame, similarity: Similarity) -> Iterator[DataFrame]:
     """Links between the slices of a neighbourhood, for the members that have not reached its centre.
 
+    They look in ever wider circles of slices, and each stops once it has found a way to the centre.
+    """
+    probes, holders = _probes_and_holders(residents, similarity)
+    # At best a partner has all of a member's shared shingles. The rest of it, and its private ones, widen the union.
+    least_union = F.col("n_shingles") + F.greatest(F.col("fewest_shingles") - F.col("shared"), "fewest_private")
+    within_reach = 100 * F.col("shared") >= similarity.percent * least_union
+    seen = 1
+    while not (probes := probes.where(F.col("slices") > seen)).isEmpty():
+        routes = (
+            probes.withColumn("circle", F.expr(f"slice div {seen * WIDENING}"))
+            .join(holders.withColumn("circle", F.expr(f"host div {seen * WIDENING}")), [*SHINGLE, "circle"])
+            .where(within_reach & F.expr(f"host div {seen} != slice div {seen}"))
+            .select(*SLICE, "doc_id", "host")
+        )
+        visitors = materialize(residents.join(routes.distinct(), [*SLICE, "doc_id"]).withColumn("slice", F.col("host")))
+        links = materialize(_link(residents.join(visitors.select(*SLICE).distinct(), SLICE), similarity, visitors))
+        yield links
+        probes = probes.join(links.where("root = centre"), ["neighbourhood", "doc_id"], "left_anti")
+        seen *= WIDENING
+
+
+def _probes_and_holders(residents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The shingles by which the unjoined members look for partners, and the slices that hold each shingle.
+
     A partner lacks at most ``100 - percent`` percent of a member's shingles, so it has one of any that many and one
-    more. The member picks those that the fewest slices hold, and visits only these slices.
+    more. The member picks those that the fewest slices hold. If these are all *private*, held by its own slice alone,
+    it has no partner elsewhere.
     """
 
     def list_shingles(block):
@@ -220,14 +249,14 @@ def _link_across(residents: DataFrame, similarity: Similarity) -> DataFrame:
 
     listed = F.explode(per_text(list_shingles, "shingles array<long>", "text")["shingles"]).alias("shingle")
     loose = (F.col("root") != F.col("centre")).alias("loose")
-    shingles = materialize(residents.select(*SLICE, "doc_id", "n_shingles", loose, listed))
-    key = ["neighbourhood", "shingle"]
-    holders = materialize(shingles.select(*key, F.col("slice").alias("host")).distinct())
-    spread = shingles.where("loose").join(materialize(holders.groupBy(*key).count().where("count > 1")), key)
-
-    # Counted from the commonest, the shingles from this place on are the rarest ones that a partner cannot all lack.
-    place = F.row_number().over(Window.partitionBy("neighbourhood", "doc_id").orderBy(F.desc("count"), "shingle"))
-    rarest = spread.withColumn("place", place).where(100 * F.col("place") >= similarity.percent * F.col("n_shingles"))
-    routes = rarest.join(holders, key).where("host != slice").select(*SLICE, "doc_id", "host").distinct()
-    visitors = materialize(residents.join(routes, [*SLICE, "doc_id"]).withColumn("slice", F.col("host")))
-    return _link(residents.join(visitors.select(*SLICE).distinct(), SLICE), similarity, visitors)
+    shingles = materialize(residents.select(*SLICE, "slices", "doc_id", "n_shingles", loose, listed))
+    spread = materialize(shingles.groupBy(*SHINGLE).agg(F.count_distinct("slice").alias("spread")).where("spread > 1"))
+
+    of_member = Window.partitionBy("neighbourhood", "doc_id")
+    place = F.row_number().over(of_member.orderBy(F.desc("spread"), "shingle"))
+    shared = F.count("*").over(of_member)
+    ranked = materialize(shingles.join(spread, SHINGLE).withColumns({"place": place, "shared": shared}))
+    fewest = F.min("n_shingles").alias("fewest_shingles"), F.expr("min(n_shingles - shared) AS fewest_private")
+    holders = materialize(ranked.groupBy(*SHINGLE, F.col("slice").alias("host")).agg(*fewest))
+    # Counted from the commonest, the shingles from this place on are those that a partner cannot all lack.
+    return ranked.where(F.col("loose") & (100 * F.col("place") >= similarity.percent * F.col("n_shingles"))), holders

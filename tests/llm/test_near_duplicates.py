@@ -1,8 +1,11 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tapeline.llm import near_duplicates as operator
 from tapeline.llm.minhash import SYMBOL, HammingIndex, shingle_sets
 from tapeline.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_components
 from tapeline.llm.queries import near_duplicates
@@ -39,7 +42,8 @@ def test_report_equals_brute_force(spark, corpus_dir, corpus_texts):
 
 
 @pytest.mark.parametrize("slice_shingles", [2**17, 1_000])
-def test_crowds_chains_and_awkward_texts_equal_brute_force(spark, slice_shingles):
+def test_crowds_chains_and_awkward_texts_equal_brute_force(spark, monkeypatch, slice_shingles):
+    monkeypatch.setattr(operator, "WIDENING", 8)
     base, boilerplate, long_run = prose(10, 120), prose(11, 70), prose(12, 400).split()
     texts = [
         *awkward_texts(),
@@ -53,6 +57,23 @@ def test_crowds_chains_and_awkward_texts_equal_brute_force(spark, slice_shingles
     assert by_id(found, *RESULT) == brute_force.components(texts_by_id(docs), 5)
 
 
+def test_large_families_and_shared_boilerplate_cause_hardly_any_visits(spark, monkeypatch):
+    link, visits = operator._link, Counter()
+
+    def count_visits(residents, similarity, visitors=None):
+        visits.update([] if visitors is None else [row.doc_id for row in visitors.select("doc_id").collect()])
+        return link(residents, similarity, visitors)
+
+    monkeypatch.setattr(operator, "_link", count_visits)
+    base, boilerplate = prose(20, 100), prose(21, 70)
+    family = [base, *(edited(base, seed, 1 + seed % 4) for seed in range(600))]
+    strangers = [f"{boilerplate} {prose(1_000 + seed, 10 + seed % 30)}" for seed in range(400)]
+    docs = documents(spark, family + strangers, range(1_001))
+    found = near_duplicate_components(docs, slice_shingles=5_000)
+    assert by_id(found, *RESULT) == brute_force.components(texts_by_id(docs), 5)
+    assert visits.total() < 0.1 * docs.count()
+
+
 def test_filter_keeps_one_row_per_group_and_rows_without_an_id(spark):
     text = prose(1, 200)
     docs = documents(spark, [text, text, text, edited(text, 1, 1), "a", "b", None], [None, 1, 1, 2, 3, 3, 4])

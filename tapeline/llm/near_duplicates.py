@@ -46,10 +46,14 @@ class Similarity(NamedTuple):
 
 
 class Member(NamedTuple):
-    """A document in a slice. ``root`` is a document that it is known to be connected with, or itself."""
+    """A document in a slice. ``root`` is a document that it is known to be connected with, or itself.
+
+    A slice meets each ``party`` of visitors, those from ``WIDENING`` other slices, apart from the rest.
+    """
 
     neighbourhood: int
     slice: int
+    party: int
     doc_id: int
     centre: int
     root: int
@@ -90,11 +94,11 @@ def _components(docs: DataFrame, similarity: Similarity, slice_shingles: int) ->
 
         places = _slices(_neighbourhoods(classes, similarity.index), classes, similarity.index, slice_shingles)
         residents = materialize(places.join(texts, "doc_id"))
-        links = materialize(_link(residents.withColumn("root", F.col("doc_id")), similarity))
+        links = materialize(_link(residents.withColumns({"root": F.col("doc_id"), "party": F.lit(0)}), similarity))
         crowded = residents.where(F.col("slices") > 1)
         if not crowded.isEmpty():
-            rooted = materialize(crowded.join(links, [*SLICE, "doc_id", "centre"]).where("doc_id != centre"))
-            links = reduce(DataFrame.union, _link_across(rooted, similarity), links)
+            rooted = crowded.where("doc_id != centre").join(links.drop("party", "centre"), [*SLICE, "doc_id"])
+            links = reduce(DataFrame.union, _link_across(materialize(rooted), similarity), links)
         ends = F.greatest("doc_id", "root").alias("node"), F.least("doc_id", "root").alias("root")
         roots = connected_components(materialize(links.where("doc_id != root").select(*ends).distinct()))
 
@@ -162,9 +166,9 @@ def _link(residents: DataFrame, similarity: Similarity, visitors: DataFrame | No
 
     def confirm_links(batches):
         rows = []
-        for _, members in groupby(_members(batches, similarity), lambda member: (member.neighbourhood, member.slice)):
+        for _, members in groupby(_members(batches, similarity), lambda member: member[:3]):
             members = list(members)
-            rows += [(*member[:4], root) for member, root in zip(members, _roots(members, similarity).tolist())]
+            rows += [(*member[:5], root) for member, root in zip(members, _roots(members, similarity).tolist())]
             if len(rows) >= 10_000:
                 yield dict(zip(Member._fields, zip(*rows)))
                 rows = []
@@ -173,13 +177,13 @@ def _link(residents: DataFrame, similarity: Similarity, visitors: DataFrame | No
 
     def as_members(rows: DataFrame, visiting: bool) -> DataFrame:
         text = utf8("text").alias("text")
-        return rows.select(*SLICE, "doc_id", "centre", "root", F.lit(visiting).alias("visiting"), text)
+        return rows.select(*SLICE, "party", "doc_id", "centre", "root", F.lit(visiting).alias("visiting"), text)
 
     members = as_members(residents, False)
     if visitors is not None:
         members = members.union(as_members(visitors, True))
-    in_slices = members.repartition(*SLICE).sortWithinPartitions(*SLICE, "visiting", "doc_id")
-    return map_batches(in_slices, confirm_links, "neighbourhood long, slice long, doc_id long, centre long, root long")
+    meetings = members.repartition(*SLICE, "party").sortWithinPartitions(*SLICE, "party", "visiting", "doc_id")
+    return map_batches(meetings, confirm_links, ", ".join(f"{name} long" for name in Member._fields[:6]))
 
 
 def _members(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[Member]:
@@ -227,10 +231,11 @@ def _link_across(residents: DataFrame, similarity: Similarity) -> Iterator[DataF
             probes.withColumn("circle", F.expr(f"slice div {seen * WIDENING}"))
             .join(holders.withColumn("circle", F.expr(f"host div {seen * WIDENING}")), [*SHINGLE, "circle"])
             .where(within_reach & F.expr(f"host div {seen} != slice div {seen}"))
-            .select(*SLICE, "doc_id", "host")
+            .select(*SLICE, "doc_id", "host", F.expr(f"slice div {WIDENING}").alias("party"))
         )
         visitors = materialize(residents.join(routes.distinct(), [*SLICE, "doc_id"]).withColumn("slice", F.col("host")))
-        links = materialize(_link(residents.join(visitors.select(*SLICE).distinct(), SLICE), similarity, visitors))
+        hosts = residents.join(visitors.select(*SLICE, "party").distinct(), SLICE)
+        links = materialize(_link(hosts, similarity, visitors))
         yield links
         probes = probes.join(links.where("root = centre"), ["neighbourhood", "doc_id"], "left_anti")
         seen *= WIDENING

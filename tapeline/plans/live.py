@@ -20,7 +20,7 @@ from tapeline.storage.tables import Table
 from tapeline.streaming import advice as jobs
 from tapeline.streaming.arrival import partition_of
 from tapeline.streaming.closing import TrendRule
-from tapeline.streaming.runner import await_all
+from tapeline.streaming.runner import DEFAULT_STATE_PARTITIONS, await_all
 from tapeline.streaming.watermarked import start_topic_trend
 
 
@@ -211,7 +211,12 @@ SLIDING_ADVICE_SQL = sql.select(
 
 
 def stream_watermarked_trend(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = SEGMENTS, partitions: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    segments: int = SEGMENTS,
+    partitions: int = 1,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
 ) -> DataFrame:
     """The tick topic's trend on Spark's own watermarks and state store. Here the cuts do decide which ticks are late.
 
@@ -222,5 +227,5 @@ def stream_watermarked_trend(
     quarantine = message_quarantine(spark, f"{work_dir}/quarantine")
     for messages in replay_table(spark, data_dir, "tick_messages", work_dir, segments):
         streams = [messages.where(partition_of("msg_offset", partitions) == number) for number in range(partitions)]
-        await_all(start_topic_trend(streams, quarantine=quarantine, **places))
+        await_all(start_topic_trend(streams, quarantine=quarantine, state_partitions=state_partitions, **places))
     return spark.read.schema(trend_schema()).parquet(f"{work_dir}/trend")

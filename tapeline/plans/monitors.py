@@ -11,6 +11,7 @@ from tapeline.sources.tables import read_table
 from tapeline.storage.scratch import new_work_dir
 from tapeline.storage.tables import Table
 from tapeline.streaming import archive, boards, fills, monitoring, silences
+from tapeline.streaming.runner import DEFAULT_STATE_PARTITIONS
 
 # What a tick says about its trade, which the jobs that only count arrivals do not need.
 TRADE_COLUMNS = ["sec_type", "event_time", "last_price"]
@@ -86,13 +87,19 @@ LATEST_PRICES_SQL = sql.select(
 
 
 def stream_current_advisories(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, segments: int = SEGMENTS
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    segments: int = SEGMENTS,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep a table of every symbol's standing advice from the advisory topic, and return it as it ends up."""
     work_dir = work_dir or new_work_dir(spark, "current-advisories")
     standing = boards.current_advisory_table(spark, f"{work_dir}/standing")
     for messages in replay_table(spark, data_dir, "advisory_messages", work_dir, segments):
-        boards.start_current_advisories(messages, standing=standing, state_dir=f"{work_dir}/state").awaitTermination()
+        boards.start_current_advisories(
+            messages, standing=standing, state_dir=f"{work_dir}/state", state_partitions=state_partitions
+        ).awaitTermination()
     return standing.read()
 
 

@@ -13,39 +13,43 @@ from tapeline.operators.charts import watched_points
 from tapeline.operators.ticks import TICK_IDENTITY, usable_ticks
 from tapeline.sinks.chart_store import symbol_bucket
 from tapeline.sinks.rows import RowSink
-from tapeline.storage.tables import KeyedTable, Table
+from tapeline.storage.tables import KeyedTable
 from tapeline.streaming.advice import decoding
 from tapeline.streaming.runner import start_job
+from tapeline.streaming.time_log import TimeLog, TimeRange
 
 
-def live_archive_table(spark: SparkSession, path: str) -> Table:
+def live_archive_table(spark: SparkSession, path: str) -> TimeLog:
     schema = (
         "msg_offset bigint, received_at timestamp, symbol string, sec_type string, event_time timestamp, "
         "trade_date date, last_price double"
     )
-    return Table(spark, path, schema, partition_by=["trade_date"], sort_by=["event_time"])
+    return TimeLog(spark, path, schema, "event_time", partition_by=["trade_date"])
 
 
 def start_tick_archive(
-    messages: DataFrame, *, archive: Table, quarantine: RowSink, state_dir: str, every: timedelta | None = None
+    messages: DataFrame, *, archive: TimeLog, quarantine: RowSink, state_dir: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Archive the first message of every distinct tick, however long after it a copy comes.
 
     The archive itself is the memory of what was seen, so no state grows with the stream. A copy has its original's
-    trade time, so a batch is checked only against the days, and the times within them, that it touches.
+    trade time, so a batch is checked only against the commits, days and times that it touches.
     """
 
     def handle(ticks: DataFrame, token: str) -> None:
         dated = ticks.withColumn("trade_date", F.to_date("event_time"))
-        days, earliest = dated.agg(F.collect_set("trade_date"), F.min(F.unix_micros("event_time"))).first()
-        since = F.timestamp_micros(F.lit(earliest).cast("bigint"))
-        known = archive.read().where(F.col("trade_date").isin(days) & (F.col("event_time") >= since))
+        time = F.unix_micros("event_time")
+        days, first, last = dated.agg(F.collect_set("trade_date"), F.min(time), F.max(time)).first()
+        if not days:
+            return
+        times = TimeRange(first, last)
+        known = archive.within(times).where(F.col("trade_date").isin(days))
         firsts = dated.groupBy(*TICK_IDENTITY).agg(
             F.min("seq").alias("msg_offset"),
             F.min_by("arrival_time", "seq").alias("received_at"),
             F.min("trade_date").alias("trade_date"),
         )
-        archive.append(firsts.join(known, TICK_IDENTITY, "left_anti"), token)
+        archive.record(firsts.join(known, TICK_IDENTITY, "left_anti"), times, token)
 
     return start_job(messages, decoding(quarantine, handle), "tick_archive", state_dir, every)
 

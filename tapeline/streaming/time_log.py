@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -33,8 +34,8 @@ class TimeLog(Table):
     Unlike streaming state it needs no watermark: old commits cost nothing until a straggler asks for them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
-        super().__init__(spark, path, schema, sort_by=[time])
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str, partition_by: Sequence[str] = ()):
+        super().__init__(spark, path, schema, partition_by=partition_by, sort_by=[time])
         self.time = time
 
     def record(self, rows: DataFrame, times: TimeRange, token: str) -> None:

@@ -144,7 +144,7 @@ def test_the_watermarked_trend_equals_the_batch_trend_on_closed_windows(spark, t
     ticks = ticks_of(spark, [(rng.choice("AB"), at(n, -rng.randrange(10)), rng.uniform(90, 110)) for n in range(120)])
     for stream in replay(ticks, "seq", f"{tmp_path}/log", segments=2):
         start_watermarked_trend(
-            stream, output_dir=f"{tmp_path}/trend", state_dir=f"{tmp_path}/state"
+            stream, output_dir=f"{tmp_path}/trend", state_dir=f"{tmp_path}/state", state_partitions=3
         ).awaitTermination()
     live = spark.read.schema(trend_schema()).parquet(f"{tmp_path}/trend")
     assert rows_of(live) == rows_of(tick_trend(ticks).where(F.col("window_end") <= at(115)), *live.columns)
@@ -154,7 +154,7 @@ def test_the_watermarked_trend_equals_the_batch_trend_on_closed_windows(spark, t
 def test_in_a_single_batch_the_watermark_drops_only_ticks_from_before_the_epoch(spark, odd_dir):
     ticks = message_ticks(check_messages(read_table(spark, odd_dir, "tick_messages")))
     watermark = ticks.agg(F.max("event_time")).first()[0] - 10 * SECOND
-    live = stream_watermarked_trend(spark, odd_dir, segments=1)
+    live = stream_watermarked_trend(spark, odd_dir, segments=1, state_partitions=3)
     expected = tick_trend(ticks.where(F.year("event_time") >= 1970)).where(F.col("window_end") <= watermark)
     assert rows_of(live) == rows_of(expected, *live.columns)
 

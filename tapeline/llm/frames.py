@@ -19,6 +19,8 @@ from tapeline.storage.scratch import materialize, scratch_scope
 BLOCK_BYTES = 2**18
 BLOCK_ROWS = 2**12
 
+# Spark's default lets a batch grow to 64 MB, of which both the JVM and each Python worker hold several copies.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Mapping[str, Sequence]
@@ -48,12 +50,15 @@ def row_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
 
 def per_text(measure: Callable[..., Columns], fields: str, text: Column | str, *more: Column) -> Column:
     """A struct of ``fields`` for each row. ``measure`` gets a block's texts as bytes, then its ``more`` values."""
+    _use_small_batches(SparkSession.active())
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
     def apply(texts: pa.Array, *others: pa.Array) -> pa.Array:
         found = (measure(*(column[rows].to_pylist() for column in (texts, *others))) for rows in blocks(texts))
-        return pa.concat_arrays([pa.record_batch(columns, schema=arrow_schema).to_struct_array() for columns in found])
+        structs = [pa.record_batch(columns, schema=arrow_schema).to_struct_array() for columns in found]
+        _release_memory()
+        return pa.concat_arrays(structs)
 
     return F.arrow_udf(apply, schema)(utf8(text), *more)
 
@@ -62,11 +67,13 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], fields: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns by name."""
+    _use_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(columns, schema=arrow_schema) for columns in work(batches))
+        yield from (pa.record_batch(columns, schema=arrow_schema) for columns in work(batches))
+        _release_memory()
 
     apply.__name__ = work.__name__
     return rows.mapInArrow(apply, schema)
@@ -105,3 +112,15 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
             yield lambda rows: outside.run(materialize, rows)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Results are computed whenever the caller asks, so this stays set. A size that the caller chose is respected."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would each keep the most that any of these needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -131,7 +131,7 @@ def _neighbourhoods(classes: DataFrame, index: HammingIndex) -> DataFrame:
     """
 
     def enumerate_keys(batches):
-        for batch in batches:
+        for batch in (whole.slice(first, 1024) for whole in batches for first in range(0, len(whole), 1024)):
             signatures = np.frombuffer(b"".join(batch["signature"].to_pylist()), SYMBOL).reshape(-1, index.length)
             keys = index.keys(signatures)
             yield {"key": keys.ravel(), "doc_id": np.repeat(batch["doc_id"].to_numpy(), keys.shape[1])}

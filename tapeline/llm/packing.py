@@ -39,7 +39,7 @@ def decompose(docs: DataFrame, tokenizer_file: str, *, end_id: int, max_length:
 
     def cut_into_pieces(batches):
         encoder = Encoder(definition.value, wordwise)
-        for block in row_blocks(batches, 2**21):
+        for block in row_blocks(batches, 2**20):
             pieces = []
             for doc_id, ids in zip(block["doc_id"], encoder.encode(block["text"])):
                 ids += pack_ids([end_id])

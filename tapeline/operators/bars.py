@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from decimal import Decimal
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ BAR_MEASURES = (
     "first_price double, close_price double, low_price double, high_price double, tick_count bigint, "
     "first_seq bigint, last_seq bigint"
 )
+# One task merges about so many partial bars into sliding windows.
+PARTS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -96,11 +99,20 @@ def merged_measures() -> list[Column]:
     ]
 
 
-def merge_panes(panes: DataFrame, window_start: Column, closing: Sequence[str] = ()) -> DataFrame:
-    """Merge partial bars into the windows that each belongs to. They are shuffled before they are multiplied."""
+def merge_panes(panes: DataFrame, window_start: Column, closing: Sequence[str] = (), *, parts: int = 0) -> DataFrame:
+    """Merge partial bars into the windows that each belongs to. They are shuffled before they are multiplied.
+
+    Spark sizes tasks by what is shuffled, and cannot see that they will hold several times as much. So where
+    ``window_start`` multiplies the panes, ``parts`` says about how many rows that gives, and the number of tasks
+    follows it. A symbol stays in one task, so ordering its bars afterwards takes no further shuffle.
+    """
+    if parts > PARTS_PER_TASK:
+        cores = panes.sparkSession.sparkContext.defaultParallelism
+        by_symbol = panes.repartition(max(ceil(parts / PARTS_PER_TASK), cores), "symbol")
+    else:
+        by_symbol = panes.repartition("symbol")
     return (
-        panes.repartition("symbol")
-        .withColumn("window_start", window_start)
+        by_symbol.withColumn("window_start", window_start)
         .groupBy("symbol", "window_start")
         .agg(*merged_measures(), *(F.max_by(name, "last_seq").alias(name) for name in closing))
     )
@@ -125,16 +137,22 @@ def build_bars(
 
     ``order`` decides which price is first and which is the close; by default that is the order of arrival.
     ``closing`` names columns with few values, such as the security type, to take from the tick that gave the close.
+    Where windows slide, the call itself scans the ticks once, to estimate how many tasks their bars need.
     """
     # Ticks meet a single hash aggregate over panes one step long. Spreading panes over sliding windows, and picking
     # text columns (which would force a sort), are left until there are only partial bars.
     pane = floor_time("event_time", windows.step).alias("window_start")
     bars = ticks.groupBy("symbol", pane, *closing).agg(*tick_measures(order))
     if closing or windows.overlap > 1:
-        bars = merge_panes(bars, windows.start("window_start"), closing)
+        parts = windows.overlap * _about_distinct(ticks, "symbol", pane, *closing) if windows.overlap > 1 else 0
+        bars = merge_panes(bars, windows.start("window_start"), closing, parts=parts)
     return bars.withColumn("window_end", windows.end())
 
 
 def closes(ticks: DataFrame, windows: Windows = FIVE_MINUTES, *, order: Column | str = "seq") -> DataFrame:
     """Bars cut down to ``symbol``, ``window_start``, ``window_end`` and ``close_price``."""
     return build_bars(ticks, windows, order=order).select("symbol", "window_start", "window_end", "close_price")
+
+
+def _about_distinct(rows: DataFrame, *keys: Column | str) -> int:
+    return rows.select(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]

@@ -65,7 +65,7 @@ class BarCloser:
         bars = panes.where(missed < closed)
         if self.windows.overlap > 1:
             newly_closed = F.slice(self.windows.starts("window_start"), missed + 1, closed - missed)
-            bars = merge_panes(bars, F.explode(newly_closed))
+            bars = merge_panes(bars, F.explode(newly_closed), parts=self.windows.overlap * bars.count())
         return bars.drop("partition", "latest_time", "missed", "closed").withColumn("window_end", self.windows.end())
 
     def _add_ticks(self, panes: DataFrame, ticks: DataFrame) -> DataFrame:
